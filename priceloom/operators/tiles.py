@@ -1,0 +1,30 @@
+"""Salting for many-to-many joins, whose work grows much faster than their input.
+
+Adaptive execution splits a key only once its input is large, and by then its output is huge.
+Here a key is cut into as many `tiles` as it needs: each row of one side goes to one tile, each
+row of the other side to all of them, and the join includes the `tile`.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TILE_ROWS = 256
+
+
+def tiles_needed(tile_rows: int = TILE_ROWS) -> Column:
+    """Aggregate: the `tiles` that hold a key's rows at about `tile_rows` each."""
+    return F.ceil(F.count("*") / tile_rows).alias("tiles")
+
+
+def in_one_tile(rows: DataFrame, row_id: str) -> DataFrame:
+    """Replace `tiles`, where null means one, by the `tile` that the row's id hashes to."""
+    return rows.withColumn("tile", F.pmod(F.xxhash64(row_id), _tiles())).drop("tiles")
+
+
+def in_every_tile(rows: DataFrame) -> DataFrame:
+    """Replace `tiles`, where null means one, by a copy of the row for each `tile`."""
+    return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), _tiles() - 1))).drop("tiles")
+
+
+def _tiles() -> Column:
+    return F.coalesce("tiles", F.lit(1))

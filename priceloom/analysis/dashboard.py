@@ -1,0 +1,292 @@
+"""The cards, charts and tables of the two dashboard pages.
+
+Each reduces the listings in its first aggregation; ranks and shares work on what is left.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from priceloom.functions import measures
+from priceloom.functions.money import exact_mean_order, mean_of
+from priceloom.operators.relational import overall
+
+SLICERS = ("category", "item_condition", "seller_location", "price_bucket")
+BUCKETS = ("Low", "Mid", "High")
+
+
+def headline_figures(listings: DataFrame) -> DataFrame:
+    """The one row of cards on the overview page."""
+    days = _tally(listings, "snapshot_date")
+    return _with_latest_date(days, []).agg(
+        _total(),
+        _mean(),
+        _rate("free_listings", "free_shipping_rate"),
+        _rate("new_listings", "new_condition_rate"),
+        F.max("snapshot_date").alias("latest_date"),
+        _growth(),
+    )
+
+
+def price_growth(listings: DataFrame) -> DataFrame:
+    """The latest day's mean price against the calendar day before, overall and per category.
+
+    Unlike the day-over-day change, this is unrounded and never reaches back over a missed day.
+    """
+    days = _with_overall(
+        _tally(listings, "category", "snapshot_date"), "category", "category", ["snapshot_date"]
+    )
+    context = ["scope", "category"]
+    return (
+        _with_latest_date(days, context)
+        .groupBy(*context)
+        .agg(
+            F.max("snapshot_date").alias("latest_date"),
+            _mean_days_before_latest(0).alias("current_avg"),
+            _mean_days_before_latest(1).alias("previous_avg"),
+            _growth(),
+        )
+    )
+
+
+def top_category(listings: DataFrame) -> DataFrame:
+    """The categories with the highest mean price, overall and on each day; ties all win."""
+    means = _with_overall(
+        _tally(listings, "snapshot_date", "category"), "snapshot_date", "day", ["category"]
+    )
+    winners = means.withColumn("wins", _has_top_mean(["scope", "snapshot_date"])).where("wins")
+    mean = mean_of(F.col("price_sum"), F.col("total_listings")).alias("avg_price")
+    return winners.select("scope", "snapshot_date", "category", mean, "total_listings")
+
+
+def top_location(listings: DataFrame) -> DataFrame:
+    """The locations with the most listings, overall and per category, with their joint share."""
+    counts = _with_overall(
+        _tally(listings, "category", "seller_location"), "category", "category", ["seller_location"]
+    )
+    context = ["scope", "category"]
+    whole = Window.partitionBy(*context)
+    share = _top_listings().over(whole) / F.sum("total_listings").over(whole)
+    return (
+        _with_is_top(counts, context)
+        .withColumn("top_location_share", share)
+        .where("is_top")
+        .select(*context, "seller_location", "total_listings", "top_location_share")
+    )
+
+
+def measures_by_slice(listings: DataFrame) -> DataFrame:
+    """All measures for every choice of the category and date filters."""
+    any_category, any_day = F.grouping("category") == 1, F.grouping("snapshot_date") == 1
+    scope = (
+        F.when(any_category & any_day, "all")
+        .when(any_day, "category")
+        .when(any_category, "day")
+        .otherwise("category_day")
+    )
+    filters = ("category", "snapshot_date")
+    slices = (
+        _tally(listings, *filters)
+        .cube(*filters)
+        .agg(
+            scope.alias("scope"),
+            _total(),
+            _mean(),
+            _spread(),
+            _rate("free_listings", "free_shipping_rate"),
+            _rate("new_listings", "new_condition_rate"),
+            _rate("high_listings", "high_bucket_rate"),
+        )
+    )
+    return slices.select("scope", *(name for name in slices.columns if name != "scope"))
+
+
+def selection_figures(
+    listings: DataFrame, categories: Sequence[str], first_date: date, last_date: date
+) -> DataFrame:
+    """The one row of figures for several categories and a range of dates."""
+    selected = listings.where(
+        F.col("category").isin(*categories) & F.col("snapshot_date").between(first_date, last_date)
+    )
+    return selected.agg(
+        measures.total_listings(),
+        F.count_distinct("item_id").alias("distinct_items"),
+        measures.avg_price(),
+        measures.price_spread(),
+        measures.free_shipping_rate(),
+    )
+
+
+def slicer_values(listings: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Every value that a filter can offer, with how often and when it occurs."""
+    values = listings.unpivot("snapshot_date", list(slicers), "slicer", "slicer_value")
+    return values.groupBy("slicer", "slicer_value").agg(
+        measures.total_listings(),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+    )
+
+
+def market_trend(listings: DataFrame) -> DataFrame:
+    """The whole market's mean price and shipping on each day."""
+    paid_shipping = F.when(F.col("shipping_cost") > 0, F.col("shipping_cost"))
+    return listings.groupBy("snapshot_date").agg(
+        measures.total_listings(),
+        measures.avg_price(),
+        measures.free_shipping_rate(),
+        measures.mean_amount(paid_shipping).alias("avg_paid_shipping"),
+    )
+
+
+def condition_mix(listings: DataFrame) -> DataFrame:
+    """The share and mean price of each stored condition."""
+    conditions = listings.groupBy("item_condition").agg(
+        measures.total_listings(), measures.avg_price()
+    )
+    share = (F.col("total_listings") / overall(listings, F.count("*"))).alias("listing_share")
+    return conditions.select("item_condition", "total_listings", share, "avg_price")
+
+
+def top_active_listings(listings: DataFrame, places: int = 10) -> DataFrame:
+    """The dearest listings of the latest snapshot date."""
+    active = listings.where(F.col("snapshot_date") == overall(listings, F.max("snapshot_date")))
+    dearest_first = [F.desc("price"), F.asc("item_id")]
+    place = F.row_number().over(Window.orderBy(*dearest_first)).cast("long")
+    details = ("listing_title", "category", "price", "item_condition", "seller_location")
+    top = active.orderBy(*dearest_first).limit(places)
+    return top.select(place.alias("place"), "item_id", "snapshot_date", *details)
+
+
+def category_figures(listings: DataFrame) -> DataFrame:
+    """The row of each category on the category page."""
+    locations = _with_is_top(_tally(listings, "category", "seller_location"), ["category"])
+    figures = locations.groupBy("category").agg(
+        _total(),
+        _mean(),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        _spread(),
+        _rate("high_listings", "high_bucket_rate"),
+        _top_share(),
+        F.sum("price_sum").alias("price_sum"),
+    )
+    return figures.withColumn("is_top_category", _has_top_mean([])).drop("price_sum")
+
+
+def category_cards(listings: DataFrame) -> DataFrame:
+    """The cards of the category page as `card`, `label` and `figure`; a tie gives several rows."""
+
+    def card(name: str, label: Column, figure: Column) -> list[Column]:
+        return [
+            F.lit(name).alias("card"),
+            label.cast("string").alias("label"),
+            figure.cast("double").alias("figure"),
+        ]
+
+    dearest = top_category(listings).where(F.col("scope") == "all")
+    commonest = top_location(listings).where(F.col("scope") == "all")
+    market = listings.agg(
+        F.array(
+            F.struct(*card("price_spread", F.lit(None), measures.price_spread())),
+            F.struct(*card("high_bucket_rate", F.lit(None), measures.high_bucket_rate())),
+        ).alias("cards")
+    )
+    location_card = card("top_location", F.col("seller_location"), F.col("top_location_share"))
+    return (
+        dearest.select(*card("top_category", F.col("category"), F.col("avg_price")))
+        .union(commonest.select(*location_card))
+        .union(market.select(F.inline("cards")))
+    )
+
+
+def location_mix(listings: DataFrame) -> DataFrame:
+    """The share and rank of each seller location within its category."""
+    counts = listings.groupBy("category", "seller_location").agg(measures.total_listings())
+    category, rows = Window.partitionBy("category"), F.col("total_listings")
+    return counts.withColumns(
+        {
+            "listing_share": rows / F.sum(rows).over(category),
+            "location_rank": F.rank().over(category.orderBy(rows.desc())).cast("long"),
+        }
+    )
+
+
+def bucket_distribution(listings: DataFrame) -> DataFrame:
+    """Each category's rows per stored price bracket."""
+    bucket = F.col("price_bucket")
+    return listings.groupBy("category").agg(
+        *(F.count_if(bucket == name).alias(f"{name.lower()}_listings") for name in BUCKETS),
+        (F.count("*") - F.count_if(bucket.isin(*BUCKETS))).alias("other_listings"),
+        measures.total_listings(),
+    )
+
+
+def _tally(listings: DataFrame, *group: str) -> DataFrame:
+    """The parts of all measures, in a form that adds up to any coarser grouping."""
+    return listings.groupBy(*group).agg(
+        measures.total_listings(),
+        measures.price_sum(),
+        *measures.price_range(),
+        F.count_if(measures.ships_free()).alias("free_listings"),
+        F.count_if(measures.is_new()).alias("new_listings"),
+        F.count_if(measures.is_high_priced()).alias("high_listings"),
+    )
+
+
+def _with_overall(tallies: DataFrame, column: str, scope: str, group: Sequence[str]) -> DataFrame:
+    """Counts and sums per `group`: once for each value of `column`, and once as scope `all`."""
+    return tallies.groupingSets([[column, *group], group], column, *group).agg(
+        F.when(F.grouping(column) == 1, "all").otherwise(scope).alias("scope"),
+        _total(),
+        F.sum("price_sum").alias("price_sum"),
+    )
+
+
+def _total() -> Column:
+    return F.zeroifnull(F.sum("total_listings")).alias("total_listings")
+
+
+def _mean() -> Column:
+    return mean_of(F.sum("price_sum"), F.sum("total_listings")).alias("avg_price")
+
+
+def _spread() -> Column:
+    return (F.max("max_price") - F.min("min_price")).alias("price_spread")
+
+
+def _rate(part: str, name: str) -> Column:
+    return (F.sum(part) / F.sum("total_listings")).alias(name)
+
+
+def _with_latest_date(days: DataFrame, context: Sequence[str]) -> DataFrame:
+    return days.withColumn("latest", F.max("snapshot_date").over(Window.partitionBy(*context)))
+
+
+def _mean_days_before_latest(days: int) -> Column:
+    mean = mean_of(F.col("price_sum"), F.col("total_listings"))
+    return F.max(F.when(F.datediff("latest", "snapshot_date") == days, mean))
+
+
+def _growth() -> Column:
+    current, previous = _mean_days_before_latest(0), _mean_days_before_latest(1)
+    return F.try_divide(current - previous, previous).alias("price_growth")
+
+
+def _has_top_mean(context: Sequence[str]) -> Column:
+    mean = exact_mean_order(F.col("price_sum"), F.col("total_listings"))
+    return mean == F.max(mean).over(Window.partitionBy(*context))
+
+
+def _with_is_top(counts: DataFrame, context: Sequence[str]) -> DataFrame:
+    most = F.max("total_listings").over(Window.partitionBy(*context))
+    return counts.withColumn("is_top", F.col("total_listings") == most)
+
+
+def _top_listings() -> Column:
+    return F.sum(F.when(F.col("is_top"), F.col("total_listings")))
+
+
+def _top_share() -> Column:
+    return (_top_listings() / F.sum("total_listings")).alias("top_location_share")

@@ -1,0 +1,31 @@
+"""Plain SQL statements of what the named queries return, for DuckDB.
+
+The SQL of a query lies in the `sql` folder beside its module, under the query's name. It is
+written independently of the Spark code, for clarity and not for speed, and the tests compare
+the two. Steps that several statements share lie in `ingest/sql/steps`; a line of the form
+`-- uses: first, second` puts them before a statement as named subqueries.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_STEPS = Path(__file__).parent / "ingest" / "sql" / "steps"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def sql_for(query: Callable) -> str | None:
+    """The complete SQL of a query function; None where SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return _with_steps(path) if path.exists() else None
+
+
+def _with_steps(path: Path) -> str:
+    statement = path.read_text(encoding="utf-8")
+    uses = _USES.search(statement)
+    if not uses:
+        return statement
+    names = uses[1].split(", ")
+    steps = ",\n".join(f"{name} AS (\n{_with_steps(_STEPS / f'{name}.sql')})" for name in names)
+    return f"WITH {steps}\nSELECT * FROM (\n{statement})\n"

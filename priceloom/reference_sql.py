@@ -2,8 +2,8 @@
 
 The SQL of a query lies in the `sql` folder beside its module, under the query's name. It is
 written independently of the Spark code, for clarity and not for speed, and the tests compare
-the two. Steps that several statements share lie in `ingest/sql/steps`; a line of the form
-`-- uses: first, second` puts them before a statement as named subqueries.
+the two. Steps that several statements share lie in `sql/steps` folders. A line such as
+`-- uses: first, second as listings` puts them before a statement as named subqueries.
 """
 
 import inspect
@@ -11,7 +11,6 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_STEPS = Path(__file__).parent / "ingest" / "sql" / "steps"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -26,6 +25,11 @@ def _with_steps(path: Path) -> str:
     uses = _USES.search(statement)
     if not uses:
         return statement
-    names = uses[1].split(", ")
-    steps = ",\n".join(f"{name} AS (\n{_with_steps(_STEPS / f'{name}.sql')})" for name in names)
+    steps = ",\n".join(_step(use) for use in uses[1].split(", "))
     return f"WITH {steps}\nSELECT * FROM (\n{statement})\n"
+
+
+def _step(use: str) -> str:
+    name, _, alias = use.partition(" as ")
+    (path,) = Path(__file__).parent.glob(f"*/sql/steps/{name}.sql")
+    return f"{alias or name} AS (\n{_with_steps(path)})"

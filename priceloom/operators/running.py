@@ -27,12 +27,13 @@ def running_totals(
     `<name>_total`, its sum over the group. Each column in `maxima` gets `<name>_before`, its
     highest earlier value. `block` must never be null nor fall as `order` rises.
     """
-    # Structs compare nulls as equal, so the join below keeps the partitioning of the window.
-    blocked = rows.withColumns({"_group": F.struct(*group), "_block": block})
+    # Keys that cannot be null let the join below keep the partitioning of the window, and let
+    # both of its sides share one computation of `rows`.
+    blocked = rows.withColumns({"_group": F.struct(*group), "_block": F.coalesce(block, F.lit(0))})
     earlier_blocks = _earlier(["_group"], ["_block"])
-    earlier_rows = _earlier(["_group", "_block"], order)
+    earlier_rows = _earlier(["_block", "_group"], order)
 
-    block_totals = blocked.groupBy("_group", "_block").agg(
+    block_totals = blocked.groupBy("_block", "_group").agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
     offsets = block_totals.select(
@@ -49,7 +50,7 @@ def running_totals(
         before[f"{name}_before"] = F.zeroifnull(F.col(f"{name}_before")) + within_block
     for name in maxima:
         before[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return blocked.join(offsets, ["_group", "_block"]).withColumns(before).drop("_group", "_block")
+    return blocked.join(offsets, ["_block", "_group"]).withColumns(before).drop("_block", "_group")
 
 
 def running_totals_by_range(

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analysis import categories, dashboard, distribution, items, sketches, titles, trends
+from priceloom.analysis import (
+    categories,
+    category_page,
+    distribution,
+    items,
+    overview,
+    sketches,
+    slices,
+    titles,
+    trends,
+)
 from priceloom.sources.datasets import read_listings, scan_raw
 
 
@@ -38,57 +48,57 @@ def free_shipping_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's price growth over the calendar day before, overall and per category."""
-    return dashboard.price_growth(read_listings(spark, data_dir))
+    return overview.price_growth(read_listings(spark, data_dir))
 
 
 def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category with the highest mean price, overall and on each day."""
-    return dashboard.top_category(read_listings(spark, data_dir))
+    return category_page.top_category(read_listings(spark, data_dir))
 
 
 def top_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller location with the most listings and its share, overall and per category."""
-    return dashboard.top_location(read_listings(spark, data_dir))
+    return category_page.top_location(read_listings(spark, data_dir))
 
 
 def category_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of the category page: top category and location, spread, high-price rate."""
-    return dashboard.category_cards(read_listings(spark, data_dir))
+    return category_page.cards(read_listings(spark, data_dir))
 
 
 def measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures for every choice of the category and date filters."""
-    return dashboard.measures_by_slice(read_listings(spark, data_dir))
+    return slices.measures_by_slice(read_listings(spark, data_dir))
 
 
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the dashboard's filters can offer."""
-    return dashboard.slicer_values(read_listings(spark, data_dir))
+    return slices.slicer_values(read_listings(spark, data_dir))
 
 
 def market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's daily price and shipping trend."""
-    return dashboard.market_trend(read_listings(spark, data_dir))
+    return overview.market_trend(read_listings(spark, data_dir))
 
 
 def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the listings divide among item conditions."""
-    return dashboard.condition_mix(read_listings(spark, data_dir))
+    return overview.condition_mix(read_listings(spark, data_dir))
 
 
 def location_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the sellers of each category are based."""
-    return dashboard.location_mix(read_listings(spark, data_dir))
+    return category_page.location_mix(read_listings(spark, data_dir))
 
 
 def bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's listings divide among the price brackets."""
-    return dashboard.bucket_distribution(read_listings(spark, data_dir))
+    return category_page.bucket_distribution(read_listings(spark, data_dir))
 
 
 def top_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-priced listings of the latest snapshot date."""
-    return dashboard.top_active_listings(read_listings(spark, data_dir))
+    return overview.top_active_listings(read_listings(spark, data_dir))
 
 
 def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

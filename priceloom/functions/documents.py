@@ -1,4 +1,9 @@
-"""Strict reading and faithful writing of JSON text."""
+"""Strict reading and faithful writing of JSON text.
+
+On its own `from_json` returns what it could salvage and ignores whatever follows the first
+value. A text is therefore parsed inside an envelope, whose closing member is only reached when
+the text ends exactly where its value does.
+"""
 
 from collections.abc import Callable
 
@@ -17,28 +22,30 @@ _STRICT = {
 }
 
 
-def json_document(
-    text: Column, schema: DataType, select: Callable[[Column], Column] = lambda value: value
-) -> Column:
-    """`select` of the parsed text, or null unless the whole text is one JSON value of `schema`.
-
-    On its own `from_json` returns what it could salvage and ignores whatever follows the first
-    value. The text is therefore parsed inside an envelope, whose closing member is only reached
-    when the text ends exactly where its value does.
-    """
-    envelope = F.from_json(
+def parsed_envelope(text: Column, schema: DataType) -> Column:
+    """The costly half of strict parsing; `whole_value` takes the result."""
+    return F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
         struct_of(values=ArrayType(schema), closed=BooleanType(), error=TEXT),
         _STRICT,
     )
 
-    def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        is_whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole & value.isNotNull(), select(value))
+
+def whole_value(envelope: Column) -> Column:
+    """The value in a `parsed_envelope`; null unless the whole text was one value of the schema."""
+    is_whole = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["values"]) == 1)
+    return F.when(is_whole, F.get(envelope["values"], 0))
+
+
+def json_document(text: Column, schema: DataType, select: Callable[[Column], Column]) -> Column:
+    """`select` of the strictly parsed text in one expression; null if there is no whole value."""
+
+    def selected(envelope: Column) -> Column:
+        value = whole_value(envelope)
+        return F.when(value.isNotNull(), select(value))
 
     # The one-element array binds the envelope, so that it is parsed once for all its uses.
-    return F.get(F.transform(F.array(envelope), unwrap), 0)
+    return F.get(F.transform(F.array(parsed_envelope(text, schema)), selected), 0)
 
 
 def json_object(*members: Column | str) -> Column:

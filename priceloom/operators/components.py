@@ -1,32 +1,42 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour that comes first in a pseudo-random order, and the
-links are redrawn between the merged nodes. The graph shrinks by a constant share per step, so
-even one long chain takes a logarithmic number of ever smaller steps.
+In each step every node joins the node that comes first, in a pseudo-random order, of all that
+the links in one task connect it to. The links are then redrawn between the merged nodes. However
+the links are dealt out, the graph shrinks by a constant share per step, so even one long chain
+takes a logarithmic number of ever smaller steps, and a hub's links never have to meet.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.sources.scratch import lookup, materialize
 
+LINKS_IN_MEMORY = 2_000_000
+
+_ENDS = ("one", "other")
+
 
 def precedence(node: Column | str, step: int = 0) -> Column:
     """The order of nodes in a step, lowest first. A star around its lowest merges at once."""
     return F.xxhash64(node, F.lit(step))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Label the nodes in the two columns of `links`: one row of `node` and `component` each.
 
     The label is an arbitrary node of the component. Nodes linked only to themselves are left out.
+    A task holds about `links_in_memory` links at a time.
     """
-    edges = _simplified(links.toDF("one", "other"))
+    edges = _simplified(links.toDF(*_ENDS))
     merges = []
     while not edges.isEmpty():
-        leaders = lookup(_leaders(edges, step=len(merges)))
+        leaders = lookup(_leaders(edges, len(merges), links_in_memory))
         merges.append(leaders)
-        for end in ("one", "other"):
+        for end in _ENDS:
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end)
             edges = edges.withColumnRenamed("leader", end)
         edges = _simplified(edges)
@@ -38,16 +48,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    ends = ("one", "other")
-    better_end = F.least(
-        *(F.struct(precedence(end, step).alias("rank"), F.col(end).alias("node")) for end in ends)
-    )
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _leaders(edges: DataFrame, step: int, links_in_memory: int) -> DataFrame:
+    """Each node with the best of the leaders that the tasks holding its links offer it."""
+
+    def offers_of(links: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(links["one"].chunks + links["other"].chunks).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        rank = np.empty(len(nodes), dtype=np.int64)
+        rank[numbers] = np.concatenate([links["one_rank"], links["other_rank"]])
+        by_rank = np.argsort(rank)
+        one, other = np.split(np.argsort(by_rank)[numbers], 2)
+
+        leader = np.arange(len(nodes))
+        while (leader[one] != leader[other]).any():
+            pair = np.sort([leader[one], leader[other]], axis=0)
+            np.minimum.at(leader, pair[1], pair[0])
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        return pa.record_batch({"node": nodes.take(by_rank), "offer": nodes.take(by_rank[leader])})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_in_memory:
+                yield offers_of(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield offers_of(pa.Table.from_batches(held))
+
+    ranked = edges.withColumns({f"{end}_rank": precedence(end, step) for end in _ENDS})
+    offers = ranked.mapInArrow(contract, edges.toDF("node", "offer").schema)
+    best = F.min_by("offer", precedence("offer", step))
+    return offers.groupBy("node").agg(best.alias("component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """The distinct links between different nodes, stored to keep the lineage short."""
-    ordered = (F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    ordered = (F.least(*_ENDS).alias("one"), F.greatest(*_ENDS).alias("other"))
     return materialize(edges.where(F.col("one") != F.col("other")).select(*ordered).distinct())

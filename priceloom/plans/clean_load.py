@@ -19,6 +19,7 @@ from priceloom.ingest.records import clean_records, first_sightings, rejected_re
 from priceloom.operators.relational import distinct_dates
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING, LISTING_KEY, LISTINGS
+from priceloom.sources.scratch import working_on
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,12 +59,13 @@ class _Batch:
         return load
 
 
-def import_history(listings: DataFrame, warehouse: Warehouse) -> None:
-    """Start an empty clean table from the export of an existing one."""
+def import_history(listings: DataFrame, warehouse: Warehouse) -> int:
+    """Start an empty clean table from the export of an existing one; return its rows."""
     if warehouse.clean.commits():
         raise FileExistsError(f"{warehouse.clean.folder.path} already holds a clean table")
     no_lineage = {"raw_id": F.lit(None), "load_date": F.lit(None)}
-    warehouse.clean.append(listings.select(*LISTINGS.names).withColumns(no_lineage))
+    history = listings.select(*LISTINGS.names).withColumns(no_lineage)
+    return warehouse.clean.append(history).row_count
 
 
 def load_day(
@@ -81,26 +83,32 @@ def insert_new(
         return _insert(batch, batch.listings(), warehouse)
 
 
-def catch_up(
-    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = CURRENT_RULES
-) -> CleanLoad:
-    """Load every waiting load date in one pass, as daily loads in date order would.
+def catch_up(warehouse: Warehouse, rules: CleaningRules = CURRENT_RULES) -> CleanLoad:
+    """Load every waiting date of the stored raw table in one pass, as daily loads in order would.
 
-    A date waits until its stored counters account for all its raw rows, so a day that was
-    missed, or that received rows after its transform, is picked up by the next start.
+    A date waits if it has received rows since the counters were last stored, so a missed day and
+    a late file are both picked up by the next start, and settled dates are not even listed.
     """
-    arrived = raw.groupBy("load_date").agg(F.count("*").alias("raw_rows"))
-    counters = warehouse.load_counters.read()
-    unsettled = arrived.join(counters, ["load_date", "raw_rows"], "left_anti")
-    waiting_dates = distinct_dates(unsettled, "load_date")
-    if not waiting_dates:
+    version = warehouse.raw.latest().version
+    waiting = warehouse.raw.changed_since(warehouse.load_counters.latest().basis)
+    if not waiting:
         return CleanLoad()
-    is_waiting = F.col("load_date").isin(waiting_dates)
-    with _screened(raw.where(is_waiting), warehouse, rules) as batch:
-        load = _insert(batch, batch.listings(order=("load_date", "raw_id")), warehouse)
-        settled = counters.where(~is_waiting).unionByName(_day_counters(batch, warehouse))
-        warehouse.load_counters.replace(settled)
-    return load
+    return _settle(warehouse.raw.read(waiting), warehouse, rules, version)
+
+
+def catch_up_from(
+    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = CURRENT_RULES
+) -> CleanLoad:
+    """`catch_up` for a raw table kept elsewhere: a date waits until all its rows are counted."""
+    settled = warehouse.load_counters.latest()
+    if settled.version:
+        arrived = raw.groupBy("load_date").agg(F.count("*").alias("raw_rows"))
+        uncounted = arrived.join(warehouse.load_counters.read(), arrived.columns, "left_anti")
+        waiting = distinct_dates(uncounted, "load_date")
+        if not waiting:
+            return CleanLoad()
+        raw = raw.where(F.col("load_date").isin(waiting))
+    return _settle(raw, warehouse, rules, settled.basis)
 
 
 def rebuild(
@@ -108,7 +116,7 @@ def rebuild(
 ) -> CleanLoad:
     """Make the clean table anew from the whole raw history, under the given rules."""
     with _screened(raw, warehouse, rules) as batch:
-        return batch.report(warehouse.clean.replace(batch.listings()).count())
+        return batch.report(warehouse.clean.replace(batch.listings()).row_count)
 
 
 def backfill(
@@ -136,13 +144,13 @@ def backfill(
         latest = F.coalesce("new", "old").withField("scraped_at", first_stored)
         merged = old.join(new, key, "full").select(*key, latest.alias("latest"))
         written = warehouse.clean.replace_partitions(merged.select(*key, "latest.*"))
-        return batch.report(written.where(in_range).count())
+        return batch.report(written.read().where(in_range).count())
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> int:
     """Quarantine the invalid rows without loading the others; return how many were new."""
-    rejected = rejected_records(clean_records(raw))
-    return _quarantine(rejected, distinct_dates(raw, "load_date"), warehouse).count()
+    searched = distinct_dates(raw, "load_date") if warehouse.quarantine.commits() else []
+    return _quarantine(clean_records(raw), searched, warehouse)
 
 
 @contextmanager
@@ -150,11 +158,8 @@ def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Ite
     """Clean the rows, keep them at hand while the job runs, and quarantine the invalid ones."""
     is_valid = F.col("reason").isNull()
     rejected_json = F.when(~is_valid, F.col("raw_json")).alias("raw_json")
-    records = clean_records(raw, rules).select(
-        *LISTING.names, "raw_id", "load_date", "reason", rejected_json
-    )
-    records.persist()
-    try:
+    columns = (*LISTING.names, "raw_id", "load_date", "reason", rejected_json)
+    with working_on(clean_records(raw, rules).select(*columns)) as records:
         census = records.agg(
             F.count("*"),
             F.count("reason"),
@@ -163,29 +168,44 @@ def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Ite
         )
         batch = _Batch(records, *census.first())
         if batch.skipped_rows:
-            _quarantine(rejected_records(records), batch.load_dates, warehouse)
+            _quarantine(records, batch.load_dates, warehouse)
         yield batch
-    finally:
-        records.unpersist()
 
 
-def _quarantine(rejected: DataFrame, load_dates: list[date], warehouse: Warehouse) -> DataFrame:
-    return warehouse.quarantine.insert_absent(rejected, ["raw_id"], load_dates)
+def _quarantine(cleaned: DataFrame, load_dates: list[date], warehouse: Warehouse) -> int:
+    rejected = rejected_records(cleaned)
+    return warehouse.quarantine.insert_absent(rejected, ["raw_id"], load_dates).row_count
 
 
 def _insert(batch: _Batch, listings: DataFrame, warehouse: Warehouse) -> CleanLoad:
     if not batch.snapshot_dates:
         return batch.report(0)
-    inserted = warehouse.clean.insert_absent(listings, LISTING_KEY, batch.snapshot_dates)
-    return batch.report(inserted.count())
+    written = warehouse.clean.insert_absent(listings, LISTING_KEY, batch.snapshot_dates)
+    return batch.report(written.row_count)
+
+
+def _settle(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules, basis: int) -> CleanLoad:
+    """Load whole load dates, and then store their counters."""
+    counters = warehouse.load_counters
+    with _screened(raw, warehouse, rules) as batch:
+        load = _insert(batch, batch.listings(order=("load_date", "raw_id")), warehouse)
+        others = counters.read().where(~F.col("load_date").isin(batch.load_dates))
+        counters.replace(_day_counters(batch, warehouse).unionByName(others), basis)
+    return load
 
 
 def _day_counters(batch: _Batch, warehouse: Warehouse) -> DataFrame:
     """Counters per load date. Inserts are counted in the table, whichever start made them."""
-    read = batch.records.groupBy("load_date").agg(
-        F.count("*").alias("raw_rows"), F.count("reason").alias("skipped_rows")
-    )
     stored = warehouse.clean.read(batch.snapshot_dates)
-    inserted = stored.groupBy("load_date").agg(F.count("*").alias("inserted_rows"))
-    conflicts = F.col("raw_rows") - F.col("skipped_rows") - F.col("inserted_rows")
-    return read.join(inserted, "load_date", "left").fillna(0).withColumn("conflict_rows", conflicts)
+    inserted = stored.where(F.col("load_date").isin(batch.load_dates))
+    rows = batch.records.select("load_date", "reason", F.lit(False).alias("is_insert")).union(
+        inserted.select("load_date", F.lit(None), F.lit(True))
+    )
+    read, skipped = F.count_if(~F.col("is_insert")), F.count("reason")
+    inserts = F.count_if("is_insert")
+    return rows.groupBy("load_date").agg(
+        read.alias("raw_rows"),
+        skipped.alias("skipped_rows"),
+        inserts.alias("inserted_rows"),
+        (read - skipped - inserts).alias("conflict_rows"),
+    )

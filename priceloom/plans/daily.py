@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.ingest.files import split_records
 from priceloom.ingest.pages import RECORDS_PER_CATEGORY
+from priceloom.operators.relational import distinct_dates
 from priceloom.plans import raw_load
 from priceloom.plans.clean_load import CleanLoad, catch_up
 from priceloom.plans.extract import Extraction, extract
 from priceloom.plans.raw_load import RawLoad
 from priceloom.rules import CURRENT_RULES, CleaningRules
+from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -38,7 +41,7 @@ def run_daily(
     """
     extraction = extract(pages, categories, warehouse, records_per_category)
     loaded = raw_load.load_extracts(extraction.extracts, warehouse)
-    return DailyRun(extraction, loaded, catch_up(warehouse.raw.read(), warehouse, rules))
+    return DailyRun(extraction, loaded, catch_up(warehouse, rules))
 
 
 def backlog_steps(
@@ -55,18 +58,15 @@ def backlog_steps(
     """
     if days_per_step < 1:
         raise ValueError("a step must take at least one day")
-    intake = raw_load.register_files(files, warehouse)
-    dates = list(intake.waiting_rows)
+    offered = materialize(raw_load.as_deliveries(files))
+    intake = raw_load.register(offered, warehouse)
+    dates = distinct_dates(intake.waiting, "load_date")
     if not dates:
-        yield catch_up(warehouse.raw.read(), warehouse, rules)
+        yield catch_up(warehouse, rules)
     for start in range(0, len(dates), days_per_step):
-        step = dates[start : start + days_per_step]
-        in_step = raw_load.load_date().isin(step)
-        candidates = files.where(in_step | F.col("loaded_at").isNull())
-        raw_load.append_files(candidates, intake.waiting.where(in_step), warehouse)
-        rows = sum(intake.waiting_rows[day] for day in step)
-        yield RawLoad(intake.files, intake.unreadable_files, rows)
-        yield catch_up(warehouse.raw.read(), warehouse, rules)
+        in_step = F.col("load_date").isin(dates[start : start + days_per_step])
+        yield intake.append(split_records(intake.awaited(offered).where(in_step)), warehouse)
+        yield catch_up(warehouse, rules)
 
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,9 @@
-"""The first stage: saved search pages to extract files."""
+"""The first stage: saved search pages to extract files.
+
+The runs of one extraction share their files, because a folder for each of many small runs would
+cost more to create and list than to fill. The pull report is written last and says which
+extraction holds each run's current records, so a repeated run replaces its extract in one step.
+"""
 
 import logging
 from dataclasses import dataclass, field
@@ -20,13 +25,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """The counts of an extraction, its stored records and its stored report per pull."""
+    """The counts of an extraction, and its records as read back from the files."""
 
     records: int
     pulls: int
     stopped_early: int
     extracts: DataFrame = field(repr=False, compare=False)
-    pull_report: DataFrame = field(repr=False, compare=False)
 
 
 def extract(
@@ -35,26 +39,26 @@ def extract(
     warehouse: Warehouse,
     records_per_category: int = RECORDS_PER_CATEGORY,
 ) -> Extraction:
-    """Write each run's flat records as JSON Lines files, replacing an earlier extract of the run.
+    """Write each run's flat records as JSON Lines, replacing an earlier extract of the run.
 
-    A pull that fails costs only its own remaining pages, and is listed in `pull_report`.
+    A pull that fails costs only its own remaining pages; the pull report says where and why.
     """
+    number = F.lit(warehouse.extracts.next_version())
     selected = materialize(select_pages(pages, categories, records_per_category))
-    extracts = warehouse.extracts.replace_partitions(
-        flatten_pages(pages, selected), emptied=_emptied_runs(selected, warehouse)
-    )
-    pull_report = warehouse.table("pull_report").replace(summarize_pulls(selected))
-    counts = pull_report.agg(F.zeroifnull(F.sum("records")), F.count("*"), F.count("stop_reason"))
-    extraction = Extraction(*counts.first(), extracts, pull_report)
+    records = flatten_pages(pages, selected).withColumn("extraction", number)
+    written = warehouse.extracts.append(records)
+
+    pulls = summarize_pulls(selected).withColumn("extraction", number)
+    other_runs = warehouse.pull_report.read().join(pulls, "run_id", "left_anti")
+    report = warehouse.pull_report.replace(pulls.unionByName(other_runs)).read()
+
+    counts = report.where(F.col("extraction") == number).agg(F.count("*"), F.count("stop_reason"))
+    extraction = Extraction(written.row_count, *counts.first(), written.read())
     log.info("%s", extraction)
     return extraction
 
 
-def _emptied_runs(selected: DataFrame, warehouse: Warehouse) -> list[int]:
-    """Those of the stored extracts' runs that no longer give any record."""
-    stored = [int(run) for run in warehouse.extracts.partitions(warehouse.extracts.commits())]
-    if not stored:
-        return []
-    repeated = selected.where(F.col("run_id").isin(stored))
-    barren = repeated.groupBy("run_id").agg(F.sum("kept").alias("kept")).where("kept = 0")
-    return barren.agg(F.collect_list("run_id")).first()[0]
+def current_extracts(warehouse: Warehouse) -> DataFrame:
+    """The records of every run as it was last extracted."""
+    records, report = warehouse.extracts.read(), warehouse.pull_report.read()
+    return records.join(report, ["run_id", "extraction"], "left_semi").select(*records.columns)

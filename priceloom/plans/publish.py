@@ -5,90 +5,67 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.analysis import categories, dashboard, items
+from priceloom.analysis import categories, category_page, items, overview
 from priceloom.operators.relational import join_groups
+from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
 
-DAILY_SUMMARY = "daily_summary"
-CURRENT_LISTINGS = "current_listings"
 PRICE_HISTORY = "price_history"
 
 
-def publish_overview(listings: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the tables behind the market overview page; return them by name, as stored."""
-    tables = {
-        "overview_figures": dashboard.headline_figures(listings),
-        "market_trend": dashboard.market_trend(listings),
-        "condition_mix": dashboard.condition_mix(listings),
-        "top_active_listings": dashboard.top_active_listings(listings),
-    }
-    return _publish(tables, warehouse)
+def publish_overview(listings: DataFrame, warehouse: Warehouse) -> dict[str, Written]:
+    """Replace the tables behind the market overview page."""
+    return _publish(overview.page_tables(listings), warehouse)
 
 
-def publish_categories(listings: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the tables behind the category page; return them by name, as stored."""
-    tables = {
-        "category_figures": dashboard.category_figures(listings),
-        "category_cards": dashboard.category_cards(listings),
-        "location_mix": dashboard.location_mix(listings),
-        "bucket_distribution": dashboard.bucket_distribution(listings),
-    }
-    return _publish(tables, warehouse)
+def publish_categories(listings: DataFrame, warehouse: Warehouse) -> dict[str, Written]:
+    """Replace the tables behind the category page."""
+    return _publish(category_page.page_tables(listings), warehouse)
 
 
-def publish_price_history(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of periods with unchanged price and shipping; return it as stored."""
-    return warehouse.table(PRICE_HISTORY).replace(items.price_intervals(listings))
+def publish_price_history(listings: DataFrame, warehouse: Warehouse) -> dict[str, Written]:
+    """Replace the table of periods with unchanged price and shipping."""
+    return _publish({PRICE_HISTORY: items.price_intervals(listings)}, warehouse)
 
 
-def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
-    """Bring the day-over-day table up to date with the clean table; return it as stored.
+def refresh_daily_summary(warehouse: Warehouse) -> list[str]:
+    """Bring the day-over-day table up to date with the clean table; return the dates redone.
 
-    The summary notes the last commit of the clean table that it has seen. Only the snapshot
-    dates written since are aggregated again; the comparisons are then redone on the small
-    summary, because a late row also changes the date after its own. `added_listings` is what
-    the latest refresh added to a row.
+    The summary knows which version of the clean table it has seen. Only the snapshot dates
+    written since are aggregated again; the comparisons are then redone on the small summary,
+    because a late row also changes the date after its own. `added_listings` is what the latest
+    refresh added to a row.
     """
-    summary, clean = warehouse.table(DAILY_SUMMARY), warehouse.clean
-    loads, refreshes = clean.commits(), summary.commits()
-    newest = loads[-1].number if loads else 0
-    if not refreshes:
-        days = categories.daily_means(clean.read()).withColumn("added_listings", F.lit(0))
-        return summary.replace(_compared(days), note=str(newest))
-
-    unseen = [commit for commit in loads if commit.number > int(refreshes[-1].note)]
-    touched, is_rebuilt = sorted(clean.partitions(unseen)), bool(unseen) and unseen == loads
-    stored = summary.read()
-    if not touched and not is_rebuilt:
-        return stored
+    summary, clean = warehouse.daily_summary, warehouse.clean
+    published, version = summary.latest(), clean.latest().version
+    if published.basis == version:
+        return []
 
+    touched, stored = clean.changed_since(published.basis), summary.read()
     day = ["category", "snapshot_date"]
     before = stored.select(*day, F.col("total_listings").alias("listings_before"))
-    changed = join_groups(categories.daily_means(clean.read(touched)), before, day, "left")
     added = F.col("total_listings") - F.zeroifnull("listings_before")
-    days = changed.withColumn("added_listings", added).drop("listings_before")
-    if not is_rebuilt:
-        untouched = stored.where(~F.col("snapshot_date").cast("string").isin(touched))
-        days = days.union(untouched.withColumn("added_listings", F.lit(0)).select(*days.columns))
-    return summary.replace(_compared(days), note=str(newest))
-
-
-def merge_current_listings(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge a batch of snapshots into the table of each item's latest state; return the table.
+    redone = (
+        join_groups(categories.daily_means(clean.read(touched)), before, day, "left")
+        .withColumn("added_listings", added if published.version else F.lit(0))
+        .drop("listings_before")
+    )
+    # A date that is neither touched nor untouched has been dropped by a rebuild.
+    untouched = sorted(set(clean.changed_since(0)) - set(touched))
+    kept = stored.where(F.col("snapshot_date").cast("string").isin(untouched))
+    days = redone.union(kept.withColumn("added_listings", F.lit(0)).select(*redone.columns))
+    summary.replace(categories.with_previous_mean(days), basis=version)
+    return touched
+
+
+def merge_current_listings(snapshots: DataFrame, warehouse: Warehouse) -> Written:
+    """Merge a batch of snapshots into the table of each item's latest state.
 
     The merge keeps extremes only, so late and repeated batches give the same table.
     """
-    table = warehouse.table(CURRENT_LISTINGS)
-    states = items.as_states(snapshots)
-    known = states.unionByName(table.read()) if table.commits() else states
-    return table.replace(items.merge_states(known))
+    table = warehouse.current_listings
+    return table.replace(items.merge_states(items.as_states(snapshots).unionByName(table.read())))
 
 
-def _publish(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+def _publish(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, Written]:
     return {name: warehouse.table(name).replace(rows) for name, rows in tables.items()}
-
-
-def _compared(days: DataFrame) -> DataFrame:
-    added = F.col("added_listings").cast("long")
-    columns = ["category", "snapshot_date", "total_listings", added, "avg_price"]
-    return categories.with_previous_mean(days.select(*columns))

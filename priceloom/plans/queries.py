@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.analysis import dashboard
+from priceloom.analysis import slices
 from priceloom.plans import clean_load, daily, extract, publish
 from priceloom.schemas import DATE, LISTING, LISTING_KEY, MOMENT
 from priceloom.sources.datasets import (
@@ -85,7 +85,7 @@ def backfill_date_range(
 def catch_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters per load date after loading every date that was waiting."""
     warehouse = _with_history(spark, data_dir)
-    clean_load.catch_up(read_raw(spark, data_dir), warehouse)
+    clean_load.catch_up_from(read_raw(spark, data_dir), warehouse)
     return warehouse.load_counters.read()
 
 
@@ -98,14 +98,14 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the market overview page, and return its headline figures."""
-    listings = read_listings(spark, data_dir)
-    return publish.publish_overview(listings, Warehouse.temporary(spark))["overview_figures"]
+    tables = publish.publish_overview(read_listings(spark, data_dir), Warehouse.temporary(spark))
+    return tables["overview_figures"].read()
 
 
 def category_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the category page, and return its figures per category."""
-    listings = read_listings(spark, data_dir)
-    return publish.publish_categories(listings, Warehouse.temporary(spark))["category_figures"]
+    tables = publish.publish_categories(read_listings(spark, data_dir), Warehouse.temporary(spark))
+    return tables["category_figures"].read()
 
 
 def sliced_kpis(
@@ -117,7 +117,7 @@ def sliced_kpis(
 ) -> DataFrame:
     """One dashboard selection, answered from only those dates of the stored clean table."""
     stored = _with_history(spark, data_dir).clean.read()
-    return dashboard.selection_figures(stored, categories, first_date, last_date)
+    return slices.selection_figures(stored, categories, first_date, last_date)
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +125,14 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_history(spark, data_dir)
     publish.refresh_daily_summary(warehouse)
     _load_latest_day(spark, data_dir, warehouse)
-    return publish.refresh_daily_summary(warehouse)
+    publish.refresh_daily_summary(warehouse)
+    return warehouse.daily_summary.read()
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of periods in which an item's price and shipping stayed the same."""
-    return publish.publish_price_history(read_listings(spark, data_dir), Warehouse.temporary(spark))
+    listings, warehouse = read_listings(spark, data_dir), Warehouse.temporary(spark)
+    return publish.publish_price_history(listings, warehouse)[publish.PRICE_HISTORY].read()
 
 
 def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -7,9 +7,8 @@ stop anywhere and be repeated. The ledger is also the report of the files that w
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.clock import utc_now
@@ -18,7 +17,8 @@ from priceloom.ingest.files import split_records, with_file_outcome
 from priceloom.operators.relational import overall
 from priceloom.operators.running import running_totals_by_range
 from priceloom.schemas import RECORD, TEXT
-from priceloom.sources.scratch import lookup, materialize
+from priceloom.sources.datasets import with_load_date
+from priceloom.sources.scratch import lookup, materialize, working_on
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,16 +35,23 @@ class RawLoad:
 
 @dataclass(frozen=True)
 class Intake:
-    """Deliveries entered in the ledger, with the rows per load date that raw still lacks."""
+    """Registered deliveries. `waiting` has the ledger's entries for those that raw still lacks."""
 
     files: int
     unreadable_files: int
     waiting: DataFrame
-    waiting_rows: dict[date, int]
 
-    def report(self) -> RawLoad:
-        """The counts of a load that appends all waiting rows."""
-        return RawLoad(self.files, self.unreadable_files, sum(self.waiting_rows.values()))
+    def awaited(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_id` is waiting, each with its ledger entry."""
+        return rows.join(self.waiting, "file_id")
+
+    def append(self, records: DataFrame, warehouse: Warehouse) -> RawLoad:
+        """Append `awaited` records to raw, in one commit."""
+        raw_id = F.col("first_raw_id") + F.col("record_no") - 1
+        written = warehouse.raw.append(records.withColumn("raw_id", raw_id))
+        load = RawLoad(self.files, self.unreadable_files, written.row_count)
+        log.info("%s", load)
+        return load
 
 
 def load_files(files: DataFrame, warehouse: Warehouse) -> RawLoad:
@@ -53,11 +60,9 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> RawLoad:
     `files` has a unique `file_id`, `file_text`, `loaded_at` (null for now) and optionally
     `file_path`. Records are neither validated nor deduplicated.
     """
-    intake = register_files(files, warehouse)
-    if intake.waiting_rows:
-        append_files(files, intake.waiting, warehouse)
-    log.info("%s", intake.report())
-    return intake.report()
+    with working_on(as_deliveries(files)) as offered:
+        intake = register(offered, warehouse)
+        return intake.append(split_records(intake.awaited(offered)), warehouse)
 
 
 def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
@@ -65,71 +70,57 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
 
     A run is loaded again only if its records have changed.
     """
-    records = extracts.select(
+    texts = extracts.select(
         F.col("run_id").alias("file_id"),
         F.col("run_record_no").alias("record_no"),
         "item_id",
         json_object(*RECORD.names).alias("raw_json"),
     )
     digest = F.hex(F.bit_xor(F.xxhash64("record_no", "raw_json")))
-    runs = records.groupBy("file_id").agg(
-        F.concat_ws("-", F.lit("run"), "file_id", digest).alias("delivery"),
-        F.lit(warehouse.extracts.folder.path).alias("file_path"),
-        utc_now().alias("loaded_at"),
-        F.lit("ok").alias("outcome"),
-        F.count("*").alias("record_count"),
-    )
-    intake = _register(runs, warehouse)
-    if intake.waiting_rows:
-        _append(records.join(intake.waiting, "file_id"), warehouse)
-    log.info("%s", intake.report())
-    return intake.report()
-
-
-def register_files(files: DataFrame, warehouse: Warehouse) -> Intake:
-    """Check the files and enter the new ones in the ledger, without loading any."""
+    with working_on(texts) as records:
+        runs = records.groupBy("file_id").agg(
+            F.concat_ws("-", F.lit("run"), "file_id", digest).alias("delivery"),
+            F.lit(warehouse.extracts.folder.path).alias("file_path"),
+            utc_now().alias("loaded_at"),
+            F.lit("ok").alias("outcome"),
+            F.count("*").alias("record_count"),
+        )
+        intake = register(materialize(runs), warehouse)
+        return intake.append(intake.awaited(records), warehouse)
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """The checked files with their text, as `register` takes them."""
     file_path = F.col("file_path") if "file_path" in files.columns else F.lit(None).cast(TEXT)
-    offered = with_file_outcome(files).select(
-        F.concat_ws("-", F.lit("file"), "file_id").alias("delivery"),
-        "file_id",
-        file_path.alias("file_path"),
-        F.coalesce("loaded_at", utc_now()).alias("loaded_at"),
-        "outcome",
-        "record_count",
+    return with_file_outcome(files).withColumns(
+        {
+            "delivery": F.concat_ws("-", F.lit("file"), "file_id"),
+            "file_path": file_path,
+            "loaded_at": F.coalesce("loaded_at", utc_now()),
+        }
     )
-    return _register(offered, warehouse)
-
 
-def append_files(files: DataFrame, waiting: DataFrame, warehouse: Warehouse) -> None:
-    """Append the records of those files that have an entry in `waiting`, in one commit."""
-    _append(split_records(files.select("file_id", "file_text").join(waiting, "file_id")), warehouse)
 
-
-def load_date() -> Column:
-    """The date of a delivery's `loaded_at`."""
-    return F.col("loaded_at").cast("date")
-
-
-def _register(offered: DataFrame, warehouse: Warehouse) -> Intake:
+def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
+    """Enter the new ones among the offered deliveries in the ledger, without loading any."""
     ledger = warehouse.deliveries
-    offered = materialize(offered)
-    ledger.append(_with_raw_ids(offered, ledger.read()))
+    ledger.append(_with_raw_ids(offered.drop("file_text"), ledger.read()))
 
     entries = ledger.read().join(offered, "delivery", "left_semi")
+    entries = with_load_date(entries.withColumnRenamed("loaded_at", "scraped_at"))
     files, unreadable, dates = entries.agg(
-        F.count("*"), F.count_if(F.col("outcome") == "broken"), F.collect_set(load_date())
+        F.count("*"), F.count_if(F.col("outcome") == "broken"), F.collect_set("load_date")
     ).first()
     if unreadable:
         log.warning("%d unreadable files are listed in %s", unreadable, ledger.folder.path)
 
     first_rows = warehouse.raw.read(dates).where(F.col("record_no") == 1)
-    waiting = lookup(
-        entries.where(F.col("record_count") > 0)
+    waiting = (
+        entries.where(F.col("outcome") == "ok")
         .join(first_rows.select(F.col("raw_id").alias("first_raw_id")), "first_raw_id", "left_anti")
-        .select("file_id", "loaded_at", "first_raw_id", "record_count")
+        .select("file_id", "first_raw_id", "scraped_at", "load_date")
     )
-    rows_per_date = waiting.groupBy(load_date()).agg(F.sum("record_count"))
-    return Intake(files, unreadable, waiting, dict(sorted(rows_per_date.collect())))
+    return Intake(files, unreadable, lookup(waiting))
 
 
 def _with_raw_ids(offered: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -139,12 +130,3 @@ def _with_raw_ids(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     next_id = overall(ledger, F.max(F.col("first_raw_id") + F.col("record_count")))
     first_raw_id = F.coalesce(next_id, F.lit(1)) + F.col("record_count_before")
     return numbered.withColumn("first_raw_id", first_raw_id)
-
-
-def _append(records: DataFrame, warehouse: Warehouse) -> None:
-    stamps = {
-        "raw_id": F.col("first_raw_id") + F.col("record_no") - 1,
-        "scraped_at": F.col("loaded_at"),
-        "load_date": load_date(),
-    }
-    warehouse.raw.append(records.withColumns(stamps))

@@ -74,7 +74,18 @@ RECORD = struct_of(
     scraped_at=TEXT,
 )
 
-EXTRACT_TABLE = struct_of(RECORD, record_no=LONG, run_record_no=LONG, run_id=LONG)
+EXTRACT_TABLE = struct_of(RECORD, record_no=LONG, run_record_no=LONG, run_id=LONG, extraction=LONG)
+
+PULL_REPORT_TABLE = struct_of(
+    run_id=LONG,
+    category=TEXT,
+    saved_pages=LONG,
+    used_pages=LONG,
+    records=LONG,
+    stopped_at_offset=INT,
+    stop_reason=TEXT,
+    extraction=LONG,
+)
 
 EXTRACT_FILES = struct_of(file_id=LONG, loaded_at=MOMENT, file_text=TEXT)
 
@@ -117,6 +128,29 @@ LOAD_COUNTER_TABLE = struct_of(
     load_date=DATE, raw_rows=LONG, skipped_rows=LONG, inserted_rows=LONG, conflict_rows=LONG
 )
 
+DAILY_SUMMARY_TABLE = struct_of(
+    category=TEXT,
+    snapshot_date=DATE,
+    total_listings=LONG,
+    added_listings=LONG,
+    avg_price=MONEY,
+    previous_avg_price=MONEY,
+    pct_change=PERCENT,
+)
+
+CURRENT_LISTING_TABLE = struct_of(
+    item_id=TEXT,
+    first_seen=DATE,
+    last_seen=DATE,
+    listing_title=TEXT,
+    category=TEXT,
+    price=MONEY,
+    shipping_cost=MONEY,
+    item_condition=TEXT,
+    min_price=MONEY,
+    max_price=MONEY,
+)
+
 LAST_PRICE_TABLE = struct_of(item_id=TEXT, snapshot_date=DATE, price=MONEY)
 
 PRICE_DROP_TABLE = struct_of(

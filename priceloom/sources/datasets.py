@@ -1,10 +1,16 @@
-"""Plain Parquet inputs. A data folder holds each of them as `<name>.parquet`."""
+"""The inputs of the named reports.
+
+A *data folder* holds each input as `<name>.parquet`. The root of a warehouse is a data folder
+too: its stored raw and clean tables stand in where there is no such export.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom import schemas
+from priceloom.sources.folders import Folder
+from priceloom.sources.warehouse import Warehouse
 
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +29,17 @@ def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exported raw table, with its `load_date`, ready to be parsed."""
+    """The raw table, with its `load_date`, ready to be parsed."""
     return _spread(scan_raw(spark, data_dir))
 
 
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exported raw table, with its `load_date`, for work that leaves the JSON alone."""
+    """The raw table, with its `load_date`, for work that parses little or none of it."""
     return with_load_date(_read(spark, data_dir, "raw_listings", schemas.RAW_LISTINGS))
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exported clean table."""
+    """The clean table."""
     return _read(spark, data_dir, "listings", schemas.LISTINGS)
 
 
@@ -43,15 +49,18 @@ def with_load_date(raw: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    export, stored = Folder(spark, f"{data_dir}/{name}.parquet"), Warehouse(spark, data_dir)
+    if not export.exists() and stored.table(name).commits():
+        return stored.table(name).read().select(*schema.names)
+    return spark.read.schema(schema).parquet(export.path)
 
 
 def _spread(documents: DataFrame) -> DataFrame:
-    """Deal out an input that has too few splits to keep half the cores parsing.
+    """Deal out an input whose few splits would leave three quarters of the cores idle.
 
-    JSON compresses so well that a file of one split can hold a lot of work. Inputs large enough
-    to occupy the cluster by themselves are not shuffled.
+    JSON compresses so well that a file of one split can hold a lot of parsing. Inputs large
+    enough to occupy the cluster by themselves are not shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_narrow = documents.rdd.getNumPartitions() * 2 <= cores
+    is_narrow = documents.select().rdd.getNumPartitions() * 4 <= cores
     return documents.repartition(cores) if is_narrow else documents

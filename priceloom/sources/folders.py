@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,15 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def matches(self, pattern: str) -> list[tuple[str, ...]]:
-        """The entries that match a glob, each as its path segments below this folder."""
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        file_system, path = self._located()
+        return file_system.exists(path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob."""
         file_system, glob = (self / pattern)._located()
-        depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
-        return sorted(tuple(path.split("/")[-depth:]) for path in found)
+        return [status.getPath().getName() for status in file_system.globStatus(glob) or ()]
 
     def uri(self) -> str:
         """The folder's absolute address, with its scheme."""
@@ -37,19 +42,22 @@ class Folder:
         file_system, path = self._located()
         file_system.mkdirs(path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def _located(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, which is removed when the application ends."""
+
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/priceloom-{purpose}-{uuid.uuid4().hex}")
         file_system, path = self._located()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder."""
-        file_system, path = (self / name)._located()
-        file_system.create(path, False).close()
-
-    def _located(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def remove(self) -> None:
+        """Remove the folder now."""
+        file_system, path = self._located()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

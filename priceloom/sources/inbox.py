@@ -11,65 +11,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-_STAMPED_NAME = r"/(-?\d+)_(\d{8}T\d{6}\.\d{6})\.json\z"
-_STAMP = "yyyyMMdd'T'HHmmss.SSSSSS"
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+_STAMPED_NAME = r"/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})\.json\z"
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 extract files at a path or glob: file_id, file_path, loaded_at and file_text."""
-    texts = spark.read.format("text").options(**_WHOLE_FILES).load(path)
-    return _identified(_with_file(texts).unionByName(_zero_length_files(texts)))
+    """The extract files at a path or glob: file_id, file_path, loaded_at and file_text.
+
+    The text is null for a file that is not UTF-8.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return _deliveries(files.unionByName(_zero_length_files(files), allowMissingColumns=True))
 
 
 def watch_inbox(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The extract files arriving in a folder, as a stream with the columns of `read_inbox`."""
-    reader = _file_stream(spark, files_per_batch).format("text").options(**_WHOLE_FILES)
-    return _identified(_with_file(reader.load(path)))
+    """The extract files arriving in a folder, as a stream with the columns of `read_inbox`.
+
+    Spark reads each name once and passes over files of zero bytes, so a file must be moved into
+    the folder whole and under a new name.
+    """
+    reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILE)
+    return _deliveries(reader.load(path))
 
 
 def watch_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files arriving in or below a folder, oldest file first."""
-    reader = _file_stream(spark, files_per_batch).option("recursiveFileLookup", "true")
-    return reader.schema(schema).parquet(path)
+    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limit)
+    return spark.readStream.options(recursiveFileLookup="true", **limit)
 
 
-def _with_file(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("file_text"),
-    )
-
-
-def _zero_length_files(texts: DataFrame) -> DataFrame:
-    """The files that Spark lists but skips, which would otherwise go unreported."""
-    names = pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())})
-    listed = texts.sparkSession.createDataFrame(names)
-    scanned = texts.select(_comparable(F.col("_metadata.file_path")).alias("scanned"))
-    skipped = listed.join(scanned, _comparable(F.col("file_path")) == F.col("scanned"), "left_anti")
-    return skipped.withColumns(
-        {"modified_at": F.lit(None).cast("timestamp"), "file_text": F.lit("")}
-    )
+def _zero_length_files(files: DataFrame) -> DataFrame:
+    """The paths that Spark has listed but does not scan, which would otherwise go unreported."""
+    names = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    listed = files.sparkSession.createDataFrame(names)
+    scanned = files.select(_comparable(F.col("_metadata.file_path")).alias("scanned"))
+    return listed.join(scanned, _comparable(F.col("path")) == F.col("scanned"), "left_anti")
 
 
 def _comparable(uri: Column) -> Column:
     return F.regexp_replace(uri, ":/+", ":/")
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    stated_id = F.regexp_extract("file_path", _STAMPED_NAME, 1).try_cast("long")
-    stated_time = F.regexp_extract("file_path", _STAMPED_NAME, 2)
+def _deliveries(files: DataFrame) -> DataFrame:
+    def stated(group: int, kind: str) -> Column:
+        return F.regexp_extract("path", _STAMPED_NAME, group).try_cast(kind)
+
+    year_to_minute = (stated(group, "int") for group in range(2, 7))
     return files.select(
-        F.coalesce(stated_id, F.xxhash64("file_path", "modified_at")).alias("file_id"),
-        "file_path",
-        F.when(stated_time != "", F.to_timestamp_ntz(stated_time, F.lit(_STAMP))).alias("loaded_at"),
-        "file_text",
+        F.coalesce(stated(1, "long"), F.xxhash64("path", "modificationTime")).alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.try_make_timestamp_ntz(*year_to_minute, stated(7, "decimal(8,6)")).alias("loaded_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )

@@ -1,21 +1,25 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results. Those that cut lineage go to the cluster's shared folder, named by
+`spark.checkpoint.dir`, where they outlive any executor.
+"""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.sources.folders import Folder
+from priceloom.sources.folders import Folder, TemporaryFolder
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
+_folders_of_job: ContextVar[list[TemporaryFolder]] = ContextVar("folders_of_job")
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = Folder(spark, _shared_root(spark)) / f"priceloom-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder in the shared folder that lasts as long as the application."""
+    return TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,10 +38,30 @@ def lookup(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(stored) if folder.size() <= broadcast_bytes else stored
 
 
+@contextmanager
+def working_on(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the input of a job that reads it several times and leaves its results in tables.
+
+    The cache, and whatever the job materializes, is released at the end of the block, so that a
+    stream which runs the job for months piles up nothing.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _folders_of_job.set(folders)
+    try:
+        yield rows.persist()
+    finally:
+        _folders_of_job.reset(token)
+        rows.unpersist()
+        for folder in folders:
+            folder.remove()
+
+
 def _store(rows: DataFrame) -> tuple[DataFrame, Folder]:
-    folder = scratch_folder(rows.sparkSession, "step") / "rows"
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
+    folder = scratch_folder(rows.sparkSession, "step")
+    _folders_of_job.get([]).append(folder)
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder
 
 
 def _shared_root(spark: SparkSession) -> str:

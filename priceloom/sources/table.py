@@ -1,44 +1,64 @@
 """Stored tables whose writes are all or nothing.
 
 Overwriting files in place loses rows when a job stops between deleting and writing. Here every
-write goes to a new numbered folder and counts only once its marker exists:
+write is a plain Spark write to a new numbered folder, which counts once it has its `_SUCCESS`:
 
     listings/commit=00000001-append/snapshot_date=2026-01-05/part-....parquet
-    listings/commit=00000001-append/_COMMITTED
+    listings/commit=00000001-append/_SUCCESS
     listings/commit=00000002-patch/snapshot_date=2026-01-05/part-....parquet
 
-Nothing is renamed or deleted, so this also holds on object stores, and a reader is never
-disturbed by a refresh. A table has one writer at a time.
+Nothing stored is moved or deleted, so a reader is never disturbed by a refresh. A table has one
+writer at a time.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.functions.documents import KEEP_NULLS
 from priceloom.sources.folders import Folder
 
-_MARKER = "_COMMITTED"
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **KEEP_NULLS}
 
 
 class Commit(NamedTuple):
-    """One write. `note` is whatever its writer wanted to remember with it."""
+    """One write. `basis` is the version of another table that it was computed from, or 0."""
 
-    name: str
-    number: int
+    version: int
     kind: str
-    note: str
+    basis: int = 0
 
     @classmethod
-    def named(cls, name: str) -> "Commit":
+    def named(cls, name: str) -> Commit:
         """The commit that a folder name describes."""
-        number, kind, *note = name.removeprefix("commit=").split("-")
-        return cls(name, int(number), kind, "-".join(note))
+        version, kind, *basis = name.removeprefix("commit=").split("-")
+        return cls(int(version), kind, *map(int, basis))
+
+    @property
+    def name(self) -> str:
+        """The name of the commit's folder."""
+        return f"commit={self.version:08d}-{self.kind}" + (f"-{self.basis}" if self.basis else "")
+
+
+@dataclass(frozen=True)
+class Written:
+    """What one write stored."""
+
+    table: Table
+    commit: Commit
+    schema: StructType
+    row_count: int
+
+    def read(self) -> DataFrame:
+        """The rows of this write alone, from its files."""
+        return self.table.scan([self.table.folder / self.commit.name], self.schema)
 
 
 @dataclass(frozen=True)
@@ -51,86 +71,117 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
-    def commits(self) -> list[Commit]:
-        """The finished writes since the table was last replaced as a whole, oldest first."""
-        done = [Commit.named(name) for name, _ in self.folder.matches(f"commit=*/{_MARKER}")]
-        start = max((commit.number for commit in done if commit.kind == _REPLACE), default=0)
-        return [commit for commit in done if commit.number >= start]
-
-    def partitions(self, commits: Collection[Commit]) -> set[str]:
-        """The values of the partitions that these commits wrote."""
-        return {value for _, value in self._partition_folders(commits)}
-
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows. With `partitions`, the files of all others are not even listed."""
-        return self._load(self._live_folders(partitions), self.schema)
+        if not self.partition_by:
+            return self.scan([self.folder / commit.name for commit in self.commits()], self.schema)
+        live = self._live_partitions()
+        wanted = live if partitions is None else {str(value) for value in partitions}
+        folders = [folder for value in sorted(wanted) for folder in live.get(value, ())]
+        return self.scan(folders, self.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
-        return self._commit(rows, _APPEND)
+    def append(self, rows: DataFrame) -> Written:
+        """Add rows."""
+        return self._write(rows, _APPEND)
 
     def insert_absent(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection[object]
-    ) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them as stored.
+    ) -> Written:
+        """Add the rows whose key is not stored yet.
 
         `rows` must be unique by `key` and lie in `partitions`. Only those are searched, so the
         cost follows the batch and not the history.
         """
         return self.append(rows.join(self.read(partitions), list(key), "left_anti"))
 
-    def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, basis: int = 0) -> Written:
         """Make `rows`, which may be derived from this table, its whole content."""
-        return self._commit(rows, _REPLACE, note)
-
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[object] = ()) -> DataFrame:
-        """Replace the partitions that occur in `rows`, and those in `emptied` by nothing."""
-        return self._commit(rows, _PATCH, emptied=emptied)
-
-    def _commit(
-        self, rows: DataFrame, kind: str, note: str = "", emptied: Collection[object] = ()
-    ) -> DataFrame:
-        begun = (Commit.named(name).number for (name,) in self.folder.matches("commit=*"))
-        name = f"commit={max(begun, default=0) + 1:08d}-{kind}-{note}".removesuffix("-")
-        target = self.folder / name
-        if self.schema:
-            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self._writer(rows).format(self.file_format).options(**KEEP_NULLS).save(target.path)
-        for value in emptied:
-            (target / f"{self.partition_by}={value}").create()
-        target.touch(_MARKER)
-        return self._load([target], rows.schema)
-
-    def _writer(self, rows: DataFrame):
-        if not self.partition_by:
-            return rows.write
-        # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        spread = rows.hint("rebalance", self.partition_by)
-        ordered = spread.sortWithinPartitions(self.partition_by, *self.sort_by)
-        return ordered.write.partitionBy(self.partition_by)
-
-    def _partition_folders(self, commits: Collection[Commit]) -> list[tuple[Commit, str]]:
-        by_name = {commit.name: commit for commit in commits}
-        found = self.folder.matches(f"commit=*/{self.partition_by}=*")
-        return [(by_name[name], part.partition("=")[2]) for name, part in found if name in by_name]
-
-    def _live_folders(self, partitions: Collection[object] | None) -> list[Folder]:
+        return self._write(rows, _REPLACE, basis)
+
+    def replace_partitions(self, rows: DataFrame) -> Written:
+        """Replace the partitions that occur in `rows`, all at once."""
+        return self._write(rows, _PATCH)
+
+    def compact(self) -> int:
+        """Rewrite what is scattered over several writes as one; return the rows rewritten."""
         if not self.partition_by:
-            return [self.folder / commit.name for commit in self.commits()]
-        live: dict[str, list[Folder]] = {}
-        for commit, value in self._partition_folders(self.commits()):
-            kept = [] if commit.kind == _PATCH else live.get(value, [])
-            live[value] = [*kept, self.folder / commit.name / f"{self.partition_by}={value}"]
-        wanted = live if partitions is None else {str(value) for value in partitions}
-        return [folder for value in sorted(wanted) for folder in live.get(value, ())]
+            is_scattered = len(self.commits()) > 1
+            return self.replace(self.read().hint("rebalance")).row_count if is_scattered else 0
+        scattered = [value for value, parts in self._live_partitions().items() if len(parts) > 1]
+        return self.replace_partitions(self.read(scattered)).row_count if scattered else 0
 
-    def _load(self, folders: Sequence[Folder], schema: StructType | None) -> DataFrame:
+    def commits(self) -> list[Commit]:
+        """The finished writes since the table was last replaced as a whole, oldest first."""
+        live = []
+        for commit in reversed(self._begun()):
+            if (self.folder / commit.name / "_SUCCESS").exists():
+                live.append(commit)
+                if commit.kind == _REPLACE:
+                    break
+        return live[::-1]
+
+    def latest(self) -> Commit:
+        """The last finished write; before the first, one of version 0."""
+        return max(self.commits(), default=Commit(0, _REPLACE))
+
+    def next_version(self) -> int:
+        """The version that the next write will get. That of an abandoned write is not reused."""
+        return max((commit.version for commit in self._begun()), default=0) + 1
+
+    def changed_since(self, version: int) -> list[str]:
+        """The partitions that were written after `version` and are still there."""
+        later = (commit for commit in self.commits() if commit.version > version)
+        return sorted({value for commit in later for value in self._partitions_of(commit)})
+
+    def superseded(self) -> list[Folder]:
+        """The folders of replaced or abandoned writes, which the table's owner may remove."""
+        live, version = self.commits(), self.latest().version
+        begun = (commit for commit in self._begun() if commit.version < version)
+        unused = [self.folder / commit.name for commit in begun if commit not in live]
+        if self.partition_by:
+            in_use = {part.path for parts in self._live_partitions().values() for part in parts}
+            written = (part for commit in live for part in self._partitions_of(commit).values())
+            unused += [part for part in written if part.path not in in_use]
+        return unused
+
+    def scan(self, folders: Sequence[Folder], schema: StructType | None) -> DataFrame:
+        """The rows in some of the table's folders."""
         spark = self.folder.spark
-        if not folders:
-            if not schema:
-                raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(0).select(*blanks).limit(0)
-        paths = [folder.path for folder in folders]
-        rows = spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
-        return rows.select(*schema.names) if schema else rows.drop("commit")
+        if folders:
+            paths = [folder.path for folder in folders]
+            rows = spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
+            return rows.select(*schema.names) if schema else rows.drop("commit")
+        if not schema:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return spark.range(0).select().to(schema).limit(0)
+
+    def _write(self, rows: DataFrame, kind: str, basis: int = 0) -> Written:
+        commit, counter = Commit(self.next_version(), kind, basis), Observation()
+        partitioning = [self.partition_by] if self.partition_by else []
+        if self.schema:
+            rows = rows.select(*self.schema.names).to(self.schema)
+        if partitioning:
+            # Rebalancing merges small partitions into few files and splits large ones over tasks.
+            rows = rows.hint("rebalance", *partitioning)
+        rows = rows.observe(counter, F.count("*").alias("rows"))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
+        writer.partitionBy(*partitioning).save((self.folder / commit.name).path)
+        return Written(self, commit, rows.schema, counter.get["rows"])
+
+    def _begun(self) -> list[Commit]:
+        return sorted(Commit.named(name) for name in self.folder.names("commit=*"))
+
+    def _partitions_of(self, commit: Commit) -> dict[str, Folder]:
+        parent = self.folder / commit.name
+        names = parent.names(f"{self.partition_by}=*")
+        return {name.partition("=")[2]: parent / name for name in names}
+
+    def _live_partitions(self) -> dict[str, list[Folder]]:
+        live: dict[str, list[Folder]] = {}
+        for commit in self.commits():
+            for value, folder in self._partitions_of(commit).items():
+                kept = [] if commit.kind == _PATCH else live.get(value, [])
+                live[value] = [*kept, folder]
+        return live

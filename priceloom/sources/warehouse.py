@@ -22,25 +22,24 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._locations = dict(locations or {})
-        self.extracts = self.table(
-            "extracts",
-            schemas.EXTRACT_TABLE,
-            partition_by="run_id",
-            sort_by=["run_record_no"],
-            file_format="json",
-        )
-        self.deliveries = self.table("deliveries", schemas.DELIVERY_TABLE)
-        self.raw = self.table("raw_listings", schemas.RAW_TABLE, partition_by="load_date")
-        self.quarantine = self.table(
+        self._declared: dict[str, Table] = {}
+
+        self.extracts = self._declare("extracts", schemas.EXTRACT_TABLE, file_format="json")
+        self.pull_report = self._declare("pull_report", schemas.PULL_REPORT_TABLE)
+        self.deliveries = self._declare("deliveries", schemas.DELIVERY_TABLE)
+        self.raw = self._declare("raw_listings", schemas.RAW_TABLE, partition_by="load_date")
+        self.quarantine = self._declare(
             "quarantine", schemas.QUARANTINE_TABLE, partition_by="load_date"
         )
         # Dashboards filter by date and category: dates prune folders, categories row groups.
-        self.clean = self.table(
+        self.clean = self._declare(
             "listings", schemas.CLEAN_TABLE, partition_by="snapshot_date", sort_by=["category"]
         )
-        self.load_counters = self.table("load_counters", schemas.LOAD_COUNTER_TABLE)
-        self.last_prices = self.table("last_prices", schemas.LAST_PRICE_TABLE)
-        self.price_drops = self.table(
+        self.load_counters = self._declare("load_counters", schemas.LOAD_COUNTER_TABLE)
+        self.daily_summary = self._declare("daily_summary", schemas.DAILY_SUMMARY_TABLE)
+        self.current_listings = self._declare("current_listings", schemas.CURRENT_LISTING_TABLE)
+        self.last_prices = self._declare("last_prices", schemas.LAST_PRICE_TABLE)
+        self.price_drops = self._declare(
             "price_drops", schemas.PRICE_DROP_TABLE, partition_by="snapshot_date"
         )
 
@@ -53,6 +52,15 @@ class Warehouse:
         """Where the table or output of this name is kept."""
         return Folder(self.spark, self._locations.get(name) or (self.root / name).path)
 
-    def table(self, name: str, schema: StructType | None = None, **layout) -> Table:
-        """The table of this name; published results need no more than their name."""
-        return Table(self.folder(name), schema, **layout)
+    def table(self, name: str) -> Table:
+        """The table of this name; published results need no declaration."""
+        return self._declared.get(name) or Table(self.folder(name))
+
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        names = sorted({*self.root.names("*"), *self._locations})
+        return {name: self.table(name) for name in names if self.table(name).commits()}
+
+    def _declare(self, name: str, schema: StructType, **layout) -> Table:
+        self._declared[name] = Table(self.folder(name), schema, **layout)
+        return self._declared[name]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from priceloom.analysis.trends import category_calendar
 from priceloom.functions import measures
 from priceloom.functions.cleaning import is_missing
+from priceloom.operators.quantiles import tile_number
 from priceloom.operators.relational import join_groups
 from priceloom.schemas import LISTING_KEY
 from priceloom.sources.scratch import lookup
@@ -39,9 +40,9 @@ def price_quartiles(listings: DataFrame) -> DataFrame:
     The limits are stored before they are used, so a retried task sees the same estimates.
     """
     limits = listings.groupBy("category").agg(_percentiles([25, 50, 75]).alias("limits"))
-    passed = F.size(F.filter("limits", lambda limit: limit < F.col("price")))
+    quartile = tile_number(F.col("limits"), 4, lambda limit: limit < F.col("price"))
     return join_groups(listings, lookup(limits), ["category"]).select(
-        *LISTING_KEY, "category", "price", (passed + 1).cast("long").alias("price_quartile")
+        *LISTING_KEY, "category", "price", quartile.alias("price_quartile")
     )
 
 

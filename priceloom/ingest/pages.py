@@ -120,7 +120,8 @@ def flatten_pages(pages: DataFrame, selected: DataFrame) -> DataFrame:
     follow each other in pull order.
     """
     kept = selected.where(F.col("kept") > 0)
-    placed = kept.join(_pull_starts(kept), list(PULL_KEY))
+    # The bodies are shuffled once, to drop their copies, and are joined where they land.
+    placed = kept.join(_pull_starts(kept), list(PULL_KEY)).hint("shuffle_hash")
     bodies = pages.where(F.col("http_status") == 200).dropDuplicates(list(PAGE_KEY))
     items = with_items(bodies.join(placed, list(PAGE_KEY)), SEARCH_ITEM).select(
         "*", F.posexplode(F.slice("items", 1, F.col("kept").cast("int"))).alias("place", "item")

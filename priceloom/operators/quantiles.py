@@ -4,7 +4,7 @@ Rows are first counted per price, which happens before the shuffle and absorbs h
 hot prices alike. Positions then follow from running totals over these price levels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.money import whole_quotient
 from priceloom.operators.relational import join_groups
-from priceloom.operators.running import running_totals, running_totals_by_range
+from priceloom.operators.running import ROWS_PER_TASK, running_total_by_range, running_totals
 from priceloom.sources.scratch import lookup
 
 # A block spans about 6% in price, which covers all amounts of money with some 1,300 blocks.
@@ -54,7 +54,12 @@ def interpolated_quantile(fraction: Decimal) -> Column:
 
 
 def with_price_tile(
-    rows: DataFrame, group: Sequence[str], tie_break: Sequence[str], tiles: int, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    tie_break: Sequence[str],
+    tiles: int,
+    name: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add what `ntile` gives over each group ordered by price and then by a unique `tie_break`.
 
@@ -69,21 +74,27 @@ def with_price_tile(
         F.transform(_rows_before_tiles(tiles), lambda before: before - F.col("rows_before")),
         lambda place: (place >= 0) & (place < F.col("rows")),
     )
-    cut_levels = price_levels(rows, group).select(*level, places.alias("_places"))
+    cut_levels = price_levels(rows, group).select(*level, "rows", places.alias("_places"))
     cut_levels = lookup(cut_levels.where(F.size("_places") > 0))
+    tied_rows = cut_levels.agg(F.zeroifnull(F.sum("rows"))).first()[0]
 
-    tied = join_groups(rows.select(*level, *tie_break, F.lit(1).alias("rows")), cut_levels, level)
+    tied = join_groups(rows.select(*level, *tie_break, F.lit(1).alias("_tied")), cut_levels, level)
     sort_key = F.struct("price", *tie_break)
     openers = (
-        running_totals_by_range(tied, level, tie_break, ["rows"])
-        .where(F.array_contains("_places", F.col("rows_before")))
+        running_total_by_range(tied, level, tie_break, "_tied", tied_rows, rows_per_task)
+        .where(F.array_contains("_places", F.col("_tied_before")))
         .groupBy(*group)
         .agg(F.collect_list(sort_key).alias("_openers"))
     )
 
-    passed = F.array_size(F.filter("_openers", lambda opener: opener <= sort_key))
-    labelled = join_groups(rows, lookup(openers), group, "left")
-    return labelled.withColumn(name, (F.zeroifnull(passed) + 1).cast("long")).drop("_openers")
+    tile = tile_number(F.col("_openers"), tiles, lambda opener: opener <= sort_key)
+    return join_groups(rows, lookup(openers), group, "left").withColumn(name, tile).drop("_openers")
+
+
+def tile_number(limits: Column, tiles: int, is_passed: Callable[[Column], Column]) -> Column:
+    """One more than the `limits` between the tiles that a row has passed."""
+    passed = (F.when(is_passed(F.get(limits, place)), 1).otherwise(0) for place in range(tiles - 1))
+    return sum(passed, F.lit(1)).cast("long")
 
 
 def _rows_before_tiles(tiles: int) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from priceloom.sources.scratch import materialize
 
+ROWS_PER_TASK = 100_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -53,15 +55,25 @@ def running_totals(
     return blocked.join(offsets, ["_block", "_group"]).withColumns(before).drop("_block", "_group")
 
 
-def running_totals_by_range(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Sequence[str]
+def running_total_by_range(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    row_count: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """`running_totals` for an order without natural blocks, cut into ranges of equal size.
+    """Add `<name>_before` as `running_totals` does, for an order without natural blocks.
 
-    The ranges are stored, because Spark would draw other boundaries if it computed them again.
+    Unless `row_count` proves the rows few enough for one task, they are cut into ranges of equal
+    size. These are stored, because Spark would draw other boundaries if it computed them again.
     """
+    if row_count <= rows_per_task:
+        before = F.sum(name).over(_earlier(group, order))
+        return rows.withColumn(f"{name}_before", F.zeroifnull(before))
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    return running_totals(materialize(ranged), group, order, F.col("_range"), sums).drop("_range")
+    totals = running_totals(materialize(ranged), group, order, F.col("_range"), [name])
+    return totals.drop("_range", f"{name}_total")
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]):

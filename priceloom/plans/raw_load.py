@@ -7,6 +7,7 @@ stop anywhere and be repeated. The ledger is also the report of the files that w
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from priceloom.functions.clock import utc_now
 from priceloom.functions.documents import json_object
 from priceloom.ingest.files import split_records, with_file_outcome
 from priceloom.operators.relational import overall
-from priceloom.operators.running import running_totals_by_range
+from priceloom.operators.running import running_total_by_range
 from priceloom.schemas import RECORD, TEXT
 from priceloom.sources.datasets import with_load_date
 from priceloom.sources.scratch import lookup, materialize, working_on
@@ -103,30 +104,41 @@ def as_deliveries(files: DataFrame) -> DataFrame:
 
 def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
     """Enter the new ones among the offered deliveries in the ledger, without loading any."""
-    ledger = warehouse.deliveries
-    ledger.append(_with_raw_ids(offered.drop("file_text"), ledger.read()))
-
-    entries = ledger.read().join(offered, "delivery", "left_semi")
-    entries = with_load_date(entries.withColumnRenamed("loaded_at", "scraped_at"))
-    files, unreadable, dates = entries.agg(
-        F.count("*"), F.count_if(F.col("outcome") == "broken"), F.collect_set("load_date")
+    ledger = warehouse.deliveries.read()
+    earlier = ledger.select("delivery", F.col("loaded_at").cast("date").alias("entered_on"))
+    compared = offered.join(earlier, "delivery", "left")
+    is_new = F.col("entered_on").isNull()
+    files, new, unreadable, earlier_dates = compared.agg(
+        F.count("*"),
+        F.count_if(is_new),
+        F.count_if(F.col("outcome") == "broken"),
+        F.collect_set("entered_on"),
     ).first()
     if unreadable:
-        log.warning("%d unreadable files are listed in %s", unreadable, ledger.folder.path)
-
-    first_rows = warehouse.raw.read(dates).where(F.col("record_no") == 1)
-    waiting = (
-        entries.where(F.col("outcome") == "ok")
-        .join(first_rows.select(F.col("raw_id").alias("first_raw_id")), "first_raw_id", "left_anti")
-        .select("file_id", "first_raw_id", "scraped_at", "load_date")
+        log.warning("%d unreadable files, listed in %s", unreadable, warehouse.deliveries.folder.path)
+
+    waiting = _unfinished(ledger.join(offered, "delivery", "left_semi"), earlier_dates, warehouse)
+    if new:
+        entered = warehouse.deliveries.append(_with_raw_ids(compared.where(is_new), new, ledger))
+        waiting = waiting.unionByName(entered.read())
+    stamps = waiting.where(F.col("outcome") == "ok").select(
+        "file_id", "first_raw_id", F.col("loaded_at").alias("scraped_at")
     )
-    return Intake(files, unreadable, lookup(waiting))
+    return Intake(files, unreadable, lookup(with_load_date(stamps)))
+
 
+def _unfinished(entries: DataFrame, load_dates: list[date], warehouse: Warehouse) -> DataFrame:
+    """Those of the ledger's entries on `load_dates` whose range of ids raw does not hold."""
+    first_rows = warehouse.raw.read(load_dates).where(F.col("record_no") == 1)
+    on_dates = entries.where(F.col("loaded_at").cast("date").isin(load_dates))
+    return on_dates.join(first_rows, F.col("first_raw_id") == F.col("raw_id"), "left_anti")
 
-def _with_raw_ids(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The deliveries that the ledger lacks, numbered on from its last id in load order."""
-    new = offered.join(ledger, "delivery", "left_anti")
-    numbered = running_totals_by_range(new, [], ["loaded_at", "file_id"], ["record_count"])
+
+def _with_raw_ids(new: DataFrame, count: int, ledger: DataFrame) -> DataFrame:
+    """Reserve ids for `count` new deliveries, in load order and after the ledger's last."""
+    numbered = running_total_by_range(
+        new.drop("file_text"), [], ["loaded_at", "file_id"], "record_count", count
+    )
     next_id = overall(ledger, F.max(F.col("first_raw_id") + F.col("record_count")))
     first_raw_id = F.coalesce(next_id, F.lit(1)) + F.col("record_count_before")
     return numbered.withColumn("first_raw_id", first_raw_id)

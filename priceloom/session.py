@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""The Spark session of the command line. The library's results are the same in any session."""
 
 from collections.abc import Mapping
 
@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split the hot partitions of a join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,4 +19,19 @@ def build_session(
     builder = SparkSession.builder.appName("priceloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that speed up these jobs, unless it has its own."""
+    preferred = {
+        # Split the hot partitions of a join even where that costs the next step a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Spark would otherwise start a task for every single file or folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    for name, value in preferred.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -52,13 +52,13 @@ class Written:
     """What one write stored."""
 
     table: Table
-    commit: Commit
+    folder: Folder
     schema: StructType
     row_count: int
 
     def read(self) -> DataFrame:
         """The rows of this write alone, from its files."""
-        return self.table.scan([self.table.folder / self.commit.name], self.schema)
+        return self.table.scan([self.folder], self.schema)
 
 
 @dataclass(frozen=True)
@@ -156,7 +156,7 @@ class Table:
         return spark.range(0).select().to(schema).limit(0)
 
     def _write(self, rows: DataFrame, kind: str, basis: int = 0) -> Written:
-        commit, counter = Commit(self.next_version(), kind, basis), Observation()
+        target, counter = self.folder / Commit(self.next_version(), kind, basis).name, Observation()
         partitioning = [self.partition_by] if self.partition_by else []
         if self.schema:
             rows = rows.select(*self.schema.names).to(self.schema)
@@ -167,8 +167,8 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
-        writer.partitionBy(*partitioning).save((self.folder / commit.name).path)
-        return Written(self, commit, rows.schema, counter.get["rows"])
+        writer.partitionBy(*partitioning).save(target.path)
+        return Written(self, target, rows.schema, counter.get["rows"])
 
     def _begun(self) -> list[Commit]:
         return sorted(Commit.named(name) for name in self.folder.names("commit=*"))

@@ -45,6 +45,7 @@ def drop_repeats(
     raw: DataFrame,
     warehouse: Warehouse,
     settings: StreamSettings = UNTIL_CAUGHT_UP,
+    rules: CleaningRules = CURRENT_RULES,
     memory: str = "2 days",
     salts: int = 64,
 ) -> StreamingQuery:
@@ -56,7 +57,7 @@ def drop_repeats(
     Stream state has no map-side step. Repeats are therefore first thinned out under a salted
     key, which leaves the task that owns a flooding item at most `salts` of its rows.
     """
-    sightings = valid_records(clean_records(raw)).select(
+    sightings = valid_records(clean_records(raw, rules)).select(
         *LISTING.names,
         "raw_id",
         "scraped_at",

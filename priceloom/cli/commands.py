@@ -103,7 +103,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     for product in args.products:
         if product in _PAGES:
             for name, written in _PAGES[product](warehouse.clean.read(), warehouse).items():
-                print(f"{name}: {written.row_count} rows in {written.folder.path}")
+                print(f"{name}: {written.count()} rows in {written.folder.path}")
         else:
             print(f"daily_summary: {len(publishing.refresh_daily_summary(warehouse))} dates redone")
 
@@ -112,7 +112,7 @@ def merge_current(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of snapshot dates into the table of each item's latest state."""
     warehouse = _warehouse(spark, args)
     written = publishing.merge_current_listings(_snapshots(warehouse, args), warehouse)
-    print(f"current_listings: {written.row_count} rows in {written.folder.path}")
+    print(f"current_listings: {written.count()} rows in {written.folder.path}")
 
 
 def select(spark: SparkSession, args: Namespace) -> None:

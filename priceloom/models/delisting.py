@@ -5,9 +5,8 @@ banded, so the training rows collapse into weighted combinations before the fit
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from priceloom.schemas import DOUBLE, LISTING_KEY
 from priceloom.sources.scratch import materialize
 
 _TRAITS = ("sightings", "age", "absence", "price_move", "free_shipping", "category")
-_HASH_BUCKETS = 4096
+_VOCABULARY_SIZE = 1024
 
 
 def with_outlook(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) -> DataFrame:
@@ -54,14 +53,16 @@ def delisting_risk(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) ->
         probability = F.lit(lowest).cast(DOUBLE)
     else:
         scored = _fit(examples).transform(_with_traits(scored))
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.col("prediction")
     return scored.select(*LISTING_KEY, "is_gone", probability.alias("gone_probability"))
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(_with_traits(examples))
+    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, tol=1e-4
+    )
+    return Pipeline(stages=[traits, regression]).fit(_with_traits(examples))
 
 
 def _with_traits(rows: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def sql_for(query: Callable) -> str | None:
     """The complete SQL of a query function; None where SQL cannot state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _with_steps(path) if path.exists() else None
+    return with_steps(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _with_steps(path: Path) -> str:
-    statement = path.read_text(encoding="utf-8")
+def with_steps(statement: str) -> str:
+    """The statement preceded by the shared steps that it uses."""
     uses = _USES.search(statement)
     if not uses:
         return statement
@@ -32,4 +32,5 @@ def _with_steps(path: Path) -> str:
 def _step(use: str) -> str:
     name, _, alias = use.partition(" as ")
     (path,) = Path(__file__).parent.glob(f"*/sql/steps/{name}.sql")
-    return f"{alias or name} AS (\n{_with_steps(path)})"
+    step = with_steps(path.read_text(encoding="utf-8"))
+    return f"{alias or name} AS (\n{step})"

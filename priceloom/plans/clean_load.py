@@ -65,7 +65,7 @@ def import_history(listings: DataFrame, warehouse: Warehouse) -> int:
         raise FileExistsError(f"{warehouse.clean.folder.path} already holds a clean table")
     no_lineage = {"raw_id": F.lit(None), "load_date": F.lit(None)}
     history = listings.select(*LISTINGS.names).withColumns(no_lineage)
-    return warehouse.clean.append(history).row_count
+    return warehouse.clean.append(history).count()
 
 
 def load_day(
@@ -116,7 +116,7 @@ def rebuild(
 ) -> CleanLoad:
     """Make the clean table anew from the whole raw history, under the given rules."""
     with _screened(raw, warehouse, rules) as batch:
-        return batch.report(warehouse.clean.replace(batch.listings()).row_count)
+        return batch.report(warehouse.clean.replace(batch.listings()).count())
 
 
 def backfill(
@@ -174,14 +174,14 @@ def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Ite
 
 def _quarantine(cleaned: DataFrame, load_dates: list[date], warehouse: Warehouse) -> int:
     rejected = rejected_records(cleaned)
-    return warehouse.quarantine.insert_absent(rejected, ["raw_id"], load_dates).row_count
+    return warehouse.quarantine.insert_absent(rejected, ["raw_id"], load_dates).count()
 
 
 def _insert(batch: _Batch, listings: DataFrame, warehouse: Warehouse) -> CleanLoad:
     if not batch.snapshot_dates:
         return batch.report(0)
     written = warehouse.clean.insert_absent(listings, LISTING_KEY, batch.snapshot_dates)
-    return batch.report(written.row_count)
+    return batch.report(written.count())
 
 
 def _settle(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules, basis: int) -> CleanLoad:

@@ -52,8 +52,10 @@ def extract(
     other_runs = warehouse.pull_report.read().join(pulls, "run_id", "left_anti")
     report = warehouse.pull_report.replace(pulls.unionByName(other_runs)).read()
 
-    counts = report.where(F.col("extraction") == number).agg(F.count("*"), F.count("stop_reason"))
-    extraction = Extraction(written.row_count, *counts.first(), written.read())
+    counts = report.where(F.col("extraction") == number).agg(
+        F.zeroifnull(F.sum("records")), F.count("*"), F.count("stop_reason")
+    )
+    extraction = Extraction(*counts.first(), written.read())
     log.info("%s", extraction)
     return extraction
 

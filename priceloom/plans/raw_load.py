@@ -50,7 +50,7 @@ class Intake:
         """Append `awaited` records to raw, in one commit."""
         raw_id = F.col("first_raw_id") + F.col("record_no") - 1
         written = warehouse.raw.append(records.withColumn("raw_id", raw_id))
-        load = RawLoad(self.files, self.unreadable_files, written.row_count)
+        load = RawLoad(self.files, self.unreadable_files, written.count())
         log.info("%s", load)
         return load
 

@@ -20,7 +20,8 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
 
     The text is null for a file that is not UTF-8.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = _with_uri(reader.load(path))
     return _deliveries(files.unionByName(_zero_length_files(files), allowMissingColumns=True))
 
 
@@ -31,7 +32,7 @@ def watch_inbox(spark: SparkSession, path: str, files_per_batch: int | None = No
     the folder whole and under a new name.
     """
     reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILE)
-    return _deliveries(reader.load(path))
+    return _deliveries(_with_uri(reader.load(path)))
 
 
 def watch_parquet(
@@ -46,11 +47,15 @@ def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return spark.readStream.options(recursiveFileLookup="true", **limit)
 
 
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.withColumn("path", F.col("_metadata.file_path"))
+
+
 def _zero_length_files(files: DataFrame) -> DataFrame:
     """The paths that Spark has listed but does not scan, which would otherwise go unreported."""
     names = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
     listed = files.sparkSession.createDataFrame(names)
-    scanned = files.select(_comparable(F.col("_metadata.file_path")).alias("scanned"))
+    scanned = files.select(_comparable(F.col("path")).alias("scanned"))
     return listed.join(scanned, _comparable(F.col("path")) == F.col("scanned"), "left_anti")
 
 

@@ -17,8 +17,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from priceloom.functions.documents import KEEP_NULLS
@@ -54,12 +53,15 @@ class Written:
     table: Table
     folder: Folder
     schema: StructType
-    row_count: int
 
     def read(self) -> DataFrame:
         """The rows of this write alone, from its files."""
         return self.table.scan([self.folder], self.schema)
 
+    def count(self) -> int:
+        """The number of these rows, which Parquet files state in their footers."""
+        return self.read().count()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -156,19 +158,18 @@ class Table:
         return spark.range(0).select().to(schema).limit(0)
 
     def _write(self, rows: DataFrame, kind: str, basis: int = 0) -> Written:
-        target, counter = self.folder / Commit(self.next_version(), kind, basis).name, Observation()
+        target = self.folder / Commit(self.next_version(), kind, basis).name
         partitioning = [self.partition_by] if self.partition_by else []
         if self.schema:
             rows = rows.select(*self.schema.names).to(self.schema)
         if partitioning:
             # Rebalancing merges small partitions into few files and splits large ones over tasks.
             rows = rows.hint("rebalance", *partitioning)
-        rows = rows.observe(counter, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
         writer.partitionBy(*partitioning).save(target.path)
-        return Written(self, target, rows.schema, counter.get["rows"])
+        return Written(self, target, rows.schema)
 
     def _begun(self) -> list[Commit]:
         return sorted(Commit.named(name) for name in self.folder.names("commit=*"))

@@ -16,7 +16,7 @@ from priceloom.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 DAILY_PRICES = "daily_prices"
 PAGE_MONITOR = "page_monitor"
 
-_BATCHES_PER_COMPACTION = 16
+BATCHES_PER_COMPACTION = 16
 
 
 def daily_prices(
@@ -80,14 +80,14 @@ def price_drops(
     return settings.start(writer, warehouse, "price_drops")
 
 
-def record_price_drops(prices: DataFrame, warehouse: Warehouse, min_percent: int = 10) -> None:
+def record_price_drops(batch: DataFrame, warehouse: Warehouse, min_percent: int = 10) -> None:
     """Raise the alerts of one batch, and remember each item's last price.
 
     The last prices are a table, which keeps the work in Spark's joins and windows instead of one
     Python call per item. They are stored after the alerts, and alerts are inserted by key, so a
     batch that is replayed from any point raises each alert once.
     """
-    memory = warehouse.last_prices
+    prices, memory = batch.select(*LAST_PRICE_TABLE.names), warehouse.last_prices
     known = memory.read()
     compared = with_previous_price(prices.unionByName(known.join(prices, "item_id", "left_semi")))
     price, previous = F.col("price"), F.col("previous_price")
@@ -98,7 +98,7 @@ def record_price_drops(prices: DataFrame, warehouse: Warehouse, min_percent: int
     )
     warehouse.price_drops.insert_absent(alerts, LISTING_KEY, distinct_dates(prices, "snapshot_date"))
 
-    if len(memory.commits()) < _BATCHES_PER_COMPACTION:
+    if len(memory.commits()) < BATCHES_PER_COMPACTION:
         memory.append(latest_rows(prices, "price"))
     else:
         memory.replace(latest_rows(prices.unionByName(known), "price"))

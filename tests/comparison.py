@@ -1,7 +1,8 @@
-"""Comparing results regardless of row order."""
+"""Computing expected results without Spark, and comparing them regardless of row order."""
 
 import json
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    """An input table as plain rows, for computing an expected result by brute force."""
+    return run_sql(f"SELECT * FROM {table}", data_dir).to_pylist()
+
+
+def connected_groups(links: Iterable[tuple]) -> set[frozenset]:
+    """The groups of two or more nodes that the links connect, by brute force."""
+    group_of = {}
+    for one, other in links:
+        merged = group_of.get(one, frozenset([one])) | group_of.get(other, frozenset([other]))
+        group_of.update(dict.fromkeys(merged, merged))
+    return {group for group in group_of.values() if len(group) > 1}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and rows. Only floats may differ, in their last digits."""
     assert actual.column_names == expected.column_names
@@ -29,7 +44,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         map(_canonical_json, column.to_pylist()) if name == "raw_json" else column.to_pylist()
         for name, column in zip(table.column_names, table.columns)
     ]
-    exact = [place for place, kind in enumerate(table.schema.types) if not pa.types.is_floating(kind)]
+    exact = [i for i, kind in enumerate(table.schema.types) if not pa.types.is_floating(kind)]
     return sorted(zip(*columns), key=lambda row: [(row[i] is None, row[i]) for i in exact])
 
 

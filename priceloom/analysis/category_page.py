@@ -91,11 +91,12 @@ def _cards(counted: DataFrame) -> DataFrame:
     categories = counted.groupBy("category").agg(tallies.total_listings(), tallies.price_sum())
     locations = counted.groupBy("seller_location").agg(tallies.total_listings())
     top_locations = _commonest(locations, [])
+    market = counted.agg(tallies.price_spread(), tallies.high_bucket_rate())
     return (
         card(_dearest(categories, []), "top_category", "avg_price", "category")
         .union(card(top_locations, "top_location", "top_location_share", "seller_location"))
-        .union(card(counted.agg(tallies.price_spread()), "price_spread", "price_spread"))
-        .union(card(counted.agg(tallies.high_bucket_rate()), "high_bucket_rate", "high_bucket_rate"))
+        .union(card(market, "price_spread", "price_spread"))
+        .union(card(market, "high_bucket_rate", "high_bucket_rate"))
     )
 
 

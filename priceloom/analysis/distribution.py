@@ -18,6 +18,7 @@ from priceloom.operators.quantiles import (
     price_block,
     price_counts,
     price_levels,
+    trimmed_mean,
     with_price_tile,
 )
 from priceloom.operators.relational import join_groups
@@ -63,14 +64,20 @@ def price_by_listing_age(listings: DataFrame) -> DataFrame:
         .otherwise("older")
     )
     group = ["category", "age_band"]
+    levels = price_levels(listings.withColumn("age_band", band), group)
+    return levels.groupBy(*group).agg(*_count_mean_and_median())
+
+
+def robust_daily_prices(listings: DataFrame, trim: Decimal = Decimal("0.05")) -> DataFrame:
+    """Each category's daily mean beside its median and its mean without the extremes.
+
+    One placeholder price can move a day's mean. A move that the other two share is real.
+    """
+    day = ["category", "snapshot_date"]
     return (
-        price_levels(listings.withColumn("age_band", band), group)
-        .groupBy(*group)
-        .agg(
-            F.sum("rows").alias("total_listings"),
-            mean_of(F.sum(F.col("price") * F.col("rows")), F.sum("rows")).alias("avg_price"),
-            interpolated_quantile(_HALF).alias("median_price"),
-        )
+        price_levels(listings, day)
+        .groupBy(*day)
+        .agg(*_count_mean_and_median(), trimmed_mean(trim).alias("trimmed_avg_price"))
     )
 
 
@@ -159,3 +166,11 @@ def distribution_shift(listings: DataFrame) -> DataFrame:
         F.sum("then").alias("previous_listings"),
         F.max(F.abs(share_up_to_price("now") - share_up_to_price("then"))).alias("distance"),
     )
+
+
+def _count_mean_and_median() -> list[Column]:
+    return [
+        F.sum("rows").alias("total_listings"),
+        mean_of(F.sum(F.col("price") * F.col("rows")), F.sum("rows")).alias("avg_price"),
+        interpolated_quantile(_HALF).alias("median_price"),
+    ]

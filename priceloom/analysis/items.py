@@ -37,19 +37,25 @@ def days_before_latest(listings: DataFrame, day: str = "snapshot_date") -> Colum
 
 
 def with_previous_price(listings: DataFrame) -> DataFrame:
-    """Each row's key and price beside the date and price of the item's previous snapshot."""
-    return listings.select(
-        *LISTING_KEY,
-        "price",
-        F.lag("snapshot_date").over(item_history()).alias("previous_date"),
-        F.lag("price").over(item_history()).alias("previous_price"),
+    """Add the `previous_date` and `previous_price` of the item's previous snapshot."""
+    return listings.withColumns(
+        {
+            "previous_date": F.lag("snapshot_date").over(item_history()),
+            "previous_price": F.lag("price").over(item_history()),
+        }
     )
 
 
+def is_gone_after(days: int) -> Column:
+    """Whether a row's item has no row in the following calendar days."""
+    returns_in = F.datediff(F.lead("snapshot_date").over(item_history()), "snapshot_date")
+    return F.coalesce(returns_in > days, F.lit(True))
+
+
 def price_changes(listings: DataFrame) -> DataFrame:
     """Every snapshot whose price differs from the item's previous one."""
     price, previous = F.col("price"), F.col("previous_price")
-    changes = with_previous_price(listings).where(price != previous)
+    changes = with_previous_price(listings.select(*LISTING_KEY, "price")).where(price != previous)
     return changes.withColumn("pct_change", percent_change(price, previous))
 
 
@@ -104,75 +110,3 @@ def merge_states(states: DataFrame) -> DataFrame:
         F.max("max_price").alias("max_price"),
     )
     return merged.select("item_id", "first_seen", "newest.*", "min_price", "max_price")
-
-
-def bucket_transitions(listings: DataFrame) -> DataFrame:
-    """How often items move from one stored price bracket to another between two snapshots."""
-    steps = listings.select(
-        "category",
-        F.lag("price_bucket").over(item_history()).alias("from_bucket"),
-        F.col("price_bucket").alias("to_bucket"),
-        F.row_number().over(item_history()).alias("sighting"),
-    )
-    moves = (
-        steps.where(F.col("sighting") > 1)
-        .groupBy("category", "from_bucket", "to_bucket")
-        .agg(F.count("*").alias("moves"))
-    )
-    from_same_bucket = F.sum("moves").over(Window.partitionBy("category", "from_bucket"))
-    return moves.withColumn("move_share", F.col("moves") / from_same_bucket)
-
-
-def daily_turnover(listings: DataFrame) -> DataFrame:
-    """The items that enter, stay in, return to and leave the market on each snapshot date.
-
-    A date is compared with the previous date that has rows, so a missed pull makes nothing leave.
-    """
-    seen_before = F.lag("snapshot_date").over(item_history()).alias("seen_before")
-    cohorts = listings.select("snapshot_date", seen_before).groupBy("snapshot_date", "seen_before")
-    days = (
-        cohorts.agg(F.count("*").alias("items"))
-        .groupBy("snapshot_date")
-        .agg(
-            F.sum("items").alias("active_items"),
-            F.sum(F.when(F.isnull("seen_before"), F.col("items")).otherwise(0)).alias("new_items"),
-            F.max(F.struct("seen_before", "items")).alias("freshest"),
-        )
-    )
-    calendar, active = Window.orderBy("snapshot_date"), F.col("active_items")
-    was_there_last_time = F.col("freshest.seen_before") == F.lag("snapshot_date").over(calendar)
-    staying = F.when(was_there_last_time, F.col("freshest.items")).otherwise(0)
-    return days.select(
-        "snapshot_date",
-        "active_items",
-        "new_items",
-        staying.alias("staying_items"),
-        (active - F.col("new_items") - staying).alias("returning_items"),
-        (F.lag(active, 1, 0).over(calendar) - staying).alias("gone_items"),
-    )
-
-
-def survival_curves(listings: DataFrame, gone_after_days: int = GONE_AFTER_DAYS) -> DataFrame:
-    """The Kaplan-Meier curve of days on offer for each category, by an item's first category.
-
-    Items seen recently have not ended; they count as at risk for as long as they were observed.
-    """
-    spans = listings.groupBy("item_id").agg(
-        F.min_by("category", "snapshot_date").alias("category"),
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
-    )
-    lives = spans.select(
-        "category",
-        (F.datediff("last_seen", "first_seen") + 1).cast("long").alias("duration_days"),
-        (days_before_latest(listings, "last_seen") >= gone_after_days).alias("has_ended"),
-    )
-    durations = lives.groupBy("category", "duration_days").agg(
-        F.count("*").alias("items"), F.count_if("has_ended").alias("ended_items")
-    )
-    category = Window.partitionBy("category")
-    at_risk = F.sum("items").over(category.orderBy(F.desc("duration_days"))).alias("at_risk")
-    survives = 1 - F.col("ended_items") / F.col("at_risk")
-    return durations.select("category", "duration_days", at_risk, "ended_items").withColumn(
-        "survival", F.product(survives).over(category.orderBy("duration_days"))
-    )

@@ -20,7 +20,7 @@ def page_tables(listings: DataFrame) -> dict[str, DataFrame]:
     return {
         "overview_figures": _headline_figures(counted),
         "market_trend": _market_trend(counted),
-        "condition_mix": _condition_mix(counted),
+        "condition_mix": _condition_mix(counted, overall(counted, F.sum("total_listings"))),
         "top_active_listings": _dearest(listings, _latest_date(counted), TOP_PLACES),
     }
 
@@ -37,7 +37,7 @@ def market_trend(listings: DataFrame) -> DataFrame:
 
 def condition_mix(listings: DataFrame) -> DataFrame:
     """The share and mean price of each stored condition."""
-    return _condition_mix(tally(listings, "item_condition"))
+    return _condition_mix(tally(listings, "item_condition"), overall(listings, F.count("*")))
 
 
 def top_active_listings(listings: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -86,10 +86,10 @@ def _market_trend(counted: DataFrame) -> DataFrame:
     )
 
 
-def _condition_mix(counted: DataFrame) -> DataFrame:
+def _condition_mix(counted: DataFrame, all_listings: Column) -> DataFrame:
     mix = counted.groupBy("item_condition").agg(tallies.total_listings(), tallies.avg_price())
-    share = F.col("total_listings") / overall(counted, F.sum("total_listings"))
-    return mix.select("item_condition", "total_listings", share.alias("listing_share"), "avg_price")
+    share = (F.col("total_listings") / all_listings).alias("listing_share")
+    return mix.select("item_condition", "total_listings", share, "avg_price")
 
 
 def _dearest(listings: DataFrame, day: Column, places: int) -> DataFrame:

@@ -6,6 +6,8 @@ from priceloom.analysis import (
     categories,
     category_page,
     distribution,
+    findings,
+    flows,
     items,
     overview,
     sketches,
@@ -101,6 +103,11 @@ def top_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.top_active_listings(read_listings(spark, data_dir))
 
 
+def finding_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the market's headline figures range from day to day, and who leads how often."""
+    return findings.finding_ranges(read_listings(spark, data_dir))
+
+
 def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's place in four equally large price groups of its category."""
     return distribution.price_quartiles(read_listings(spark, data_dir))
@@ -116,6 +123,11 @@ def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.price_position(read_listings(spark, data_dir))
 
 
+def robust_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily median and trimmed mean price beside its plain mean."""
+    return distribution.robust_daily_prices(read_listings(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices more than ten times beyond their category's quartiles."""
     return distribution.price_outliers(read_listings(spark, data_dir))
@@ -143,17 +155,27 @@ def week_ago_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How items move between price brackets from one snapshot to the next."""
-    return items.bucket_transitions(read_listings(spark, data_dir))
+    return flows.bucket_transitions(read_listings(spark, data_dir))
+
+
+def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often items change category, and how often they change straight back."""
+    return flows.category_moves(read_listings(spark, data_dir))
+
+
+def exits_after_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listings leave the market after a price cut, against a held or raised price."""
+    return flows.exits_after_price_moves(read_listings(spark, data_dir))
 
 
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that enter, stay in, return to and leave the market each day."""
-    return items.daily_turnover(read_listings(spark, data_dir))
+    return flows.daily_turnover(read_listings(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings stay on offer in each category."""
-    return items.survival_curves(read_listings(spark, data_dir))
+    return flows.survival_curves(read_listings(spark, data_dir))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

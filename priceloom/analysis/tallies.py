@@ -17,7 +17,7 @@ BUCKET_COUNTS = {"Low": "low_listings", "Mid": "mid_listings", "High": "high_lis
 
 
 def tally(listings: DataFrame, *group: str) -> DataFrame:
-    """One tally per group. Spark drops the parts, and their columns, that nothing goes on to use."""
+    """One tally per group. Spark neither computes nor reads for the parts that go unused."""
     paid_shipping = F.when(F.col("shipping_cost") > 0, F.col("shipping_cost"))
     bucket = F.col("price_bucket")
     return listings.groupBy(*group).agg(

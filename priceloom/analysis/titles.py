@@ -21,14 +21,16 @@ SAME_PRODUCT = Fraction(3, 4)
 def word_premiums(listings: DataFrame, min_items: int = 5) -> DataFrame:
     """The mean price of the items whose latest title has a word, against their category's."""
     items = latest_rows(listings, "category", "listing_title", "price")
-    words = (
-        items.withColumn("word", F.explode(title_words(F.col("listing_title"))))
+    # Every item also counts under the null word, which gives its category's mean in the same pass.
+    words = F.array_append(title_words(F.col("listing_title")), F.lit(None).cast("string"))
+    means = materialize(
+        items.withColumn("word", F.explode(words))
         .groupBy("category", "word")
         .agg(F.count("*").alias("total_items"), measures.avg_price())
         .where(F.col("total_items") >= min_items)
     )
-    means = items.groupBy("category").agg(measures.mean_amount(F.col("price")).alias("usual"))
-    compared = join_groups(words, means, ["category"])
+    usual = means.where(F.isnull("word")).select("category", F.col("avg_price").alias("usual"))
+    compared = join_groups(means.where(F.isnotnull("word")), usual, ["category"])
     return compared.withColumn("price_ratio", F.try_divide("avg_price", "usual")).drop("usual")
 
 
@@ -107,12 +109,13 @@ def relist_chains(listings: DataFrame, max_pause_days: int = 14) -> DataFrame:
     items = materialize(spans.select("item_id", "origin.*", "first_seen", "last_seen"))
 
     offer, link = ["listing_title", "seller_location"], ("item_id", "first_seen", "price")
+    latest_first = F.sort_array(F.collect_list(F.struct("last_seen", "link")), asc=False)
     endings = (
         items.where(~is_missing(F.col("listing_title")))
         .groupBy(*offer, "last_seen")
         .agg(F.min(F.struct(*link)).alias("link"))
         .groupBy(*offer)
-        .agg(F.sort_array(F.collect_list(F.struct("last_seen", "link")), asc=False).alias("endings"))
+        .agg(latest_first.alias("endings"))
     )
 
     def step_back(chain: Column, ending: Column) -> Column:
@@ -141,8 +144,8 @@ def _offers(listings: DataFrame) -> DataFrame:
     worded = items.withColumn("words", F.sort_array(title_words(F.col("listing_title"))))
     # No word holds a line break, so the text names its words and category unambiguously.
     digest = F.sha2(F.concat(F.array_join("words", " "), F.lit("\n"), "category"), 256)
-    set_id = F.when(F.size("words") > 0, F.unhex(F.substring(digest, 1, 32)))
-    return materialize(worded.select("item_id", "category", "price", "words", set_id.alias("set_id")))
+    set_id = F.when(F.size("words") > 0, F.unhex(F.substring(digest, 1, 32))).alias("set_id")
+    return materialize(worded.select("item_id", "category", "price", "words", set_id))
 
 
 def _word_sets(offers: DataFrame) -> DataFrame:

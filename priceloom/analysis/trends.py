@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from priceloom.analysis.tallies import tally
 from priceloom.functions import measures
 from priceloom.functions.money import mean_of, rounded_mean_of
+from priceloom.operators.relational import join_groups
 
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 
@@ -19,41 +21,32 @@ def category_calendar() -> WindowSpec:
 def monthly_rollup(listings: DataFrame) -> DataFrame:
     """Each category by calendar month, and by year with a null month.
 
-    The days of a month travel as a bit mask, and an item counts for a year in its first month,
-    so both exact distinct counts come from one row per item and month.
+    Only the distinct items need a large shuffle, of one narrow row per item and year that has
+    the item's months as a bit mask. Everything else adds up from daily totals.
     """
-    year = ["category", "snapshot_year"]
-    item_months = listings.groupBy(
-        "category",
-        F.year("snapshot_date").cast("long").alias("snapshot_year"),
-        F.month("snapshot_date").cast("long").alias("snapshot_month"),
-        "item_id",
-    ).agg(
-        measures.total_listings(),
-        measures.price_sum(),
-        F.bit_or(F.expr("shiftleft(1L, day(snapshot_date))")).alias("day_mask"),
-    )
-    first_month = F.min("snapshot_month").over(Window.partitionBy(*year, "item_id"))
-    months = (
-        item_months.withColumn("is_first_month", F.col("snapshot_month") == first_month)
-        .groupBy(*year, "snapshot_month")
-        .agg(
-            F.sum("total_listings").alias("rows"),
-            F.sum("price_sum").alias("price_sum"),
-            F.count("*").alias("items"),
-            F.count_if("is_first_month").alias("items_new_to_year"),
-            F.bit_count(F.bit_or("day_mask")).alias("days"),
-        )
-    )
-    is_year = F.grouping("snapshot_month") == 1
-    distinct_items = F.when(is_year, F.sum("items_new_to_year")).otherwise(F.sum("items"))
-    return months.groupingSets([[*year, "snapshot_month"], year], *year, "snapshot_month").agg(
-        F.sum("rows").alias("total_listings"),
-        distinct_items.alias("distinct_items"),
-        F.sum("days").alias("snapshot_days"),
-        rounded_mean_of(F.sum("price_sum"), F.sum("rows")).alias("avg_price"),
+    dated = listings.withColumn("snapshot_year", F.year("snapshot_date").cast("long"))
+    year, whole_year = ["category", "snapshot_year"], F.array(F.lit(None).cast("long"))
+    period = [*year, "snapshot_month"]
+
+    def by_period(rows: DataFrame, months: Column) -> GroupedData:
+        spans = F.explode(F.concat(months, whole_year))
+        return rows.withColumn("snapshot_month", spans).groupBy(*period)
+
+    days = tally(dated, *year, "snapshot_date")
+    totals = by_period(days, F.array(F.month("snapshot_date"))).agg(
+        F.sum("total_listings").alias("total_listings"),
+        F.count("*").alias("snapshot_days"),
+        rounded_mean_of(F.sum("price_sum"), F.sum("total_listings")).alias("avg_price"),
     )
 
+    mask = F.bit_or(F.expr("shiftleft(1, month(snapshot_date))")).alias("mask")
+    patterns = dated.groupBy(*year, "item_id").agg(mask).groupBy(*year, "mask").count()
+    months = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.getbit("mask", month) == 1)
+    items = by_period(patterns, months).agg(F.sum("count").alias("distinct_items"))
+
+    figures = ("total_listings", "distinct_items", "snapshot_days", "avg_price")
+    return join_groups(totals, items, period).select(*period, *figures)
+
 
 def rolling_mean_price(listings: DataFrame, days: int = 7) -> DataFrame:
     """Each category's mean price over the trailing calendar days, and the swing of its means."""
@@ -134,7 +127,9 @@ def as_both_sides(rows: DataFrame) -> DataFrame:
             F.lit(current == "snapshot_date").alias("is_current"),
         )
 
-    both = F.array(comparison("snapshot_date", "day_before"), comparison("day_after", "snapshot_date"))
+    both = F.array(
+        comparison("snapshot_date", "day_before"), comparison("day_after", "snapshot_date")
+    )
     others = rows.drop("snapshot_date", "day_before", "day_after").columns
     return rows.select(*others, F.inline(both)).dropna(subset=["snapshot_date", "previous_date"])
 
@@ -152,7 +147,8 @@ def forecast_mean_price(
             F.sort_array(F.collect_list(F.struct("snapshot_date", "avg_price"))).alias("days"),
         )
     )
-    fits = F.transform(F.lit(list(weights)), lambda weight: _smoothed(F.col("days.avg_price"), weight))
+    means = F.col("days.avg_price")
+    fits = F.transform(F.lit(list(weights)), lambda weight: _smoothed(means, weight))
     mean_squared_error = F.try_divide("best.squared_error", F.col("snapshot_days") - 1)
     return series.withColumn("best", F.array_min(fits)).select(
         "category",

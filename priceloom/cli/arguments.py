@@ -48,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(commands.backfill, _dates, _warehouse, _raw, _rules)
     command(commands.rebuild, _warehouse, _raw, _rules)
+    command(commands.repair, _warehouse, _rules)
     command(commands.import_history, _warehouse).add_argument(
         "listings", help="Parquet export of an existing clean table"
     )
@@ -65,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="where tables are kept")
+    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="root of the tables")
     parser.add_argument(
         "--location",
         action="append",

@@ -14,6 +14,7 @@ from priceloom.plans import clean_load, raw_load
 from priceloom.plans import publish as publishing
 from priceloom.plans.daily import backlog_steps, run_daily
 from priceloom.plans.extract import extract as run_extract
+from priceloom.plans.repair import repair as run_repair
 from priceloom.reports import REPORTS
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.sources.datasets import with_load_date
@@ -91,10 +92,15 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     print(clean_load.rebuild(_raw(warehouse, args), warehouse, _rules(args)))
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Bring stored rows up to the cleaning rules without reading raw."""
+    print(f"{len(run_repair(_warehouse(spark, args), _rules(args)))} snapshot dates repaired")
+
+
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Start the clean table from the export of an existing one."""
     listings = spark.read.schema(schemas.LISTINGS).parquet(args.listings)
-    print(f"{clean_load.import_history(listings, _warehouse(spark, args))} rows imported")
+    print(f"{clean_load.import_history(listings, _warehouse(spark, args)).count()} rows imported")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -117,8 +123,8 @@ def merge_current(spark: SparkSession, args: Namespace) -> None:
 
 def select(spark: SparkSession, args: Namespace) -> None:
     """Give the dashboard's figures for some categories and a range of snapshot dates."""
-    listings = _warehouse(spark, args).clean.read()
-    _emit(slices.selection_figures(listings, args.categories, args.first_date, args.last_date), args)
+    listings, dates = _warehouse(spark, args).clean.read(), (args.first_date, args.last_date)
+    _emit(slices.selection_figures(listings, args.categories, *dates), args)
 
 
 def train_prices(spark: SparkSession, args: Namespace) -> None:

@@ -13,8 +13,9 @@ from priceloom.operators.relational import with_column_once
 from priceloom.operators.running import running_totals
 from priceloom.schemas import PAGE_KEY, PULL_KEY, SEARCH_ITEM, TEXT, struct_of
 
-# How the search service is asked: items per page, and records kept per category and run.
+# The search service's items per page and requests per day, and the records kept per pull.
 PAGE_SIZE = 200
+DAILY_QUOTA = 5000
 RECORDS_PER_CATEGORY = 2000
 
 ANY_OBJECT = struct_of()
@@ -150,5 +151,6 @@ def flatten_pages(pages: DataFrame, selected: DataFrame) -> DataFrame:
 def _pull_starts(kept: DataFrame) -> DataFrame:
     """How many records of its run precede each pull; a run has one pull per category."""
     pulls = kept.groupBy(*PULL_KEY, "pull_order").agg(F.sum("kept").alias("records"))
-    so_far = F.sum("records").over(Window.partitionBy("run_id").orderBy("pull_order", "category_id"))
+    in_pull_order = Window.partitionBy("run_id").orderBy("pull_order", "category_id")
+    so_far = F.sum("records").over(in_pull_order)
     return pulls.select(*PULL_KEY, (so_far - F.col("records")).alias("pull_start"))

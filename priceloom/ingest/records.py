@@ -25,24 +25,27 @@ def with_record(raw: DataFrame, *members: str) -> DataFrame:
 
 def with_amounts(records: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Add the `price`, `shipping_cost`, `total_price` and `price_bucket` of each `record`."""
-    parsed = records.withColumns(
-        {
-            "price": cleaning.amount(F.col("record.price")),
-            "shipping_cost": cleaning.or_free(cleaning.amount(F.col("record.shipping_cost"))),
-        }
-    )
-    return parsed.withColumns(
-        {
-            "total_price": (F.col("price") + F.col("shipping_cost")).cast(MONEY),
-            "price_bucket": cleaning.price_bucket(F.col("price"), rules),
-        }
-    )
+    priced = with_column_once(records, "price", cleaning.amount(F.col("record.price")))
+    shipped = priced.withColumn("shipping_cost", cleaning.amount(F.col("record.shipping_cost")))
+    return shipped.withColumns(derived_amounts(rules))
+
+
+def derived_amounts(rules: CleaningRules = CURRENT_RULES) -> dict[str, Column]:
+    """The columns that follow from a `price` and a `shipping_cost` that may be unknown."""
+    price, shipping_cost = F.col("price"), cleaning.or_free(F.col("shipping_cost"))
+    return {
+        "shipping_cost": shipping_cost,
+        "total_price": (price + shipping_cost).try_cast(MONEY),
+        "price_bucket": cleaning.price_bucket(price, rules),
+    }
 
 
 def with_dates(records: DataFrame) -> DataFrame:
     """Add the `item_creation_date` and `snapshot_date` of each `record`."""
-    names = ("item_creation_date", "snapshot_date")
-    return records.withColumns({name: cleaning.iso_date(F.col("record")[name]) for name in names})
+    seen = cleaning.iso_date(F.col("record.snapshot_date"))
+    created = cleaning.iso_date(F.col("record.item_creation_date"))
+    dated = with_column_once(records, "snapshot_date", seen)
+    return dated.withColumn("item_creation_date", created)
 
 
 def clean_records(raw: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:

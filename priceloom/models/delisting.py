@@ -10,7 +10,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.analysis.items import GONE_AFTER_DAYS, days_before_latest, item_history
+from priceloom.analysis.items import (
+    GONE_AFTER_DAYS,
+    days_before_latest,
+    is_gone_after,
+    item_history,
+)
 from priceloom.functions import measures
 from priceloom.models.traits import doubling_band, named_traits
 from priceloom.schemas import DOUBLE, LISTING_KEY
@@ -23,10 +28,9 @@ _VOCABULARY_SIZE = 1024
 def with_outlook(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) -> DataFrame:
     """Each row's key, its traits as of its own date, and whether the item `is_gone` after it."""
     history, day = item_history(), F.col("snapshot_date")
-    returns_in = F.datediff(F.lead(day).over(history), day)
     return listings.select(
         *LISTING_KEY,
-        F.coalesce(returns_in > horizon_days, F.lit(True)).alias("is_gone"),
+        is_gone_after(horizon_days).alias("is_gone"),
         doubling_band(F.row_number().over(history)).alias("sightings"),
         doubling_band(F.datediff(day, "item_creation_date") + 1).alias("age"),
         doubling_band(F.datediff(day, F.lag(day).over(history))).alias("absence"),

@@ -55,8 +55,9 @@ def _date_overlap(items: DataFrame, calendar: np.ndarray) -> np.ndarray:
                 histories = batch.column(0).slice(start, chunk)
                 lengths = histories.value_lengths().to_numpy()
                 item = np.repeat(np.arange(len(lengths)), lengths)
+                day = np.searchsorted(calendar, histories.flatten().to_numpy())
                 seen = np.zeros((len(lengths), size))
-                np.add.at(seen, (item, np.searchsorted(calendar, histories.flatten().to_numpy())), 1)
+                np.add.at(seen, (item, day), 1)
                 total += seen.T @ (seen / lengths[:, None])
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "weight": total.ravel()[cells]})

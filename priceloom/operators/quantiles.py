@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.money import whole_quotient
+from priceloom.functions.money import mean_of, whole_quotient
 from priceloom.operators.relational import join_groups
 from priceloom.operators.running import ROWS_PER_TASK, running_total_by_range, running_totals
 from priceloom.sources.scratch import lookup
@@ -53,6 +53,15 @@ def interpolated_quantile(fraction: Decimal) -> Column:
     return (below + F.max(position % 1) * (above - below)).cast("double")
 
 
+def trimmed_mean(fraction: Decimal) -> Column:
+    """Aggregate over a group's `price_levels`: the mean without `fraction` of rows at each end."""
+    before, total = F.col("rows_before"), F.col("rows_total")
+    trimmed = F.floor(total * F.lit(fraction)).cast("long")
+    last = F.least(before + F.col("rows"), total - trimmed)
+    kept = F.greatest(last - F.greatest(before, trimmed), F.lit(0))
+    return mean_of(F.sum(F.col("price") * kept), F.sum(kept))
+
+
 def with_price_tile(
     rows: DataFrame,
     group: Sequence[str],

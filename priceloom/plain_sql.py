@@ -1,7 +1,7 @@
 """Plain SQL statements of what the named queries return, for DuckDB.
 
 The SQL of a query lies in the `sql` folder beside its module, under the query's name. It is
-written independently of the Spark code, for clarity and not for speed, and the tests compare
+written for clarity and not for speed, shares nothing with the Spark code, and the tests compare
 the two. Steps that several statements share lie in `sql/steps` folders. A line such as
 `-- uses: first, second as listings` puts them before a statement as named subqueries.
 """

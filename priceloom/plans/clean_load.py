@@ -20,6 +20,7 @@ from priceloom.operators.relational import distinct_dates
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING, LISTING_KEY, LISTINGS
 from priceloom.sources.scratch import working_on
+from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,13 +60,12 @@ class _Batch:
         return load
 
 
-def import_history(listings: DataFrame, warehouse: Warehouse) -> int:
-    """Start an empty clean table from the export of an existing one; return its rows."""
+def import_history(listings: DataFrame, warehouse: Warehouse) -> Written:
+    """Start an empty clean table from the export of an existing one."""
     if warehouse.clean.commits():
         raise FileExistsError(f"{warehouse.clean.folder.path} already holds a clean table")
     no_lineage = {"raw_id": F.lit(None), "load_date": F.lit(None)}
-    history = listings.select(*LISTINGS.names).withColumns(no_lineage)
-    return warehouse.clean.append(history).count()
+    return warehouse.clean.append(listings.select(*LISTINGS.names).withColumns(no_lineage))
 
 
 def load_day(
@@ -150,7 +150,7 @@ def backfill(
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> int:
     """Quarantine the invalid rows without loading the others; return how many were new."""
     searched = distinct_dates(raw, "load_date") if warehouse.quarantine.commits() else []
-    return _quarantine(clean_records(raw), searched, warehouse)
+    return _quarantine(clean_records(raw), searched, warehouse).count()
 
 
 @contextmanager
@@ -172,9 +172,8 @@ def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Ite
         yield batch
 
 
-def _quarantine(cleaned: DataFrame, load_dates: list[date], warehouse: Warehouse) -> int:
-    rejected = rejected_records(cleaned)
-    return warehouse.quarantine.insert_absent(rejected, ["raw_id"], load_dates).count()
+def _quarantine(cleaned: DataFrame, load_dates: list[date], warehouse: Warehouse) -> Written:
+    return warehouse.quarantine.insert_absent(rejected_records(cleaned), ["raw_id"], load_dates)
 
 
 def _insert(batch: _Batch, listings: DataFrame, warehouse: Warehouse) -> CleanLoad:

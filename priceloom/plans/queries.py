@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.analysis import slices
-from priceloom.plans import clean_load, daily, extract, publish
+from priceloom.plans import clean_load, daily, extract, publish, repair
 from priceloom.schemas import DATE, LISTING, LISTING_KEY, MOMENT
 from priceloom.sources.datasets import (
     read_categories,
@@ -89,6 +89,13 @@ def catch_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_counters.read()
 
 
+def repair_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after rows stored under older rules are brought up to the current ones."""
+    warehouse = _with_history(spark, data_dir)
+    repair.repair(warehouse)
+    return warehouse.clean.read().select(*LISTING.names)
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of all raw rows that cannot enter the clean table, with the reason."""
     warehouse = Warehouse.temporary(spark)

@@ -115,7 +115,7 @@ def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
         F.collect_set("entered_on"),
     ).first()
     if unreadable:
-        log.warning("%d unreadable files, listed in %s", unreadable, warehouse.deliveries.folder.path)
+        log.warning("%d unreadable files, see %s", unreadable, warehouse.deliveries.folder.path)
 
     waiting = _unfinished(ledger.join(offered, "delivery", "left_semi"), earlier_dates, warehouse)
     if new:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.functions import cleaning
+from priceloom.analysis.trends import category_calendar
+from priceloom.functions import cleaning, measures
 from priceloom.operators.relational import overall
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING_KEY
@@ -54,3 +55,14 @@ def snapshot_gaps(listings: DataFrame, categories: DataFrame) -> DataFrame:
     )
     days = (F.datediff("gap_end", "gap_start") + 1).cast("long")
     return spaces.withColumn("gap_days", days).where(F.col("gap_days") > 0)
+
+
+def snapshot_volumes(listings: DataFrame, days: int = 14, thin_share: float = 0.5) -> DataFrame:
+    """Each category's daily row count against its mean in the calendar days before.
+
+    A pull that dies early leaves no gap, only a thin day whose figures stand for the first pages.
+    """
+    counts = listings.groupBy("category", "snapshot_date").agg(measures.total_listings())
+    usual = F.avg("total_listings").over(category_calendar().rangeBetween(-days, -1))
+    is_thin = F.coalesce(F.col("total_listings") < usual * thin_share, F.lit(False))
+    return counts.withColumns({"usual_listings": usual, "is_thin": is_thin})

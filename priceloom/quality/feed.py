@@ -69,6 +69,28 @@ def pull_progress(pages: DataFrame) -> DataFrame:
     )
 
 
+def request_usage(pages: DataFrame, daily_quota: int = search.DAILY_QUOTA) -> DataFrame:
+    """Each day's requests against the service's quota, what they brought, and when they ran.
+
+    `missed_days` counts the days without any request since the previous row.
+    """
+    day = F.col("fetched_at").cast("date").alias("fetch_date")
+    days = (
+        search.page_outcomes(pages)
+        .groupBy(day)
+        .agg(
+            F.min("fetched_at").alias("first_request"),
+            F.max("fetched_at").alias("last_request"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("outcome") != "ok").alias("fruitless_requests"),
+            F.sum("item_count").alias("total_items"),
+            (F.count("*") / daily_quota).alias("quota_share"),
+        )
+    )
+    pause = F.datediff("fetch_date", F.lag("fetch_date").over(Window.orderBy("fetch_date")))
+    return days.withColumn("missed_days", F.zeroifnull(pause - 1).cast("long"))
+
+
 def shipping_option_audit(pages: DataFrame) -> DataFrame:
     """Per category, what the first shipping option of the items says and what it hides.
 

@@ -32,6 +32,11 @@ def pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.pull_progress(read_pages(spark, data_dir))
 
 
+def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests against the search service's quota, and the days without any."""
+    return feed.request_usage(read_pages(spark, data_dir))
+
+
 def shipping_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the first shipping option is unknown, or not the cheapest."""
     return feed.shipping_option_audit(read_pages(spark, data_dir))
@@ -81,12 +86,14 @@ def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row beside the clean row of its item and snapshot date, if any."""
-    return reconciliation.match_with_clean(read_raw(spark, data_dir), read_listings(spark, data_dir))
+    listings = read_listings(spark, data_dir)
+    return reconciliation.match_with_clean(read_raw(spark, data_dir), listings)
 
 
 def audit_missing_in_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows whose item and snapshot date have not reached the clean table."""
-    return reconciliation.missing_in_clean(read_raw(spark, data_dir), read_listings(spark, data_dir))
+    listings = read_listings(spark, data_dir)
+    return reconciliation.missing_in_clean(read_raw(spark, data_dir), listings)
 
 
 def audit_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +115,8 @@ def clean_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a tracked category has no snapshot."""
     return clean.snapshot_gaps(read_listings(spark, data_dir), read_categories(spark, data_dir))
+
+
+def snapshot_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily row count against its usual one, to expose partial pulls."""
+    return clean.snapshot_volumes(read_listings(spark, data_dir))

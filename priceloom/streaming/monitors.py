@@ -30,8 +30,11 @@ def daily_prices(
     days = listings.groupBy("category", "snapshot_date").agg(
         measures.total_listings(), measures.rounded_avg_price(), *measures.price_range()
     )
-    table = warehouse.table(DAILY_PRICES)
-    writer = days.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+
+    def publish(rows: DataFrame, _: int) -> None:
+        warehouse.table(DAILY_PRICES).replace(rows)
+
+    writer = days.writeStream.outputMode("complete").foreachBatch(publish)
     return settings.start(writer, warehouse, DAILY_PRICES)
 
 
@@ -89,14 +92,14 @@ def record_price_drops(batch: DataFrame, warehouse: Warehouse, min_percent: int
     """
     prices, memory = batch.select(*LAST_PRICE_TABLE.names), warehouse.last_prices
     known = memory.read()
-    compared = with_previous_price(prices.unionByName(known.join(prices, "item_id", "left_semi")))
+    earlier = known.join(prices, "item_id", "left_semi").withColumn("is_new", F.lit(False))
+    compared = with_previous_price(earlier.unionByName(prices.withColumn("is_new", F.lit(True))))
     price, previous = F.col("price"), F.col("previous_price")
-    alerts = (
-        compared.where((previous > 0) & (price * 100 <= previous * (100 - min_percent)))
-        .join(prices, list(LISTING_KEY), "left_semi")
-        .withColumn("drop_share", (previous - price).cast(DOUBLE) / previous.cast(DOUBLE))
-    )
-    warehouse.price_drops.insert_absent(alerts, LISTING_KEY, distinct_dates(prices, "snapshot_date"))
+    has_dropped = (previous > 0) & (price * 100 <= previous * (100 - min_percent))
+    drop_share = (previous - price).cast(DOUBLE) / previous.cast(DOUBLE)
+    alerts = compared.where(F.col("is_new") & has_dropped).withColumn("drop_share", drop_share)
+    dates = distinct_dates(prices, "snapshot_date")
+    warehouse.price_drops.insert_absent(alerts, LISTING_KEY, dates)
 
     if len(memory.commits()) < BATCHES_PER_COMPACTION:
         memory.append(latest_rows(prices, "price"))

@@ -30,7 +30,8 @@ AMOUNT_TEXTS = [
 DATE_TEXTS = [
     *["2026-01-18", "2026-01-19", "2026-01-20", "2026-01-21", "2026-03-01", "2025-11-30"] * 4,
     *["2026-01-19T23:30:00-08:00", "2026-01-20 10", "2026-01-21T00:00:00.000Z"],
-    *[ABSENT, None, "", "2026-01", "2026-1-5", "2025-02-29", "2026-01-19T", " 2026-01-19", 20260119],
+    *[ABSENT, None, ""],
+    *["2026-01", "2026-1-5", "2025-02-29", "2026-01-19T", " 2026-01-19", 20260119],
 ]
 BROKEN_DOCUMENTS = [None, "", " ", "null", "7", '"text"', "<html>busy</html>", "{'a': 1}", "{} {}"]
 
@@ -38,9 +39,10 @@ BROKEN_DOCUMENTS = [None, "", " ", "null", "7", '"text"', "<html>busy</html>", "
 def write_folder(folder: Path, only: list[str] | None = None, seed: int = 7) -> str:
     """Write the five input tables; with `only`, all the others have no rows."""
     random = Random(seed)
+    exported = schemas.struct_of(schemas.LISTINGS, listing_id=schemas.LONG)
     tables = {
         "categories": (schemas.CATEGORIES, CATEGORIES),
-        "listings": (schemas.struct_of(schemas.LISTINGS, listing_id=schemas.LONG), _listings(random)),
+        "listings": (exported, _listings(random)),
         "raw_listings": (schemas.RAW_LISTINGS, _raw_rows(random)),
         "extract_files": (schemas.EXTRACT_FILES, _files(random)),
         "response_pages": (schemas.RESPONSE_PAGES, _pages(random)),
@@ -143,11 +145,12 @@ def _item(random: Random) -> dict | None:
         cost = _members(random, value=["0.00", "2.99", 1.5, 0, "x", None, ABSENT])
         return _members(random, shippingCost=[cost, cost, cost, None, ABSENT])
 
+    price = _members(random, value=AMOUNT_TEXTS, currency=["USD"])
     members = _members(
         random,
         itemId=[ABSENT, None, 17, *ITEM_IDS[:20]],
         title=[ABSENT, None, _title(random)],
-        price=[ABSENT, None, "12.00", *[_members(random, value=AMOUNT_TEXTS, currency=["USD"])] * 20],
+        price=[ABSENT, None, "12.00", *[price] * 20],
         condition=[ABSENT, *CONDITIONS],
         shippingOptions=[ABSENT, None, [], [None, option()], [option()], [option(), option()]],
         itemLocation=[ABSENT, None, {}, {"country": "US"}],

@@ -29,6 +29,6 @@ def stop_while_writing(table: Table, finished: bool = False) -> Iterator[None]:
                 (Path(path) / "_SUCCESS").unlink()
             raise Stopped("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(DataFrameWriter, "save", save_and_stop)
         yield

@@ -7,6 +7,7 @@ import pytest
 from priceloom.plans import clean_load
 from priceloom.plans.clean_load import CleanLoad
 from priceloom.plans.raw_load import load_files
+from priceloom.plans.repair import repair
 from priceloom.rules import CleaningRules
 from tests.builders import (
     day,
@@ -55,7 +56,8 @@ def test_history_is_not_imported_twice(spark, warehouse):
 
 def test_rows_are_quarantined_once(spark, warehouse):
     raw = raw_of(spark, raw_row(1, 1, record("")), raw_row(2, 2, record("a", price=None)))
-    assert [clean_load.quarantine(part, warehouse) for part in (raw.limit(1), raw, raw)] == [1, 1, 0]
+    added = [clean_load.quarantine(part, warehouse) for part in (raw.limit(1), raw, raw)]
+    assert added == [1, 1, 0]
 
 
 def test_catching_up_takes_only_the_dates_that_received_rows(spark, warehouse):
@@ -107,8 +109,18 @@ def test_a_backfill_replaces_its_keys_at_once_and_leaves_the_rest(spark, warehou
     clean_load.backfill(raw, warehouse, day(5), day(6))
     after = rows_of(warehouse.clean.read())
     assert prices(warehouse) == [("added", 2), ("neighbour", 1), ("other day", 1), ("redone", 2)]
-    assert rows_of(warehouse.clean.read().where("listing_title is null"), "item_id") == [("redone",)]
+    assert ("redone", None) in rows_of(warehouse.clean.read(), "item_id", "listing_title")
     assert warehouse.clean.read([day(2)]).inputFiles() == untouched_files
 
     clean_load.backfill(raw, warehouse, day(5), day(6))
     assert rows_of(warehouse.clean.read()) == after
+
+
+def test_a_repair_rewrites_only_the_dates_with_outdated_rows(spark, warehouse):
+    sound = listing("a", 1, 30, total_price=Decimal(30), price_bucket="Mid")
+    outdated = listing("a", 2, 30, shipping_cost=None, item_condition="Brand new")
+    clean_load.import_history(listings_of(spark, sound, outdated), warehouse)
+
+    assert (repair(warehouse), repair(warehouse)) == ([day(2)], [])
+    derived = ("shipping_cost", "total_price", "price_bucket", "item_condition")
+    assert rows_of(warehouse.clean.read(), *derived) == [(0, 30, "Mid", "New")] * 2

@@ -31,13 +31,14 @@ def test_the_index_equals_a_dense_least_squares_fit(spark, awkward_dir):
     linked = connected_groups((row["snapshot_date"], row["item_id"]) for row in rows)
     (reached,) = (group for group in linked if dates[0] in group)
     index = 100 * np.exp(fitted - fitted[0])
-    expected = [level if on in reached else None for on, level in zip(dates, index)]
-    assert expected.count(None) < len(dates) / 2
+    levels = (pytest.approx(level, rel=1e-9) for level in index)
+    expected = [level if on in reached else None for on, level in zip(dates, levels)]
+    assert len(reached & set(dates)) > len(dates) / 2
 
     found = rows_of(price_index.item_adjusted_index(read_listings(spark, awkward_dir)))
     assert [row[0] for row in found] == dates
     assert sum(row[1] for row in found) == len(rows)
-    assert [row[2] for row in found] == pytest.approx(expected, rel=1e-9)
+    assert [row[2] for row in found] == expected
 
 
 def test_the_index_is_null_where_no_shared_item_leads(spark):
@@ -136,7 +137,8 @@ def test_estimates_are_null_without_training_rows(spark, tmp_path):
     young = listings_of(spark, listing("a", 1, 5), listing("b", 9, 5))
     priced = fair_price.price_new_items(young, str(tmp_path / "model"))
     assert rows_of(priced, "fair_price") == [(None,), (None,)]
-    assert rows_of(title_category.categorize_new_items(young), "predicted_category") == [(None,)] * 2
+    categorized = title_category.categorize_new_items(young)
+    assert rows_of(categorized, "predicted_category") == [(None,), (None,)]
     assert rows_of(delisting.delisting_risk(young)) == [("a", day(1), True, None)]
 
 

@@ -23,7 +23,8 @@ def test_a_mean_is_rounded_only_once(spark):
     cases = [(Decimal(random.randint(-999, 999)) / 100, random.randint(1, 8)) for _ in range(300)]
     cases += [(Decimal("4999999999.99"), 10**12), (Decimal("-5000000000"), 10**12), (LARGEST, 1)]
     sums = table_of(spark, "total decimal(28,2), rows long", cases)
-    for total, rows, mean in sums.select("*", money.rounded_mean_of(sums.total, sums.rows)).collect():
+    means = sums.select("*", money.rounded_mean_of(sums.total, sums.rows))
+    for total, rows, mean in means.collect():
         assert mean == in_cents(Fraction(total) / rows)
 
 
@@ -31,7 +32,8 @@ def test_percent_changes_round_halves_away_from_zero(spark):
     amounts = [Decimal(text) for text in ("-200", "-0.01", "0", "0.01", "199.99", "200", "200.01")]
     cases = [(now, then) for now in [*amounts, LARGEST] for then in [*amounts, -LARGEST, None]]
     pairs = table_of(spark, "now decimal(18,2), then decimal(18,2)", cases)
-    for now, then, change in pairs.select("*", money.percent_change(pairs.now, pairs.then)).collect():
+    changes = pairs.select("*", money.percent_change(pairs.now, pairs.then))
+    for now, then, change in changes.collect():
         assert change == (in_cents(Fraction(now - then) / Fraction(then) * 100) if then else None)
 
 

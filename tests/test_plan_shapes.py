@@ -70,7 +70,7 @@ def test_a_selection_reads_only_its_dates_and_categories(spark, tiny_dir, wareho
     [
         ("rank_categories", lambda row: row.price_rank),
         ("price_spread_by_category", lambda row: -row.price_spread),
-        ("day_over_day_change", lambda row: (row.category is None, row.category, row.snapshot_date)),
+        ("day_over_day_change", lambda row: (row.category is None, *row[:2])),
         ("top_listings_per_category", lambda row: (row.category is None, row.category, -row.price)),
     ],
 )

@@ -20,7 +20,10 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda **days: table_of(spark, "name string, on date", [(k, day(n)) for k, n in days.items()])
+    def named(**days):
+        return table_of(spark, "name string, on date", [(name, day(days[name])) for name in days])
+
+    return named
 
 
 def names(result):

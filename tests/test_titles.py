@@ -7,8 +7,9 @@ from tests.builders import listing, listings_of, rows_of
 
 
 def titled(spark, **title_of):
-    items = enumerate(title_of.items())
-    return listings_of(spark, *(listing(name, 1, n, listing_title=text) for n, (name, text) in items))
+    """Items with these titles, priced 0, 1, 2 and so on."""
+    rows = (listing(name, 1, n, listing_title=title_of[name]) for n, name in enumerate(title_of))
+    return listings_of(spark, *rows)
 
 
 def test_copies_spread_over_tiles_are_each_paired_once(spark):

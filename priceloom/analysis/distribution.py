@@ -23,6 +23,7 @@ from priceloom.operators.quantiles import (
 )
 from priceloom.operators.relational import join_groups
 from priceloom.operators.running import running_totals
+from priceloom.operators.salting import salted_join, tiles_if_hot
 from priceloom.schemas import LISTING_KEY, MONEY
 from priceloom.sources.scratch import lookup
 
@@ -135,7 +136,9 @@ def price_position(listings: DataFrame, closeness: Decimal = Decimal("0.05")) ->
         at(itself, "asked_before").cast(MONEY).alias("next_lower_price"),
     )
     counts = ("rivals", "cheaper_rivals", "close_rivals", "next_lower_price")
-    placed = join_groups(listings, positions, [*market, "price"])
+    level = [*market, "price"]
+    tiles = tiles_if_hot(listings, level)
+    placed = salted_join(listings, positions, level, tiles, "item_id", "left")
     return placed.select(*LISTING_KEY, "price", *counts)
 
 

@@ -10,6 +10,7 @@ from priceloom.analysis import (
     flows,
     items,
     overview,
+    relisting,
     sketches,
     slices,
     titles,
@@ -220,7 +221,7 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relist_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item traced back through its relistings to the original."""
-    return titles.relist_chains(read_listings(spark, data_dir))
+    return relisting.relist_chains(read_listings(spark, data_dir))
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analysis.items import latest_rows
 from priceloom.functions import measures
-from priceloom.functions.cleaning import is_missing
 from priceloom.functions.text import title_words
 from priceloom.operators.components import connected_components
-from priceloom.operators.relational import join_groups, with_column_once
+from priceloom.operators.relational import join_groups
+from priceloom.operators.salting import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
 from priceloom.operators.similarity import SimilarityJoin
-from priceloom.operators.tiles import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
 from priceloom.sources.scratch import lookup, materialize
 
 SAME_PRODUCT = Fraction(3, 4)
@@ -92,49 +91,6 @@ def product_groups(
     return members.join(lookup(groups), "product").drop("product").union(loners)
 
 
-def relist_chains(listings: DataFrame, max_pause_days: int = 14) -> DataFrame:
-    """Each item traced back through its relistings to the original offer.
-
-    An item continues the one with its title and location that ended last in the
-    `max_pause_days` before it began. Of those that ended on one day only the lowest id can be
-    continued, so a title has at most one candidate per day however many items share it. One
-    backward pass over these follows a chain of any length, without iterating over the table.
-    """
-    origin = F.min_by(F.struct("listing_title", "seller_location", "price"), "snapshot_date")
-    spans = listings.groupBy("item_id").agg(
-        origin.alias("origin"),
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
-    )
-    items = materialize(spans.select("item_id", "origin.*", "first_seen", "last_seen"))
-
-    offer, link = ["listing_title", "seller_location"], ("item_id", "first_seen", "price")
-    latest_first = F.sort_array(F.collect_list(F.struct("last_seen", "link")), asc=False)
-    endings = (
-        items.where(~is_missing(F.col("listing_title")))
-        .groupBy(*offer, "last_seen")
-        .agg(F.min(F.struct(*link)).alias("link"))
-        .groupBy(*offer)
-        .agg(latest_first.alias("endings"))
-    )
-
-    def step_back(chain: Column, ending: Column) -> Column:
-        pause = F.datediff(chain["root"]["first_seen"], ending["last_seen"])
-        longer = F.struct(ending["link"].alias("root"), (chain["depth"] + 1).alias("depth"))
-        return F.when(pause.between(1, max_pause_days), longer).otherwise(chain)
-
-    start = F.struct(F.struct(*link).alias("root"), F.lit(0).cast("long").alias("depth"))
-    chain = F.coalesce(F.aggregate("endings", start, step_back), start)
-    days_on_offer = F.datediff("last_seen", "chain.root.first_seen") + 1
-    return with_column_once(join_groups(items, endings, offer, "left"), "chain", chain).select(
-        "item_id",
-        F.col("chain.root.item_id").alias("root_item_id"),
-        F.col("chain.depth").alias("relist_depth"),
-        days_on_offer.cast("long").alias("days_on_offer"),
-        (F.col("price") - F.col("chain.root.price")).alias("price_change"),
-    )
-
-
 def _offers(listings: DataFrame) -> DataFrame:
     """Each item's latest price and words, with a `set_id` shared by equal words in a category.
 

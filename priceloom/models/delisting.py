@@ -47,11 +47,16 @@ def delisting_risk(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) ->
     from were settled before the first scored day.
     """
     rows = with_outlook(listings, horizon_days).withColumn("days_ago", days_before_latest(listings))
-    past = rows.where(F.col("days_ago") >= 3 * horizon_days)
-    scored = rows.where(F.col("days_ago").between(horizon_days, 2 * horizon_days - 1))
+    is_past = F.col("days_ago") >= 3 * horizon_days
+    is_scored = F.col("days_ago").between(horizon_days, 2 * horizon_days - 1)
+
+    # Only scored rows keep their key, so one pass over the histories serves both sets.
+    key = (F.when(is_scored, F.col(name)).alias(name) for name in LISTING_KEY)
+    combinations = rows.where(is_past | is_scored).groupBy(*key, *_TRAITS, "is_gone")
+    counted = materialize(combinations.agg(F.count("*").alias("weight")))
+    scored = counted.where(F.isnotnull("item_id"))
+    examples = counted.where(F.isnull("item_id")).withColumn("label", F.col("is_gone").cast(DOUBLE))
 
-    combinations = past.groupBy(*_TRAITS, F.col("is_gone").cast(DOUBLE).alias("label"))
-    examples = materialize(combinations.agg(F.count("*").alias("weight")))
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         probability = F.lit(lowest).cast(DOUBLE)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.money import whole_quotient
 from priceloom.operators.components import precedence
-from priceloom.operators.tiles import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
+from priceloom.operators.salting import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
 from priceloom.sources.scratch import lookup, materialize
 
 # Words per signature, by the largest set that uses it: long sets would have too many wide ones.

@@ -38,11 +38,13 @@ def refresh_daily_summary(warehouse: Warehouse) -> list[str]:
     """
     summary, clean = warehouse.daily_summary, warehouse.clean
     published, version = summary.latest(), clean.latest().version
-    if published.basis == version:
+    touched = clean.changed_since(published.basis)
+    # A date of the summary that is neither touched nor untouched has been dropped by a rebuild.
+    untouched = sorted(set(clean.changed_since(0)) - set(touched))
+    if untouched and not touched:
         return []
 
-    touched, stored = clean.changed_since(published.basis), summary.read()
-    day = ["category", "snapshot_date"]
+    day, stored = ["category", "snapshot_date"], summary.read()
     before = stored.select(*day, F.col("total_listings").alias("listings_before"))
     added = F.col("total_listings") - F.zeroifnull("listings_before")
     redone = (
@@ -50,8 +52,6 @@ def refresh_daily_summary(warehouse: Warehouse) -> list[str]:
         .withColumn("added_listings", added if published.version else F.lit(0))
         .drop("listings_before")
     )
-    # A date that is neither touched nor untouched has been dropped by a rebuild.
-    untouched = sorted(set(clean.changed_since(0)) - set(touched))
     kept = stored.where(F.col("snapshot_date").cast("string").isin(untouched))
     days = redone.union(kept.withColumn("added_listings", F.lit(0)).select(*redone.columns))
     summary.replace(categories.with_previous_mean(days), basis=version)

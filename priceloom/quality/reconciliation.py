@@ -1,7 +1,7 @@
 """The raw table held against the clean table.
 
-A promoted item can flood raw. Counts are reduced before any shuffle; the row-level audits join
-two plain inputs, whose hot partitions adaptive execution splits.
+A promoted item can flood raw. Counts are reduced before any shuffle, and the row-level audits
+salt their join.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.cleaning import is_missing, iso_date
 from priceloom.ingest.records import clean_records, first_sightings, with_record
+from priceloom.operators.salting import salted_join, tiles_if_hot
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING, LISTING_KEY, MONEY, TEXT
 
@@ -80,17 +81,18 @@ def value_differences(
 
 
 def _join_on_key_text(raw: DataFrame, listings: DataFrame, how: str) -> DataFrame:
-    """Match on the item and on the snapshot date exactly as the record wrote it."""
+    """Match on the item and on the snapshot date exactly as the record wrote it.
+
+    Stored keys are never null, so a raw row with a null in its key matches nothing.
+    """
     sent = with_record(raw, "price", "snapshot_date").select(
-        "raw_id",
-        F.col("item_id").alias("raw_item_id"),
-        F.col("record.price").alias("raw_price"),
-        F.col("record.snapshot_date").alias("raw_date"),
+        "raw_id", "item_id", "record.snapshot_date", F.col("record.price").alias("raw_price")
     )
     stored = listings.select(
+        "item_id",
+        F.col("snapshot_date").cast(TEXT),
         F.col("item_id").alias("clean_item_id"),
         F.col("price").alias("clean_price"),
-        F.col("snapshot_date").cast(TEXT).alias("clean_date"),
     )
-    same_key = [sent.raw_item_id == stored.clean_item_id, sent.raw_date == stored.clean_date]
-    return sent.join(stored, same_key, how)
+    matched = salted_join(sent, stored, LISTING_KEY, tiles_if_hot(raw, ["item_id"]), "raw_id", how)
+    return matched.withColumnRenamed("item_id", "raw_item_id")

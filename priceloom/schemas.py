@@ -87,6 +87,25 @@ PULL_REPORT_TABLE = struct_of(
     extraction=LONG,
 )
 
+PAGE_LOG_TABLE = struct_of(
+    run_id=LONG,
+    category_id=TEXT,
+    page_offset=INT,
+    fetched_at=MOMENT,
+    outcome=TEXT,
+    item_count=LONG,
+    fetch_date=DATE,
+)
+
+PAGE_MONITOR_TABLE = struct_of(
+    hour_start=MOMENT,
+    category_id=TEXT,
+    category=TEXT,
+    total_pages=LONG,
+    failed_pages=LONG,
+    total_items=LONG,
+)
+
 EXTRACT_FILES = struct_of(file_id=LONG, loaded_at=MOMENT, file_text=TEXT)
 
 DELIVERY_TABLE = struct_of(

@@ -26,6 +26,8 @@ class Warehouse:
 
         self.extracts = self._declare("extracts", schemas.EXTRACT_TABLE, file_format="json")
         self.pull_report = self._declare("pull_report", schemas.PULL_REPORT_TABLE)
+        self.page_log = self._declare("page_log", schemas.PAGE_LOG_TABLE, partition_by="fetch_date")
+        self.page_monitor = self._declare("page_monitor", schemas.PAGE_MONITOR_TABLE)
         self.deliveries = self._declare("deliveries", schemas.DELIVERY_TABLE)
         self.raw = self._declare("raw_listings", schemas.RAW_TABLE, partition_by="load_date")
         self.quarantine = self._declare(

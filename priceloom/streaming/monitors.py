@@ -9,13 +9,12 @@ from priceloom.functions import measures
 from priceloom.functions.clock import hour_start
 from priceloom.ingest.pages import page_outcomes
 from priceloom.operators.relational import distinct_dates
-from priceloom.schemas import DOUBLE, LAST_PRICE_TABLE, LISTING_KEY
+from priceloom.schemas import DOUBLE, LAST_PRICE_TABLE, LISTING_KEY, PAGE_KEY
+from priceloom.sources.scratch import working_on
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 
 DAILY_PRICES = "daily_prices"
-PAGE_MONITOR = "page_monitor"
-
 BATCHES_PER_COMPACTION = 16
 
 
@@ -44,27 +43,37 @@ def page_monitor(
     warehouse: Warehouse,
     settings: StreamSettings = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep a table of the pages, failures and items of each hour and category.
+    """Keep a table of the pages, failures and items of each hour and category."""
+    writer = pages.writeStream.foreachBatch(
+        lambda batch, _: record_pages(batch, categories, warehouse)
+    )
+    return settings.start(writer, warehouse, "page_monitor")
 
-    The state holds a few numbers per page, never its body, so that a copy counts once whenever
-    it arrives.
-    """
-    hour = hour_start(F.col("fetched_at")).alias("hour_start")
-    counts = {
-        "total_pages": F.count("*"),
-        "failed_pages": F.count_if(F.col("outcome").isin("failed", "unreadable")),
-        "total_items": F.sum("item_count"),
-    }
-    by_hour = page_outcomes(pages).groupBy(hour, "category_id")
-    hours = by_hour.agg(*(count.alias(name) for name, count in counts.items()))
 
-    def publish(rows: DataFrame, _: int) -> None:
-        named = rows.join(categories, "category_id", "left")
-        columns = ("hour_start", "category_id", "category", *counts)
-        warehouse.table(PAGE_MONITOR).replace(named.select(*columns))
+def record_pages(pages: DataFrame, categories: DataFrame, warehouse: Warehouse) -> None:
+    """Log the pages of one batch, and count the dates that they fall on anew.
 
-    writer = hours.writeStream.outputMode("complete").foreachBatch(publish)
-    return settings.start(writer, warehouse, PAGE_MONITOR)
+    A copy must count once however late it comes, so stream state could never forget a page. The
+    log is a table instead, of which a batch reads only its own dates.
+    """
+    hour = hour_start(F.col("fetched_at")).alias("hour_start")
+    dated = page_outcomes(pages).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    with working_on(dated) as outcomes:
+        dates = distinct_dates(outcomes, "fetch_date")
+        warehouse.page_log.insert_absent(outcomes, PAGE_KEY, dates)
+
+    hours = (
+        warehouse.page_log.read(dates)
+        .groupBy(hour, "category_id")
+        .agg(
+            F.count("*").alias("total_pages"),
+            F.count_if(F.col("outcome").isin("failed", "unreadable")).alias("failed_pages"),
+            F.sum("item_count").alias("total_items"),
+        )
+        .join(categories.select("category_id", "category"), "category_id", "left")
+    )
+    others = warehouse.page_monitor.read().where(~F.col("hour_start").cast("date").isin(dates))
+    warehouse.page_monitor.replace(hours.unionByName(others))
 
 
 def price_drops(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.components import connected_components
 from priceloom.operators.quantiles import price_block, with_price_tile
+from priceloom.operators.relational import join_groups
 from priceloom.operators.running import running_total_by_range, running_totals
+from priceloom.operators.salting import salted_join, tiles_if_hot
 from priceloom.operators.similarity import SimilarityJoin
 from tests.builders import rows_of, table_of
 from tests.comparison import connected_groups
@@ -67,6 +69,23 @@ def test_price_tiles_equal_ntile(priced, set_option, tiles, rows_per_task):
     assert rows_of(found, "number", "tile") == rows_of(priced.select("number", tile))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, priced, how):
+    names = table_of(spark, "name string, note string", [("hot", "a"), (None, "b"), ("none", "c")])
+    joined = salted_join(priced, names, ["name"], tiles_if_hot(priced, ["name"]), "number", how)
+    assert rows_of(joined) == rows_of(join_groups(priced, names, ["name"], how))
+
+
+def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option("spark.sql.adaptive.enabled", "false")
+    many = spark.range(9000).withColumn("key", F.greatest("id", F.lit(3000)))
+    one = spark.range(9000).toDF("key")
+    joined = salted_join(many, one, ["key"], tiles_if_hot(many, ["key"]), "id", "inner")
+    placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert len({task for key, task in placed if key == 3000}) > 1
+
+
 @pytest.mark.parametrize("links_in_memory", [20, 10_000])
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, set_option, links_in_memory):
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "20")

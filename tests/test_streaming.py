@@ -105,8 +105,10 @@ def test_the_page_monitor_counts_a_copy_once_whenever_it_arrives(spark, warehous
     feed = feeder(job, schemas.RESPONSE_PAGES)
     original = page(1, 0, item("a"), item("b"), fetched_at=moment(1, 12, 59))
     feed(original, page(2, 0, category_id="99", fetched_at=moment(300)))
-    feed(original, page(1, 200, http_status=None))
-    assert rows_of(warehouse.table(monitors.PAGE_MONITOR).read()) == [
+    with stop_while_writing(warehouse.page_monitor):
+        feed(original, page(1, 200, http_status=None))
+    feed()
+    assert rows_of(warehouse.page_monitor.read()) == [
         (moment(1), "20", "Gadgets", 2, 1, 2),
         (moment(300), "99", None, 1, 0, 0),
     ]

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from priceloom.analysis import titles
+from priceloom.analysis import relisting, titles
 from tests.builders import listing, listings_of, rows_of
 
 
@@ -38,7 +38,7 @@ def test_a_chain_of_similar_titles_is_one_product(spark):
 def test_relistings_are_traced_through_any_number_of_steps(spark):
     chain = [listing(f"{twin}{n:03}", 2 * n, 500 - n) for n in range(150) for twin in "ab"]
     listings = listings_of(spark, *chain, listing("after a long pause", 2 * 149 + 15, 1))
-    traced = {row[0]: row[1:] for row in rows_of(titles.relist_chains(listings))}
+    traced = {row[0]: row[1:] for row in rows_of(relisting.relist_chains(listings))}
     assert traced["b149"] == ("a000", 149, 299, -149)
     assert traced["b000"] == ("b000", 0, 1, 0)
     assert traced["after a long pause"] == ("after a long pause", 0, 1, 0)

@@ -1,48 +1,45 @@
 """The asking price that best balances proceeds against time on offer.
 
-Prices are compared as markups over the fair price. Buyers are taken to arrive at a steady rate,
-each willing to pay up to some markup, and the markups at which items left the market stand for
-that willingness. A higher markup thus earns more but waits longer for its buyer. The best one
-has the highest expected proceeds after discounting for each day of waiting.
-
-Snapshots cannot tell a sale from a withdrawal, so the waiting times are optimistic.
+A higher markup over the fair price earns more but waits longer for its buyer, by as much as the
+demand curve of the category says. The best one has the highest expected proceeds after
+discounting for each day of waiting.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.analysis.items import GONE_AFTER_DAYS, days_before_latest
-from priceloom.models import fair_price
+from priceloom.models import demand, fair_price
 from priceloom.operators.relational import join_groups, overall
 from priceloom.schemas import MONEY
 from priceloom.sources.scratch import lookup, materialize
 
-# Markups are counted in steps of 2%, up to a factor of e either way.
-_STEP, _MAX_STEPS = 0.02, 50
+
+def fit_market(listings: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
+    """The fair price model, and the demand curves over markups on its prices."""
+    outcomes = materialize(demand.item_outcomes(listings))
+    model = fair_price.train(outcomes)
+    return model, demand.demand_curves(fair_price.with_fair_price(outcomes, model))
 
 
 def recommend_asking_price(
-    listings: DataFrame, daily_discount: float = 0.02, min_ended_items: int = 30
+    listings: DataFrame, daily_discount: float = 0.005, min_ended_items: int = 30
 ) -> DataFrame:
-    """A price for each listing of the latest date, with the days it can expect to be on offer.
+    """A price for each listing of the latest date, with the days it can expect to wait for a sale.
 
     `daily_discount` is the share of the proceeds that the seller would give to sell a day
     sooner. A category with fewer than `min_ended_items` follows the whole market, and without
     any ended item the recommendation is the fair price.
     """
-    model = fair_price.train(fair_price.first_offers(listings))
-    priced = fair_price.with_fair_price(_item_spans(listings), model)
-    items = materialize(
-        priced.select("item_id", "category", "price", "fair_price", "days_on_offer", "days_absent")
-    )
+    model, curves = fit_market(listings)
+    optima = lookup(_best_markups(curves, daily_discount))
+    own = optima.where(~F.col("is_market") & (F.col("ended_items") >= min_ended_items))
+    of_market = overall(optima.where("is_market"), F.max("best"))
 
-    optima = materialize(_best_markups(items, daily_discount))
-    trusted = optima.where(~F.col("is_market") & (F.col("ended") >= min_ended_items))
-    active = items.where(F.col("days_absent") == 0)
-    advised = join_groups(active, lookup(trusted.select("category", "best")), ["category"], "left")
-    best = F.coalesce("best", overall(optima.where("is_market"), F.max("best")))
+    active = listings.where(F.col("snapshot_date") == overall(listings, F.max("snapshot_date")))
+    advised = join_groups(fair_price.with_fair_price(active, model), own, ["category"], "left")
     asking = F.col("fair_price") * F.coalesce("best.markup", F.lit(1.0))
-    return advised.withColumn("best", best).select(
+    return advised.withColumn("best", F.coalesce("best", of_market)).select(
         "item_id",
         "category",
         "price",
@@ -53,50 +50,13 @@ def recommend_asking_price(
     )
 
 
-def _item_spans(listings: DataFrame) -> DataFrame:
-    """Each item's latest price and traits, how long it was on offer and has been absent."""
-    latest = F.max_by(F.struct("price", *fair_price.TRAIT_COLUMNS), "snapshot_date")
-    spans = listings.groupBy("item_id").agg(
-        latest.alias("latest"),
-        (F.datediff(F.max("snapshot_date"), F.min("snapshot_date")) + 1).alias("days_on_offer"),
-        F.max("snapshot_date").alias("last_seen"),
-    )
-    days_absent = days_before_latest(listings, "last_seen").alias("days_absent")
-    return spans.select("item_id", "latest.*", "days_on_offer", days_absent)
-
-
-def _best_markups(items: DataFrame, daily_discount: float) -> DataFrame:
-    """The `best` markup of each category and, where `is_market`, of all of them together."""
-    steps = (
-        items.where((F.col("price") > 0) & F.col("fair_price").isNotNull())
-        .withColumn("step", _markup_step())
-        .groupingSets([["category", "step"], ["step"]], "category", "step")
-        .agg(
-            (F.grouping("category") == 1).alias("is_market"),
-            F.count_if(F.col("days_absent") >= GONE_AFTER_DAYS).alias("ended"),
-            F.sum("days_on_offer").alias("days"),
-        )
-    )
-    market = Window.partitionBy("is_market", "category")
-    ended = F.sum("ended").over(market)
-    willing = F.try_divide(F.sum("ended").over(market.orderBy(F.desc("step"))), ended)
-    curve = steps.withColumn("willing", willing).where(F.col("willing") > 0)
-
-    # The arrival rate at which the days observed at each markup give the exits observed.
-    buyers_per_day = ended / F.sum(F.col("days") * F.col("willing")).over(market)
-    rate, markup = F.col("sales_per_day"), F.exp(F.col("step") * _STEP)
-    outcome = F.struct(
-        (markup * rate / (rate + daily_discount)).alias("value"),
-        markup.alias("markup"),
-        (1 / rate).alias("days"),
-    )
+def _best_markups(curves: DataFrame, daily_discount: float) -> DataFrame:
+    """The `best` markup of each curve, with its discounted value and its days until a sale."""
+    rate, markup = F.col("sales_per_day"), F.col("markup")
+    value = markup * rate / (rate + daily_discount)
+    prospect = F.struct(value.alias("value"), markup, (1 / rate).alias("days"))
     return (
-        curve.withColumn("sales_per_day", buyers_per_day * F.col("willing"))
+        curves.where(rate > 0)
         .groupBy("is_market", "category")
-        .agg(F.max(outcome).alias("best"), F.sum("ended").alias("ended"))
+        .agg(F.max(prospect).alias("best"), F.sum("ended_items").alias("ended_items"))
     )
-
-
-def _markup_step() -> Column:
-    step = F.round(F.log(F.col("price") / F.col("fair_price")) / _STEP)
-    return F.least(F.greatest(step, F.lit(-_MAX_STEPS)), F.lit(_MAX_STEPS)).cast("int")

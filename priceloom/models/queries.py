@@ -42,6 +42,12 @@ def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return delisting.delisting_risk(read_listings(spark, data_dir))
 
 
+def demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast items sell and leave at each markup over their fair price, per category."""
+    _, curves = asking_price.fit_market(read_listings(spark, data_dir))
+    return curves
+
+
 def recommend_asking_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asking price for each active listing that balances proceeds and time on offer."""
     return asking_price.recommend_asking_price(read_listings(spark, data_dir))

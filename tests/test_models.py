@@ -3,14 +3,21 @@
 import math
 from bisect import bisect_left, bisect_right
 from random import Random
-from statistics import fmean, median
+from statistics import NormalDist, fmean, median
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from priceloom.models import asking_price, delisting, fair_price, price_index, title_category
+from priceloom.models import (
+    asking_price,
+    delisting,
+    demand,
+    fair_price,
+    price_index,
+    title_category,
+)
 from priceloom.reports import REPORTS
 from priceloom.sources.datasets import read_listings
 from tests.builders import day, listing, listings_of, rows_of
@@ -100,21 +107,42 @@ def test_gone_listings_are_ranked_higher_without_looking_ahead(listings):
     assert on_first_day[0] == pytest.approx(on_first_day[1])
 
 
-def test_an_impatient_seller_is_told_to_ask_less_and_sells_sooner(spark):
-    random, rows = Random(2), [listing("active", 90, 100)]
-    for number in range(400):
-        markup = math.exp(random.gauss(0, 0.2))
-        stay = min(60, 1 + round(random.expovariate(1 / (8 * markup**4))))
-        rows += [listing(f"ended{number}", on, round(100 * markup, 2)) for on in (1, 1 + stay)]
-    market = listings_of(spark, *rows)
+def test_demand_curves_predict_held_out_exits_better_than_one_rate(spark, large_dir):
+    offers = demand.item_outcomes(read_listings(spark, large_dir))
+    is_held_out = F.xxhash64("item_id") < 0
+    outcomes = fair_price.with_fair_price(offers, fair_price.train(offers.where(~is_held_out)))
+    curve = demand.demand_curves(outcomes.where(~is_held_out)).where("is_market")
+    rate_at = dict(rows_of(curve, "markup", "exits_per_day"))
 
-    (patient,), (impatient,) = (
-        asking_price.recommend_asking_price(market, discount).collect() for discount in (0.001, 0.2)
-    )
-    assert patient.fair_price == pytest.approx(100, rel=0.05)
-    assert 50 < impatient.recommended_price < 100 < patient.recommended_price < 200
-    assert impatient.expected_days_on_offer < patient.expected_days_on_offer
-    assert impatient.expected_proceeds < impatient.recommended_price
+    held_out = outcomes.where(is_held_out).select(demand.markup_step(), "days", "has_ended")
+    items = [row for row in held_out.collect() if row[0] in rate_at]
+    best_single_rate = sum(row.has_ended for row in items) / sum(row.days for row in items)
+
+    def log_likelihood(rate_of):
+        return sum(ended * math.log(rate_of(at)) - days * rate_of(at) for at, days, ended in items)
+
+    assert log_likelihood(rate_at.get) > log_likelihood(lambda _: best_single_rate)
+
+
+@pytest.mark.parametrize("daily_discount", [0.002, 0.2])
+def test_the_recommendation_is_near_the_optimum_of_a_known_market(spark, daily_discount):
+    def sales_per_day(price):
+        return 0.1 * NormalDist(0, 0.2).cdf(math.log(100 / price))
+
+    def proceeds(price):
+        return price * sales_per_day(price) / (sales_per_day(price) + daily_discount)
+
+    random, rows = Random(2), [listing("active", 1000, 100)]
+    for number in range(3000):
+        price = round(100 * math.exp(random.gauss(0, 0.2)), 2)
+        stay = math.ceil(random.expovariate(0.03 + sales_per_day(price)))
+        rows += [listing(f"ended{number}", on, price) for on in {1, stay}]
+
+    market = listings_of(spark, *rows)
+    (advice,) = asking_price.recommend_asking_price(market, daily_discount).collect()
+    asked = float(advice.recommended_price)
+    assert proceeds(asked) >= 0.99 * max(map(proceeds, range(50, 200)))
+    assert advice.expected_days_on_offer == pytest.approx(1 / sales_per_day(asked), rel=0.2)
 
 
 @pytest.mark.parametrize(
@@ -142,6 +170,12 @@ def test_estimates_are_null_without_training_rows(spark, tmp_path):
     assert rows_of(delisting.delisting_risk(young)) == [("a", day(1), True, None)]
 
 
+def test_the_fair_price_is_recommended_while_no_item_has_ended(spark):
+    ongoing = listings_of(spark, listing("a", 1, 5), listing("a", 20, 6))
+    advice = asking_price.recommend_asking_price(ongoing)
+    assert rows_of(advice, "recommended_price", "expected_days_on_offer") == [(5, None)]
+
+
 def test_one_training_row_is_enough(spark, tmp_path):
     sparse = listings_of(spark, listing("old", 1, 5), listing("a", 30, 7), listing("b", 37, 9))
     priced = fair_price.price_new_items(sparse, str(tmp_path / "model"))

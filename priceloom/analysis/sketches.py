@@ -10,7 +10,7 @@ from priceloom.functions import measures
 from priceloom.functions.cleaning import is_missing
 from priceloom.operators.quantiles import tile_number
 from priceloom.operators.relational import join_groups
-from priceloom.schemas import LISTING_KEY
+from priceloom.schemas import LISTING_KEY, MONEY
 from priceloom.sources.scratch import lookup
 
 PERCENT_LEVELS = (10, 25, 50, 75, 90, 99)
@@ -25,12 +25,15 @@ def price_percentiles(listings: DataFrame, levels: Sequence[int] = PERCENT_LEVEL
     """The estimated price of each category at each percent level."""
     sketched = listings.groupBy("category").agg(
         measures.total_listings(),
-        F.lit(list(levels)).cast("array<long>").alias("percent_level"),
-        _percentiles(levels).alias("estimated_price"),
+        F.lit(list(levels)).cast("array<long>").alias("levels"),
+        _percentiles(levels).alias("estimates"),
+        *measures.price_range(),
     )
-    estimates = F.inline(F.arrays_zip("percent_level", "estimated_price"))
-    return sketched.select("category", "total_listings", estimates).select(
-        "category", "percent_level", "total_listings", "estimated_price"
+    # The sketch holds doubles, which can round a huge price to just beyond the category's range.
+    price = F.greatest(F.least(F.col("estimate").cast("decimal(19,2)"), "max_price"), "min_price")
+    pairs = F.inline(F.arrays_zip("levels", "estimates")).alias("percent_level", "estimate")
+    return sketched.select("*", pairs).select(
+        "category", "percent_level", "total_listings", price.cast(MONEY).alias("estimated_price")
     )
 
 
@@ -85,4 +88,5 @@ def repeated_items(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def _percentiles(levels: Sequence[int]) -> Column:
-    return F.percentile_approx("price", [level / 100 for level in levels], _RANK_ACCURACY)
+    fractions = [level / 100 for level in levels]
+    return F.percentile_approx(F.col("price").cast("double"), fractions, _RANK_ACCURACY)

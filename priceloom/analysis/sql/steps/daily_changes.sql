@@ -11,5 +11,5 @@ SELECT category, snapshot_date, n AS total_listings,
        mean::BIGINT * 0.01 AS avg_price,
        previous::BIGINT * 0.01 AS previous_avg_price,
        ((20000 * (mean - previous) + sign(mean - previous) * abs(previous))
-        // (2 * nullif(previous, 0)))::BIGINT * 0.01 AS pct_change
+        // (2 * nullif(previous, 0)))::DECIMAL(24, 0) * 0.01 AS pct_change
 FROM means

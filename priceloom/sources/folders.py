@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -61,3 +61,9 @@ class TemporaryFolder(Folder):
         file_system, path = self._located()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """`rows.inputFiles()` in one call to the JVM, where PySpark would make two per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", rows._jdf.inputFiles()).splitlines()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from priceloom.sources.folders import input_files
+
 _STAMPED_NAME = r"/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})\.json\z"
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -53,7 +55,7 @@ def _with_uri(files: DataFrame) -> DataFrame:
 
 def _zero_length_files(files: DataFrame) -> DataFrame:
     """The paths that Spark has listed but does not scan, which would otherwise go unreported."""
-    names = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    names = pa.table({"path": pa.array(input_files(files), pa.string())})
     listed = files.sparkSession.createDataFrame(names)
     scanned = files.select(_comparable(F.col("path")).alias("scanned"))
     return listed.join(scanned, _comparable(F.col("path")) == F.col("scanned"), "left_anti")

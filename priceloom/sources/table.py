@@ -24,7 +24,10 @@ from priceloom.functions.documents import KEEP_NULLS
 from priceloom.sources.folders import Folder
 
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **KEEP_NULLS}
+# Readers split and skip Parquet by row group, and one of default size holds millions of records.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "65536"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_OPTIONS = _MARK_SUCCESS | SMALL_ROW_GROUPS | KEEP_NULLS
 
 
 class Commit(NamedTuple):
@@ -108,9 +111,9 @@ class Table:
         """Rewrite what is scattered over several writes as one; return the rows rewritten."""
         if not self.partition_by:
             is_scattered = len(self.commits()) > 1
-            return self.replace(self.read().hint("rebalance")).row_count if is_scattered else 0
+            return self.replace(self.read().hint("rebalance")).count() if is_scattered else 0
         scattered = [value for value, parts in self._live_partitions().items() if len(parts) > 1]
-        return self.replace_partitions(self.read(scattered)).row_count if scattered else 0
+        return self.replace_partitions(self.read(scattered)).count() if scattered else 0
 
     def commits(self) -> list[Commit]:
         """The finished writes since the table was last replaced as a whole, oldest first."""

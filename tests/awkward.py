@@ -19,7 +19,7 @@ ITEM_IDS = ["", " ", "a", "A", "a ", "é", "～", "\U0001f600", *(f"id{n}" for n
 CATEGORY_NAMES = [None, "", "gadgets", "Café", "House & Yard", *["Gadgets"] * 4]
 CONDITIONS = [None, "", " ", "New", "New", "NEW", "Renewed", "Newly refurbished", "Unused", "Worn"]
 LOCATIONS = [None, "", "us", "US", "US", "DE"]
-PRICES = "-3.50 0 0.01 0.02 9.50 10 10 10.50 19.99 20 21 90 99.99 100 5000".split()
+PRICES = "-3.50 0 0.01 0.02 9.50 10 10 10.50 19.99 20 21 90 99.99 100 5000 999999999999999.99".split()
 WORDS = "red Red lamp desk oak café CAFÉ 限定 x-1 mini".split()
 
 AMOUNT_TEXTS = [
@@ -30,7 +30,7 @@ AMOUNT_TEXTS = [
 DATE_TEXTS = [
     *["2026-01-18", "2026-01-19", "2026-01-20", "2026-01-21", "2026-03-01", "2025-11-30"] * 4,
     *["2026-01-19T23:30:00-08:00", "2026-01-20 10", "2026-01-21T00:00:00.000Z"],
-    *[ABSENT, None, ""],
+    *["0001-01-01", "1582-10-10", "9999-12-31", ABSENT, None, ""],
     *["2026-01", "2026-1-5", "2025-02-29", "2026-01-19T", " 2026-01-19", 20260119],
 ]
 BROKEN_DOCUMENTS = [None, "", " ", "null", "7", '"text"', "<html>busy</html>", "{'a': 1}", "{} {}"]

@@ -6,5 +6,6 @@ WITH periods AS (
     GROUP BY category, snapshot_year, ROLLUP (snapshot_month)
 )
 SELECT * EXCLUDE (cents),
-       ((2 * cents + sign(cents) * total_listings) // (2 * total_listings))::BIGINT * 0.01 AS avg_price
+       ((2 * cents + sign(cents) * total_listings) // (2 * total_listings))::BIGINT * 0.01
+           AS avg_price
 FROM periods

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT category, snapshot_date, list(price) AS prices,
-           lag(snapshot_date) OVER calendar AS previous_date, lag(list(price)) OVER calendar AS earlier
+           lag(snapshot_date) OVER calendar AS previous_date,
+           lag(list(price)) OVER calendar AS earlier
     FROM listings
     GROUP BY category, snapshot_date
     WINDOW calendar AS (PARTITION BY category ORDER BY snapshot_date)

@@ -14,5 +14,7 @@ SELECT p.snapshot_date, p.category, p.previous_date,
        coalesce(a.weight * (b.mean - a.mean), 0) AS price_effect,
        (coalesce(b.weight, 0) - coalesce(a.weight, 0)) * coalesce(b.mean, a.mean) AS mix_effect
 FROM present p
-LEFT JOIN parts a ON a.snapshot_date = p.previous_date AND a.category IS NOT DISTINCT FROM p.category
-LEFT JOIN parts b ON b.snapshot_date = p.snapshot_date AND b.category IS NOT DISTINCT FROM p.category
+LEFT JOIN parts a ON a.snapshot_date = p.previous_date
+                 AND a.category IS NOT DISTINCT FROM p.category
+LEFT JOIN parts b ON b.snapshot_date = p.snapshot_date
+                 AND b.category IS NOT DISTINCT FROM p.category

@@ -1,4 +1,6 @@
-WITH sorted AS (SELECT category, list(price ORDER BY price) AS prices FROM listings GROUP BY category),
+WITH sorted AS (
+    SELECT category, list(price ORDER BY price) AS prices FROM listings GROUP BY category
+),
 quartiles AS (
     SELECT category, prices[(len(prices) + 3) // 4] AS lower_quartile,
            prices[(3 * len(prices) + 3) // 4] AS upper_quartile

@@ -3,13 +3,22 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from priceloom.cli.arguments import build_parser
 from priceloom.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments exit with a usage message."""
+    """Run one command. Bad arguments exit with a usage message, and bad paths with one line."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("priceloom").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"priceloom: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(f"priceloom: {error}") from error

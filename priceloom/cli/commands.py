@@ -19,6 +19,7 @@ from priceloom.reports import REPORTS
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.sources.datasets import with_load_date
 from priceloom.sources.inbox import read_inbox, watch_inbox, watch_parquet
+from priceloom.sources.table import Table
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming import loads, monitors
 from priceloom.streaming.runner import StreamSettings
@@ -55,7 +56,7 @@ def load_raw(spark: SparkSession, args: Namespace) -> None:
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw rows of one load date, and insert the keys that the clean table lacks."""
     run_date, warehouse = args.run_date or utc_today(), _warehouse(spark, args)
-    raw = _raw(warehouse, args) if args.raw else warehouse.raw.read([run_date])
+    raw = _raw(warehouse, args) if args.raw else _existing(warehouse.raw).read([run_date])
     print(clean_load.load_day(raw, warehouse, run_date, _rules(args)))
 
 
@@ -106,9 +107,10 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Refresh tables that dashboards read."""
     warehouse = _warehouse(spark, args)
+    clean = _existing(warehouse.clean)
     for product in args.products:
         if product in _PAGES:
-            for name, written in _PAGES[product](warehouse.clean.read(), warehouse).items():
+            for name, written in _PAGES[product](clean.read(), warehouse).items():
                 print(f"{name}: {written.count()} rows in {written.folder.path}")
         else:
             print(f"daily_summary: {len(publishing.refresh_daily_summary(warehouse))} dates redone")
@@ -123,7 +125,8 @@ def merge_current(spark: SparkSession, args: Namespace) -> None:
 
 def select(spark: SparkSession, args: Namespace) -> None:
     """Give the dashboard's figures for some categories and a range of snapshot dates."""
-    listings, dates = _warehouse(spark, args).clean.read(), (args.first_date, args.last_date)
+    listings = _existing(_warehouse(spark, args).clean).read()
+    dates = (args.first_date, args.last_date)
     _emit(slices.selection_figures(listings, args.categories, *dates), args)
 
 
@@ -193,6 +196,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, dict(args.location))
 
 
+def _existing(table: Table) -> Table:
+    """Refuse a table that was never written, lest a mistyped folder be taken for no rows."""
+    if not table.commits():
+        raise FileNotFoundError(f"there is no table in {table.folder.path}")
+    return table
+
+
 def _rules(args: Namespace) -> CleaningRules:
     conditions = tuple(args.condition or CURRENT_RULES.conditions)
     return CleaningRules(args.mid_from, args.high_from, conditions)
@@ -208,13 +218,13 @@ def _search_results(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Da
 
 def _raw(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if not args.raw:
-        return warehouse.raw.read()
+        return _existing(warehouse.raw).read()
     return with_load_date(warehouse.spark.read.schema(schemas.RAW_LISTINGS).parquet(args.raw))
 
 
 def _snapshots(warehouse: Warehouse, args: Namespace) -> DataFrame:
     in_range = F.col("snapshot_date").between(args.first_date, args.last_date)
-    return warehouse.clean.read().where(in_range)
+    return _existing(warehouse.clean).read().where(in_range)
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:

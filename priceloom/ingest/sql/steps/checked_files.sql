@@ -2,7 +2,8 @@
 WITH valid AS (
     SELECT *, CASE WHEN json_valid(file_text) THEN file_text END AS document FROM extract_files
 ), arrays AS (
-    SELECT *, CASE WHEN json_type(document) = 'ARRAY' THEN json_extract(document, '$[*]') END AS parts
+    SELECT *, CASE WHEN json_type(document) = 'ARRAY'
+                   THEN json_extract(document, '$[*]') END AS parts
     FROM valid
 )
 SELECT file_id, loaded_at, file_text,

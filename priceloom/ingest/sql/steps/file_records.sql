@@ -1,7 +1,8 @@
 -- The raw table that loading all extract files gives.
 -- uses: checked_files
 WITH elements AS (
-    SELECT file_id, loaded_at, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+    SELECT file_id, loaded_at,
+           unnest(records) AS record, generate_subscripts(records, 1) AS record_no
     FROM checked_files
 )
 SELECT file_id, record_no,

@@ -8,7 +8,8 @@ WITH usable AS (
     FROM usable
 )
 SELECT run_id, category, pull_order, category_id,
-       row_number() OVER (PARTITION BY run_id, category_id ORDER BY page_offset, place) AS record_no,
+       row_number() OVER (PARTITION BY run_id, category_id ORDER BY page_offset, place)
+           AS record_no,
        item ->> '$.itemId' AS item_id,
        item ->> '$.title' AS listing_title,
        item ->> '$.price.value' AS price,

@@ -1,7 +1,8 @@
 WITH RECURSIVE priced AS (
     SELECT category, price, ln(price) AS log FROM listings WHERE price > 0
 ), cuts AS (
-    SELECT category, 0 AS move, avg(log) AS cut, -1::BIGINT AS budget_rows FROM priced GROUP BY category
+    SELECT category, 0 AS move, avg(log) AS cut, -1::BIGINT AS budget_rows
+    FROM priced GROUP BY category
     UNION ALL
     SELECT c.category, move + 1,
            coalesce((avg(log) FILTER (log <= cut) + avg(log) FILTER (log > cut)) / 2, max(log)),

@@ -25,11 +25,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """The counts of an extraction, and its records as read back from the files."""
+    """The counts of an extraction, and its records as read back from the files.
+
+    A pull `stopped_early` at a failed or unreadable page, and `ran_dry` at one without results.
+    """
 
     records: int
     pulls: int
     stopped_early: int
+    ran_dry: int
     extracts: DataFrame = field(repr=False, compare=False)
 
 
@@ -52,8 +56,9 @@ def extract(
     other_runs = warehouse.pull_report.read().join(pulls, "run_id", "left_anti")
     report = warehouse.pull_report.replace(pulls.unionByName(other_runs)).read()
 
+    is_dry = F.col("stop_reason") == "empty"
     counts = report.where(F.col("extraction") == number).agg(
-        F.zeroifnull(F.sum("records")), F.count("*"), F.count("stop_reason")
+        F.zeroifnull(F.sum("records")), F.count("*"), F.count_if(~is_dry), F.count_if(is_dry)
     )
     extraction = Extraction(*counts.first(), written.read())
     log.info("%s", extraction)

@@ -1,15 +1,16 @@
 """The second stage: extract files to the append-only raw table.
 
-Each delivery is first entered in the `deliveries` ledger, which fixes its load time and reserves
-its range of raw ids, and is then appended unless raw already holds that range. A load can thus
-stop anywhere and be repeated. The ledger is also the report of the files that were unreadable.
+A *delivery* is a file id with its content, so a file that comes again corrected is a new one. Each
+is first entered in the `deliveries` ledger, which fixes its load time and reserves its range of
+raw ids, and is then appended unless raw already holds that range. A load can thus stop anywhere
+and be repeated. The ledger is also the report of the files that were unreadable.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.clock import utc_now
@@ -67,20 +68,17 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> RawLoad:
 
 
 def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
-    """Append the records that `extract` wrote, each run as one file with the run's id.
-
-    A run is loaded again only if its records have changed.
-    """
+    """Append the records that `extract` wrote, each run as one file with the run's id."""
     texts = extracts.select(
         F.col("run_id").alias("file_id"),
         F.col("run_record_no").alias("record_no"),
         "item_id",
         json_object(*RECORD.names).alias("raw_json"),
     )
-    digest = F.hex(F.bit_xor(F.xxhash64("record_no", "raw_json")))
+    digest = F.bit_xor(F.xxhash64("record_no", "raw_json"))
     with working_on(texts) as records:
         runs = records.groupBy("file_id").agg(
-            F.concat_ws("-", F.lit("run"), "file_id", digest).alias("delivery"),
+            _delivery("run", digest).alias("delivery"),
             F.lit(warehouse.extracts.folder.path).alias("file_path"),
             utc_now().alias("loaded_at"),
             F.lit("ok").alias("outcome"),
@@ -95,7 +93,7 @@ def as_deliveries(files: DataFrame) -> DataFrame:
     file_path = F.col("file_path") if "file_path" in files.columns else F.lit(None).cast(TEXT)
     return with_file_outcome(files).withColumns(
         {
-            "delivery": F.concat_ws("-", F.lit("file"), "file_id"),
+            "delivery": _delivery("file", F.xxhash64("file_text")),
             "file_path": file_path,
             "loaded_at": F.coalesce("loaded_at", utc_now()),
         }
@@ -127,6 +125,10 @@ def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
     return Intake(files, unreadable, lookup(with_load_date(stamps)))
 
 
+def _delivery(kind: str, digest: Column) -> Column:
+    return F.concat_ws("-", F.lit(kind), "file_id", F.hex(digest))
+
+
 def _unfinished(entries: DataFrame, load_dates: list[date], warehouse: Warehouse) -> DataFrame:
     """Those of the ledger's entries on `load_dates` whose range of ids raw does not hold."""
     first_rows = warehouse.raw.read(load_dates).where(F.col("record_no") == 1)

@@ -1,7 +1,7 @@
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date)
-              - row_number() OVER (PARTITION BY item_id, price, shipping_cost ORDER BY snapshot_date)
-              AS island
+              - row_number() OVER (PARTITION BY item_id, price, shipping_cost
+                                   ORDER BY snapshot_date) AS island
     FROM listings
 )
 SELECT item_id, min(snapshot_date) AS valid_from,

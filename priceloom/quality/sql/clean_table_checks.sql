@@ -5,7 +5,8 @@ WITH outcomes AS (
         CASE WHEN shipping_cost IS NULL THEN 'missing_shipping' END,
         CASE WHEN total_price IS DISTINCT FROM price + coalesce(shipping_cost, 0)
              THEN 'wrong_total' END,
-        CASE WHEN price_bucket IS DISTINCT FROM if(price < 20, 'Low', if(price < 100, 'Mid', 'High'))
+        CASE WHEN price_bucket IS DISTINCT FROM
+                  if(price < 20, 'Low', if(price < 100, 'Mid', 'High'))
              THEN 'wrong_bucket' END,
         CASE WHEN coalesce(item_condition, '') = ''
                   OR regexp_matches(lower(item_condition), 'new|refurb|used')

@@ -1,7 +1,8 @@
 -- uses: saved_pages
 WITH plan AS (
     SELECT run_id, category_id, category, page_offset::INT AS page_offset
-    FROM (SELECT DISTINCT run_id FROM response_pages), categories, range(0, 2000, 200) t(page_offset)
+    FROM (SELECT DISTINCT run_id FROM response_pages), categories,
+         range(0, 2000, 200) t(page_offset)
 )
 SELECT run_id, category, page_offset,
        coalesce(outcome, CASE WHEN EXISTS (

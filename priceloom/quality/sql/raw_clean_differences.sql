@@ -7,7 +7,8 @@ WITH stored_values AS (
         stored_value FOR field_name IN (COLUMNS(* EXCLUDE (item_id, snapshot_date)))
     )
 ), rebuilt_values AS (
-    FROM (SELECT item_id, snapshot_date, COLUMNS(* EXCLUDE (item_id, snapshot_date, raw_id))::VARCHAR
+    FROM (SELECT item_id, snapshot_date,
+                 COLUMNS(* EXCLUDE (item_id, snapshot_date, raw_id))::VARCHAR
           FROM rebuilt)
     UNPIVOT INCLUDE NULLS (
         rebuilt_value FOR field_name IN (COLUMNS(* EXCLUDE (item_id, snapshot_date)))

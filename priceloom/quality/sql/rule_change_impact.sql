@@ -1,7 +1,8 @@
 -- uses: cleaned
 WITH labels AS (
     SELECT price_bucket AS old_bucket,
-           CASE WHEN price < 25 THEN 'Low' WHEN price < 150 THEN 'Mid' ELSE 'High' END AS new_bucket,
+           CASE WHEN price < 25 THEN 'Low' WHEN price < 150 THEN 'Mid'
+                ELSE 'High' END AS new_bucket,
            item_condition AS old_condition,
            CASE WHEN raw_condition ILIKE '%refurb%' THEN 'Refurbished'
                 WHEN raw_condition ILIKE '%used%' THEN 'Used'

@@ -8,6 +8,7 @@ WITH calendar AS (
                AS stretch
     FROM (FROM categories, calendar) ANTI JOIN listings USING (category, snapshot_date)
 )
-SELECT category, min(snapshot_date) AS gap_start, max(snapshot_date) AS gap_end, count(*) AS gap_days
+SELECT category, min(snapshot_date) AS gap_start, max(snapshot_date) AS gap_end,
+       count(*) AS gap_days
 FROM missing
 GROUP BY category, stretch

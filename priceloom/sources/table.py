@@ -23,9 +23,10 @@ from pyspark.sql.types import StructType
 from priceloom.functions.documents import KEEP_NULLS
 from priceloom.sources.folders import Folder
 
-_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
 # Readers split and skip Parquet by row group, and one of default size holds millions of records.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "65536"}
+
+_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _WRITE_OPTIONS = _MARK_SUCCESS | SMALL_ROW_GROUPS | KEEP_NULLS
 
@@ -140,13 +141,18 @@ class Table:
 
     def superseded(self) -> list[Folder]:
         """The folders of replaced or abandoned writes, which the table's owner may remove."""
-        live, version = self.commits(), self.latest().version
-        begun = (commit for commit in self._begun() if commit.version < version)
-        unused = [self.folder / commit.name for commit in begun if commit not in live]
-        if self.partition_by:
-            in_use = {part.path for parts in self._live_partitions().values() for part in parts}
-            written = (part for commit in live for part in self._partitions_of(commit).values())
-            unused += [part for part in written if part.path not in in_use]
+        live, newest = self.commits(), self.latest()
+        dead = [commit for commit in self._begun() if commit < newest and commit not in live]
+        unused = [self.folder / commit.name for commit in dead]
+        if not self.partition_by:
+            return unused
+        in_use = {part.path for parts in self._live_partitions().values() for part in parts}
+        for commit in live:
+            parts = list(self._partitions_of(commit).values())
+            replaced = [part for part in parts if part.path not in in_use]
+            # Even without rows, the first commit hides older ones and the last holds the version.
+            is_spent = replaced == parts and commit not in (live[0], newest)
+            unused += [self.folder / commit.name] if is_spent else replaced
         return unused
 
     def scan(self, folders: Sequence[Folder], schema: StructType | None) -> DataFrame:

@@ -19,7 +19,8 @@ ITEM_IDS = ["", " ", "a", "A", "a ", "é", "～", "\U0001f600", *(f"id{n}" for n
 CATEGORY_NAMES = [None, "", "gadgets", "Café", "House & Yard", *["Gadgets"] * 4]
 CONDITIONS = [None, "", " ", "New", "New", "NEW", "Renewed", "Newly refurbished", "Unused", "Worn"]
 LOCATIONS = [None, "", "us", "US", "US", "DE"]
-PRICES = "-3.50 0 0.01 0.02 9.50 10 10 10.50 19.99 20 21 90 99.99 100 5000 999999999999999.99".split()
+PRICES = "-3.50 0 0.01 0.02 9.50 10 10 10.50 19.99 20 21 90 99.99 100 5000".split()
+PRICES += ["999999999999999.99"]
 WORDS = "red Red lamp desk oak café CAFÉ 限定 x-1 mini".split()
 
 AMOUNT_TEXTS = [

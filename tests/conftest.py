@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to expose any result that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets two attempts, so that retries can be tested.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

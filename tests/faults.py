@@ -1,11 +1,12 @@
-"""Stopping a job at a chosen write, as a lost machine would."""
+"""Stopping a job or failing its tasks, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from priceloom.sources.table import Table
 
@@ -32,3 +33,14 @@ def stop_while_writing(table: Table, finished: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(DataFrameWriter, "save", save_and_stop)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them all on."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed on purpose")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)

@@ -20,7 +20,7 @@ from tests.builders import (
     record,
     rows_of,
 )
-from tests.faults import stop_while_writing
+from tests.faults import failing_once, stop_while_writing
 
 
 def prices(warehouse):
@@ -47,6 +47,15 @@ def test_the_daily_load_inserts_the_first_valid_row_of_each_absent_key(spark, wa
     assert reasons == [(2, "bad_price"), (5, "bad_snapshot_date")]
 
 
+def test_retried_tasks_double_no_row(spark, warehouse):
+    history = listings_of(spark, listing("a", 1, 1), listing("b", 2, 1))
+    records = [record(item_id) for item_id in ("a", "c", "c", "")]
+    raw = raw_of(spark, *(raw_row(raw_id, 1, content) for raw_id, content in enumerate(records)))
+    clean_load.import_history(failing_once(history), warehouse)
+    assert clean_load.insert_new(failing_once(raw), warehouse) == CleanLoad(4, 1, 1, 2)
+    assert prices(warehouse) == [("a", 1), ("b", 1), ("c", 10)]
+
+
 def test_history_is_not_imported_twice(spark, warehouse):
     history = listings_of(spark, listing("a", 1, 1))
     clean_load.import_history(history, warehouse)

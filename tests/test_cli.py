@@ -51,6 +51,13 @@ def test_bad_arguments_give_a_usage_message(capsys, arguments):
     assert "usage: priceloom" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("arguments", [["rebuild"], ["publish", "overview"], ["load-raw", "/none"]])
+def test_missing_input_is_refused_and_nothing_written(warehouse, run, arguments):
+    with pytest.raises(SystemExit, match="no table|does not exist"):
+        run(*arguments)
+    assert not warehouse.root.exists()
+
+
 def test_a_day_from_pages_to_a_report(spark, warehouse, run, tmp_path):
     pages, categories, output = (str(tmp_path / name) for name in ("pages", "categories", "out"))
     pages_of(spark, page(1, 0, item("a", "10"), item("b", "30"), item("c"))).write.parquet(pages)

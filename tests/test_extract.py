@@ -31,9 +31,11 @@ def test_a_pull_ends_at_its_first_bad_page_or_at_its_limit(warehouse):
         page(1, 400, item("e"), category_id="10"),
     ]
     untracked = page(1, 0, item("f"), category_id="99")
-    extraction = run(warehouse, *full, *cut_short, untracked, records_per_category=3)
+    dry = page(1, 0, category_id="30")
+    extraction = run(warehouse, *full, *cut_short, untracked, dry, records_per_category=3)
 
-    assert (extraction.records, extraction.pulls, extraction.stopped_early) == (4, 2, 1)
+    assert (extraction.records, extraction.pulls) == (4, 3)
+    assert (extraction.stopped_early, extraction.ran_dry) == (1, 1)
     assert rows_of(extraction.extracts, "run_record_no", "record_no", "item_id") == [
         (1, 1, "a0"),
         (2, 2, "b0"),
@@ -42,6 +44,7 @@ def test_a_pull_ends_at_its_first_bad_page_or_at_its_limit(warehouse):
     ]
     report = warehouse.pull_report.read()
     assert rows_of(report, "category", "records", "stopped_at_offset", "stop_reason") == [
+        ("Café", 0, 0, "empty"),
         ("Gadgets", 3, None, None),
         ("House & Yard", 1, 200, "unreadable"),
     ]

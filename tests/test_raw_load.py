@@ -46,6 +46,13 @@ def test_a_rewritten_file_is_a_new_delivery(spark, warehouse, tmp_path):
     assert loaded == [1, 0, 1]
 
 
+def test_a_file_that_was_cut_off_is_loaded_when_it_comes_whole(spark, warehouse):
+    whole = extract_file(1, 1, record("a"))
+    cut_off = whole | {"file_text": whole["file_text"][:-5]}
+    loads = [load_files(files_of(spark, file), warehouse) for file in (cut_off, whole)]
+    assert loads == [RawLoad(1, 1, 0), RawLoad(1, 0, 1)]
+
+
 def test_ids_rise_in_load_order_and_earlier_rows_stay(spark, warehouse):
     first = [extract_file(9, 1, record("a"), record("b")), extract_file(3, 2, record("c"))]
     load_files(files_of(spark, *first), warehouse)

@@ -10,7 +10,7 @@ from priceloom.sources.folders import Folder
 from priceloom.sources.scratch import lookup, materialize, scratch_folder, working_on
 from priceloom.sources.table import Table
 from tests.builders import day, rows_of, table_of
-from tests.faults import stop_while_writing
+from tests.faults import failing_once, stop_while_writing
 
 
 @pytest.fixture
@@ -65,6 +65,12 @@ def test_an_unfinished_write_does_not_count(table, rows, write):
     assert names(table.read()) == "ac"
 
 
+def test_the_files_of_a_failed_task_do_not_count(table, rows):
+    unpartitioned = Table(table.folder, table.schema)
+    unpartitioned.append(failing_once(rows(a=1, b=2)))
+    assert names(unpartitioned.read()) == "ab"
+
+
 def test_a_reader_is_not_disturbed_by_a_refresh(table, rows):
     table.replace(rows(a=1))
     opened = table.read()
@@ -81,6 +87,7 @@ def test_compacting_keeps_the_rows_and_frees_folders_for_removal(table, rows):
         shutil.rmtree(folder.path)
     assert names(table.read()) == "abc"
     assert len(list(Path(table.folder.path).rglob("*.parquet"))) == 2
+    assert [commit.version for commit in table.commits()] == [1, 3]
 
 
 def test_a_job_releases_what_it_kept_in_the_shared_folder(spark, rows):

@@ -54,7 +54,7 @@ def top_listings(listings: DataFrame, places: int = 3) -> DataFrame:
 
 
 def price_spreads(listings: DataFrame, more_rows_than: int = 100) -> DataFrame:
-    """The price range of each category that has enough rows to judge by, widest first."""
+    """The price range of each category that has enough rows, widest first."""
     ranges = listings.groupBy("category").agg(
         *measures.price_range(), measures.price_spread(), F.count("*").alias("total_listing")
     )

@@ -38,6 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(commands.daily, _pages, _warehouse, _rules)
     command(commands.extract, _pages, _warehouse)
+    command(commands.load_extracts, _warehouse).add_argument(
+        "runs", nargs="*", type=int, help="run ids (default: all)"
+    )
     command(commands.load_raw, _files, _warehouse)
     command(commands.transform, _warehouse, _raw, _rules).add_argument(
         "--run-date", help="the load date to transform (default: today in UTC)", **_DATE
@@ -61,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.score_prices, _model, _dates, _warehouse, _output)
     command(commands.stream, _stream, _warehouse, _rules)
     command(commands.report, _report, _output)
+    command(commands.sql, _warehouse, _output).add_argument("query")
     command(commands.compact, _warehouse)
     return parser
 

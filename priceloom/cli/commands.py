@@ -13,6 +13,7 @@ from priceloom.models import fair_price
 from priceloom.plans import clean_load, raw_load
 from priceloom.plans import publish as publishing
 from priceloom.plans.daily import backlog_steps, run_daily
+from priceloom.plans.extract import current_extracts
 from priceloom.plans.extract import extract as run_extract
 from priceloom.plans.repair import repair as run_repair
 from priceloom.reports import REPORTS
@@ -48,6 +49,14 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     print(run_extract(pages, categories, _warehouse(spark, args), args.records_per_category))
 
 
+def load_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of extracted runs to the raw table, each run once."""
+    warehouse = _warehouse(spark, args)
+    records = current_extracts(warehouse)
+    chosen = records.where(F.col("run_id").isin(args.runs)) if args.runs else records
+    print(raw_load.load_extracts(chosen, warehouse))
+
+
 def load_raw(spark: SparkSession, args: Namespace) -> None:
     """Append the records of JSON extract files to the raw table, each file once."""
     print(raw_load.load_files(read_inbox(spark, args.path), _warehouse(spark, args)))
@@ -181,6 +190,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _emit(REPORTS[args.name](spark, args.data), args)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query of your own, with the stored tables as views."""
+    _warehouse(spark, args).create_views()
+    _emit(spark.sql(args.query), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small writes of every table, and list the folders that are no longer read.
 

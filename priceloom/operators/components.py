@@ -67,7 +67,7 @@ def _leaders(edges: DataFrame, step: int, links_in_memory: int) -> DataFrame:
                 leader = leader[leader]
         return pa.record_batch({"node": nodes.take(by_rank), "offer": nodes.take(by_rank[leader])})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -78,7 +78,7 @@ def _leaders(edges: DataFrame, step: int, links_in_memory: int) -> DataFrame:
             yield offers_of(pa.Table.from_batches(held))
 
     ranked = edges.withColumns({f"{end}_rank": precedence(end, step) for end in _ENDS})
-    offers = ranked.mapInArrow(contract, edges.toDF("node", "offer").schema)
+    offers = ranked.mapInArrow(merge_in_task, edges.toDF("node", "offer").schema)
     best = F.min_by("offer", precedence("offer", step))
     return offers.groupBy("node").agg(best.alias("component"))
 

@@ -19,7 +19,7 @@ from priceloom.ingest.records import clean_records, first_sightings, rejected_re
 from priceloom.operators.relational import distinct_dates
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING, LISTING_KEY, LISTINGS
-from priceloom.sources.scratch import working_on
+from priceloom.sources.scratch import cached
 from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
 
@@ -159,7 +159,7 @@ def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Ite
     is_valid = F.col("reason").isNull()
     rejected_json = F.when(~is_valid, F.col("raw_json")).alias("raw_json")
     columns = (*LISTING.names, "raw_id", "load_date", "reason", rejected_json)
-    with working_on(clean_records(raw, rules).select(*columns)) as records:
+    with cached(clean_records(raw, rules).select(*columns)) as records:
         census = records.agg(
             F.count("*"),
             F.count("reason"),

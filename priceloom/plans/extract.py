@@ -17,7 +17,7 @@ from priceloom.ingest.pages import (
     select_pages,
     summarize_pulls,
 )
-from priceloom.sources.scratch import materialize
+from priceloom.sources.scratch import job_scratch, materialize
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ class Extraction:
     extracts: DataFrame = field(repr=False, compare=False)
 
 
+@job_scratch()
 def extract(
     pages: DataFrame,
     categories: DataFrame,

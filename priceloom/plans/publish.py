@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from priceloom.analysis import categories, category_page, items, overview
 from priceloom.operators.relational import join_groups
+from priceloom.sources.scratch import job_scratch
 from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
 
 PRICE_HISTORY = "price_history"
 
 
+@job_scratch()
 def publish_overview(listings: DataFrame, warehouse: Warehouse) -> dict[str, Written]:
     """Replace the tables behind the market overview page."""
     return _publish(overview.page_tables(listings), warehouse)
 
 
+@job_scratch()
 def publish_categories(listings: DataFrame, warehouse: Warehouse) -> dict[str, Written]:
     """Replace the tables behind the category page."""
     return _publish(category_page.page_tables(listings), warehouse)

@@ -20,7 +20,7 @@ from priceloom.operators.relational import overall
 from priceloom.operators.running import running_total_by_range
 from priceloom.schemas import RECORD, TEXT
 from priceloom.sources.datasets import with_load_date
-from priceloom.sources.scratch import lookup, materialize, working_on
+from priceloom.sources.scratch import cached, job_scratch, lookup, materialize
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> RawLoad:
     `files` has a unique `file_id`, `file_text`, `loaded_at` (null for now) and optionally
     `file_path`. Records are neither validated nor deduplicated.
     """
-    with working_on(as_deliveries(files)) as offered:
+    with job_scratch(), cached(as_deliveries(files)) as offered:
         intake = register(offered, warehouse)
         return intake.append(split_records(intake.awaited(offered)), warehouse)
 
@@ -76,7 +76,7 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
         json_object(*RECORD.names).alias("raw_json"),
     )
     digest = F.bit_xor(F.xxhash64("record_no", "raw_json"))
-    with working_on(texts) as records:
+    with job_scratch(), cached(texts) as records:
         runs = records.groupBy("file_id").agg(
             _delivery("run", digest).alias("delivery"),
             F.lit(warehouse.extracts.folder.path).alias("file_path"),

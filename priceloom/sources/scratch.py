@@ -1,5 +1,7 @@
-"""Intermediate results. Those that cut lineage go to the cluster's shared folder, named by
-`spark.checkpoint.dir`, where they outlive any executor.
+"""Intermediate results.
+
+Those that cut lineage go to the cluster's shared folder, named by `spark.checkpoint.dir`, where
+they outlive any executor.
 """
 
 import tempfile
@@ -39,23 +41,31 @@ def lookup(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame
 
 
 @contextmanager
-def working_on(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the input of a job that reads it several times and leaves its results in tables.
+def job_scratch() -> Iterator[None]:
+    """Remove whatever the block materializes when it ends.
 
-    The cache, and whatever the job materializes, is released at the end of the block, so that a
-    stream which runs the job for months piles up nothing.
+    This is for jobs that leave their results in tables, so that a stream which runs them for
+    months piles up nothing.
     """
     folders: list[TemporaryFolder] = []
     token = _folders_of_job.set(folders)
     try:
-        yield rows.persist()
+        yield
     finally:
         _folders_of_job.reset(token)
-        rows.unpersist()
         for folder in folders:
             folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand during the block. Their lineage stays, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _store(rows: DataFrame) -> tuple[DataFrame, Folder]:
     folder = scratch_folder(rows.sparkSession, "step")
     _folders_of_job.get([]).append(folder)

@@ -63,6 +63,11 @@ class Warehouse:
         names = sorted({*self.root.names("*"), *self._locations})
         return {name: self.table(name) for name in names if self.table(name).commits()}
 
+    def create_views(self) -> None:
+        """Offer every stored table, as it is now, to `spark.sql` under its name."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def _declare(self, name: str, schema: StructType, **layout) -> Table:
         self._declared[name] = Table(self.folder(name), schema, **layout)
         return self._declared[name]

@@ -10,7 +10,7 @@ from priceloom.functions.clock import hour_start
 from priceloom.ingest.pages import page_outcomes
 from priceloom.operators.relational import distinct_dates
 from priceloom.schemas import DOUBLE, LAST_PRICE_TABLE, LISTING_KEY, PAGE_KEY
-from priceloom.sources.scratch import working_on
+from priceloom.sources.scratch import job_scratch, materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 
@@ -58,7 +58,8 @@ def record_pages(pages: DataFrame, categories: DataFrame, warehouse: Warehouse)
     """
     hour = hour_start(F.col("fetched_at")).alias("hour_start")
     dated = page_outcomes(pages).withColumn("fetch_date", F.col("fetched_at").cast("date"))
-    with working_on(dated) as outcomes:
+    with job_scratch():
+        outcomes = materialize(dated)
         dates = distinct_dates(outcomes, "fetch_date")
         warehouse.page_log.insert_absent(outcomes, PAGE_KEY, dates)
 

@@ -63,12 +63,15 @@ def test_a_day_from_pages_to_a_report(spark, warehouse, run, tmp_path):
     pages_of(spark, page(1, 0, item("a", "10"), item("b", "30"), item("c"))).write.parquet(pages)
     tracked_categories(spark).write.parquet(categories)
 
-    assert "records=3" in run("extract", pages, categories)
+    assert "records=1" in run("extract", pages, categories, "--records-per-category", 1)
+    assert "loaded_rows=1" in run("load-extracts", 1)
     assert "inserted_rows=2" in run("daily", pages, categories, "--records-per-category", 2)
     assert "market_trend: 1 rows" in run("publish", "overview", "daily-summary")
     dates = ("--first-date", "2026-01-01", "--last-date", "2026-01-31")
     assert "current_listings: 2 rows" in run("merge-current", *dates)
     assert "20.0" in run("select", "Gadgets", *dates)
+    joined = "SELECT sum(price) FROM raw_listings JOIN listings USING (item_id)"
+    assert "50.00" in run("sql", joined)
 
     main(["report", "rank_categories", warehouse.root.path, "--output", output, "--format", "csv"])
     (part,) = (tmp_path / "out").glob("*.csv")

@@ -7,7 +7,7 @@ import pytest
 
 from priceloom.schemas import DATE, TEXT, struct_of
 from priceloom.sources.folders import Folder
-from priceloom.sources.scratch import lookup, materialize, scratch_folder, working_on
+from priceloom.sources.scratch import cached, job_scratch, lookup, materialize, scratch_folder
 from priceloom.sources.table import Table
 from tests.builders import day, rows_of, table_of
 from tests.faults import failing_once, stop_while_writing
@@ -94,10 +94,10 @@ def test_a_job_releases_what_it_kept_in_the_shared_folder(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = materialize(rows(a=1))
     before = set(shared.iterdir())
-    with working_on(rows(b=1)) as cached:
-        assert str(shared) in materialize(cached).inputFiles()[0]
+    with job_scratch(), cached(rows(b=1)) as kept:
+        assert str(shared) in materialize(kept).inputFiles()[0]
     assert set(shared.iterdir()) == before
-    assert not cached.is_cached
+    assert not kept.is_cached
     assert names(earlier) == "a"
 
 

@@ -24,13 +24,13 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the settings that speed up these jobs, unless it has its own."""
+    # A cluster that allocates executors on demand reports only a few cores at first.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, 32)
     preferred = {
         # Split the hot partitions of a join even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Spark would otherwise start a task for every single file or folder that it lists.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
     for name, value in preferred.items():
         spark.conf.set(name, spark.conf.get(name, value))

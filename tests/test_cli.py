@@ -107,9 +107,28 @@ def test_imported_history_is_backfilled_and_priced(spark, warehouse, run, tmp_pa
     dates = ("--first-date", "2026-01-01", "--last-date", "2026-01-01")
 
     run("import-history", history)
+    assert "1 snapshot dates repaired" in run("repair")
     run("backfill", "--raw", raw, *dates, "--condition", "new=Mint")
     assert rows_of(warehouse.clean.read(), "price", "item_condition") == [(8, "Mint")]
 
     run("train-prices", model)
     run("score-prices", model, *dates, "--output", tmp_path / "scores")
     assert spark.read.parquet(str(tmp_path / "scores")).first().fair_price == pytest.approx(8)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "rows", "output"),
+    [
+        ("load-clean", schemas.RAW_LISTINGS, [raw_row(1, 1, record("a"))], "listings"),
+        ("drop-repeats", schemas.RAW_LISTINGS, [raw_row(1, 1, record("a"))], "fresh_sightings"),
+        ("daily-prices", schemas.LISTINGS, [listing("a", 1, 9)], "daily_prices"),
+        ("price-drops", schemas.LISTINGS, [listing("a", 1, 9), listing("a", 2, 1)], "price_drops"),
+        ("page-monitor", schemas.RESPONSE_PAGES, [page(1, 0)], "page_monitor"),
+    ],
+)
+def test_each_stream_writes_its_output(spark, warehouse, run, tmp_path, job, schema, rows, output):
+    inbox, categories = str(tmp_path / "inbox"), str(tmp_path / "categories")
+    frame(spark, schema, rows).write.parquet(inbox)
+    tracked_categories(spark).write.parquet(categories)
+    run("stream", job, inbox, "--categories", categories, "--state-partitions", 1)
+    assert spark.read.parquet(warehouse.folder(output).path).count() == 1

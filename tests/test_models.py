@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 from random import Random
 from statistics import NormalDist, fmean, median
 
@@ -59,6 +60,30 @@ def test_the_index_of_no_listings_has_no_rows(spark):
     assert rows_of(price_index.item_adjusted_index(listings_of(spark))) == []
 
 
+def test_the_right_rows_are_scored(spark, awkward_dir):
+    rows = sorted(input_rows(awkward_dir, "listings"), key=lambda row: row["snapshot_date"])
+    latest = rows[-1]["snapshot_date"]
+    firsts = {row["item_id"]: row for row in reversed(rows)}
+    recent = {name for name, row in firsts.items() if (latest - row["snapshot_date"]).days < 14}
+
+    def scored(report, *columns):
+        return rows_of(REPORTS[report](spark, awkward_dir), "item_id", *columns)
+
+    assert scored("fair_price_model", "price") == sorted(
+        (name, firsts[name]["price"]) for name in recent if firsts[name]["price"] > 0
+    )
+    unfiled = {name for name, row in firsts.items() if row["category"] is None}
+    assert scored("category_from_title", "category") == sorted(
+        (name, firsts[name]["category"]) for name in recent | unfiled
+    )
+    seen = {(row["item_id"], row["snapshot_date"]) for row in rows}
+    assert scored("delisting_risk", "snapshot_date", "is_gone") == sorted(
+        (name, on, all((name, on + timedelta(later)) not in seen for later in range(1, 8)))
+        for name, on in seen
+        if 7 <= (latest - on).days <= 13
+    )
+
+
 def test_fair_prices_beat_the_median_and_ignore_the_scored_prices(listings, tmp_path):
     scored = rows_of(fair_price.price_new_items(listings, str(tmp_path / "model")))
     is_scored = F.col("item_id").isin([row[0] for row in scored])

@@ -98,6 +98,20 @@ def test_daily_prices_count_late_and_replayed_rows_once(warehouse, feeder):
     assert rows_of(table.read()) == [(None, day(1), 2, 1.5, 1, 2), (None, day(300), 1, 7, 7, 7)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, inbox):
+    settings = StreamSettings("100 milliseconds", state_partitions=1)
+    arriving = watch_parquet(spark, str(inbox), schemas.LISTINGS)
+    query = monitors.daily_prices(arriving, warehouse, settings)
+    try:
+        for item_id in "ab":
+            listings_of(spark, listing(item_id, 1, 1)).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(warehouse.table(monitors.DAILY_PRICES).read(), "total_listings") == [(2,)]
+
+
 def test_the_page_monitor_counts_a_copy_once_whenever_it_arrives(spark, warehouse, feeder):
     def job(pages, *rest):
         return monitors.page_monitor(pages, tracked_categories(spark), *rest)

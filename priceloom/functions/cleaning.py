@@ -10,7 +10,7 @@ from priceloom.schemas import MONEY, TEXT
 _DIGITS = r"(\d+(\.\d*)?|\.\d+)"
 _AMOUNT = rf"\A *[+-]?{_DIGITS}([eE][+-]?0*\d{{1,4}})? *\z"
 # Amounts that round to nothing but whose exponent is too much for the cast.
-_VANISHING_AMOUNT = rf"\A *[+-]?((0+(\.0*)?|\.0+)[eE]\+?|{_DIGITS}[eE]-)\d+ *\z"
+_VANISHING_AMOUNT = rf"\A *[+-]?((0+(\.0*)?|\.0+)[eE]\+?\d+|{_DIGITS}[eE]-0*[1-9]\d{{4,}}) *\z"
 
 _HOUR = r"([01]\d|2[0-3])"
 _TIME = rf"{_HOUR}(:[0-5]\d(:[0-5]\d(\.\d+)?)?)?(Z|[+-]{_HOUR}:[0-5]\d)?"

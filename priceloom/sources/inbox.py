@@ -40,13 +40,17 @@ def watch_inbox(spark: SparkSession, path: str, files_per_batch: int | None = No
 def watch_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files arriving in or below a folder, oldest file first."""
+    """The rows of the Parquet files arriving in or below a folder, oldest file first.
+
+    Each file must hold all columns itself; folder names are not read as partition values.
+    """
     return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(recursiveFileLookup="true", **limit)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **limit)
 
 
 def _with_uri(files: DataFrame) -> DataFrame:

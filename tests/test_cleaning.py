@@ -51,7 +51,8 @@ def test_amounts_are_rounded_from_their_exact_decimal_value(applied):
 def test_anything_else_is_no_amount(applied):
     texts = [None, "", " ", ".", "e5", "1e", "--1", "1 0", "1,299.00", "$15", "7d", "7f", "0x1p4"]
     texts += ["NaN", "Infinity", "1_000", "\t5", "5\n", "٥", "1e15", "-999999999999999.995"]
-    assert set(applied(cleaning.amount, [*texts, "1e99999999999"]).values()) == {None}
+    texts += ["1e99999999999", "1000000000000000000e-1"]
+    assert set(applied(cleaning.amount, texts).values()) == {None}
 
 
 def test_the_bracket_follows_the_rounded_price(applied):

@@ -1,6 +1,7 @@
 """The streams across restarts and replayed batches."""
 
 import json
+import os
 
 import pytest
 
@@ -66,6 +67,15 @@ def test_each_arriving_file_is_loaded_once(spark, warehouse, inbox):
     assert rows_of(warehouse.deliveries.read(), "outcome") == [("broken",), ("ok",), ("ok",)]
 
 
+def test_a_file_is_loaded_however_old_it_is_when_it_arrives(spark, warehouse, inbox):
+    for name, modified in (("recent", 1_700_000_000), ("years older", 1_500_000_000)):
+        path = inbox / f"{name}.json"
+        path.write_text(json.dumps([record(name)]))
+        os.utime(path, (modified, modified))
+        loads.load_raw(watch_inbox(spark, str(inbox)), warehouse).awaitTermination()
+    assert rows_of(warehouse.raw.read(), "item_id") == [("recent",), ("years older",)]
+
+
 def test_the_first_row_of_a_key_wins_across_batches_and_replays(warehouse, feeder):
     feed = feeder(loads.load_clean, schemas.RAW_LISTINGS)
     with stop_while_writing(warehouse.clean, finished=True):

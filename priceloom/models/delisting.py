@@ -1,7 +1,8 @@
 """The risk that a listing leaves the market: the nearest sign of a sale that snapshots give.
 
 A logistic regression on what was known of an item on the day of each snapshot. The traits are
-banded, so the training rows collapse into weighted combinations before the fit iterates.
+banded, so the training rows collapse into weighted combinations before the fit iterates. Each is
+labelled with its share of gone rows: heavy weights on labels of 0 and 1 would make it diverge.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -52,10 +53,11 @@ def delisting_risk(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) ->
 
     # Only scored rows keep their key, so one pass over the histories serves both sets.
     key = (F.when(is_scored, F.col(name)).alias(name) for name in LISTING_KEY)
-    combinations = rows.where(is_past | is_scored).groupBy(*key, *_TRAITS, "is_gone")
-    counted = materialize(combinations.agg(F.count("*").alias("weight")))
-    scored = counted.where(F.isnotnull("item_id"))
-    examples = counted.where(F.isnull("item_id")).withColumn("label", F.col("is_gone").cast(DOUBLE))
+    combinations = rows.where(is_past | is_scored).groupBy(*key, *_TRAITS)
+    gone_share = measures.rate(F.col("is_gone")).alias("label")
+    counted = materialize(combinations.agg(gone_share, F.count("*").alias("weight")))
+    scored = counted.where(F.isnotnull("item_id")).withColumn("is_gone", F.col("label") == 1)
+    examples = materialize(counted.where(F.isnull("item_id")).hint("rebalance"))
 
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:

@@ -132,6 +132,19 @@ def test_gone_listings_are_ranked_higher_without_looking_ahead(listings):
     assert on_first_day[0] == pytest.approx(on_first_day[1])
 
 
+def test_the_risk_stays_calibrated_when_many_items_share_their_traits(spark):
+    items = spark.range(300_000).select(
+        F.col("id").cast("string").alias("item_id"),
+        F.when(F.col("id") % 2 == 0, "Gadgets").alias("category"),
+        (F.col("id") % 20).isin(0, 2, 4, 1).alias("leaves"),
+    )
+    seen_on = F.when(F.col("leaves"), F.lit([day(8)])).otherwise(F.lit([day(8), day(12)]))
+    recent = listings_of(spark, listing("scored", 20, 5), listing("latest", 30, 5))
+    history = items.withColumn("snapshot_date", F.explode(seen_on)).withColumn("price", F.lit(5))
+    risks = delisting.delisting_risk(recent.unionByName(history, allowMissingColumns=True))
+    assert risks.first().gone_probability == pytest.approx(0.3, abs=0.01)
+
+
 def test_demand_curves_predict_held_out_exits_better_than_one_rate(spark, large_dir):
     offers = demand.item_outcomes(read_listings(spark, large_dir))
     is_held_out = F.xxhash64("item_id") < 0

@@ -5,15 +5,20 @@ the other side to all of them, and the join includes the `tile`. Unlike the spli
 adaptive execution, this works in any plan, and before a key's output has grown huge.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.relational import join_groups
+from priceloom.sources.scratch import measured
 
 TILE_ROWS = 256
-HOT_SHARE = 0.01
+TILES_PER_PARTITION = 4
+
+# The smallest share that Spark's frequent-items summary accepts.
+_FINEST_SHARE = 1e-4
 
 
 def tiles_needed(tile_rows: int = TILE_ROWS) -> Column:
@@ -21,18 +26,49 @@ def tiles_needed(tile_rows: int = TILE_ROWS) -> Column:
     return F.ceil(F.count("*") / tile_rows).alias("tiles")
 
 
-def tiles_if_hot(rows: DataFrame, key: Sequence[str], share: float = HOT_SHARE) -> Column:
-    """One tile per core for every key that holds `share` of the rows; mostly null for others.
+def tiles_if_hot(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The `tiles` that cut a key into parts well below a mean shuffle partition; null for one.
 
-    A frequent-items summary names at most `1 / share` suspects, without a shuffle of the rows.
+    A frequent-items summary names at most 10,000 suspects without a shuffle of the rows, and a
+    second pass counts these. All keys together get a few tiles per shuffle partition.
     """
+    parts = TILES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest = F.xxhash64(*key)
-    suspects = rows.select(digest.alias("key")).stat.freqItems(["key"], share).first()[0]
-    return F.when(digest.isin(suspects), rows.sparkSession.sparkContext.defaultParallelism)
+    digests = rows.select(digest.alias("key"))
+    suspects = digests.stat.freqItems(["key"], max(1 / parts, _FINEST_SHARE)).first()[0]
+    counts = digests.groupBy(F.when(F.col("key").isin(suspects), F.col("key"))).count().collect()
+
+    total = sum(count for _, count in counts)
+    keys_by_tiles = defaultdict(list)
+    for suspect, count in counts:
+        if suspect is not None and count * parts > total:
+            needed = min(count, -(-count * parts // total))
+            keys_by_tiles[1 << (needed - 1).bit_length()].append(suspect)
+    choices = (F.when(digest.isin(keys), tiles) for tiles, keys in keys_by_tiles.items())
+    return F.coalesce(*choices, F.lit(None).cast("int"))
+
+
+def join_lookup(
+    many: DataFrame, one: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A `join_groups` that no key can skew, for a `one` side with few rows per key.
+
+    That side is stored and measured. If it is small it is broadcast, and `many` stays where it
+    is. Otherwise the key of `many` is read twice more, to salt its hot values by `row_id`.
+    """
+    stored, is_small = measured(one)
+    if is_small:
+        return join_groups(many, F.broadcast(stored), key, how)
+    return salted_join(many, stored, key, tiles_if_hot(many, key), row_id, how)
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, key: Sequence[str], tiles: Column, row_id: str, how: str
+    many: DataFrame,
+    one: DataFrame,
+    key: Sequence[str],
+    tiles: Column,
+    row_id: Column | str,
+    how: str,
 ) -> DataFrame:
     """`join_groups` with the rows of `many` dealt out over their key's `tiles` by `row_id`.
 
@@ -43,7 +79,7 @@ def salted_join(
     return join_groups(dealt, copied, [*key, "tile"], how).drop("tile")
 
 
-def in_one_tile(rows: DataFrame, row_id: str) -> DataFrame:
+def in_one_tile(rows: DataFrame, row_id: Column | str) -> DataFrame:
     """Replace `tiles`, where null means one, by the `tile` that the row's id hashes to."""
     return rows.withColumn("tile", F.pmod(F.xxhash64(row_id), _tiles())).drop("tiles")
 

@@ -36,8 +36,19 @@ def lookup(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame
     learns it. Beyond `broadcast_bytes` the join shuffles two plain inputs, which is the shape
     whose hot partitions adaptive execution splits.
     """
+    stored, is_small = measured(rows, broadcast_bytes)
+    return F.broadcast(stored) if is_small else stored
+
+
+def measured(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Materialize the rows, and tell whether they may be broadcast.
+
+    They may if their files hold at most `broadcast_bytes`, unless the session has turned
+    broadcast joins off.
+    """
     stored, folder = _store(rows)
-    return F.broadcast(stored) if folder.size() <= broadcast_bytes else stored
+    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored, not is_off and folder.size() <= broadcast_bytes
 
 
 @contextmanager

@@ -20,17 +20,17 @@ def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved answers of the search service."""
-    return _spread(_read(spark, data_dir, "response_pages", schemas.RESPONSE_PAGES))
+    return spread(_read(spark, data_dir, "response_pages", schemas.RESPONSE_PAGES))
 
 
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered extract files, one whole text per row."""
-    return _spread(_read(spark, data_dir, "extract_files", schemas.EXTRACT_FILES))
+    return spread(_read(spark, data_dir, "extract_files", schemas.EXTRACT_FILES))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, with its `load_date`, ready to be parsed."""
-    return _spread(scan_raw(spark, data_dir))
+    return spread(scan_raw(spark, data_dir))
 
 
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,7 @@ def with_load_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("load_date", F.col("scraped_at").cast("date"))
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    export, stored = Folder(spark, f"{data_dir}/{name}.parquet"), Warehouse(spark, data_dir)
-    if not export.exists() and stored.table(name).commits():
-        return stored.table(name).read().select(*schema.names)
-    return spark.read.schema(schema).parquet(export.path)
-
-
-def _spread(documents: DataFrame) -> DataFrame:
+def spread(documents: DataFrame) -> DataFrame:
     """Deal out an input whose few splits would leave three quarters of the cores idle.
 
     JSON compresses so well that a file of one split can hold a lot of parsing. Inputs large
@@ -64,3 +57,10 @@ def _spread(documents: DataFrame) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     is_narrow = documents.select().rdd.getNumPartitions() * 4 <= cores
     return documents.repartition(cores) if is_narrow else documents
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    export, stored = Folder(spark, f"{data_dir}/{name}.parquet"), Warehouse(spark, data_dir)
+    if not export.exists() and stored.table(name).commits():
+        return stored.table(name).read().select(*schema.names)
+    return spark.read.schema(schema).parquet(export.path)

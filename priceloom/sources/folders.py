@@ -42,6 +42,12 @@ class Folder:
         file_system, path = self._located()
         file_system.mkdirs(path)
 
+    def rename_entry(self, name: str, new_name: str) -> None:
+        """Give one of the folder's entries a name that is still free."""
+        file_system, path = (self / name)._located()
+        if not file_system.rename(path, (self / new_name)._located()[1]):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def _located(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

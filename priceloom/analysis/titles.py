@@ -10,7 +10,13 @@ from priceloom.functions import measures
 from priceloom.functions.text import title_words
 from priceloom.operators.components import connected_components
 from priceloom.operators.relational import join_groups
-from priceloom.operators.salting import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
+from priceloom.operators.salting import (
+    TILE_ROWS,
+    in_every_tile,
+    in_one_tile,
+    join_lookup,
+    tiles_needed,
+)
 from priceloom.operators.similarity import SimilarityJoin
 from priceloom.sources.scratch import lookup, materialize
 
@@ -77,8 +83,8 @@ def product_groups(
     offers = _offers(listings)
     worded = offers.where(F.col("set_id").isNotNull())
     links = SimilarityJoin(_word_sets(worded), threshold, tile_rows).links()
-    products = lookup(connected_components(links).toDF("set_id", "product"))
-    members = worded.join(products, "set_id", "left").select(
+    products = connected_components(links).toDF("set_id", "product")
+    members = join_lookup(worded, products, ["set_id"], "item_id", "left").select(
         "item_id", "price", F.coalesce("product", "set_id").alias("product")
     )
     groups = members.groupBy("product").agg(
@@ -88,7 +94,7 @@ def product_groups(
     )
     unworded = offers.where(F.col("set_id").isNull())
     loners = unworded.select("item_id", "price", "item_id", F.lit(1), "price", "price")
-    return members.join(lookup(groups), "product").drop("product").union(loners)
+    return join_lookup(members, groups, ["product"], "item_id").drop("product").union(loners)
 
 
 def _offers(listings: DataFrame) -> DataFrame:

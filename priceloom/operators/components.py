@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.sources.scratch import lookup, materialize
+from priceloom.operators.salting import Lookup, join_lookup
+from priceloom.sources.scratch import materialize
 
 LINKS_IN_MEMORY = 2_000_000
 
@@ -34,16 +35,17 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     edges = _simplified(links.toDF(*_ENDS))
     merges = []
     while not edges.isEmpty():
-        leaders = lookup(_leaders(edges, len(merges), links_in_memory))
-        merges.append(leaders)
-        for end in _ENDS:
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end)
-            edges = edges.withColumnRenamed("leader", end)
-        edges = _simplified(edges)
+        leaders = Lookup(_leaders(edges, len(merges), links_in_memory))
+        merges.append(leaders.rows)
+        # Each pass replaces the first end by its leader, and puts that last.
+        for _ in _ENDS:
+            edges = leaders.join(edges.toDF("node", "far"), ["node"], "far").drop("node")
+        edges = _simplified(edges.toDF(*_ENDS))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        traced = earlier.join(labels.toDF("component", "final"), "component", "left")
+        later = labels.toDF("component", "final")
+        traced = join_lookup(earlier, later, ["component"], "node", "left")
         labels = traced.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

@@ -48,18 +48,30 @@ def tiles_if_hot(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("int"))
 
 
+class Lookup:
+    """The side of a join that has few rows per key, stored and measured so that no key can skew it.
+
+    If it is small it is broadcast, and the other side stays where it is. Otherwise the key of the
+    other side is read twice more, to salt its hot values.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._is_small = measured(rows)
+
+    def join(
+        self, many: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """`join_groups` of `many` and these rows. A hot key's rows are dealt out by `row_id`."""
+        if self._is_small:
+            return join_groups(many, F.broadcast(self.rows), key, how)
+        return salted_join(many, self.rows, key, tiles_if_hot(many, key), row_id, how)
+
+
 def join_lookup(
     many: DataFrame, one: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """A `join_groups` that no key can skew, for a `one` side with few rows per key.
-
-    That side is stored and measured. If it is small it is broadcast, and `many` stays where it
-    is. Otherwise the key of `many` is read twice more, to salt its hot values by `row_id`.
-    """
-    stored, is_small = measured(one)
-    if is_small:
-        return join_groups(many, F.broadcast(stored), key, how)
-    return salted_join(many, stored, key, tiles_if_hot(many, key), row_id, how)
+    """The join of a `Lookup` that is used once."""
+    return Lookup(one).join(many, key, row_id, how)
 
 
 def salted_join(
@@ -74,20 +86,24 @@ def salted_join(
 
     `how` is inner or one of the left joins.
     """
-    dealt = in_one_tile(many.withColumn("tiles", tiles), row_id)
-    copied = in_every_tile(one.withColumn("tiles", tiles))
-    return join_groups(dealt, copied, [*key, "tile"], how).drop("tile")
+    dealt = many.withColumn("_salt", _own_tile(tiles, row_id))
+    copied = one.withColumn("_salt", _every_tile(tiles))
+    return join_groups(dealt, copied, [*key, "_salt"], how).drop("_salt")
 
 
 def in_one_tile(rows: DataFrame, row_id: Column | str) -> DataFrame:
     """Replace `tiles`, where null means one, by the `tile` that the row's id hashes to."""
-    return rows.withColumn("tile", F.pmod(F.xxhash64(row_id), _tiles())).drop("tiles")
+    return rows.withColumn("tile", _own_tile(F.col("tiles"), row_id)).drop("tiles")
 
 
 def in_every_tile(rows: DataFrame) -> DataFrame:
     """Replace `tiles`, where null means one, by a copy of the row for each `tile`."""
-    return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), _tiles() - 1))).drop("tiles")
+    return rows.withColumn("tile", _every_tile(F.col("tiles"))).drop("tiles")
+
+
+def _own_tile(tiles: Column, row_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(row_id), F.coalesce(tiles, F.lit(1)))
 
 
-def _tiles() -> Column:
-    return F.coalesce("tiles", F.lit(1))
+def _every_tile(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(tiles, F.lit(1)) - 1))

@@ -11,19 +11,30 @@ size and number of skips form a *cell*. A crowded cell is dealt out over many ta
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.money import whole_quotient
 from priceloom.operators.components import precedence
-from priceloom.operators.salting import TILE_ROWS, in_every_tile, in_one_tile, tiles_needed
-from priceloom.sources.scratch import lookup, materialize
+from priceloom.operators.relational import join_groups
+from priceloom.operators.salting import (
+    TILE_ROWS,
+    Lookup,
+    in_every_tile,
+    in_one_tile,
+    join_lookup,
+    tiles_needed,
+)
+from priceloom.sources.scratch import materialize
 
 # Words per signature, by the largest set that uses it: long sets would have too many wide ones.
 _WIDTHS = ((15, 4), (48, 2))
 # Words in fewer sets than this are all rare enough, and need no rank among themselves.
 _COMMON_FROM = 16
+# The pivots tried per crowded cell. Sets that resemble none are compared with all the cell's sets.
+_PIVOT_ROUNDS = 6
 
 _PAIR = ["set_id", "other_set_id"]
 _CELL = ["signature", "other_size", "other_skipped"]
@@ -39,7 +50,7 @@ class SimilarityJoin:
     def __init__(self, sets: DataFrame, threshold: Fraction, tile_rows: int = TILE_ROWS) -> None:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        self._threshold = threshold
+        self._threshold, self._tile_rows = threshold, tile_rows
         self._sets = materialize(_rare_words_first(sets))
         signatures = self._signatures()
         self._probes = signatures.drop("is_indexed")
@@ -48,45 +59,64 @@ class SimilarityJoin:
             *(F.col(name).alias(f"other_{name}") for name in ("set_id", "size", "skipped")),
         )
         cells = self._index.groupBy(*_CELL).agg(tiles_needed(tile_rows))
-        self._crowded = lookup(cells.where(F.col("tiles") > 1))
+        self._crowded = Lookup(cells.where(F.col("tiles") > 1))
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: `set_id`, `other_set_id` and `similarity`."""
         candidates = self._sparse_candidates()
-        if not self._crowded.isEmpty():
-            members = self._index.join(self._crowded, _CELL)
-            candidates = candidates.union(_tiled(self._visits(self._crowded), members))
+        if not self._crowded.rows.isEmpty():
+            members = self._crowded.join(self._index, _CELL, "other_set_id")
+            candidates = candidates.union(_tiled(self._crowd_visits(), members, _CELL))
         return self._verified(candidates)
 
     def links(self) -> DataFrame:
         """Enough similar pairs to connect all sets that `pairs` connects.
 
-        The sets that meet in a crowded cell are first compared with one pivot. Two that both
-        resemble it are connected through it already, so a flood of near copies costs one
-        comparison each instead of one per pair.
+        The sets that meet in a crowded cell are first sorted into families, each around a pivot
+        that all its sets resemble. A family is connected through its pivot already, so a flood of
+        near copies costs one comparison each instead of one per pair.
         """
         candidates = self._sparse_candidates()
-        if self._crowded.isEmpty():
+        if self._crowded.rows.isEmpty():
             return self._verified(candidates).select(*_PAIR)
-
-        pivot = F.min_by("other_set_id", precedence("other_set_id")).alias("pivot")
-        cells = lookup(self._index.join(self._crowded, _CELL).groupBy(*_CELL, "tiles").agg(pivot))
-        visits, members = self._visits(cells), self._index.join(cells, _CELL)
-        spokes = self._verified(visits.select("set_id", "pivot").toDF(*_PAIR))
-        spokes = materialize(spokes.select(*_PAIR))
-
-        def by_pivot(rows: DataFrame, set_id: str, how: str) -> DataFrame:
-            return rows.join(spokes.toDF(set_id, "pivot"), [set_id, "pivot"], how)
-
-        stray_visits = _tiled(by_pivot(visits, "set_id", "left_anti"), members)
-        stray_members = _tiled(
-            by_pivot(visits, "set_id", "left_semi"),
-            by_pivot(members, "other_set_id", "left_anti"),
-            copy_members=True,
-        )
-        candidates = candidates.union(stray_visits).union(stray_members)
+        visits = self._families()
+        candidates = candidates.union(self._across_families(visits))
+        spokes = visits.select("set_id", "family").dropna()
         return self._verified(candidates).select(*_PAIR).union(spokes)
 
+    def _families(self) -> DataFrame:
+        """The visits of crowded cells, with `is_member` and the pivot of their `family`, if any."""
+        is_member = F.expr("size = other_size AND skipped = other_skipped").alias("is_member")
+        visits = self._crowd_visits().select(*_CELL, "set_id", "size", is_member)
+        strays = materialize(visits.join(self._sets.drop("tokens"), "set_id"))
+        pivot = F.min_by(F.struct("set_id", "scope", "words"), precedence("set_id")).alias("pivot")
+        overlap = F.size(F.array_intersect("words", "pivot.words"))
+        is_similar = self._suffices(overlap, F.size("words"), F.size("pivot.words"))
+        family = F.when(is_similar & F.expr("scope = pivot.scope"), F.col("pivot.set_id"))
+
+        settled = []
+        for _ in range(_PIVOT_ROUNDS):
+            cells = strays.where("is_member").groupBy(*_CELL)
+            cells = cells.agg(pivot, tiles_needed(self._tile_rows)).where(F.col("tiles") > 1)
+            pivots = Lookup(cells.drop("tiles"))
+            if pivots.rows.isEmpty():
+                break
+            tried = pivots.join(strays, _CELL, "set_id", "left")
+            judged = materialize(tried.withColumn("family", family).drop("pivot"))
+            settled.append(judged.where(F.isnotnull("family")))
+            strays = judged.where(F.isnull("family"))
+        return reduce(DataFrame.union, settled, strays).drop("scope", "words")
+
+    def _across_families(self, visits: DataFrame) -> DataFrame:
+        """Pair each visit with the members of its cell that are not of its own family."""
+        group = [*_CELL, "other_family"]
+        members = visits.where("is_member").select(*_CELL, "family", "set_id")
+        members = members.toDF(*group, "other_set_id")
+        groups = Lookup(members.groupBy(*group).agg(tiles_needed(self._tile_rows)))
+        is_kin = (F.col("family") == F.col("other_family")).eqNullSafe(True)
+        calls = groups.join(visits, _CELL, "set_id").where(~is_kin)
+        return _tiled(calls, groups.join(members, group, "other_set_id"), group)
+
     def _signatures(self) -> DataFrame:
         """Each choice of words that can be a set's first ones in common with a similar set."""
         size, width, skipped = F.col("size"), F.col("width"), F.col("skipped")
@@ -128,11 +158,12 @@ class SimilarityJoin:
         return (size >= other_size) & self._suffices(at_best, size, other_size)
 
     def _sparse_candidates(self) -> DataFrame:
-        sparse = self._index.join(self._crowded, _CELL, "left_anti")
-        return self._visits(sparse).where(_probe_is_larger()).select(*_PAIR)
+        sparse = self._crowded.join(self._index, _CELL, "other_set_id", "left_anti")
+        visits = self._probes.join(sparse, "signature").where(self._can_match())
+        return visits.where(_probe_is_larger()).select(*_PAIR)
 
-    def _visits(self, cells: DataFrame) -> DataFrame:
-        return self._probes.join(cells, "signature").where(self._can_match())
+    def _crowd_visits(self) -> DataFrame:
+        return self._crowded.join(self._probes, ["signature"], "set_id").where(self._can_match())
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         sets = self._sets.select("set_id", "scope", "words")
@@ -153,7 +184,8 @@ def _rare_words_first(sets: DataFrame) -> DataFrame:
         "token", F.xxhash64("scope", "word")
     )
     uses = occurrences.groupBy("token").agg(F.count("*").alias("uses"))
-    ranked = occurrences.join(lookup(uses.where(F.col("uses") >= _COMMON_FROM)), "token", "left")
+    common = uses.where(F.col("uses") >= _COMMON_FROM)
+    ranked = join_lookup(occurrences, common, ["token"], "set_id", "left")
     ordered = F.sort_array(F.collect_list(F.struct("uses", "token", "word"))).alias("ordered")
     regrouped = ranked.groupBy("set_id", "scope").agg(ordered)
     return regrouped.withColumns(
@@ -161,13 +193,10 @@ def _rare_words_first(sets: DataFrame) -> DataFrame:
     ).drop("ordered")
 
 
-def _tiled(visits: DataFrame, members: DataFrame, copy_members: bool = False) -> DataFrame:
-    """Pair the visits of crowded cells with their members, one tile of a cell at a time."""
-    if copy_members:
-        visits, members = in_one_tile(visits, "set_id"), in_every_tile(members)
-    else:
-        visits, members = in_every_tile(visits), in_one_tile(members, "other_set_id")
-    return visits.join(members, [*_CELL, "tile"]).where(_probe_is_larger()).select(*_PAIR)
+def _tiled(visits: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+    """Pair the visits of crowded groups with their members, one tile of a group at a time."""
+    visits, members = in_every_tile(visits), in_one_tile(members, "other_set_id")
+    return join_groups(visits, members, [*group, "tile"]).where(_probe_is_larger()).select(*_PAIR)
 
 
 def _probe_is_larger() -> Column:

@@ -14,7 +14,7 @@ from priceloom.operators.components import connected_components
 from priceloom.operators.quantiles import price_block, with_price_tile
 from priceloom.operators.relational import join_groups
 from priceloom.operators.running import running_total_by_range, running_totals
-from priceloom.operators.salting import salted_join, tiles_if_hot
+from priceloom.operators.salting import join_lookup, salted_join, tiles_if_hot
 from priceloom.operators.similarity import SimilarityJoin
 from tests.builders import rows_of, table_of
 from tests.comparison import connected_groups
@@ -134,3 +134,28 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, t
     assert Counter(pairs) == Counter(expected.items())
     links = [tuple(sorted(row)) for row in join.links().collect()]
     assert connected_groups(links) == connected_groups(expected)
+
+
+def test_two_families_in_one_cell_are_not_paired_within_themselves(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Other sets make the words that part the two families the commoner ones.
+    sets = [(*"abcd", *marks, f"{marks}{n}") for marks in ("stuv", "wxyz") for n in range(30)]
+    sets += [(*"stuvwxyz", *(f"other{n} {part}" for part in range(6))) for n in range(70)]
+    rows = [(number, "", words) for number, words in enumerate(sets)]
+    rows = table_of(spark, "set_id long, scope string, words array<string>", rows)
+    join = SimilarityJoin(rows, Fraction(3, 4), tile_rows=8)
+
+    compared = rows_of(join._across_families(join._families()))
+    assert compared and all(one // 30 != other // 30 for one, other in compared)
+    families = {frozenset(range(first, first + 30)) for first in (0, 30)}
+    assert connected_groups(join.links().collect()) == families
+
+
+def test_a_large_lookup_spreads_a_hot_key_evenly(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option("spark.sql.adaptive.enabled", "false")
+    set_option("spark.sql.shuffle.partitions", "40")
+    many = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(10_000)))
+    joined = join_lookup(many, spark.range(30_000).toDF("key"), ["key"], "id")
+    sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3 * 30_000 / 40

@@ -6,57 +6,67 @@ discounting for each day of waiting.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.models import demand, fair_price
-from priceloom.operators.relational import join_groups, overall
+from priceloom.operators.relational import overall
+from priceloom.operators.salting import join_lookup
 from priceloom.schemas import MONEY
-from priceloom.sources.scratch import lookup, materialize
+from priceloom.sources.scratch import materialize
+
+# Markups are tried from where all buyers are willing to where none is, in deviations of the curve.
+_TRIALS_PER_DEVIATION, _DEVIATIONS = 20, 5
 
 
 def fit_market(listings: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
-    """The fair price model, and the demand curves over markups on its prices."""
+    """The fair price model, and each item's outcome with its `fair_price`."""
     outcomes = materialize(demand.item_outcomes(listings))
     model = fair_price.train(outcomes)
-    return model, demand.demand_curves(fair_price.with_fair_price(outcomes, model))
+    return model, fair_price.with_fair_price(outcomes, model)
 
 
-def recommend_asking_price(
-    listings: DataFrame, daily_discount: float = 0.005, min_ended_items: int = 30
-) -> DataFrame:
+def recommend_asking_price(listings: DataFrame, daily_discount: float = 0.005) -> DataFrame:
     """A price for each listing of the latest date, with the days it can expect to wait for a sale.
 
-    `daily_discount` is the share of the proceeds that the seller would give to sell a day
-    sooner. A category with fewer than `min_ended_items` follows the whole market, and without
-    any ended item the recommendation is the fair price.
+    `daily_discount` is the share of the proceeds that the seller would give to sell a day sooner.
+    `evidence_items` counts the ended items of the listing's category, and `category_weight` says
+    how far the advice rests on these and not on the whole market. Where the market shows no
+    response to price, `has_evidence` is false and the recommendation is the fair price.
     """
-    model, curves = fit_market(listings)
-    optima = lookup(_best_markups(curves, daily_discount))
-    own = optima.where(~F.col("is_market") & (F.col("ended_items") >= min_ended_items))
+    model, outcomes = fit_market(listings)
+    curves = demand.fit_demand(demand.markup_counts(outcomes))
+    optima = curves.withColumn("best", _best_markup(daily_discount))
+    evidence = ("evidence_items", "category_weight")
+    own = optima.where("NOT is_market").select("category", "best", *evidence)
     of_market = overall(optima.where("is_market"), F.max("best"))
 
     active = listings.where(F.col("snapshot_date") == overall(listings, F.max("snapshot_date")))
-    advised = join_groups(fair_price.with_fair_price(active, model), own, ["category"], "left")
+    advised = join_lookup(active, own, ["category"], "item_id", "left")
+    advised = fair_price.with_fair_price(advised, model)
     asking = F.col("fair_price") * F.coalesce("best.markup", F.lit(1.0))
     return advised.withColumn("best", F.coalesce("best", of_market)).select(
         "item_id",
         "category",
         "price",
         "fair_price",
-        F.when(asking < 0.01, 0.01).otherwise(asking).cast(MONEY).alias("recommended_price"),
+        F.when(asking < 0.01, 0.01).otherwise(asking).try_cast(MONEY).alias("recommended_price"),
         F.col("best.days").alias("expected_days_on_offer"),
         (F.col("fair_price") * F.col("best.value")).alias("expected_proceeds"),
+        F.isnotnull("best").alias("has_evidence"),
+        *(F.zeroifnull(name).alias(name) for name in evidence),
     )
 
 
-def _best_markups(curves: DataFrame, daily_discount: float) -> DataFrame:
-    """The `best` markup of each curve, with its discounted value and its days until a sale."""
-    rate, markup = F.col("sales_per_day"), F.col("markup")
-    value = markup * rate / (rate + daily_discount)
-    prospect = F.struct(value.alias("value"), markup, (1 / rate).alias("days"))
-    return (
-        curves.where(rate > 0)
-        .groupBy("is_market", "category")
-        .agg(F.max(prospect).alias("best"), F.sum("ended_items").alias("ended_items"))
-    )
+def _best_markup(daily_discount: float) -> Column:
+    """A curve's best `markup`, its discounted `value` and its `days`; null without buyers."""
+
+    def prospect(trial: Column) -> Column:
+        markup = F.exp(F.col("centre") + F.col("spread") * trial / _TRIALS_PER_DEVIATION)
+        rate = demand.sales_per_day(markup)
+        value = markup * rate / (rate + daily_discount)
+        return F.struct(value.alias("value"), markup.alias("markup"), (1 / rate).alias("days"))
+
+    last = F.lit(_TRIALS_PER_DEVIATION * _DEVIATIONS)
+    best = F.array_max(F.transform(F.sequence(-last, last), prospect))
+    return F.when(F.col("buyers_per_day") > 0, best)

@@ -3,12 +3,15 @@
 A logistic regression on what was known of an item on the day of each snapshot. The traits are
 banded, so the training rows collapse into weighted combinations before the fit iterates. Each is
 labelled with its share of gone rows: heavy weights on labels of 0 and 1 would make it diverge.
+
+The calendar bounds the bands, and each gets a feature. Categories are free text and may be any
+number, so each shifts the odds by its own smoothed rate, which is joined in from a table.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analysis.items import (
@@ -19,11 +22,13 @@ from priceloom.analysis.items import (
 )
 from priceloom.functions import measures
 from priceloom.models.traits import doubling_band, named_traits
+from priceloom.operators.salting import Lookup
 from priceloom.schemas import DOUBLE, LISTING_KEY
 from priceloom.sources.scratch import materialize
 
-_TRAITS = ("sightings", "age", "absence", "price_move", "free_shipping", "category")
-_VOCABULARY_SIZE = 1024
+_BANDS = ("sightings", "age", "absence", "price_move", "free_shipping")
+# How many rows' worth of weight the market's rate has against a category's own.
+_SMOOTHING = 50
 
 
 def with_outlook(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) -> DataFrame:
@@ -53,7 +58,7 @@ def delisting_risk(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) ->
 
     # Only scored rows keep their key, so one pass over the histories serves both sets.
     key = (F.when(is_scored, F.col(name)).alias(name) for name in LISTING_KEY)
-    combinations = rows.where(is_past | is_scored).groupBy(*key, *_TRAITS)
+    combinations = rows.where(is_past | is_scored).groupBy(*key, *_BANDS, "category")
     gone_share = measures.rate(F.col("is_gone")).alias("label")
     counted = materialize(combinations.agg(gone_share, F.count("*").alias("weight")))
     scored = counted.where(F.isnotnull("item_id")).withColumn("is_gone", F.col("label") == 1)
@@ -63,18 +68,35 @@ def delisting_risk(listings: DataFrame, horizon_days: int = GONE_AFTER_DAYS) ->
     if lowest == highest:
         probability = F.lit(lowest).cast(DOUBLE)
     else:
-        scored = _fit(examples).transform(_with_traits(scored))
+        shifts = Lookup(_category_shifts(examples))
+        examples, scored = (
+            shifts.join(rows, ["category"], "item_id", "left").fillna({"shift": 0.0})
+            for rows in (examples, scored)
+        )
+        scored = _fit(materialize(examples)).transform(_with_traits(scored))
         probability = F.col("prediction")
     return scored.select(*LISTING_KEY, "is_gone", probability.alias("gone_probability"))
 
 
+def _category_shifts(examples: DataFrame) -> DataFrame:
+    """By how much each category's log odds of being gone `shift` from the market's."""
+
+    def log_odds(rate: Column) -> Column:
+        return F.log(rate / (1 - rate))
+
+    gone, rows = F.sum(F.col("label") * F.col("weight")), F.sum("weight")
+    usual = F.lit(examples.agg(gone / rows).first()[0])
+    own = (gone + _SMOOTHING * usual) / (rows + _SMOOTHING)
+    return examples.groupBy("category").agg((log_odds(own) - log_odds(usual)).alias("shift"))
+
+
 def _fit(examples: DataFrame) -> PipelineModel:
-    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    traits = CountVectorizer(inputCol="traits", outputCol="features")
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=0.01, tol=1e-4
+        family="binomial", weightCol="weight", offsetCol="shift", regParam=0.01, tol=1e-4
     )
     return Pipeline(stages=[traits, regression]).fit(_with_traits(examples))
 
 
 def _with_traits(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("traits", named_traits(**{name: F.col(name) for name in _TRAITS}))
+    return rows.withColumn("traits", named_traits(**{name: F.col(name) for name in _BANDS}))

@@ -1,14 +1,15 @@
 """How fast items leave the market at each markup over their fair price.
 
 Snapshots cannot tell a sale from a withdrawal, so the two are separated by how they respond to
-price. Buyers arrive at a steady rate, and the share of them `willing` to pay a markup is taken to
-be the share of ended items that asked at least as much. Withdrawals do not depend on the markup:
+price. Buyers arrive at a steady rate, and what they are `willing` to pay is taken to be log-normal,
+with the median and quartiles of the markups that ended items asked. Placeholder prices move those
+little, so no markup has to be cut off. Withdrawals do not depend on the markup:
 
     exits per day = withdrawals per day + buyers per day * willing(markup)
 
 How the exits divide between the two is fitted over the whole market, by least squares weighted
-with the days observed. Each category keeps its own willingness and its own overall exit rate.
-The items are counted per step of markup first, so the fit itself works on a few rows.
+with the days observed. Where exits do not fall with the markup, no buyers are found. A category's
+willingness and exit rate are drawn towards the market's, the less the more of its items have ended.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from priceloom.analysis.items import GONE_AFTER_DAYS
 from priceloom.models.fair_price import TRAIT_COLUMNS
-from priceloom.operators.relational import overall
+from priceloom.operators.relational import join_groups, overall
 from priceloom.sources.scratch import materialize
 
-# Markups are counted in steps of 2%; the outermost steps take all beyond a factor of e.
-_STEP, _MAX_STEPS = 0.02, 50
-# Where exits show no response to price, this share of them still counts as sales.
-_LEAST_SALE_SHARE = 0.05
+# With this many ended items, a category's own figures count as much as the market's.
+EVEN_WEIGHT_ITEMS = 30
+
+# Markups are counted in steps of 2%, so a few thousand steps cover any amounts of money.
+_STEP = 0.02
+_QUARTILES_APART = 1.349
+_CURVE = ("is_market", "category")
 
 
 def item_outcomes(listings: DataFrame) -> DataFrame:
@@ -45,17 +49,15 @@ def item_outcomes(listings: DataFrame) -> DataFrame:
 
 def markup_step() -> Column:
     """The ratio of `price` to `fair_price`, rounded to its step."""
-    step = F.round(F.log(F.col("price") / F.col("fair_price")) / _STEP)
-    return F.exp(F.least(F.greatest(step, F.lit(-_MAX_STEPS)), F.lit(_MAX_STEPS)) * _STEP)
+    return F.exp(F.round(F.log(F.col("price") / F.col("fair_price")) / _STEP) * _STEP)
 
 
-def demand_curves(outcomes: DataFrame) -> DataFrame:
-    """The fitted `sales_per_day` and `exits_per_day` at each `markup`, beside what was observed.
+def markup_counts(outcomes: DataFrame) -> DataFrame:
+    """The `days` and `ended_items` per `markup`, for each category and, where `is_market`, all.
 
-    `outcomes` are `item_outcomes` with a `fair_price`. There is a curve for each category and,
-    where `is_market`, one for all together. The rates are null where no item has ended.
+    `outcomes` are `item_outcomes` with a `fair_price`.
     """
-    steps = (
+    return materialize(
         outcomes.where(F.col("days") > 0)
         .withColumn("markup", markup_step())
         .groupingSets([["category", "markup"], ["markup"]], "category", "markup")
@@ -65,33 +67,78 @@ def demand_curves(outcomes: DataFrame) -> DataFrame:
             F.count_if("has_ended").alias("ended_items"),
         )
     )
-    curve = Window.partitionBy("is_market", "category")
-    all_ended, all_days = (F.sum(name).over(curve) for name in ("ended_items", "days"))
-    willing = F.try_divide(F.sum("ended_items").over(curve.orderBy(F.desc("markup"))), all_ended)
-    usual_willing = F.sum(F.col("days") * F.col("willing")).over(curve) / all_days
-    # `appeal` is the willingness relative to that on an average day of the curve.
-    relative = {"appeal": F.col("willing") / usual_willing, "usual_rate": all_ended / all_days}
-    curves = materialize(steps.withColumn("willing", willing).withColumns(relative))
-
-    sale_share = overall(curves.where("is_market"), _sale_share())
-    sales = F.col("usual_rate") * sale_share * F.col("appeal")
-    withdrawals = F.col("usual_rate") * (1 - sale_share)
-    return curves.select(
-        "is_market",
-        "category",
+
+
+def fit_demand(counts: DataFrame) -> DataFrame:
+    """One row per curve of `markup_counts`, with the columns that `sales_per_day` needs.
+
+    `category_weight` is how much of the curve rests on its own `evidence_items`. The rates are
+    null if no item of the market has ended.
+    """
+    curve, ended = Window.partitionBy(*_CURVE), F.sum("ended_items")
+    reached = F.try_divide(ended.over(curve.orderBy("markup")), ended.over(curve))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("reached") >= share, F.log("markup")))
+
+    deviation = (quantile(0.75) - quantile(0.25)) / _QUARTILES_APART
+    own = materialize(
+        counts.withColumn("reached", reached)
+        .groupBy(*_CURVE)
+        .agg(
+            ended.alias("evidence_items"),
+            quantile(0.5).alias("centre"),
+            F.hypot(deviation, _STEP).alias("spread"),
+            (ended / F.sum("days")).alias("exit_rate"),
+        )
+    )
+
+    items, market = F.col("evidence_items"), own.where("is_market")
+    weight = F.when(F.col("is_market"), 1.0).otherwise(items / (items + EVEN_WEIGHT_ITEMS))
+    drawn = {
+        name: weight * F.zeroifnull(name) + (1 - weight) * overall(market, F.max(name))
+        for name in ("centre", "spread", "exit_rate")
+    }
+    split = overall(join_groups(counts, market, _CURVE), _split_of_exits())
+    rates = {
+        "buyers_per_day": F.col("exit_rate") * split["buyers"],
+        "withdrawals_per_day": F.col("exit_rate") * split["withdrawals"],
+    }
+    return materialize(own.withColumns({**drawn, "category_weight": weight}).withColumns(rates))
+
+
+def sales_per_day(markup: Column) -> Column:
+    """The daily chance of a sale at a markup, in a row with the columns of `fit_demand`."""
+    return F.col("buyers_per_day") * _willing(markup)
+
+
+def demand_curves(outcomes: DataFrame) -> DataFrame:
+    """The fitted `sales_per_day` and `exits_per_day` beside each row of `markup_counts`."""
+    counts, sales = markup_counts(outcomes), sales_per_day(F.col("markup"))
+    return join_groups(counts, fit_demand(counts), _CURVE).select(
+        *_CURVE,
         "markup",
         "days",
         "ended_items",
         sales.alias("sales_per_day"),
-        (sales + withdrawals).alias("exits_per_day"),
+        (sales + F.col("withdrawals_per_day")).alias("exits_per_day"),
+        "category_weight",
     )
 
 
-def _sale_share() -> Column:
-    """Aggregate over a curve: the slope of the relative exit rate on the appeal."""
-    excess = F.col("appeal") - 1
-    slope = F.try_divide(
-        F.sum(excess * F.col("ended_items") / F.col("usual_rate")),
-        F.sum(excess * excess * F.col("days")),
-    )
-    return F.least(F.greatest(slope, F.lit(_LEAST_SALE_SHARE)), F.lit(1.0))
+def _willing(markup: Column) -> Column:
+    """The upper tail of the normal distribution, as approximated by Bowling et al. (2009)."""
+    score = (F.log(markup) - F.col("centre")) / F.col("spread")
+    return 1 / (1 + F.exp(1.5976 * score + 0.07056 * score**3))
+
+
+def _split_of_exits() -> Column:
+    """Aggregate over a curve: its `buyers` and `withdrawals` per exit, neither below zero."""
+    willing, days, ended = _willing(F.col("markup")), F.col("days"), F.col("ended_items")
+    usual = F.sum(willing * days) / F.sum(days)
+    variance = F.sum(willing * willing * days) / F.sum(days) - usual * usual
+    # One step alone says nothing of the response to price.
+    slope = F.try_divide(F.try_divide(F.sum(willing * ended), F.sum(ended)) - usual, variance)
+    slope = F.when((F.count("*") > 1) & (slope > 0), slope).otherwise(0.0)
+    buyers = F.least(slope, F.try_divide(F.lit(1), usual))
+    return F.struct(buyers.alias("buyers"), (1 - buyers * usual).alias("withdrawals"))

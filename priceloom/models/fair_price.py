@@ -1,13 +1,14 @@
 """A hedonic price model: every title word and trait multiplies the price by a learned factor.
 
 It is a ridge regression of the log price, fitted twice: placeholders and misplaced decimal
-points stand out against the first fit and are kept from distorting the second.
+points stand out against the first fit and are kept from distorting the second. Every word counts,
+however rare: words are hashed into sparse features, whose number follows the vocabulary.
 """
 
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from priceloom.sources.scratch import materialize
 
 TRAIT_COLUMNS = ("listing_title", "category", "item_condition", "seller_location", "shipping_cost")
 NEW_WITHIN_DAYS = 14
-# Up to 4,096 traits Spark fits in one pass; a larger vocabulary makes it iterate.
-VOCABULARY_SIZE = 1024
 
+# With eight features per word, few words share one. The solver holds some twenty vectors of this
+# length, so beyond a million words more of them share a feature; none is left out.
+_FEATURES_PER_WORD, _MOST_FEATURES = 8, 2**23
+_ITERATIONS = 40
 _RIDGE = 0.5
 _IMPLAUSIBLE_FACTOR = 5
 _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 1e15
@@ -34,16 +37,18 @@ def first_offers(listings: DataFrame) -> DataFrame:
     return earliest_rows(listings, "price", *TRAIT_COLUMNS).where(F.col("price") > 0)
 
 
-def train(offers: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> PipelineModel | None:
+def train(offers: DataFrame) -> PipelineModel | None:
     """Fit the model to rows with a positive price; None if there are none."""
     examples = materialize(_with_traits(offers).select("traits", F.log("price").alias("label")))
     count = examples.count()
     if not count:
         return None
-    vocabulary = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=vocabulary_size, binary=True
-    ).fit(examples)
-    regression = LinearRegression(regParam=_RIDGE / count, standardization=False)
+    (words,) = examples.select(F.explode("traits")).agg(F.approx_count_distinct("col")).first()
+    size = min(_FEATURES_PER_WORD * words + 4096, _MOST_FEATURES)
+    vocabulary = HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
+    regression = LinearRegression(
+        regParam=_RIDGE / count, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
+    )
     vectors = vocabulary.transform(examples)
     miss = F.abs(F.col("label") - F.col("prediction"))
     weight = F.when(miss <= math.log(_IMPLAUSIBLE_FACTOR), 1.0).otherwise(0.01)

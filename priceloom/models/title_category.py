@@ -6,47 +6,56 @@ towards the categories' overall shares. That scores all categories in which a wo
 seen alike, which is why they need no rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analysis.items import days_before_latest, earliest_rows
 from priceloom.functions.text import title_words
 from priceloom.models.fair_price import NEW_WITHIN_DAYS
 from priceloom.operators.relational import overall
-from priceloom.sources.scratch import lookup, materialize
+from priceloom.operators.salting import join_lookup
+from priceloom.sources.scratch import materialize
 
 # How many sightings' worth of weight the overall shares have against a word's own counts.
 _SMOOTHING = 1.0
-# Every title gets this stand-in, which no real word equals, to carry the categories' shares.
+# The categories' own shares are counted under this stand-in, which no real word equals.
 _ANY_TITLE = ""
 
 
 def train(examples: DataFrame) -> DataFrame:
     """The `evidence` of each `word` for each `label`, from rows with a title and a category."""
-    words = _with_words(examples).groupBy("word", F.col("category").alias("label"))
-    counts = materialize(words.agg(F.count("*").alias("items")))
+    word = F.explode(F.array_append(title_words(F.col("listing_title")), _ANY_TITLE))
+    words = examples.select(word.alias("word"), F.col("category").alias("label"))
+    counts = materialize(words.groupBy("word", "label").agg(F.count("*").alias("items")))
     is_prior = F.col("word") == _ANY_TITLE
     sizes = counts.where(is_prior)
     shares = sizes.select("label", (F.col("items") / overall(sizes, F.sum("items"))).alias("share"))
     lift = F.log1p(F.col("items") / (_SMOOTHING * F.col("share")))
     evidence = F.when(is_prior, F.log("share")).otherwise(lift)
     # Decimals add up to the same score in any order, so close calls fall the same way each time.
-    return counts.join(shares, "label").select(
+    return join_lookup(counts, shares, ["label"], "word").select(
         "word", "label", evidence.cast("decimal(8,6)").alias("evidence")
     )
 
 
 def predict(items: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_category` to rows with a unique `item_id`; null under an empty model."""
-    best = (
-        _with_words(items)
-        .join(lookup(model), "word")
-        .groupBy("item_id", "label")
-        .agg(F.sum("evidence").alias("score"))
-        .groupBy("item_id")
-        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_category"))
-    )
-    return items.join(best, "item_id", "left")
+    model = materialize(model)
+    is_prior = F.col("word") == _ANY_TITLE
+    priors = model.where(is_prior).select("label", F.col("evidence").alias("prior"))
+    words = items.select("item_id", F.explode(title_words(F.col("listing_title"))).alias("word"))
+    weighed = join_lookup(words, model.where(~is_prior), ["word"], "item_id")
+    sums = materialize(weighed.groupBy("item_id", "label").agg(F.sum("evidence").alias("evidence")))
+
+    def best(score: Column) -> Column:
+        return F.max(F.struct(score.cast("decimal(20,6)").alias("score"), "label"))
+
+    scored = join_lookup(sums, priors, ["label"], "item_id").groupBy("item_id")
+    winners = scored.agg(best(F.col("evidence") + F.col("prior")).alias("best"))
+    # Of the categories for which no word speaks, only the largest can win.
+    winner = F.greatest("best", overall(priors, best(F.col("prior"))))["label"]
+    judged = items.join(winners, "item_id", "left")
+    return judged.withColumn("predicted_category", winner).drop("best")
 
 
 def categorize_new_items(listings: DataFrame, new_within_days: int = NEW_WITHIN_DAYS) -> DataFrame:
@@ -56,8 +65,3 @@ def categorize_new_items(listings: DataFrame, new_within_days: int = NEW_WITHIN_
     items = materialize(items)
     predicted = predict(items.where("is_open"), train(items.where(~F.col("is_open"))))
     return predicted.select("item_id", "category", "predicted_category")
-
-
-def _with_words(items: DataFrame) -> DataFrame:
-    words = F.array_append(title_words(F.col("listing_title")), _ANY_TITLE)
-    return items.withColumn("word", F.explode(words))

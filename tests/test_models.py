@@ -21,9 +21,11 @@ from priceloom.models import (
 )
 from priceloom.reports import REPORTS
 from priceloom.sources.datasets import read_listings
-from tests.builders import day, listing, listings_of, rows_of
+from tests.builders import day, listing, listings_of, rows_of, table_of
 from tests.comparison import connected_groups, input_rows
 
+OUTCOMES = "category string, price double, fair_price double, days int, has_ended boolean"
+
 
 @pytest.fixture
 def listings(spark, sample_dir):
@@ -102,6 +104,31 @@ def test_fair_prices_beat_the_median_and_ignore_the_scored_prices(listings, tmp_
     assert [row[1] for row in rows_of(reloaded, "item_id", "fair_price")] == estimates
 
 
+def test_every_word_of_a_large_vocabulary_counts(spark, tmp_path):
+    random = Random(3)
+    worth = {f"model{number}": round(math.exp(random.uniform(1, 6)), 2) for number in range(6000)}
+    rows = [
+        listing(f"{word} {on}", on, price, listing_title=f"lamp {word}")
+        for word, price in worth.items()
+        for on in (1, 2, 40)
+    ]
+    scored = rows_of(fair_price.price_new_items(listings_of(spark, *rows), str(tmp_path / "model")))
+    usual = median(worth.values())
+    error = fmean(abs(math.log(estimate / float(price))) for _, price, estimate in scored)
+    assert error <= 0.4 * fmean(abs(math.log(usual / price)) for price in worth.values())
+
+
+def test_a_word_in_every_title_gives_the_same_categories_without_broadcasts(spark, set_option):
+    known = {"red lamp": "Café", "blue lamp": "Gadgets", "lamp": "Gadgets", "green lamp": "Gadgets"}
+    asked = {"RED lamp": "Café", "lamp": "Gadgets", "unheard of": "Gadgets", None: "Gadgets"}
+    rows = [listing(title, 1, 1, listing_title=title, category=known[title]) for title in known]
+    rows += [listing(f"{n} {t}", 40, 1, listing_title=t) for t in asked for n in range(30)]
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = title_category.categorize_new_items(listings_of(spark, *rows))
+    expected = sorted((f"{n} {title}", asked[title]) for title in asked for n in range(30))
+    assert rows_of(found, "item_id", "predicted_category") == expected
+
+
 def test_categories_are_recognized_from_the_title_alone(listings):
     scored = rows_of(title_category.categorize_new_items(listings))
     assert fmean(category == found for _, category, found in scored if category) >= 0.75
@@ -145,6 +172,22 @@ def test_the_risk_stays_calibrated_when_many_items_share_their_traits(spark):
     assert risks.first().gone_probability == pytest.approx(0.3, abs=0.01)
 
 
+def test_each_of_very_many_categories_has_its_own_risk(spark):
+    items = spark.range(3000 * 21).select(
+        F.col("id").cast("string").alias("item_id"),
+        (F.col("id") % 3000).cast("string").alias("category"),
+        F.when(F.col("id") < 3000, F.lit([day(20)]))
+        .when(F.col("id") % 2 == 0, F.lit([day(8)]))
+        .otherwise(F.lit([day(8), day(12)]))
+        .alias("days"),
+    )
+    history = items.withColumn("snapshot_date", F.explode("days")).withColumn("price", F.lit(5))
+    latest = listings_of(spark, listing("latest", 30, 5))
+    risks = delisting.delisting_risk(latest.unionByName(history, allowMissingColumns=True))
+    is_right = (F.col("gone_probability") > 0.5) == (F.col("item_id").cast("int") % 2 == 0)
+    assert rows_of(risks.groupBy(is_right).count()) == [(True, 3000)]
+
+
 def test_demand_curves_predict_held_out_exits_better_than_one_rate(spark, large_dir):
     offers = demand.item_outcomes(read_listings(spark, large_dir))
     is_held_out = F.xxhash64("item_id") < 0
@@ -214,6 +257,23 @@ def test_the_fair_price_is_recommended_while_no_item_has_ended(spark):
     assert rows_of(advice, "recommended_price", "expected_days_on_offer") == [(5, None)]
 
 
+def test_markups_are_not_cut_off_and_small_categories_lean_on_the_market(spark):
+    rows = [("Gadgets", 1 + n / 100, 1.0, 5 + n, True) for n in range(90)]
+    rows += [(None, 500.0, 1.0, 90, True)] * 10
+    curves = demand.demand_curves(table_of(spark, OUTCOMES, rows)).where("NOT is_market")
+    weights = curves.select("category", "category_weight").distinct()
+    assert rows_of(weights) == [(None, 0.25), ("Gadgets", 0.75)]
+    assert curves.where("category IS NULL").first().markup == pytest.approx(500, rel=0.01)
+
+
+def test_no_buyers_are_invented_where_dearer_items_leave_sooner(spark):
+    rows = [listing("active", 100, 10)]
+    rows += [listing(f"ended{n}", on, 10 + n / 10) for n in range(40) for on in (1, 50 - n)]
+    (advice,) = asking_price.recommend_asking_price(listings_of(spark, *rows)).collect()
+    assert (advice.has_evidence, advice.evidence_items) == (False, 40)
+    assert float(advice.recommended_price) == pytest.approx(advice.fair_price, abs=0.005)
+
+
 def test_one_training_row_is_enough(spark, tmp_path):
     sparse = listings_of(spark, listing("old", 1, 5), listing("a", 30, 7), listing("b", 37, 9))
     priced = fair_price.price_new_items(sparse, str(tmp_path / "model"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.models import (
     asking_price,
     delisting,
+    demand,
     fair_price,
     price_index,
     segments,
@@ -44,8 +45,8 @@ def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast items sell and leave at each markup over their fair price, per category."""
-    _, curves = asking_price.fit_market(read_listings(spark, data_dir))
-    return curves
+    _, outcomes = asking_price.fit_market(read_listings(spark, data_dir))
+    return demand.demand_curves(outcomes)
 
 
 def recommend_asking_price(spark: SparkSession, data_dir: str) -> DataFrame:

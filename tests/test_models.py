@@ -232,6 +232,7 @@ def test_the_recommendation_is_near_the_optimum_of_a_known_market(spark, daily_d
         ("fair_price_model", "fair_price > 0 and fair_price < 1e16"),
         ("category_from_title", "predicted_category is not null"),
         ("delisting_risk", "gone_probability between 0 and 1"),
+        ("demand_curves", "sales_per_day between 0 and exits_per_day + 1e-12"),
         ("recommend_asking_price", "recommended_price > 0"),
     ],
 )

@@ -1,47 +1,63 @@
 """Strict reading and faithful writing of JSON text.
 
-On its own `from_json` returns what it could salvage and ignores whatever follows the first
-value. A text is therefore parsed inside an envelope, whose closing member is only reached when
-the text ends exactly where its value does.
+On its own `from_json` returns what it could salvage, ignores whatever follows the first value,
+and passes fractional numbers through a double. A text is therefore parsed inside an envelope,
+whose seal is only reached when the text ends exactly where its value does, and its numbers are
+put in quotes first, so that they keep their own digits.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from priceloom.schemas import TEXT, struct_of
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# A word that no input can know. It is never stored.
+_MARK = f"m{secrets.token_hex(8)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 
+# Each match goes on where the last one ended, and so knows what lies inside a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_VALUE_ENDS = r"(?=\s*+[,\]}])"
+_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER}){_VALUE_ENDS}'
+_NEXT_LITERAL = rf'\G((?:{_STRING}|[^"\dtf-]++)*+)({_NUMBER}|true|false){_VALUE_ENDS}'
+
 
-def parsed_envelope(text: Column, schema: DataType) -> Column:
-    """The costly half of strict parsing; `whole_value` takes the result."""
+def parsed_envelope(text: Column, schema: StructType | ArrayType) -> Column:
+    """The costly half of strict parsing, for an object or an array of objects."""
+    sealed, seal = _with_seal(schema)
+    if TEXT.simpleString() in schema.simpleString():
+        text = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
     return F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        struct_of(values=ArrayType(schema), closed=BooleanType(), error=TEXT),
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{seal}]}}")),
+        struct_of(**{_MARK: ArrayType(sealed)}, error=TEXT),
         _STRICT,
     )
 
 
-def whole_value(envelope: Column) -> Column:
-    """The value in a `parsed_envelope`; null unless the whole text was one value of the schema."""
-    is_whole = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(is_whole, F.get(envelope["values"], 0))
+def whole_object(envelope: Column) -> Column:
+    """The object in a `parsed_envelope`; null unless the whole text was one such object."""
+    return _whole_value(envelope).dropFields(_MARK)
 
 
-def json_document(text: Column, schema: DataType, select: Callable[[Column], Column]) -> Column:
+def json_document(
+    text: Column, schema: StructType | ArrayType, select: Callable[[Column], Column]
+) -> Column:
     """`select` of the strictly parsed text in one expression; null if there is no whole value."""
 
     def selected(envelope: Column) -> Column:
-        value = whole_value(envelope)
+        value = _whole_value(envelope)
         return F.when(value.isNotNull(), select(value))
 
     # The one-element array binds the envelope, so that it is parsed once for all its uses.
@@ -51,3 +67,35 @@ def json_document(text: Column, schema: DataType, select: Callable[[Column], Col
 def json_object(*members: Column | str) -> Column:
     """The columns as the text of a JSON object, null members included."""
     return F.to_json(F.struct(*members), KEEP_NULLS)
+
+
+def mark_literals(text: Column) -> Column:
+    """JSON text with every number and truth value turned into a marked string.
+
+    These pass unchanged through parsing and writing, until `restore_literals` turns them back.
+    """
+    return F.regexp_replace(text, _NEXT_LITERAL, f'$1"{_MARK}$2"')
+
+
+def marked_literal(literal: str) -> Column:
+    """The string that `restore_literals` turns into this number or truth value."""
+    return F.lit(_MARK + literal)
+
+
+def restore_literals(text: Column) -> Column:
+    """Undo `mark_literals` in JSON text, or in one member that was read from it as text."""
+    return F.replace(F.regexp_replace(text, f'"{_MARK}([^"]++)"', "$1"), F.lit(_MARK))
+
+
+def _with_seal(schema: DataType) -> tuple[DataType, str]:
+    """The schema with room for the mark, and a value of that schema which carries it."""
+    if isinstance(schema, ArrayType):
+        element, seal = _with_seal(schema.elementType)
+        return ArrayType(element), f"[{seal}]"
+    return struct_of(schema, **{_MARK: BooleanType()}), f'{{"{_MARK}":true}}'
+
+
+def _whole_value(envelope: Column) -> Column:
+    values = envelope[_MARK]
+    is_sealed = F.get(values, 1)[_MARK].cast(TEXT).contains("true")
+    return F.when(is_sealed & envelope["error"].isNull(), F.get(values, 0))

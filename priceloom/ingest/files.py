@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from priceloom.functions.documents import json_document
+from priceloom.functions.documents import json_document, mark_literals, restore_literals
 from priceloom.operators.relational import with_column_once
 from priceloom.schemas import TEXT, struct_of
 
@@ -31,13 +31,15 @@ def with_file_outcome(files: DataFrame) -> DataFrame:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of files that are ok, with `record_no`, `item_id` and `raw_json`.
 
-    `raw_json` is the record as it came: unknown and null members stay, numbers stay numbers.
+    `raw_json` is the record as it came: unknown and null members stay, numbers keep their digits.
     """
-    elements = F.posexplode(F.from_json("file_text", ArrayType(TEXT))).alias("place", "raw_json")
-    records = files.select("*", elements).drop("file_text")
+    elements = F.from_json(mark_literals(F.col("file_text")), ArrayType(TEXT))
+    records = files.select("*", F.posexplode(elements).alias("place", "raw_json")).drop("file_text")
+    item_id = F.from_json("raw_json", struct_of(item_id=TEXT))["item_id"]
     return records.withColumns(
         {
             "record_no": F.col("place").cast("long") + 1,
-            "item_id": F.from_json("raw_json", struct_of(item_id=TEXT))["item_id"],
+            "item_id": restore_literals(item_id),
+            "raw_json": restore_literals(F.col("raw_json")),
         }
     ).drop("place")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.functions import cleaning
-from priceloom.functions.documents import parsed_envelope, whole_value
+from priceloom.functions.documents import parsed_envelope, whole_object
 from priceloom.operators.relational import first_per_key, with_column_once
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING, LISTING_KEY, MONEY, QUARANTINE_TABLE, RECORD
@@ -20,7 +20,7 @@ def with_record(raw: DataFrame, *members: str) -> DataFrame:
     """
     schema = StructType([RECORD[name] for name in members]) if members else RECORD
     parsed = with_column_once(raw, "record", parsed_envelope(F.col("raw_json"), schema))
-    return parsed.withColumn("record", whole_value(F.col("record")))
+    return parsed.withColumn("record", whole_object(F.col("record")))
 
 
 def with_amounts(records: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:

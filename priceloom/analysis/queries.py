@@ -1,5 +1,8 @@
 """The analyses as named reports on a data folder, with their usual parameters."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analysis import (
@@ -11,12 +14,34 @@ from priceloom.analysis import (
     items,
     overview,
     relisting,
+    sales,
+    selection,
     sketches,
     slices,
     titles,
     trends,
 )
-from priceloom.sources.datasets import read_listings, scan_raw
+from priceloom.analysis.selection import Selection
+from priceloom.sources.datasets import (
+    read_item_endings,
+    read_listings,
+    read_numbered_listings,
+    scan_raw,
+)
+
+SAVED_SELECTIONS = {
+    "all": Selection(),
+    "january": Selection(
+        categories=("Gadgets", "House & Yard"),
+        first_date=date(2026, 1, 1),
+        last_date=date(2026, 1, 31),
+    ),
+    "resale": Selection(conditions=("Used", "Refurbished"), locations=("CN", "GB", None)),
+    "one_day": Selection(
+        buckets=("High",), first_date=date(2026, 2, 3), last_date=date(2026, 2, 3)
+    ),
+    "stargazing": Selection(categories=("Stargazing",)),
+}
 
 
 def rank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +99,19 @@ def measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.measures_by_slice(read_listings(spark, data_dir))
 
 
+def selection_cards(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
+) -> DataFrame:
+    """Every card of both dashboard pages, under each saved selection of the filters."""
+    return selection.selection_cards(read_listings(spark, data_dir), selections)
+
+
+def sold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ended listings sold, for how much and how fast, per category and month."""
+    listings = read_numbered_listings(spark, data_dir)
+    return sales.sold_prices(read_item_endings(spark, data_dir), listings)
+
+
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the dashboard's filters can offer."""
     return slices.slicer_values(read_listings(spark, data_dir))

@@ -6,10 +6,10 @@ from collections.abc import Callable
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from priceloom.analysis.slices import SLICERS
 from priceloom.cli import commands
 from priceloom.ingest.pages import RECORDS_PER_CATEGORY
 from priceloom.reports import REPORTS, purpose
-from priceloom.rules import CURRENT_RULES
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -38,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(commands.daily, _pages, _warehouse, _rules)
     command(commands.extract, _pages, _warehouse)
+    command(commands.hand_over, _pages).add_argument("outbox", help="folder for the files")
     command(commands.load_extracts, _warehouse).add_argument(
         "runs", nargs="*", type=int, help="run ids (default: all)"
     )
@@ -50,7 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--days-per-step", type=int, default=7, metavar="N"
     )
     command(commands.backfill, _dates, _warehouse, _raw, _rules)
-    command(commands.rebuild, _warehouse, _raw, _rules)
+    command(commands.rebuild, _warehouse, _raw, _rules).add_argument(
+        "--discard-history", action="store_true", help="rebuild even if imported rows are lost"
+    )
     command(commands.repair, _warehouse, _rules)
     command(commands.import_history, _warehouse).add_argument(
         "listings", help="Parquet export of an existing clean table"
@@ -58,12 +61,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.publish, _warehouse).add_argument(
         "products", nargs="+", choices=commands.PRODUCTS
     )
+    command(commands.export, _warehouse).add_argument("target", help="the folder that tools read")
     command(commands.merge_current, _dates, _warehouse)
     command(commands.select, _dates, _warehouse, _output).add_argument("categories", nargs="+")
+    command(commands.cards, _warehouse, _filters, _output)
     command(commands.train_prices, _model, _warehouse)
     command(commands.score_prices, _model, _dates, _warehouse, _output)
     command(commands.stream, _stream, _warehouse, _rules)
-    command(commands.report, _report, _output)
+    command(commands.report, _report, _filters, _rules, _output)
     command(commands.sql, _warehouse, _output).add_argument("query")
     command(commands.compact, _warehouse)
     return parser
@@ -101,10 +106,8 @@ def _raw(parser: argparse.ArgumentParser) -> None:
 
 def _rules(parser: argparse.ArgumentParser) -> None:
     rules = parser.add_argument_group("cleaning rules")
-    rules.add_argument("--mid-from", type=_amount, default=CURRENT_RULES.mid_from, metavar="PRICE")
-    rules.add_argument(
-        "--high-from", type=_amount, default=CURRENT_RULES.high_from, metavar="PRICE"
-    )
+    rules.add_argument("--mid-from", type=_amount, metavar="PRICE")
+    rules.add_argument("--high-from", type=_amount, metavar="PRICE")
     rules.add_argument(
         "--condition",
         action="append",
@@ -114,6 +117,15 @@ def _rules(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _filters(parser: argparse.ArgumentParser) -> None:
+    filters = parser.add_argument_group("filters", "Repeat for several values; NULL means null.")
+    for name in SLICERS:
+        option = f"--{name.replace('_', '-')}"
+        filters.add_argument(option, action="append", type=_text_or_null, metavar="VALUE")
+    filters.add_argument("--first-date", **_DATE)
+    filters.add_argument("--last-date", **_DATE)
+
+
 def _dates(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--first-date", required=True, **_DATE)
     parser.add_argument("--last-date", required=True, **_DATE)
@@ -156,6 +168,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _text_or_null(text: str) -> str | None:
+    return None if text == "NULL" else text
+
+
 def _amount(text: str) -> Decimal:
     try:
         return Decimal(text)

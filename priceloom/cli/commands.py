@@ -1,5 +1,6 @@
 """What each subcommand does. A function's name and docstring are the command's name and help."""
 
+import inspect
 from argparse import Namespace
 
 from pyspark.ml import PipelineModel
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 
 from priceloom import schemas
 from priceloom.analysis import slices
+from priceloom.analysis.selection import Selection, selection_cards
 from priceloom.functions.clock import utc_today
 from priceloom.models import fair_price
 from priceloom.plans import clean_load, raw_load
 from priceloom.plans import publish as publishing
 from priceloom.plans.daily import backlog_steps, run_daily
-from priceloom.plans.extract import current_extracts
 from priceloom.plans.extract import extract as run_extract
+from priceloom.plans.hand_over import write_run_files
 from priceloom.plans.repair import repair as run_repair
 from priceloom.reports import REPORTS
-from priceloom.rules import CURRENT_RULES, CleaningRules
-from priceloom.sources.datasets import with_load_date
-from priceloom.sources.inbox import read_inbox, watch_inbox, watch_parquet
+from priceloom.rules import CleaningRules
+from priceloom.sources.datasets import only_listings, with_load_date
+from priceloom.sources.folders import Folder
+from priceloom.sources.inbox import read_inbox, watch_parquet
 from priceloom.sources.table import Table
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming import loads, monitors
@@ -49,10 +52,16 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     print(run_extract(pages, categories, _warehouse(spark, args), args.records_per_category))
 
 
+def hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Write each run of saved search pages as one JSON array file that load-raw accepts."""
+    outbox = Folder(spark, args.outbox)
+    print(write_run_files(*_search_results(spark, args), outbox, args.records_per_category))
+
+
 def load_extracts(spark: SparkSession, args: Namespace) -> None:
     """Append the records of extracted runs to the raw table, each run once."""
     warehouse = _warehouse(spark, args)
-    records = current_extracts(warehouse)
+    records = warehouse.extracts.read()
     chosen = records.where(F.col("run_id").isin(args.runs)) if args.runs else records
     print(raw_load.load_extracts(chosen, warehouse))
 
@@ -95,11 +104,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Make the clean table anew from the whole raw history.
 
-    Imported history has no raw rows and is not part of the new table. To build beside the
-    table in use, add --location listings=FOLDER.
+    Imported history has no raw rows and would be lost, so a table that holds any is refused.
+    To build beside the table in use, add --location listings=FOLDER.
     """
     warehouse = _warehouse(spark, args)
-    print(clean_load.rebuild(_raw(warehouse, args), warehouse, _rules(args)))
+    print(clean_load.rebuild(_raw(warehouse, args), warehouse, _rules(args), args.discard_history))
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -108,9 +117,9 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def import_history(spark: SparkSession, args: Namespace) -> None:
-    """Start the clean table from the export of an existing one."""
-    listings = spark.read.schema(schemas.LISTINGS).parquet(args.listings)
-    print(f"{clean_load.import_history(listings, _warehouse(spark, args)).count()} rows imported")
+    """Start the clean table from the export of an existing one, keeping its ids."""
+    listings = spark.read.schema(schemas.NUMBERED_LISTINGS).parquet(args.listings)
+    print(f"{clean_load.import_history(listings, _warehouse(spark, args))} rows imported")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +134,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
             print(f"daily_summary: {len(publishing.refresh_daily_summary(warehouse))} dates redone")
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Keep the clean table and the dashboard's tables as plain Parquet at fixed paths."""
+    warehouse = _warehouse(spark, args)
+    _existing(warehouse.clean)
+    print(f"{len(publishing.export(warehouse, Folder(spark, args.target)))} snapshot dates copied")
+
+
 def merge_current(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of snapshot dates into the table of each item's latest state."""
     warehouse = _warehouse(spark, args)
@@ -139,6 +155,12 @@ def select(spark: SparkSession, args: Namespace) -> None:
     _emit(slices.selection_figures(listings, args.categories, *dates), args)
 
 
+def cards(spark: SparkSession, args: Namespace) -> None:
+    """Give every card of both dashboard pages under a selection of the filters."""
+    listings = _existing(_warehouse(spark, args).clean).read()
+    _emit(selection_cards(listings, {"": _selection(args)}).drop("selection"), args)
+
+
 def train_prices(spark: SparkSession, args: Namespace) -> None:
     """Train the fair price model on the clean table, and store it in a new folder."""
     model = fair_price.train(fair_price.first_offers(_warehouse(spark, args).clean.read()))
@@ -168,7 +190,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
     match args.job:
         case "load-raw":
-            query = loads.load_raw(watch_inbox(spark, args.inbox, args.files_per_batch), *job)
+            query = loads.load_raw(args.inbox, *job, args.files_per_batch)
         case "load-clean":
             query = loads.load_clean(arriving(schemas.RAW_LISTINGS), *job, _rules(args))
         case "drop-repeats":
@@ -186,8 +208,18 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a named analysis, audit, model or trial run."""
-    _emit(REPORTS[args.name](spark, args.data), args)
+    """Run a named analysis, audit, model or trial run.
+
+    The filters choose the rows of the clean table that it sees. The cleaning rules are the ones
+    whose effect rule_change_impact shows.
+    """
+    run, options = REPORTS[args.name], {}
+    if (args.mid_from, args.high_from, args.condition) != (None, None, None):
+        if "rules" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} takes no cleaning rules")
+        options["rules"] = _rules(args)
+    with only_listings(_selection(args).condition()):
+        _emit(run(spark, args.data, **options), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -219,8 +251,17 @@ def _existing(table: Table) -> Table:
 
 
 def _rules(args: Namespace) -> CleaningRules:
-    conditions = tuple(args.condition or CURRENT_RULES.conditions)
-    return CleaningRules(args.mid_from, args.high_from, conditions)
+    given = {
+        "mid_from": args.mid_from,
+        "high_from": args.high_from,
+        "conditions": args.condition and tuple(args.condition),
+    }
+    return CleaningRules(**{name: rule for name, rule in given.items() if rule is not None})
+
+
+def _selection(args: Namespace) -> Selection:
+    choices = (args.category, args.item_condition, args.seller_location, args.price_bucket)
+    return Selection(*choices, args.first_date, args.last_date)
 
 
 def _categories(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -243,6 +284,9 @@ def _snapshots(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
+    if args.format == "csv":
+        lists = (name for name, kind in rows.dtypes if kind.startswith("array"))
+        rows = rows.withColumns({name: F.to_json(name) for name in lists})
     if args.output:
         options = {"header": "true", "escape": '"', "ignoreNullFields": "false"}
         rows.write.format(args.format).options(**options).save(args.output)

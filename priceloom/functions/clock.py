@@ -18,12 +18,13 @@ def utc_now() -> Column:
     return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast(MOMENT)
 
 
+def iso_moment(moment: Column) -> Column:
+    """A zoneless timestamp as `YYYY-MM-DDTHH:MM:SS.ffffff`."""
+    text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
+
+
 def hour_start(moment: Column) -> Column:
     """The beginning of the clock hour of a zoneless timestamp."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast(MOMENT))
-
-
-def as_instant(moment: Column) -> Column:
-    """A zoneless UTC timestamp as the instant that watermarks require."""
-    epoch = F.lit("1970-01-01").cast(MOMENT)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, moment))

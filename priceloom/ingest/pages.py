@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from priceloom.functions.documents import json_document
+from priceloom.functions.clock import iso_moment
+from priceloom.functions.documents import (
+    json_document,
+    json_object,
+    mark_literals,
+    marked_literal,
+    restore_literals,
+)
 from priceloom.operators.relational import with_column_once
 from priceloom.operators.running import running_totals
-from priceloom.schemas import PAGE_KEY, PULL_KEY, SEARCH_ITEM, TEXT, struct_of
+from priceloom.schemas import PAGE_KEY, PULL_KEY, RECORD, SEARCH_ITEM, TEXT, struct_of
 
 # The search service's items per page and requests per day, and the records kept per pull.
 PAGE_SIZE = 200
@@ -118,8 +125,20 @@ def flatten_pages(pages: DataFrame, selected: DataFrame) -> DataFrame:
     """One uncleaned flat record per item that `select_pages` kept.
 
     `record_no` counts from 1 within the pull, and `run_record_no` within the run, whose pulls
-    follow each other in pull order.
+    follow each other in pull order. All members are text, and numbers keep their own digits.
     """
+    return _flattened(pages, selected, no_options=F.lit("0"))
+
+
+def record_texts(pages: DataFrame, selected: DataFrame) -> DataFrame:
+    """The records of `flatten_pages` as `raw_json`, in which numbers are numbers again."""
+    marked = pages.withColumn("response_body", mark_literals(F.col("response_body")))
+    text = restore_literals(json_object(*RECORD.names)).alias("raw_json")
+    records = _flattened(marked, selected, no_options=marked_literal("0"))
+    return records.select("run_id", "run_record_no", text)
+
+
+def _flattened(pages: DataFrame, selected: DataFrame, no_options: Column) -> DataFrame:
     kept = selected.where(F.col("kept") > 0)
     # The bodies are shuffled once, to drop their copies, and are joined where they land.
     placed = kept.join(_pull_starts(kept), list(PULL_KEY)).hint("shuffle_hash")
@@ -130,18 +149,19 @@ def flatten_pages(pages: DataFrame, selected: DataFrame) -> DataFrame:
     item, options = F.col("item"), F.col("item.shippingOptions")
     record_no = F.col("records_before") + F.col("place") + 1
     first_cost = F.get(options, 0)["shippingCost"]["value"]
+    shipping_cost = F.when(F.array_size(options) > 0, first_cost).otherwise(no_options)
     return items.select(
         item["itemId"].alias("item_id"),
         item["title"].alias("listing_title"),
         "category",
         item["price"]["value"].alias("price"),
         item["price"]["currency"].alias("currency"),
-        F.when(F.array_size(options) > 0, first_cost).otherwise("0").alias("shipping_cost"),
+        shipping_cost.alias("shipping_cost"),
         item["condition"].alias("condition"),
         item["itemLocation"]["country"].alias("seller_location"),
         item["itemCreationDate"].alias("item_creation_date"),
         F.col("fetched_at").cast("date").cast(TEXT).alias("snapshot_date"),
-        F.translate(F.col("fetched_at").cast(TEXT), " ", "T").alias("scraped_at"),
+        iso_moment(F.col("fetched_at")).alias("scraped_at"),
         record_no.alias("record_no"),
         (F.col("pull_start") + record_no).alias("run_record_no"),
         "run_id",

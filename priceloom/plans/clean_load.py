@@ -7,7 +7,7 @@ DataFrame with `raw_id`, `raw_json` and `load_date`.
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.clock import utc_now
 from priceloom.ingest.records import clean_records, first_sightings, rejected_records
-from priceloom.operators.relational import distinct_dates
+from priceloom.operators.relational import distinct_dates, first_per_key
+from priceloom.plans.listing_ids import reserve_through, with_listing_ids
 from priceloom.rules import CURRENT_RULES, CleaningRules
-from priceloom.schemas import LISTING, LISTING_KEY, LISTINGS
-from priceloom.sources.scratch import cached
+from priceloom.schemas import LISTING, LISTING_KEY, NUMBERED_LISTINGS
+from priceloom.sources.scratch import cached, job_scratch, materialize
 from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
 
@@ -40,17 +41,23 @@ class CleanLoad:
 class _Batch:
     """Cleaned raw rows, parsed once, with their counts and the dates they touch."""
 
+    warehouse: Warehouse
     records: DataFrame
     raw_rows: int
     skipped_rows: int
     snapshot_dates: list[date]
-    load_dates: list[date]
+    raw_ids: dict[date, range]
+
+    @property
+    def load_dates(self) -> list[date]:
+        return list(self.raw_ids)
 
     def listings(self, order: Sequence[str] = ("raw_id",)) -> DataFrame:
-        """The first valid row of each key, stamped with the time of this load."""
+        """The first valid row of each key, with a new id and the time of this load."""
         columns = [*LISTING.names, "raw_id", "load_date"]
         values = [name for name in columns if name not in (*LISTING_KEY, *order)]
-        return first_sightings(self.records, values, order).withColumn("scraped_at", utc_now())
+        firsts = first_sightings(self.records, values, order).withColumn("scraped_at", utc_now())
+        return with_listing_ids(firsts, self.raw_ids, self.raw_rows, self.warehouse)
 
     def report(self, inserted_rows: int) -> CleanLoad:
         """Log and return the counters of the load."""
@@ -60,12 +67,24 @@ class _Batch:
         return load
 
 
-def import_history(listings: DataFrame, warehouse: Warehouse) -> Written:
-    """Start an empty clean table from the export of an existing one."""
+def import_history(listings: DataFrame, warehouse: Warehouse) -> int:
+    """Start an empty clean table from the export of an existing one; return the rows stored.
+
+    Rows keep every value, `listing_id` too if the export has it, and later loads number on from
+    there. Of rows that share a key, the lowest id stays. Importing again changes nothing, but
+    further history is refused, because its ids may have been given away.
+    """
+    if "listing_id" not in listings.columns:
+        listings = listings.withColumn("listing_id", F.lit(None).cast("long"))
     if warehouse.clean.commits():
+        if listings.join(warehouse.clean.read(), list(LISTING_KEY), "left_anti").isEmpty():
+            return 0
         raise FileExistsError(f"{warehouse.clean.folder.path} already holds a clean table")
+
+    reserve_through(listings.agg(F.zeroifnull(F.max("listing_id"))).first()[0], warehouse)
+    history = first_per_key(listings.select(*NUMBERED_LISTINGS.names), LISTING_KEY, ["listing_id"])
     no_lineage = {"raw_id": F.lit(None), "load_date": F.lit(None)}
-    return warehouse.clean.append(listings.select(*LISTINGS.names).withColumns(no_lineage))
+    return warehouse.clean.append(history.withColumns(no_lineage)).count()
 
 
 def load_day(
@@ -112,11 +131,26 @@ def catch_up_from(
 
 
 def rebuild(
-    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = CURRENT_RULES
+    raw: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = CURRENT_RULES,
+    discard_history: bool = False,
 ) -> CleanLoad:
-    """Make the clean table anew from the whole raw history, under the given rules."""
-    with _screened(raw, warehouse, rules) as batch:
-        return batch.report(warehouse.clean.replace(batch.listings()).count())
+    """Make the clean table anew from the whole raw history, under the given rules.
+
+    Keys that were stored before keep their ids. Imported rows have no raw rows and would be
+    lost, so a table that holds any is refused unless told to `discard_history`.
+    """
+    stored = warehouse.clean.read()
+    if not (discard_history or stored.where(F.col("raw_id").isNull()).isEmpty()):
+        raise FileExistsError(
+            f"{warehouse.clean.folder.path} holds imported rows that a rebuild would lose"
+        )
+    with _screened(raw, warehouse, rules, is_large=True) as batch:
+        old_ids = stored.select(*LISTING_KEY, F.col("listing_id").alias("old_id"))
+        listings = batch.listings().join(old_ids, list(LISTING_KEY), "left")
+        listings = listings.withColumn("listing_id", F.coalesce("old_id", "listing_id"))
+        return batch.report(warehouse.clean.replace(listings).count())
 
 
 def backfill(
@@ -129,7 +163,7 @@ def backfill(
     """Reprocess a range of load dates, replacing stored rows of the same key and adding the rest.
 
     Only the snapshot dates that the range touches are rewritten, and all in one commit. A
-    replaced row keeps the time at which its key was first stored, and counts as inserted.
+    replaced row keeps its id and the time at which it was first stored, and counts as inserted.
     """
     if first_date > last_date:
         raise ValueError("the first load date is after the last")
@@ -140,8 +174,9 @@ def backfill(
         values = F.struct(*(name for name in reprocessed.columns if name not in key))
         old = warehouse.clean.read(batch.snapshot_dates).select(*key, values.alias("old"))
         new = reprocessed.select(*key, values.alias("new"))
-        first_stored = F.coalesce("old.scraped_at", "new.scraped_at")
-        latest = F.coalesce("new", "old").withField("scraped_at", first_stored)
+        latest = F.coalesce("new", "old")
+        for name in ("listing_id", "scraped_at"):
+            latest = latest.withField(name, F.coalesce(f"old.{name}", f"new.{name}"))
         merged = old.join(new, key, "full").select(*key, latest.alias("latest"))
         written = warehouse.clean.replace_partitions(merged.select(*key, "latest.*"))
         return batch.report(written.read().where(in_range).count())
@@ -154,21 +189,35 @@ def quarantine(raw: DataFrame, warehouse: Warehouse) -> int:
 
 
 @contextmanager
-def _screened(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules) -> Iterator[_Batch]:
-    """Clean the rows, keep them at hand while the job runs, and quarantine the invalid ones."""
+def _screened(
+    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules, is_large: bool = False
+) -> Iterator[_Batch]:
+    """Clean the rows, keep them at hand while the job runs, and quarantine the invalid ones.
+
+    A batch is kept by the executors, and one that `is_large` in the shared folder.
+    """
     is_valid = F.col("reason").isNull()
     rejected_json = F.when(~is_valid, F.col("raw_json")).alias("raw_json")
     columns = (*LISTING.names, "raw_id", "load_date", "reason", rejected_json)
-    with cached(clean_records(raw, rules).select(*columns)) as records:
-        census = records.agg(
-            F.count("*"),
-            F.count("reason"),
-            F.collect_set(F.when(is_valid, F.col("snapshot_date"))),
-            F.collect_set("load_date"),
+    cleaned = clean_records(raw, rules).select(*columns)
+    with job_scratch(), nullcontext(materialize(cleaned)) if is_large else cached(cleaned) as rows:
+        days = rows.groupBy("load_date").agg(
+            F.count("*").alias("rows"),
+            F.count("reason").alias("skipped"),
+            F.collect_set(F.when(is_valid, F.col("snapshot_date"))).alias("snapshot_dates"),
+            F.min("raw_id").alias("first_id"),
+            F.max("raw_id").alias("last_id"),
+        ).collect()
+        batch = _Batch(
+            warehouse,
+            rows,
+            raw_rows=sum(day.rows for day in days),
+            skipped_rows=sum(day.skipped for day in days),
+            snapshot_dates=sorted({seen for day in days for seen in day.snapshot_dates}),
+            raw_ids={day.load_date: range(day.first_id, day.last_id + 1) for day in days},
         )
-        batch = _Batch(records, *census.first())
         if batch.skipped_rows:
-            _quarantine(records, batch.load_dates, warehouse)
+            _quarantine(rows, batch.load_dates, warehouse)
         yield batch
 
 

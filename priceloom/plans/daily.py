@@ -14,7 +14,8 @@ from priceloom.plans.clean_load import CleanLoad, catch_up
 from priceloom.plans.extract import Extraction, extract
 from priceloom.plans.raw_load import RawLoad
 from priceloom.rules import CURRENT_RULES, CleaningRules
-from priceloom.sources.scratch import materialize
+from priceloom.sources.scratch import cached, job_scratch, scratch_folder
+from priceloom.sources.table import Table
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -58,15 +59,22 @@ def backlog_steps(
     """
     if days_per_step < 1:
         raise ValueError("a step must take at least one day")
-    offered = materialize(raw_load.as_deliveries(files))
-    intake = raw_load.register(offered, warehouse)
-    dates = distinct_dates(intake.waiting, "load_date")
-    if not dates:
-        yield catch_up(warehouse, rules)
-    for start in range(0, len(dates), days_per_step):
-        in_step = F.col("load_date").isin(dates[start : start + days_per_step])
-        yield intake.append(split_records(intake.awaited(offered).where(in_step)), warehouse)
-        yield catch_up(warehouse, rules)
+    folder = scratch_folder(warehouse.spark, "backlog")
+    try:
+        # The waiting files are copied once, by load date, so that a step reads only its own.
+        with job_scratch(), cached(raw_load.as_deliveries(files)) as offered:
+            intake = raw_load.register(offered, warehouse)
+            dates, awaited = distinct_dates(intake.waiting, "load_date"), intake.awaited(offered)
+            backlog = Table(folder, awaited.schema, partition_by="load_date")
+            backlog.append(awaited)
+        if not dates:
+            yield catch_up(warehouse, rules)
+        for start in range(0, len(dates), days_per_step):
+            in_step = backlog.read(dates[start : start + days_per_step])
+            yield intake.append(split_records(in_step), warehouse)
+            yield catch_up(warehouse, rules)
+    finally:
+        folder.remove()
 
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:

@@ -54,19 +54,10 @@ def extract(
     written = warehouse.extracts.append(records)
 
     pulls = summarize_pulls(selected).withColumn("extraction", number)
-    other_runs = warehouse.pull_report.read().join(pulls, "run_id", "left_anti")
-    report = warehouse.pull_report.replace(pulls.unionByName(other_runs)).read()
-
     is_dry = F.col("stop_reason") == "empty"
-    counts = report.where(F.col("extraction") == number).agg(
+    counts = warehouse.pull_report.append(pulls).read().agg(
         F.zeroifnull(F.sum("records")), F.count("*"), F.count_if(~is_dry), F.count_if(is_dry)
     )
     extraction = Extraction(*counts.first(), written.read())
     log.info("%s", extraction)
     return extraction
-
-
-def current_extracts(warehouse: Warehouse) -> DataFrame:
-    """The records of every run as it was last extracted."""
-    records, report = warehouse.extracts.read(), warehouse.pull_report.read()
-    return records.join(report, ["run_id", "extraction"], "left_semi").select(*records.columns)

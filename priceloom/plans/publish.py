@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from priceloom.analysis import categories, category_page, items, overview
 from priceloom.operators.relational import join_groups
+from priceloom.sources.fixed_files import publish_slices, publish_table
+from priceloom.sources.folders import Folder
 from priceloom.sources.scratch import job_scratch
 from priceloom.sources.table import Written
 from priceloom.sources.warehouse import Warehouse
@@ -64,10 +66,32 @@ def refresh_daily_summary(warehouse: Warehouse) -> list[str]:
 def merge_current_listings(snapshots: DataFrame, warehouse: Warehouse) -> Written:
     """Merge a batch of snapshots into the table of each item's latest state.
 
-    The merge keeps extremes only, so late and repeated batches give the same table.
+    Only the states of the batch's own items are written. The table merges them with the earlier
+    ones when it is read or compacted, by extremes, so late and repeated batches change nothing.
     """
-    table = warehouse.current_listings
-    return table.replace(items.merge_states(items.as_states(snapshots).unionByName(table.read())))
+    return warehouse.current_listings.append(items.merge_states(items.as_states(snapshots)))
+
+
+@job_scratch()
+def export(warehouse: Warehouse, target: Folder, with_pages: bool = True) -> list[str]:
+    """Bring plain Parquet copies of the tables in `target` up to date; return the dates redone.
+
+    `listings` gets the clean table, of which only the snapshot dates written since the last
+    export are copied. `with_pages` adds a folder for each table of both dashboard pages. An
+    export that stopped is completed by the next one. A target serves one clean table.
+    """
+    clean, exported = warehouse.clean, target / "_exported"
+    version, done = clean.latest().version, max(map(int, exported.names("*")), default=0)
+    touched = clean.changed_since(done)
+    if version > done:
+        unchanged = set(clean.changed_since(0)) - set(touched)
+        publish_slices(clean.read(touched), target / "listings", "snapshot_date", unchanged)
+        (exported / str(version)).create()
+    if with_pages:
+        for page in (overview, category_page):
+            for name, rows in page.page_tables(clean.read()).items():
+                publish_table(rows, target / name)
+    return touched
 
 
 def _publish(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, Written]:

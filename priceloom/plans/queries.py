@@ -6,22 +6,30 @@ what the job stored.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.analysis import slices
-from priceloom.plans import clean_load, daily, extract, publish, repair
+from priceloom.functions import measures
+from priceloom.ingest.records import with_record
+from priceloom.plans import clean_load, daily, extract, hand_over, publish, raw_load, repair
 from priceloom.schemas import DATE, LISTING, LISTING_KEY, MOMENT
 from priceloom.sources.datasets import (
     read_categories,
     read_listings,
+    read_numbered_listings,
     read_pages,
     read_raw,
     scan_raw,
 )
+from priceloom.sources.inbox import read_inbox
+from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
+_BACKFILL_FROM, _BACKFILL_TO = date(2026, 1, 19), date(2026, 1, 25)
+
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write extract files from the saved search pages, and read their records back."""
@@ -43,6 +51,31 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hand_over_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON array file per run, and return what the raw loader makes of the files."""
+    warehouse = Warehouse.temporary(spark)
+    outbox = warehouse.folder("outbox")
+    hand_over.write_run_files(read_pages(spark, data_dir), read_categories(spark, data_dir), outbox)
+    raw_load.load_files(read_inbox(spark, outbox.path), warehouse)
+    return with_record(warehouse.raw.read(), "category", "snapshot_date").select(
+        F.col("file_id").alias("run_id"),
+        "record_no",
+        "item_id",
+        "record.category",
+        F.col("record.snapshot_date").cast(DATE).alias("snapshot_date"),
+        "raw_json",
+    )
+
+
+def import_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with its serial ids, after an import and two loads that number on."""
+    warehouse, raw = _with_history(spark, data_dir), read_raw(spark, data_dir)
+    latest = F.lit(_latest_load_date(spark, data_dir))
+    for in_run in (F.col("load_date") < latest, F.col("load_date") == latest):
+        clean_load.catch_up_from(raw.where(in_run), Warehouse(spark, warehouse.root.path))
+    return warehouse.clean.read().select(*LISTING_KEY, "listing_id", "category", "price", "raw_id")
+
+
 def transform_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the daily load of the latest load date."""
     warehouse = _with_history(spark, data_dir)
@@ -68,8 +101,8 @@ def rebuild_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
-    first_date: date = date(2026, 1, 19),
-    last_date: date = date(2026, 1, 25),
+    first_date: date = _BACKFILL_FROM,
+    last_date: date = _BACKFILL_TO,
 ) -> DataFrame:
     """The clean table after a backfill, each row marked as inserted, replaced or kept."""
     warehouse = _with_history(spark, data_dir)
@@ -103,6 +136,33 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantine.read()
 
 
+def publish_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds at the exported path after each kind of change."""
+    warehouse, raw = Warehouse.temporary(spark), read_raw(spark, data_dir)
+    history, target = read_numbered_listings(spark, data_dir), warehouse.folder("exported")
+    stages = {
+        "import": lambda: clean_load.import_history(history, warehouse),
+        "load": lambda: _load_latest_day(spark, data_dir, warehouse),
+        "backfill": lambda: clean_load.backfill(raw, warehouse, _BACKFILL_FROM, _BACKFILL_TO),
+        "repair": lambda: repair.repair(warehouse),
+        "compact": warehouse.clean.compact,
+    }
+    figures = []
+    for stage, run in stages.items():
+        run()
+        # A compaction changes no value, and so no table of the dashboard.
+        publish.export(warehouse, target, with_pages=stage != "compact")
+        found = spark.read.parquet((target / "listings").path)
+        days = found.groupBy(F.lit(stage).alias("stage"), "snapshot_date").agg(
+            measures.total_listings(),
+            F.count_distinct("item_id").alias("distinct_items"),
+            *(F.zeroifnull(F.sum(name)).alias(f"{name}_sum") for name in ("price", "total_price")),
+            F.count_if(measures.is_high_priced()).alias("high_listings"),
+        )
+        figures.append(materialize(days))
+    return reduce(DataFrame.union, figures)
+
+
 def overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the market overview page, and return its headline figures."""
     tables = publish.publish_overview(read_listings(spark, data_dir), Warehouse.temporary(spark))
@@ -144,12 +204,14 @@ def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    clean_load.import_history(read_listings(spark, data_dir), warehouse)
+    clean_load.import_history(read_numbered_listings(spark, data_dir), warehouse)
     return warehouse
 
 
+def _latest_load_date(spark: SparkSession, data_dir: str) -> date | None:
+    return scan_raw(spark, data_dir).agg(F.max("load_date")).first()[0]
+
+
 def _load_latest_day(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
-    raw = scan_raw(spark, data_dir)
-    run_date = raw.agg(F.max("load_date")).first()[0]
-    if run_date:
-        clean_load.load_day(raw, warehouse, run_date)
+    if run_date := _latest_load_date(spark, data_dir):
+        clean_load.load_day(scan_raw(spark, data_dir), warehouse, run_date)

@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from priceloom.functions.clock import utc_now
 from priceloom.functions.documents import json_object
 from priceloom.ingest.files import split_records, with_file_outcome
-from priceloom.operators.relational import overall
+from priceloom.operators.relational import first_per_key, join_groups, overall
 from priceloom.operators.running import running_total_by_range
-from priceloom.schemas import RECORD, TEXT
+from priceloom.schemas import RECORD
 from priceloom.sources.datasets import with_load_date
 from priceloom.sources.scratch import cached, job_scratch, lookup, materialize
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What tells apart the files of one offer, which may hold several deliveries of a file id.
+_OFFERED_FILE = ("file_id", "file_path")
+_LOAD_ORDER = ("loaded_at", "arrival", "file_id", "file_path")
+
 
 @dataclass(frozen=True)
 class RawLoad:
@@ -44,8 +48,8 @@ class Intake:
     waiting: DataFrame
 
     def awaited(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `file_id` is waiting, each with its ledger entry."""
-        return rows.join(self.waiting, "file_id")
+        """The rows of the offered files that are waiting, each with its ledger entry."""
+        return join_groups(rows, self.waiting, _OFFERED_FILE)
 
     def append(self, records: DataFrame, warehouse: Warehouse) -> RawLoad:
         """Append `awaited` records to raw, in one commit."""
@@ -59,8 +63,9 @@ class Intake:
 def load_files(files: DataFrame, warehouse: Warehouse) -> RawLoad:
     """Append every record of every readable file that has not been loaded before.
 
-    `files` has a unique `file_id`, `file_text`, `loaded_at` (null for now) and optionally
-    `file_path`. Records are neither validated nor deduplicated.
+    `files` has `file_id`, `file_text`, `loaded_at` (null for now), and optionally `file_path` and
+    `written_at`, which orders files of one load time. Files that share an id must differ in
+    their path. Records are neither validated nor deduplicated.
     """
     with job_scratch(), cached(as_deliveries(files)) as offered:
         intake = register(offered, warehouse)
@@ -71,15 +76,16 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
     """Append the records that `extract` wrote, each run as one file with the run's id."""
     texts = extracts.select(
         F.col("run_id").alias("file_id"),
+        F.concat(F.lit(f"{warehouse.extracts.folder.path}#"), "extraction").alias("file_path"),
         F.col("run_record_no").alias("record_no"),
         "item_id",
         json_object(*RECORD.names).alias("raw_json"),
     )
     digest = F.bit_xor(F.xxhash64("record_no", "raw_json"))
     with job_scratch(), cached(texts) as records:
-        runs = records.groupBy("file_id").agg(
+        runs = records.groupBy(*_OFFERED_FILE).agg(
             _delivery("run", digest).alias("delivery"),
-            F.lit(warehouse.extracts.folder.path).alias("file_path"),
+            F.lit(0).alias("arrival"),
             utc_now().alias("loaded_at"),
             F.lit("ok").alias("outcome"),
             F.count("*").alias("record_count"),
@@ -90,19 +96,24 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> RawLoad:
 
 def as_deliveries(files: DataFrame) -> DataFrame:
     """The checked files with their text, as `register` takes them."""
-    file_path = F.col("file_path") if "file_path" in files.columns else F.lit(None).cast(TEXT)
-    return with_file_outcome(files).withColumns(
+    optional = {"file_path": "string", "written_at": "timestamp"}
+    absent = {n: F.lit(None).cast(kind) for n, kind in optional.items() if n not in files.columns}
+    return with_file_outcome(files.withColumns(absent)).withColumns(
         {
             "delivery": _delivery("file", F.xxhash64("file_text")),
-            "file_path": file_path,
+            "arrival": F.when(F.isnotnull("written_at"), F.struct("written_at", "file_path")),
             "loaded_at": F.coalesce("loaded_at", utc_now()),
         }
     )
 
 
 def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
-    """Enter the new ones among the offered deliveries in the ledger, without loading any."""
+    """Enter the new ones among the offered deliveries in the ledger, without loading any.
+
+    Of several files that make the same delivery, the first in load order stands for it.
+    """
     ledger = warehouse.deliveries.read()
+    offered = materialize(first_per_key(offered.drop("file_text"), ["delivery"], _LOAD_ORDER))
     earlier = ledger.select("delivery", F.col("loaded_at").cast("date").alias("entered_on"))
     compared = offered.join(earlier, "delivery", "left")
     is_new = F.col("entered_on").isNull()
@@ -110,7 +121,7 @@ def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
         F.count("*"),
         F.count_if(is_new),
         F.count_if(F.col("outcome") == "broken"),
-        F.collect_set("entered_on"),
+        F.collect_set(F.when(F.col("outcome") == "ok", F.col("entered_on"))),
     ).first()
     if unreadable:
         log.warning("%d unreadable files, see %s", unreadable, warehouse.deliveries.folder.path)
@@ -120,8 +131,9 @@ def register(offered: DataFrame, warehouse: Warehouse) -> Intake:
         entered = warehouse.deliveries.append(_with_raw_ids(compared.where(is_new), new, ledger))
         waiting = waiting.unionByName(entered.read())
     stamps = waiting.where(F.col("outcome") == "ok").select(
-        "file_id", "first_raw_id", F.col("loaded_at").alias("scraped_at")
+        "delivery", "first_raw_id", F.col("loaded_at").alias("scraped_at")
     )
+    stamps = stamps.join(offered.select("delivery", *_OFFERED_FILE), "delivery").drop("delivery")
     return Intake(files, unreadable, lookup(with_load_date(stamps)))
 
 
@@ -138,9 +150,7 @@ def _unfinished(entries: DataFrame, load_dates: list[date], warehouse: Warehouse
 
 def _with_raw_ids(new: DataFrame, count: int, ledger: DataFrame) -> DataFrame:
     """Reserve ids for `count` new deliveries, in load order and after the ledger's last."""
-    numbered = running_total_by_range(
-        new.drop("file_text"), [], ["loaded_at", "file_id"], "record_count", count
-    )
+    numbered = running_total_by_range(new, [], _LOAD_ORDER, "record_count", count)
     next_id = overall(ledger, F.max(F.col("first_raw_id") + F.col("record_count")))
     first_raw_id = F.coalesce(next_id, F.lit(1)) + F.col("record_count_before")
     return numbered.withColumn("first_raw_id", first_raw_id)

@@ -140,8 +140,18 @@ LISTING = struct_of(
 
 LISTINGS = struct_of(LISTING, scraped_at=MOMENT)
 
+NUMBERED_LISTINGS = struct_of(LISTINGS, listing_id=LONG)
+
 # `raw_id` and `load_date` lead back to the raw row; they are null for imported history.
-CLEAN_TABLE = struct_of(LISTINGS, raw_id=LONG, load_date=DATE)
+CLEAN_TABLE = struct_of(NUMBERED_LISTINGS, raw_id=LONG, load_date=DATE)
+
+LISTING_ID_TABLE = struct_of(last_id=LONG)
+
+SIGHTING_TABLE = struct_of(LISTINGS, raw_id=LONG, load_date=DATE)
+
+ITEM_ENDINGS = struct_of(
+    ending_id=LONG, item_id=TEXT, ended_date=DATE, outcome=TEXT, sold_price=MONEY
+)
 
 LOAD_COUNTER_TABLE = struct_of(
     load_date=DATE, raw_rows=LONG, skipped_rows=LONG, inserted_rows=LONG, conflict_rows=LONG
@@ -170,8 +180,11 @@ CURRENT_LISTING_TABLE = struct_of(
     max_price=MONEY,
 )
 
-LAST_PRICE_TABLE = struct_of(item_id=TEXT, snapshot_date=DATE, price=MONEY)
-
 PRICE_DROP_TABLE = struct_of(
-    LAST_PRICE_TABLE, previous_date=DATE, previous_price=MONEY, drop_share=DOUBLE
+    item_id=TEXT,
+    snapshot_date=DATE,
+    price=MONEY,
+    previous_date=DATE,
+    previous_price=MONEY,
+    drop_share=DOUBLE,
 )

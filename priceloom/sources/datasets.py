@@ -4,7 +4,11 @@ A *data folder* holds each input as `<name>.parquet`. The root of a warehouse is
 too: its stored raw and clean tables stand in where there is no such export.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +16,8 @@ from priceloom import schemas
 from priceloom.sources.folders import Folder
 from priceloom.sources.warehouse import Warehouse
 
+_listing_filter: ContextVar[Column | None] = ContextVar("listing_filter", default=None)
+
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked categories."""
@@ -40,7 +46,29 @@ def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table."""
-    return _read(spark, data_dir, "listings", schemas.LISTINGS)
+    return read_numbered_listings(spark, data_dir).drop("listing_id")
+
+
+def read_numbered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with its serial ids."""
+    listings = _read(spark, data_dir, "listings", schemas.NUMBERED_LISTINGS)
+    condition = _listing_filter.get()
+    return listings if condition is None else listings.where(condition)
+
+
+@contextmanager
+def only_listings(condition: Column) -> Iterator[None]:
+    """Let the reports made in the block see only these rows of the clean table."""
+    token = _listing_filter.set(condition)
+    try:
+        yield
+    finally:
+        _listing_filter.reset(token)
+
+
+def read_item_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of how items left the market."""
+    return _read(spark, data_dir, "item_endings", schemas.ITEM_ENDINGS)
 
 
 def with_load_date(raw: DataFrame) -> DataFrame:

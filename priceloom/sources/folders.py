@@ -22,10 +22,25 @@ class Folder:
         file_system, path = self._located()
         return file_system.exists(path)
 
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        file_system, path = self._located()
+        return Folder(self.spark, file_system.makeQualified(path).getParent().toString())
+
     def names(self, pattern: str) -> list[str]:
-        """The names of the folder's entries that match a glob."""
+        """The names of the folder's entries that match a glob, in order."""
+        return [name for (name,) in self.entries(pattern)]
+
+    def entries(self, pattern: str) -> list[list[str]]:
+        """What matches a glob of one or more levels, in order, each as a name per level.
+
+        The matches cross from the JVM as one text, where single ones would cost three calls each.
+        """
         file_system, glob = (self / pattern)._located()
-        return [status.getPath().getName() for status in file_system.globStatus(glob) or ()]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
+        joined = paths and _as_sequence(self.spark, paths).mkString("\0")
+        levels = pattern.count("/") + 1
+        return sorted(path.split("/")[-levels:] for path in joined.split("\0")) if joined else []
 
     def uri(self) -> str:
         """The folder's absolute address, with its scheme."""
@@ -43,15 +58,35 @@ class Folder:
         file_system.mkdirs(path)
 
     def rename_entry(self, name: str, new_name: str) -> None:
-        """Give one of the folder's entries a name that is still free."""
-        file_system, path = (self / name)._located()
-        if not file_system.rename(path, (self / new_name)._located()[1]):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        """Give one of the folder's files a name that is still free."""
+        (self / name).move_onto(self / new_name)
+
+    def copy_to(self, target: Folder) -> None:
+        """Copy the small file at this path to a path that is still free."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        files = self._java("org.apache.hadoop.fs.FileUtil")
+        files.copy(*self._located(), *target._located(), False, False, settings)
+
+    def move_onto(self, target: Folder) -> None:
+        """Put the file at this path in the place of `target`, which need not exist, in one step."""
+        (file_system, path), (_, new_path) = self._located(), target._located()
+        # Only some file systems let a plain rename replace a file.
+        is_plain = file_system.getUri().getScheme() == "file" or not file_system.exists(new_path)
+        if not (is_plain and file_system.rename(path, new_path)):
+            modes = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self.spark.sparkContext._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(path, new_path, overwrite)
 
     def _located(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class TemporaryFolder(Folder):
     """A newly made folder with a random name, which is removed when the application ends."""
@@ -69,7 +104,13 @@ class TemporaryFolder(Folder):
         file_system.cancelDeleteOnExit(path)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """`rows.inputFiles()` in one call to the JVM, where PySpark would make two per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for the rows. The list stays in the JVM."""
+    spark = rows.sparkSession
+    paths = _as_sequence(spark, rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
+def _as_sequence(spark: SparkSession, array):
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(array)

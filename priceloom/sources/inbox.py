@@ -1,11 +1,11 @@
 """Folders into which files are delivered, read at once or as a stream.
 
 An extract file named `<file_id>_<yyyyMMddTHHmmss.SSSSSS>.json` states its own number and the UTC
-moment it was handed over. Any other file is identified by its path and modification time, so a
-`latest.json` that is rewritten daily is a new delivery each day; it is stamped when it is loaded.
+moment it was handed over, and one named `run-<file_id>.json` its number. Any other file is
+identified by its path and modification time, so a `latest.json` that is rewritten daily is a new
+delivery each day; such files load oldest first. A file that states no moment is stamped on loading.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,24 +14,31 @@ from pyspark.sql.types import StructType
 from priceloom.sources.folders import input_files
 
 _STAMPED_NAME = r"/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})\.json\z"
+_RUN_NAME = r"/run-(-?\d+)\.json\z"
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The extract files at a path or glob: file_id, file_path, loaded_at and file_text.
+    """The extract files at a path or glob: file_id, file_path, loaded_at, written_at, file_text.
 
-    The text is null for a file that is not UTF-8.
+    The text is null for a file that is not UTF-8. `written_at` is null for a numbered file.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = _with_uri(reader.load(path))
+    files = _files_at(spark, path)
     return _deliveries(files.unionByName(_zero_length_files(files), allowMissingColumns=True))
 
 
+def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Those rows of `read_inbox` whose file has zero bytes. No file is opened for this."""
+    files = _files_at(spark, path)
+    empty = files.limit(0).unionByName(_zero_length_files(files), allowMissingColumns=True)
+    return _deliveries(empty)
+
+
 def watch_inbox(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The extract files arriving in a folder, as a stream with the columns of `read_inbox`.
 
-    Spark reads each name once and passes over files of zero bytes, so a file must be moved into
-    the folder whole and under a new name.
+    Spark reads each name once, so a file must be moved into the folder whole and under a new
+    name. A file of zero bytes starts a batch but is not in it; see `read_empty_files`.
     """
     reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILE)
     return _deliveries(_with_uri(reader.load(path)))
@@ -53,14 +60,17 @@ def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **limit)
 
 
+def _files_at(spark: SparkSession, path: str) -> DataFrame:
+    return _with_uri(spark.read.load(path, "binaryFile", recursiveFileLookup="true"))
+
+
 def _with_uri(files: DataFrame) -> DataFrame:
     return files.withColumn("path", F.col("_metadata.file_path"))
 
 
 def _zero_length_files(files: DataFrame) -> DataFrame:
     """The paths that Spark has listed but does not scan, which would otherwise go unreported."""
-    names = pa.table({"path": pa.array(input_files(files), pa.string())})
-    listed = files.sparkSession.createDataFrame(names)
+    listed = input_files(files)
     scanned = files.select(_comparable(F.col("path")).alias("scanned"))
     return listed.join(scanned, _comparable(F.col("path")) == F.col("scanned"), "left_anti")
 
@@ -74,9 +84,11 @@ def _deliveries(files: DataFrame) -> DataFrame:
         return F.regexp_extract("path", _STAMPED_NAME, group).try_cast(kind)
 
     year_to_minute = (stated(group, "int") for group in range(2, 7))
+    number = F.coalesce(stated(1, "long"), F.regexp_extract("path", _RUN_NAME, 1).try_cast("long"))
     return files.select(
-        F.coalesce(stated(1, "long"), F.xxhash64("path", "modificationTime")).alias("file_id"),
+        F.coalesce(number, F.xxhash64("path", "modificationTime")).alias("file_id"),
         F.col("path").alias("file_path"),
         F.try_make_timestamp_ntz(*year_to_minute, stated(7, "decimal(8,6)")).alias("loaded_at"),
+        F.when(number.isNull(), F.col("modificationTime")).alias("written_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )

@@ -7,17 +7,19 @@ write is a plain Spark write to a new numbered folder, which counts once it has
     listings/commit=00000001-append/_SUCCESS
     listings/commit=00000002-patch/snapshot_date=2026-01-05/part-....parquet
 
-Nothing stored is moved or deleted, so a reader is never disturbed by a refresh. A table has one
+Nothing stored is moved or deleted, so a reader is never disturbed by a refresh. The name of a
+compaction says which commits it stands for, so readers do not look into those. A table has one
 writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.functions.documents import KEEP_NULLS
@@ -26,13 +28,16 @@ from priceloom.sources.folders import Folder
 # Readers split and skip Parquet by row group, and one of default size holds millions of records.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "65536"}
 
-_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_APPEND, _REPLACE, _PATCH, _MERGE = "append", "replace", "patch", "merge"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _WRITE_OPTIONS = _MARK_SUCCESS | SMALL_ROW_GROUPS | KEEP_NULLS
 
 
 class Commit(NamedTuple):
-    """One write. `basis` is the version of another table that it was computed from, or 0."""
+    """One write. `basis` is the version of another table that it was computed from, or 0.
+
+    A merge stands for all of its own table's commits after `basis`.
+    """
 
     version: int
     kind: str
@@ -69,22 +74,29 @@ class Written:
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder. With a `schema` it can be read, as empty, before the first write."""
+    """A table in a folder. With a `schema` it can be read, as empty, before the first write.
+
+    `current` reduces the stored rows to those that count, for a table whose appends update earlier
+    rows. A write then costs only its own rows, and `compact` stores the reduction.
+    """
 
     folder: Folder
     schema: StructType | None = None
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    current: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows. With `partitions`, the files of all others are not even listed."""
-        if not self.partition_by:
-            return self.scan([self.folder / commit.name for commit in self.commits()], self.schema)
-        live = self._live_partitions()
-        wanted = live if partitions is None else {str(value) for value in partitions}
-        folders = [folder for value in sorted(wanted) for folder in live.get(value, ())]
-        return self.scan(folders, self.schema)
+        if self.partition_by:
+            live = self._live_partitions()
+            wanted = live if partitions is None else {str(value) for value in partitions}
+            folders = [folder for value in sorted(wanted) for folder in live.get(value, ())]
+        else:
+            folders = [self.folder / commit.name for commit in self.commits()]
+        rows = self.scan(folders, self.schema)
+        return self.current(rows).select(*rows.columns) if self.current else rows
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -109,22 +121,27 @@ class Table:
         return self._write(rows, _PATCH)
 
     def compact(self) -> int:
-        """Rewrite what is scattered over several writes as one; return the rows rewritten."""
+        """Rewrite the recent small writes as one; return the rows rewritten.
+
+        Of a partitioned table, that takes all appends since the last compaction, and as many
+        earlier compactions as are no larger than what is rewritten anyway. Few commits remain.
+        """
+        contents = self._contents()
         if not self.partition_by:
-            is_scattered = len(self.commits()) > 1
+            is_scattered = len(contents) > 1
             return self.replace(self.read().hint("rebalance")).count() if is_scattered else 0
-        scattered = [value for value, parts in self._live_partitions().items() if len(parts) > 1]
-        return self.replace_partitions(self.read(scattered)).count() if scattered else 0
+
+        kept, touched = list(contents), set()
+        appends = [commit for commit in kept[1:] if commit.kind == _APPEND]
+        if not appends:
+            return 0
+        while len(kept) > 1 and (kept[-1] >= appends[0] or len(contents[kept[-1]]) <= len(touched)):
+            touched.update(contents[kept.pop()])
+        return self._write(self.read(touched), _MERGE, kept[-1].version).count()
 
     def commits(self) -> list[Commit]:
-        """The finished writes since the table was last replaced as a whole, oldest first."""
-        live = []
-        for commit in reversed(self._begun()):
-            if (self.folder / commit.name / "_SUCCESS").exists():
-                live.append(commit)
-                if commit.kind == _REPLACE:
-                    break
-        return live[::-1]
+        """The finished writes that no replacement or merge stands for, oldest first."""
+        return list(self._contents())
 
     def latest(self) -> Commit:
         """The last finished write; before the first, one of version 0."""
@@ -136,22 +153,22 @@ class Table:
 
     def changed_since(self, version: int) -> list[str]:
         """The partitions that were written after `version` and are still there."""
-        later = (commit for commit in self.commits() if commit.version > version)
-        return sorted({value for commit in later for value in self._partitions_of(commit)})
+        later = (parts for commit, parts in self._contents().items() if commit.version > version)
+        return sorted({value for parts in later for value in parts})
 
     def superseded(self) -> list[Folder]:
         """The folders of replaced or abandoned writes, which the table's owner may remove."""
-        live, newest = self.commits(), self.latest()
+        live, newest = self._contents(), self.latest()
         dead = [commit for commit in self._begun() if commit < newest and commit not in live]
         unused = [self.folder / commit.name for commit in dead]
         if not self.partition_by:
             return unused
         in_use = {part.path for parts in self._live_partitions().values() for part in parts}
         for commit in live:
-            parts = list(self._partitions_of(commit).values())
+            parts = list(live[commit].values())
             replaced = [part for part in parts if part.path not in in_use]
             # Even without rows, the first commit hides older ones and the last holds the version.
-            is_spent = replaced == parts and commit not in (live[0], newest)
+            is_spent = replaced == parts and commit not in (min(live), newest)
             unused += [self.folder / commit.name] if is_spent else replaced
         return unused
 
@@ -183,15 +200,50 @@ class Table:
     def _begun(self) -> list[Commit]:
         return sorted(Commit.named(name) for name in self.folder.names("commit=*"))
 
-    def _partitions_of(self, commit: Commit) -> dict[str, Folder]:
-        parent = self.folder / commit.name
-        names = parent.names(f"{self.partition_by}=*")
-        return {name.partition("=")[2]: parent / name for name in names}
+    def _contents(self) -> dict[Commit, dict[str, Folder]]:
+        """The `commits`, each with the folders of its partitions, from one listing."""
+        candidates, highest = [], float("inf")
+        for commit in reversed(self._begun()):
+            if commit.version <= highest:
+                candidates.append(commit)
+                stands_for_others = commit.kind in (_REPLACE, _MERGE)
+                if stands_for_others and (self.folder / commit.name / "_SUCCESS").exists():
+                    highest = commit.basis if commit.kind == _MERGE else 0
+        if not candidates:
+            return {}
+
+        names = ",".join(commit.name for commit in candidates)
+        entries = self.folder.entries(f"{{{names}}}/{{_SUCCESS,*=*}}")
+        contents = {Commit.named(name): {} for name, entry in entries if entry == "_SUCCESS"}
+        for name, entry in entries:
+            if entry != "_SUCCESS" and (commit := Commit.named(name)) in contents:
+                contents[commit][entry.partition("=")[2]] = self.folder / name / entry
+        return contents
 
     def _live_partitions(self) -> dict[str, list[Folder]]:
         live: dict[str, list[Folder]] = {}
-        for commit in self.commits():
-            for value, folder in self._partitions_of(commit).items():
-                kept = [] if commit.kind == _PATCH else live.get(value, [])
+        for commit, parts in self._contents().items():
+            for value, folder in parts.items():
+                kept = live.get(value, []) if commit.kind == _APPEND else []
                 live[value] = [*kept, folder]
         return live
+
+
+@dataclass(frozen=True, kw_only=True)
+class ExtractTable(Table):
+    """Extracted records. Only those of the extraction that the `report` names for a run count."""
+
+    report: Table
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The records of every run as it was last extracted."""
+        rows = super().read(partitions)
+        current = rows.join(self.report.read(), ["run_id", "extraction"], "left_semi")
+        return current.select(*rows.columns)
+
+    def superseded(self) -> list[Folder]:
+        """Also the extractions all of whose runs have been extracted again."""
+        in_use = self.report.read().agg(F.collect_set("extraction")).first()[0]
+        appends = (commit for commit in self.commits()[:-1] if commit.kind == _APPEND)
+        spent = [self.folder / commit.name for commit in appends if commit.version not in in_use]
+        return super().superseded() + spent

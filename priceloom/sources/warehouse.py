@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom import schemas
+from priceloom.analysis.items import merge_states
 from priceloom.sources.folders import Folder
 from priceloom.sources.scratch import scratch_folder
-from priceloom.sources.table import Table
+from priceloom.sources.table import ExtractTable, Table
 
 
 class Warehouse:
@@ -24,8 +26,15 @@ class Warehouse:
         self._locations = dict(locations or {})
         self._declared: dict[str, Table] = {}
 
-        self.extracts = self._declare("extracts", schemas.EXTRACT_TABLE, file_format="json")
-        self.pull_report = self._declare("pull_report", schemas.PULL_REPORT_TABLE)
+        self.pull_report = self._declare(
+            "pull_report", schemas.PULL_REPORT_TABLE, current=_last_extraction_per_run
+        )
+        self.extracts = self._declared["extracts"] = ExtractTable(
+            self.folder("extracts"),
+            schemas.EXTRACT_TABLE,
+            file_format="json",
+            report=self.pull_report,
+        )
         self.page_log = self._declare("page_log", schemas.PAGE_LOG_TABLE, partition_by="fetch_date")
         self.page_monitor = self._declare("page_monitor", schemas.PAGE_MONITOR_TABLE)
         self.deliveries = self._declare("deliveries", schemas.DELIVERY_TABLE)
@@ -37,10 +46,16 @@ class Warehouse:
         self.clean = self._declare(
             "listings", schemas.CLEAN_TABLE, partition_by="snapshot_date", sort_by=["category"]
         )
+        # The reserved ids lie inside the clean table's folder, so that they go wherever it goes.
+        self.listing_ids = Table(self.clean.folder / "_ids", schemas.LISTING_ID_TABLE)
+        self.fresh_sightings = self._declare(
+            "fresh_sightings", schemas.SIGHTING_TABLE, partition_by="load_date"
+        )
         self.load_counters = self._declare("load_counters", schemas.LOAD_COUNTER_TABLE)
         self.daily_summary = self._declare("daily_summary", schemas.DAILY_SUMMARY_TABLE)
-        self.current_listings = self._declare("current_listings", schemas.CURRENT_LISTING_TABLE)
-        self.last_prices = self._declare("last_prices", schemas.LAST_PRICE_TABLE)
+        self.current_listings = self._declare(
+            "current_listings", schemas.CURRENT_LISTING_TABLE, current=merge_states
+        )
         self.price_drops = self._declare(
             "price_drops", schemas.PRICE_DROP_TABLE, partition_by="snapshot_date"
         )
@@ -71,3 +86,8 @@ class Warehouse:
     def _declare(self, name: str, schema: StructType, **layout) -> Table:
         self._declared[name] = Table(self.folder(name), schema, **layout)
         return self._declared[name]
+
+
+def _last_extraction_per_run(pulls: DataFrame) -> DataFrame:
+    last = F.max("extraction").over(Window.partitionBy("run_id"))
+    return pulls.withColumn("last", last).where(F.col("extraction") == F.col("last"))

@@ -1,28 +1,41 @@
 """The loads as streams. They run the batch jobs, for which a replayed batch changes nothing."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloom.functions.clock import as_instant
-from priceloom.ingest.records import clean_records, valid_records
+from priceloom.ingest.records import clean_records, first_sightings
+from priceloom.operators.relational import distinct_dates
 from priceloom.plans.clean_load import insert_new
 from priceloom.plans.raw_load import load_files
 from priceloom.rules import CURRENT_RULES, CleaningRules
-from priceloom.schemas import LISTING, LISTING_KEY
+from priceloom.schemas import LISTING_KEY
 from priceloom.sources.datasets import with_load_date
+from priceloom.sources.inbox import read_empty_files, watch_inbox
+from priceloom.sources.scratch import job_scratch, materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 
-FRESH_SIGHTINGS = "fresh_sightings"
-
 
 def load_raw(
-    files: DataFrame, warehouse: Warehouse, settings: StreamSettings = UNTIL_CAUGHT_UP
+    inbox: str,
+    warehouse: Warehouse,
+    settings: StreamSettings = UNTIL_CAUGHT_UP,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append the records of arriving extract files to raw, each file exactly once."""
-    writer = files.writeStream.foreachBatch(lambda batch, _: load_files(batch, warehouse))
-    return settings.start(writer, warehouse, "load_raw")
+    """Append the records of the extract files arriving in a folder to raw, each exactly once.
+
+    Every file is entered in the ledger, also one that is unreadable or has zero bytes.
+    """
+
+    def load(batch: DataFrame, _: int) -> None:
+        empty = read_empty_files(warehouse.spark, inbox)
+        unreported = empty.join(warehouse.deliveries.read(), "file_path", "left_anti")
+        load_files(batch.unionByName(unreported), warehouse)
+
+    files = watch_inbox(warehouse.spark, inbox, files_per_batch)
+    return settings.start(files.writeStream.foreachBatch(load), warehouse, "load_raw")
 
 
 def load_clean(
@@ -46,30 +59,21 @@ def drop_repeats(
     warehouse: Warehouse,
     settings: StreamSettings = UNTIL_CAUGHT_UP,
     rules: CleaningRules = CURRENT_RULES,
-    memory: str = "2 days",
-    salts: int = 64,
+    memory_days: int = 2,
 ) -> StreamingQuery:
-    """Write the valid raw rows whose item and day were not passed on recently, as Parquet.
-
-    A key is remembered for at least `memory` of load time and then forgotten, so the state does
-    not grow with the history. Rows must arrive in load order, give or take that time.
+    """Append to `fresh_sightings` the valid raw rows whose item and day did not pass recently.
 
-    Stream state has no map-side step. Repeats are therefore first thinned out under a salted
-    key, which leaves the task that owns a flooding item at most `salts` of its rows.
+    The rows passed on are the memory themselves. A batch searches only the load dates within
+    `memory_days` of its own, so its cost does not grow with the history. Unlike a watermark,
+    this loses no row for being late: a late row is compared with the rows of its own time.
     """
-    sightings = valid_records(clean_records(raw, rules)).select(
-        *LISTING.names,
-        "raw_id",
-        "scraped_at",
-        as_instant(F.col("scraped_at")).alias("loaded"),
-        F.pmod(F.xxhash64("raw_id"), F.lit(salts)).alias("salt"),
-    )
-    fresh = (
-        sightings.withWatermark("loaded", memory)
-        .dropDuplicatesWithinWatermark([*LISTING_KEY, "salt"])
-        .dropDuplicatesWithinWatermark(list(LISTING_KEY))
-        .drop("loaded", "salt")
-    )
-    folder = warehouse.folder(FRESH_SIGHTINGS)
-    writer = fresh.writeStream.format("parquet").option("path", folder.path)
-    return settings.start(writer, warehouse, FRESH_SIGHTINGS)
+    around = [timedelta(days) for days in range(-memory_days, memory_days + 1)]
+
+    @job_scratch()
+    def pass_on(batch: DataFrame, _: int) -> None:
+        firsts = first_sightings(clean_records(batch, rules), order=("scraped_at", "raw_id"))
+        firsts = materialize(with_load_date(firsts))
+        near = {day + shift for day in distinct_dates(firsts, "load_date") for shift in around}
+        warehouse.fresh_sightings.insert_absent(firsts, LISTING_KEY, near)
+
+    return settings.start(raw.writeStream.foreachBatch(pass_on), warehouse, "drop_repeats")

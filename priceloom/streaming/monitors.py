@@ -1,21 +1,24 @@
 """Figures and alerts that are kept current while rows arrive."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from priceloom.analysis.items import latest_rows, with_previous_price
 from priceloom.functions import measures
 from priceloom.functions.clock import hour_start
 from priceloom.ingest.pages import page_outcomes
 from priceloom.operators.relational import distinct_dates
-from priceloom.schemas import DOUBLE, LAST_PRICE_TABLE, LISTING_KEY, PAGE_KEY
+from priceloom.schemas import DOUBLE, LISTING_KEY, LONG, MONEY, PAGE_KEY
 from priceloom.sources.scratch import job_scratch, materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings
 
 DAILY_PRICES = "daily_prices"
-BATCHES_PER_COMPACTION = 16
 
 
 def daily_prices(
@@ -85,33 +88,49 @@ def price_drops(
 ) -> StreamingQuery:
     """Append an alert whenever an item's price falls by `min_percent` or more.
 
-    Batches must rise in snapshot date; within a batch the order is free.
-    """
-    writer = listings.select(*LAST_PRICE_TABLE.names).writeStream.foreachBatch(
-        lambda batch, _: record_price_drops(batch, warehouse, min_percent)
-    )
-    return settings.start(writer, warehouse, "price_drops")
-
-
-def record_price_drops(batch: DataFrame, warehouse: Warehouse, min_percent: int = 10) -> None:
-    """Raise the alerts of one batch, and remember each item's last price.
-
-    The last prices are a table, which keeps the work in Spark's joins and windows instead of one
-    Python call per item. They are stored after the alerts, and alerts are inserted by key, so a
-    batch that is replayed from any point raises each alert once.
+    Batches must rise in snapshot date; within a batch the order is free. Each item's last price
+    is keyed stream state, so a batch touches only its own items. Alerts are inserted by key, so a
+    replayed batch raises each once.
     """
-    prices, memory = batch.select(*LAST_PRICE_TABLE.names), warehouse.last_prices
-    known = memory.read()
-    earlier = known.join(prices, "item_id", "left_semi").withColumn("is_new", F.lit(False))
-    compared = with_previous_price(earlier.unionByName(prices.withColumn("is_new", F.lit(True))))
     price, previous = F.col("price"), F.col("previous_price")
     has_dropped = (previous > 0) & (price * 100 <= previous * (100 - min_percent))
     drop_share = (previous - price).cast(DOUBLE) / previous.cast(DOUBLE)
-    alerts = compared.where(F.col("is_new") & has_dropped).withColumn("drop_share", drop_share)
-    dates = distinct_dates(prices, "snapshot_date")
-    warehouse.price_drops.insert_absent(alerts, LISTING_KEY, dates)
-
-    if len(memory.commits()) < BATCHES_PER_COMPACTION:
-        memory.append(latest_rows(prices, "price"))
-    else:
-        memory.replace(latest_rows(prices.unionByName(known), "price"))
+    alerts = _price_falls(listings).where(has_dropped).withColumn("drop_share", drop_share)
+
+    @job_scratch()
+    def store(batch: DataFrame, _: int) -> None:
+        raised = materialize(batch)
+        dates = distinct_dates(raised, "snapshot_date")
+        warehouse.price_drops.insert_absent(raised, LISTING_KEY, dates)
+
+    return settings.start(alerts.writeStream.foreachBatch(store), warehouse, "price_drops")
+
+
+def _price_falls(listings: DataFrame) -> DataFrame:
+    """The stream's rows that are priced below the item's previous row, each with that row."""
+    columns = ["item_id", "day", "cents", "previous_day", "previous_cents"]
+
+    def follow(key: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator:
+        prices = [pair for part in parts for pair in zip(part["day"], part["cents"])]
+        prices = sorted([*prices, last.get] if last.exists else prices)
+        last.update(prices[-1])
+        falls = [(*key, *now, *before) for before, now in pairwise(prices) if now[1] < before[1]]
+        if falls:
+            yield pd.DataFrame(falls, columns=columns)
+
+    day, cents = F.unix_date("snapshot_date"), (F.col("price") * 100).cast(LONG)
+    items = listings.select("item_id", day.alias("day"), cents.alias("cents")).dropna()
+    falls = items.groupBy("item_id").applyInPandasWithState(
+        follow,
+        "item_id string, day int, cents long, previous_day int, previous_cents long",
+        "day int, cents long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return falls.select(
+        "item_id",
+        F.date_from_unix_date("day").alias("snapshot_date"),
+        (F.col("cents").cast("decimal(18,0)") / 100).cast(MONEY).alias("price"),
+        F.date_from_unix_date("previous_day").alias("previous_date"),
+        (F.col("previous_cents").cast("decimal(18,0)") / 100).cast(MONEY).alias("previous_price"),
+    )

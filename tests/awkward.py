@@ -38,15 +38,15 @@ BROKEN_DOCUMENTS = [None, "", " ", "null", "7", '"text"', "<html>busy</html>", "
 
 
 def write_folder(folder: Path, only: list[str] | None = None, seed: int = 7) -> str:
-    """Write the five input tables; with `only`, all the others have no rows."""
+    """Write the six input tables; with `only`, all the others have no rows."""
     random = Random(seed)
-    exported = schemas.struct_of(schemas.LISTINGS, listing_id=schemas.LONG)
     tables = {
         "categories": (schemas.CATEGORIES, CATEGORIES),
-        "listings": (exported, _listings(random)),
+        "listings": (schemas.NUMBERED_LISTINGS, _listings(random)),
         "raw_listings": (schemas.RAW_LISTINGS, _raw_rows(random)),
         "extract_files": (schemas.EXTRACT_FILES, _files(random)),
         "response_pages": (schemas.RESPONSE_PAGES, _pages(random)),
+        "item_endings": (schemas.ITEM_ENDINGS, _endings(Random(seed))),
     }
     for name, (schema, rows) in tables.items():
         kept = random.sample(rows, len(rows)) if only is None or name in only else []
@@ -82,6 +82,19 @@ def _listings(random: Random) -> list[dict]:
     return rows
 
 
+def _endings(random: Random) -> list[dict]:
+    return [
+        {
+            "ending_id": ending_id,
+            "item_id": random.choice([*ITEM_IDS, "never seen"]),
+            "ended_date": day(random.randrange(-8, 40)),
+            "outcome": random.choice(["sold", "sold", "sold", "Sold", "withdrawn", None]),
+            "sold_price": random.choice([None, *map(Decimal, PRICES)]),
+        }
+        for ending_id in range(-5, 200)
+    ]
+
+
 def _title(random: Random) -> str:
     return random.choice([" ", "  ", "\n"]).join(random.sample(WORDS, random.randint(1, 8)))
 

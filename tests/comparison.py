@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -32,13 +33,23 @@ def connected_groups(links: Iterable[tuple]) -> set[frozenset]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns and rows. Only floats may differ, in their last digits."""
+    """Both have the same columns, kinds of types and rows. Floats may differ in the last digits."""
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, found, wanted)), (found, wanted)
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without its width, on which the engines differ. Whole decimals count as integers."""
+    if pa.types.is_decimal(data_type):
+        return f"decimal with {data_type.scale} places" if data_type.scale else "integer"
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    return "integer" if pa.types.is_integer(data_type) else str(data_type)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         map(_canonical_json, column.to_pylist()) if name == "raw_json" else column.to_pylist()
@@ -50,7 +61,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _canonical_json(text: str | None) -> str | None:
     try:
-        return json.dumps(json.loads(text), sort_keys=True)
+        value = json.loads(text, parse_float=Decimal)
+        return json.dumps(value, sort_keys=True, default=Decimal.as_integer_ratio)
     except (TypeError, ValueError):
         return text
 

@@ -4,15 +4,19 @@ from decimal import Decimal
 
 import pytest
 
+from priceloom.plain_sql import with_steps
 from priceloom.plans import clean_load
 from priceloom.plans.clean_load import CleanLoad
 from priceloom.plans.raw_load import load_files
 from priceloom.plans.repair import repair
+from priceloom.reports import REPORTS
 from priceloom.rules import CleaningRules
+from priceloom.schemas import NUMBERED_LISTINGS
 from tests.builders import (
     day,
     extract_file,
     files_of,
+    frame,
     listing,
     listings_of,
     raw_of,
@@ -20,6 +24,7 @@ from tests.builders import (
     record,
     rows_of,
 )
+from tests.comparison import input_rows, run_sql
 from tests.faults import failing_once, stop_while_writing
 
 
@@ -58,9 +63,35 @@ def test_retried_tasks_double_no_row(spark, warehouse):
 
 def test_history_is_not_imported_twice(spark, warehouse):
     history = listings_of(spark, listing("a", 1, 1))
-    clean_load.import_history(history, warehouse)
+    assert [clean_load.import_history(history, warehouse) for _ in range(2)] == [1, 0]
     with pytest.raises(FileExistsError):
-        clean_load.import_history(history, warehouse)
+        clean_load.import_history(listings_of(spark, listing("b", 1, 1)), warehouse)
+    assert prices(warehouse) == [("a", 1)]
+
+
+@pytest.mark.parametrize("spacing", [1, 2**60])
+def test_ids_continue_after_the_imported_ones_and_never_change(spark, warehouse, spacing):
+    history = [listing("a", 1, 1, listing_id=7), listing("a", 1, 2, listing_id=90)]
+    clean_load.import_history(frame(spark, NUMBERED_LISTINGS, history), warehouse)
+    arrivals = {"a": (0, 1), "b": (3, 1), "c": (5, 1), "d": (-4, 2), "e": (-5, 3)}
+    rows = (raw_row(raw_id * spacing, on, record(name)) for name, (raw_id, on) in arrivals.items())
+    raw = raw_of(spark, *rows)
+    for part in (raw.where(raw.load_date < day(3)), raw, raw):
+        clean_load.insert_new(part, warehouse)
+
+    numbered = rows_of(warehouse.clean.read(), "listing_id", "item_id")
+    ids, names = zip(*numbered)
+    assert "".join(names) == "abcde" and ids[0] == 7 and ids[1] > 90 and len(set(ids)) == 5
+    clean_load.backfill(raw, warehouse, day(1), day(3))
+    clean_load.rebuild(raw, warehouse)
+    assert rows_of(warehouse.clean.read(), "listing_id", "item_id") == numbered
+
+
+def test_a_rebuild_that_would_lose_imported_rows_is_refused(spark, warehouse):
+    clean_load.import_history(listings_of(spark, listing("imported", 1, 1)), warehouse)
+    with pytest.raises(FileExistsError, match="imported rows"):
+        clean_load.rebuild(raw_of(spark, raw_row(1, 1, record("a"))), warehouse)
+    assert prices(warehouse) == [("imported", 1)]
 
 
 def test_rows_are_quarantined_once(spark, warehouse):
@@ -133,3 +164,17 @@ def test_a_repair_rewrites_only_the_dates_with_outdated_rows(spark, warehouse):
     assert (repair(warehouse), repair(warehouse)) == ([day(2)], [])
     derived = ("shipping_cost", "total_price", "price_bucket", "item_condition")
     assert rows_of(warehouse.clean.read(), *derived) == [(0, 30, "Mid", "New")] * 2
+
+
+def test_the_history_of_a_data_folder_is_numbered_on_in_load_order(spark, data_dir):
+    absent = with_steps(
+        """-- uses: valid_rows
+        SELECT raw_id, load_date FROM valid_rows ANTI JOIN listings USING (item_id, snapshot_date)
+        QUALIFY rank() OVER (PARTITION BY item_id, snapshot_date ORDER BY load_date, raw_id) = 1"""
+    )
+    in_order = run_sql(f"{absent} ORDER BY load_date, raw_id", data_dir)["raw_id"].to_pylist()
+    imported = sorted((row["listing_id"], None) for row in input_rows(data_dir, "listings"))
+
+    found = rows_of(REPORTS["import_clean_history"](spark, data_dir), "listing_id", "raw_id")
+    assert found[: len(imported)] == imported and len(dict(found)) == len(found)
+    assert [raw_id for _, raw_id in found[len(imported) :]] == in_order

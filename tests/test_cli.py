@@ -58,7 +58,7 @@ def test_missing_input_is_refused_and_nothing_written(warehouse, run, arguments)
     assert not warehouse.root.exists()
 
 
-def test_a_day_from_pages_to_a_report(spark, warehouse, run, tmp_path):
+def test_a_day_from_pages_to_a_report(spark, warehouse, run, tmp_path, capsys):
     pages, categories, output = (str(tmp_path / name) for name in ("pages", "categories", "out"))
     pages_of(spark, page(1, 0, item("a", "10"), item("b", "30"), item("c"))).write.parquet(pages)
     tracked_categories(spark).write.parquet(categories)
@@ -78,6 +78,15 @@ def test_a_day_from_pages_to_a_report(spark, warehouse, run, tmp_path):
     (row,) = csv.DictReader(part.read_text().splitlines())
     assert row == {"category": "Gadgets", "avg_price": "20.00", "price_rank": "1"}
 
+    main(["report", "rank_categories", warehouse.root.path, "--price-bucket", "Mid"])
+    assert "30.00" in capsys.readouterr().out
+    main(["report", "rule_change_impact", warehouse.root.path, "--high-from", "25"])
+    assert "High" in capsys.readouterr().out
+    assert "[NULL]" in run("cards", "--seller-location", "NULL", "--price-bucket", "Low")
+    assert "1 snapshot dates copied" in run("export", tmp_path / "for tools")
+    main(["hand-over", pages, categories, str(tmp_path / "outbox")])
+    assert "loaded_rows=3" in run("load-raw", tmp_path / "outbox")
+
 
 def test_files_are_loaded_transformed_and_rebuilt_elsewhere(spark, warehouse, run, tmp_path):
     inbox = tmp_path / "inbox"

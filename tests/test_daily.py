@@ -1,9 +1,11 @@
 """The stages chained together, stopped and started again."""
 
 from itertools import islice
+from pathlib import Path
 
 import pytest
 
+from priceloom.plans import daily
 from priceloom.plans.clean_load import CleanLoad
 from priceloom.plans.daily import backlog_steps, rows_per_file, run_daily
 from priceloom.sources.warehouse import Warehouse
@@ -59,3 +61,19 @@ def test_a_backlog_resumes_from_the_stored_tables(spark, warehouse, steps_before
     assert rows_of(rows_per_file(restarted)) == [(1, 2, 0, 1), (2, 3, 1, 1), (3, 0, 0, 0)]
     assert done_before and done_before <= set(restarted.raw.read().inputFiles())
     assert list(backlog_steps(files, restarted)) == [CleanLoad()]
+
+
+def test_a_step_reads_only_its_own_dates_and_the_copy_is_released(spark, warehouse, monkeypatch):
+    read, split = [], daily.split_records
+
+    def watched(files):
+        read.append({Path(path).parent.name for path in files.inputFiles()})
+        return split(files)
+
+    monkeypatch.setattr(daily, "split_records", watched)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    files = files_of(spark, *(extract_file(on, on, record("a", on)) for on in (1, 2)))
+    list(backlog_steps(files, warehouse, days_per_step=1))
+    assert read == [{"load_date=2026-01-01"}, {"load_date=2026-01-02"}]
+    assert set(shared.iterdir()) == before

@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 
-from priceloom.plans.extract import current_extracts, extract
+from priceloom.plans.extract import extract
 from priceloom.schemas import RECORD
 from tests.builders import item, page, pages_of, rows_of, tracked_categories
 from tests.faults import stop_while_writing
@@ -65,7 +65,13 @@ def test_a_repeated_run_replaces_its_extract_and_no_other(warehouse):
 
     with stop_while_writing(warehouse.pull_report):
         run(warehouse, *repeated)
-    assert rows_of(current_extracts(warehouse), "item_id") == [("gone",), ("kept",), ("old",)]
+    assert rows_of(warehouse.extracts.read(), "item_id") == [("gone",), ("kept",), ("old",)]
 
     run(warehouse, *repeated)
-    assert rows_of(current_extracts(warehouse), "run_id", "item_id") == [(1, "new"), (2, "kept")]
+    assert rows_of(warehouse.extracts.read(), "run_id", "item_id") == [(1, "new"), (2, "kept")]
+    assert [Path(folder.path).name for folder in warehouse.extracts.superseded()] == [
+        "commit=00000002-append"
+    ]
+    assert (warehouse.extracts.compact(), warehouse.pull_report.compact()) == (2, 3)
+    warehouse.create_views()
+    assert rows_of(warehouse.spark.sql("SELECT item_id FROM extracts")) == [("kept",), ("new",)]

@@ -1,13 +1,18 @@
 """The tables that dashboards read."""
 
 from decimal import Decimal
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from priceloom.analysis import category_page, overview
 from priceloom.plans import clean_load, publish
 from priceloom.sources.datasets import read_listings
+from priceloom.sources.folders import Folder
 from tests.builders import day, listing, listings_of, raw_of, raw_row, record, rows_of
 from tests.comparison import assert_same_rows
-from tests.faults import stop_while_writing
+from tests.faults import Stopped, stop_while_writing
 
 
 def test_a_refresh_replaces_every_table_of_both_pages(spark, warehouse, awkward_dir):
@@ -46,7 +51,7 @@ def test_the_summary_redoes_only_touched_dates_but_also_the_next_comparison(spar
         (day(4), 1, 0, 30, 20, 50),
     ]
 
-    clean_load.rebuild(late, warehouse)
+    clean_load.rebuild(late, warehouse, discard_history=True)
     publish.refresh_daily_summary(warehouse)
     assert rows_of(warehouse.daily_summary.read(), "snapshot_date", "avg_price") == [(day(2), 30)]
 
@@ -57,10 +62,44 @@ def test_late_repeated_and_stopped_merges_give_the_same_state(spark, warehouse):
     publish.merge_current_listings(newer, warehouse)
     with stop_while_writing(warehouse.current_listings):
         publish.merge_current_listings(older, warehouse)
-    for batch in (older, newer, older):
-        publish.merge_current_listings(batch, warehouse)
+    written = [publish.merge_current_listings(batch, warehouse) for batch in (older, newer, older)]
+    assert [batch.count() for batch in written] == [2, 1, 2]
 
     assert rows_of(warehouse.current_listings.read().drop("category", "item_condition")) == [
         ("a", day(1), day(9), None, 5, Decimal(0), 5, 8),
         ("b", day(1), day(1), "plain lamp", 1, Decimal(0), 1, 1),
     ]
+    assert warehouse.current_listings.compact() == 2
+
+
+def test_an_outside_reader_finds_each_current_row_once(spark, warehouse, monkeypatch):
+    target = warehouse.folder("for tools")
+
+    def files(table):
+        return sorted(Path(target.path, table).rglob("*.parquet"))
+
+    def found(table, column):
+        return sorted(pq.read_table(files(table))[column].to_pylist())
+
+    history = [listing("a", 1, 1), listing("a", 2, 2), listing("a", 3, 3)]
+    clean_load.import_history(listings_of(spark, *history), warehouse)
+    publish.export(warehouse, target)
+    first_day = files("listings")[0].stat()
+    raw = raw_of(spark, *(raw_row(on, 5, record("a", on, price=f"{on}0")) for on in (2, 3)))
+    clean_load.backfill(raw, warehouse, day(5), day(5))
+
+    def move_one_and_stop(file, place, move=Folder.move_onto):
+        move(file, place)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move_onto", move_one_and_stop)
+        publish.export(warehouse, target)
+    assert publish.export(warehouse, target, with_pages=False) == ["2026-01-02", "2026-01-03"]
+    assert found("listings", "price") == [1, 20, 30]
+    assert files("listings")[0].stat().st_mtime_ns == first_day.st_mtime_ns
+
+    clean_load.rebuild(raw.where("raw_id = 3"), warehouse, discard_history=True)
+    publish.export(warehouse, target)
+    assert found("listings", "snapshot_date") == found("market_trend", "snapshot_date") == [day(3)]
+    assert spark.read.parquet(f"{target.path}/listings").dtypes == warehouse.clean.read().dtypes

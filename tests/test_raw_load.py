@@ -8,7 +8,7 @@ import pytest
 
 from priceloom.plans.raw_load import RawLoad, load_files
 from priceloom.sources.inbox import read_inbox
-from tests.builders import extract_file, files_of, record, rows_of
+from tests.builders import day, extract_file, files_of, record, rows_of
 from tests.faults import stop_while_writing
 
 
@@ -71,3 +71,26 @@ def test_a_stopped_load_can_be_finished_after_other_loads(spark, warehouse, tabl
 
     ids, items = zip(*rows_of(warehouse.raw.read(), "raw_id", "item_id"))
     assert (ids, sorted(items)) == ((1, 2, 3), ["a", "b", "c"])
+
+
+@pytest.mark.parametrize("in_turn", [True, False])
+def test_a_corrected_file_beside_the_old_one_doubles_nothing(spark, warehouse, tmp_path, in_turn):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, names in enumerate([["old1", "old2"], ["new1"], ["new1"]], 1):
+        path = inbox / f"5_2026010{number}T080000.000000.json"
+        path.write_text(json.dumps([record(name) for name in names]))
+        if in_turn or number == 3:
+            load_files(read_inbox(spark, str(inbox)), warehouse)
+    stored = rows_of(warehouse.raw.read(), "raw_id", "item_id", "load_date")
+    assert stored == [(1, "old1", day(1)), (2, "old2", day(1)), (3, "new1", day(2))]
+
+
+def test_files_with_plain_names_load_oldest_first(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, modified in zip("fedabc", (1000, 2000, 3000, 4000, 4000, 4000)):
+        (inbox / f"{name}.json").write_text(json.dumps([record(name)]))
+        os.utime(inbox / f"{name}.json", (modified, modified))
+    load_files(read_inbox(spark, str(inbox)), warehouse)
+    assert rows_of(warehouse.raw.read(), "raw_id", "item_id") == list(enumerate("fedabc", 1))

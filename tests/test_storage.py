@@ -90,6 +90,25 @@ def test_compacting_keeps_the_rows_and_frees_folders_for_removal(table, rows):
     assert [commit.version for commit in table.commits()] == [1, 3]
 
 
+def test_a_read_does_not_look_into_compacted_commits(table, rows, monkeypatch):
+    for number, name in enumerate("abcdefghi", 1):
+        table.append(rows(**{name: number}))
+        if number % 2:
+            table.compact()
+    table.append(rows(j=9))
+    with stop_while_writing(table):
+        table.compact()
+
+    patterns, entries = [], Folder.entries
+    monkeypatch.setattr(Folder, "entries", lambda f, glob: patterns.append(glob) or entries(f, glob))
+    assert names(table.read()) == "abcdefghij"
+    assert [commit.kind for commit in table.commits()] == ["append", "merge", "append"]
+    assert max(pattern.count("commit=") for pattern in patterns) == 4
+    for folder in table.superseded():
+        shutil.rmtree(folder.path)
+    assert names(table.read()) == "abcdefghij"
+
+
 def test_a_job_releases_what_it_kept_in_the_shared_folder(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = materialize(rows(a=1))
@@ -109,9 +128,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch_folder(spark, "step")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (1, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(rows, set_option, capsys, limit, is_broadcast):
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize(
+    ("limit", "automatic", "is_broadcast"), [(10**6, 1, True), (1, 1, False), (10**6, -1, False)]
+)
+def test_a_lookup_is_broadcast_only_within_its_limit_and_if_allowed(
+    rows, set_option, capsys, limit, automatic, is_broadcast
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", automatic)
     joined = rows(a=1, b=2).join(lookup(rows(a=1), limit), "name")
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

@@ -2,11 +2,12 @@
 
 import json
 import os
+from decimal import Decimal
 
 import pytest
 
 from priceloom import schemas
-from priceloom.sources.inbox import watch_inbox, watch_parquet
+from priceloom.sources.inbox import watch_parquet
 from priceloom.streaming import loads, monitors
 from priceloom.streaming.runner import StreamSettings
 from tests.builders import (
@@ -50,9 +51,9 @@ def feeder(spark, warehouse, inbox):
     return for_job
 
 
-def test_each_arriving_file_is_loaded_once(spark, warehouse, inbox):
+def test_each_arriving_file_is_loaded_once(warehouse, inbox):
     def start():
-        loads.load_raw(watch_inbox(spark, str(inbox)), warehouse).awaitTermination()
+        loads.load_raw(str(inbox), warehouse).awaitTermination()
 
     (inbox / "first.json").write_text(json.dumps([record("a")]))
     # A cut-off file, made up for the test.
@@ -67,12 +68,19 @@ def test_each_arriving_file_is_loaded_once(spark, warehouse, inbox):
     assert rows_of(warehouse.deliveries.read(), "outcome") == [("broken",), ("ok",), ("ok",)]
 
 
-def test_a_file_is_loaded_however_old_it_is_when_it_arrives(spark, warehouse, inbox):
+def test_files_of_zero_bytes_are_reported_once(warehouse, inbox):
+    for name, text in (("only.json", ""), ("whole.json", "[{}]"), ("late one.json", "")):
+        (inbox / name).write_text(text)
+        loads.load_raw(str(inbox), warehouse).awaitTermination()
+    assert rows_of(warehouse.deliveries.read(), "outcome") == [("broken",), ("broken",), ("ok",)]
+
+
+def test_a_file_is_loaded_however_old_it_is_when_it_arrives(warehouse, inbox):
     for name, modified in (("recent", 1_700_000_000), ("years older", 1_500_000_000)):
         path = inbox / f"{name}.json"
         path.write_text(json.dumps([record(name)]))
         os.utime(path, (modified, modified))
-        loads.load_raw(watch_inbox(spark, str(inbox)), warehouse).awaitTermination()
+        loads.load_raw(str(inbox), warehouse).awaitTermination()
     assert rows_of(warehouse.raw.read(), "item_id") == [("recent",), ("years older",)]
 
 
@@ -87,15 +95,21 @@ def test_the_first_row_of_a_key_wins_across_batches_and_replays(warehouse, feede
     assert rows_of(warehouse.quarantine.read(), "raw_id") == [(2,)]
 
 
-def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, warehouse, feeder):
+def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(warehouse, feeder):
     feed = feeder(loads.drop_repeats, schemas.RAW_LISTINGS)
-    feed(*(raw_row(raw_id, 1, record("flood")) for raw_id in range(200)))
+    with stop_while_writing(warehouse.fresh_sightings, finished=True):
+        feed(*(raw_row(raw_id, 1, record("flood")) for raw_id in range(200)))
     feed(raw_row(200, 3, record("flood"), hour=11))
-    query = feed(raw_row(201, 30, record("much later")))
+    feed(raw_row(201, 30, record("flood")))
+    assert rows_of(warehouse.fresh_sightings.read(), "raw_id") == [(0,), (201,)]
 
-    passed = spark.read.parquet(warehouse.folder(loads.FRESH_SIGHTINGS).path)
-    assert rows_of(passed, "item_id") == [("flood",), ("much later",)]
-    assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
+
+def test_a_new_key_is_passed_on_however_late_it_comes(warehouse, feeder):
+    feed = feeder(loads.drop_repeats, schemas.RAW_LISTINGS)
+    feed(raw_row(1, 1, record("early")))
+    feed(raw_row(2, 300, record("much later")))
+    feed(raw_row(3, 2, record("never seen")), raw_row(4, 2, record("early")))
+    assert rows_of(warehouse.fresh_sightings.read(), "raw_id") == [(1,), (2,), (3,)]
 
 
 def test_daily_prices_count_late_and_replayed_rows_once(warehouse, feeder):
@@ -138,11 +152,11 @@ def test_the_page_monitor_counts_a_copy_once_whenever_it_arrives(spark, warehous
     ]
 
 
-@pytest.mark.parametrize("stopped_at", ["price_drops", "last_prices"])
-def test_each_price_drop_is_raised_once(warehouse, feeder, stopped_at):
+@pytest.mark.parametrize("finished", [True, False])
+def test_each_price_drop_is_raised_once(warehouse, feeder, finished):
     feed = feeder(monitors.price_drops, schemas.LISTINGS)
     feed(listing("a", 1, 100), listing("b", 1, 100), listing("free", 1, 0))
-    with stop_while_writing(warehouse.table(stopped_at), finished=True):
+    with stop_while_writing(warehouse.price_drops, finished):
         feed(listing("a", 3, 45), listing("a", 2, 90), listing("free", 2, -1))
     feed(listing("b", 200, 90.01), listing("a", 200, 9))
 
@@ -150,10 +164,10 @@ def test_each_price_drop_is_raised_once(warehouse, feeder, stopped_at):
     assert alerts == [("a", day(1), 0.1), ("a", day(2), 0.5), ("a", day(3), 0.8)]
 
 
-def test_last_prices_are_thinned_out_without_forgetting_an_item(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(monitors, "BATCHES_PER_COMPACTION", 2)
-    for on, (item_id, price) in enumerate([("a", 10), ("b", 1), ("b", 1), ("a", 5)], 1):
-        batch = listings_of(spark, listing(item_id, on, price))
-        monitors.record_price_drops(batch, warehouse)
-    assert rows_of(warehouse.price_drops.read(), "item_id", "previous_price") == [("a", 10)]
-    assert warehouse.last_prices.read().where("item_id = 'b'").count() == 1
+def test_a_small_batch_touches_only_the_last_prices_of_its_own_items(warehouse, feeder):
+    feed = feeder(monitors.price_drops, schemas.LISTINGS)
+    feed(*(listing(f"item{number}", 1, "9999999999999999.99") for number in range(100)))
+    (state,) = feed(listing("item7", 2, 5)).lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
+    alerts = rows_of(warehouse.price_drops.read(), "item_id", "previous_price")
+    assert alerts == [("item7", Decimal("9999999999999999.99"))]

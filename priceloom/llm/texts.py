@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What stands between words, once A-Z are lower-cased. All else, non-ASCII too, makes up words.
 WHITESPACE = r"[\x20\x09-\x0D]"
 NON_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -96,7 +98,13 @@ def map_texts(
     result_type: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column with the value that `compute` gives for each text. Null counts as empty."""
+    """A column with the value that `compute` gives for each text. Null counts as empty.
+
+    Unless the session has its own limit, Arrow batches are cut down to a few chunks: both the JVM
+    and the Python workers hold on to the memory of the largest batch that they have seen.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(4 * CHUNK_BYTES)))
 
     @F.arrow_udf(result_type)
     def over_chunks(batch: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from priceloom.sources.scratch import materialize
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 256
 
+_TASKS_PER_PARTITION = 16
 # Below this squared length, every inner product and every difference of two fits a long.
 _MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are doubles, rounded up by more than their error, so that pruning stays exact.
@@ -62,8 +63,9 @@ def top_k(
     held = candidates.select("*", _one_of(shards).alias("shard"), _every(blocks).alias("block"))
 
     # A fixed number of partitions, as adaptive execution would size them by bytes and not by work.
+    most = _TASKS_PER_PARTITION * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked, held = (
-        side.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+        side.repartition(min(shards * blocks, most), "shard", "block").groupBy("shard", "block")
         for side in (asked, held)
     )
     search = partial(_search_block, k=k, skip_own=skip_own)

@@ -59,7 +59,7 @@ def write_archives(records: DataFrame, path: str, megabytes: int = ARCHIVE_MEGAB
     writer.text(path, compression="none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
     for name in folder.names("part-*.txt"):
-        folder.rename_entry(name, f"{name.removesuffix('.txt')}.warc.gz")
+        (folder / name).move_onto(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

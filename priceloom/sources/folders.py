@@ -57,10 +57,6 @@ class Folder:
         file_system, path = self._located()
         file_system.mkdirs(path)
 
-    def rename_entry(self, name: str, new_name: str) -> None:
-        """Give one of the folder's files a name that is still free."""
-        (self / name).move_onto(self / new_name)
-
     def copy_to(self, target: Folder) -> None:
         """Copy the small file at this path to a path that is still free."""
         settings = self.spark._jsc.hadoopConfiguration()

@@ -13,7 +13,7 @@ from priceloom.llm.decontamination import drop_contaminated
 from priceloom.llm.sharding import hilbert_shards
 from priceloom.llm.simhash import drop_near_duplicates
 from priceloom.llm.toxicity import drop_toxic, fit_toxicity
-from priceloom.sources.scratch import materialize
+from priceloom.sources.scratch import job_scratch, scratch_folder
 
 
 def screen_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    What a stage has stored is released as soon as the next one has finished with it.
+    """
+    docs, spent = corpus.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with job_scratch():
+            stage(spark, docs, sf_dir).write.parquet((folder / "docs").path)
+        if spent:
+            spent.remove()
+        docs, spent = spark.read.parquet((folder / "docs").path), folder
     return docs

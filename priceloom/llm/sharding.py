@@ -99,7 +99,7 @@ def _cell_cuts(values: DataFrame, count: int, bits: int) -> list[list]:
         for own in names
     )
     tallies = materialize(values.select(F.inline(F.array(*alone))).groupBy("axis", *names).count())
-    ranked = running_total_by_range(tallies, ["axis"], names, "count", tallies.count())
+    ranked = running_total_by_range(tallies, ["axis"], names, "count", count, rows_per_task=0)
     middle = (F.col("count_before") + F.col("count") / 2) / max(count, 1)
     cells = ranked.groupBy(F.floor(middle * 2**bits).alias("cell"))
     lowest = cells.agg(*(F.min(name).cast("string").alias(name) for name in names)).collect()

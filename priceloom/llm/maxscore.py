@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from priceloom.sources.scratch import materialize
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 256
+BLOCK_ROWS = 4096
 
 _TASKS_PER_PARTITION = 16
 # Below this squared length, every inner product and every difference of two fits a long.

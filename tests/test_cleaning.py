@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.functions import cleaning
-from priceloom.functions.documents import parsed_envelope, whole_value
+from priceloom.functions.documents import parsed_envelope, whole_object
 from priceloom.functions.text import title_words
 from priceloom.rules import CleaningRules
 from priceloom.schemas import TEXT, struct_of
@@ -103,7 +103,7 @@ def test_contradictory_rules_are_refused(fields):
 
 def test_only_one_whole_json_object_is_read(applied):
     def member(text):
-        return whole_value(parsed_envelope(text, struct_of(a=TEXT)))["a"]
+        return whole_object(parsed_envelope(text, struct_of(a=TEXT)))["a"]
 
     whole = {' {"a": "x"}\n': "x", '{"a": 19.995}': "19.995", '{"b": [{}], "a": "\\u00e9"}': "é"}
     broken = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}, {}', '[{"a": "x"}]', "{'a': 'x'}"]

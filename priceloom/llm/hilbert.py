@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.operators.relational import with_column_once
+
 
 def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: str) -> DataFrame:
     """Replace the columns `axes`, coordinates below `2 ** bits`, by their index on the curve.
@@ -17,6 +19,9 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     """
     if not 0 < len(axes) * bits < 64:
         raise ValueError("a curve index needs at least one dimension and fewer than 64 bits")
+    # The optimizer would fold the chain into one expression if it saw that the axes are constant.
+    for axis in axes:
+        rows = with_column_once(rows, axis, F.col(axis))
     first, *others = axes
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1

@@ -73,6 +73,12 @@ def test_fewer_rows_than_shards(spark, count):
     assert len(set(found)) == count and all(slot == 0 for _, slot in found)
 
 
+def test_dimensions_that_hold_only_nulls(spark):
+    rows = spark.range(6).withColumns({name: F.lit(None).cast("string") for name in DIMENSIONS})
+    found = rows_of(hilbert_shards(rows, DIMENSIONS, 2, ["id"]), "id", "shard", "slot")
+    assert found == [(number, *divmod(number, 3)) for number in range(6)]
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     points = spark.range(4096).select("id", (F.col("id") % 64).alias("x"), F.expr("id DIV 64 AS y"))
     write_shards(hilbert_shards(points, ["x", "y"], 16, ["id"]), ["x", "y"], str(tmp_path))

@@ -51,18 +51,20 @@ def tiles_if_hot(rows: DataFrame, key: Sequence[str]) -> Column:
 class Lookup:
     """The side of a join that has few rows per key, stored and measured so that no key can skew it.
 
-    If it is small it is broadcast, and the other side stays where it is. Otherwise the key of the
-    other side is read twice more, to salt its hot values.
+    If it is small it is broadcast, and the other side stays where it is. Otherwise, or if the
+    session has turned broadcasts off, the other side's key is read twice more, to salt hot values.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows, self._is_small = measured(rows)
+        self.rows, is_small = measured(rows)
+        is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self._is_broadcast = is_small and not is_off
 
     def join(
         self, many: DataFrame, key: Sequence[str], row_id: Column | str, how: str = "inner"
     ) -> DataFrame:
         """`join_groups` of `many` and these rows. A hot key's rows are dealt out by `row_id`."""
-        if self._is_small:
+        if self._is_broadcast:
             return join_groups(many, F.broadcast(self.rows), key, how)
         return salted_join(many, self.rows, key, tiles_if_hot(many, key), row_id, how)
 

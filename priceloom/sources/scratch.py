@@ -41,14 +41,9 @@ def lookup(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame
 
 
 def measured(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
-    """Materialize the rows, and tell whether they may be broadcast.
-
-    They may if their files hold at most `broadcast_bytes`, unless the session has turned
-    broadcast joins off.
-    """
+    """Materialize the rows, and tell whether their files hold at most `broadcast_bytes`."""
     stored, folder = _store(rows)
-    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored, not is_off and folder.size() <= broadcast_bytes
+    return stored, folder.size() <= broadcast_bytes
 
 
 @contextmanager

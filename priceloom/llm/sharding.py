@@ -1,23 +1,35 @@
 """Sharding along a Hilbert curve through metadata, so that filters on any of it skip shards.
 
 Each dimension is quantised into cells of about equal row counts, rows are sorted by their cell's
-place on the curve, and the sorted run is cut into shards. The sort is by range on the place and a
-tie-break, so neither a hot cell nor a shard has to fit one task. Built-in functions do all of it.
+place on the curve, and the sorted run is cut into shards. Built-in functions do all of it.
+
+The sort is by ranges of the place and a tie-break, so neither a hot cell nor a shard has to fit one
+task. Long documents lie together on the curve, so the ranges are equal in bytes and not in rows.
+They are drawn and counted on the sort keys alone; whole rows are shuffled once and never stored.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from typing import Any
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from priceloom.llm.hilbert import with_hilbert_index
+from priceloom.operators.relational import overall
 from priceloom.operators.running import running_total_by_range, running_totals
 from priceloom.sources.scratch import materialize
 
 CELL_BITS = 8
+RANGE_BYTES = 128 * 1024 * 1024
+
+_RANGES_PER_PARTITION = 16
+_DRAWS_PER_RANGE = 100
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def hilbert_shards(
@@ -35,7 +47,8 @@ def hilbert_shards(
 
     A dimension may hold numbers, texts or times, and null is its lowest value. Rows in one cell are
     ordered by `tie_break`; repeated rows get consecutive places. Input columns that have one of
-    the three new names are replaced, and all others are kept.
+    the three new names are replaced, and all others are kept. `rows` is read several times, and
+    must hold the same rows each time.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -43,20 +56,24 @@ def hilbert_shards(
     points = rows.select(
         F.struct("*"), F.struct(*tie_break), F.lit(1) if weight is None else weight, *dimensions
     ).toDF("row", "tie", "weight", *values)
+    points = points.withColumn("bytes", _bytes_of(F.col("row"), rows.schema))
 
     count = points.count()
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     for axis, value, cuts in zip(axes, values, _cell_cuts(points.select(*values), count, bits)):
         points = _with_interval(points, value, cuts, axis)
-    placed = _in_curve_order(with_hilbert_index(points.drop(*values), axes, bits, "curve_index"))
+    points = with_hilbert_index(points.drop(*values), axes, bits, "curve_index")
+    points = points.withColumn("key", F.struct("curve_index", "tie", "weight"))
+    keys = materialize(points.select("key", "bytes"))
+    ranges = _Ranges.of(keys)
 
     if weight is None:
         starts = [-(-shard * count // shards) for shard in range(shards)]
     else:
-        starts = _weighted_starts(placed, shards)
-    placed = _with_interval(placed, "position", starts, "shard")
+        starts = _weighted_starts(ranges.sort(keys), shards)
+    placed = _with_interval(ranges.sort(points.select("key", "row")), "position", starts, "shard")
     slot = F.col("position") - F.get(_array_like(placed, "position", starts), "shard")
-    added = {"curve_index": F.col("curve_index"), "shard": F.col("shard"), "slot": slot}
+    added = {"curve_index": F.col("key.curve_index"), "shard": F.col("shard"), "slot": slot}
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, value)
@@ -67,7 +84,8 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> No
     """Write a new folder with one Parquet partition per shard, and each shard's `bounds`."""
     in_order = sharded.sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(f"{path}/rows")
-    shard_bounds(sharded, dimensions).write.parquet(f"{path}/bounds")
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(f"{path}/rows")
+    shard_bounds(written, dimensions).write.parquet(f"{path}/bounds")
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -106,27 +124,63 @@ def _cell_cuts(values: DataFrame, count: int, bits: int) -> list[list]:
     return [_filled({row.cell: row[name] for row in lowest}, 2**bits) for name in names]
 
 
-def _in_curve_order(points: DataFrame) -> DataFrame:
-    """Add each row's `position` from 0 along the curve, and the number of its sorted `range`.
+@dataclass(frozen=True)
+class _Ranges:
+    """The stretches of the sort order that get a task each: their lowest keys and first positions.
 
-    The ranges are stored, because Spark would draw other boundaries if it sorted again.
+    There is one per shuffle partition, or up to 16 if they would else exceed `RANGE_BYTES`. The
+    cuts rest on a sample, but only share out the work: every position is exact.
     """
-    order = ("curve_index", "tie")
-    numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    ranged = points.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(numbers)
-    ranged = materialize(ranged.drop("tie"))
 
-    # One row per shuffle partition, however many rows there are.
-    sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
-    before = F.sum("rows").over(Window.orderBy("range")) - F.col("rows")
-    shifts = sizes.select("range", (before - F.col("first")).alias("shift"))
-    shifted = ranged.join(F.broadcast(shifts), "range")
-    return shifted.withColumn("position", F.col("serial") + F.col("shift"))
+    cuts: list
+    starts: list[int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Self:
+        """Ranges of about equal size for rows of a `key` and its `bytes`."""
+        total = keys.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+        fewest = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = min(max(fewest, -(-total // RANGE_BYTES)), _RANGES_PER_PARTITION * fewest)
+
+        # A row is drawn in proportion to its bytes, and then stands for at least `step` of them.
+        draws = count * _DRAWS_PER_RANGE
+        step = total / draws
+        is_drawn = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2**53 * step < F.col("bytes")
+        stood_for = F.sum(F.greatest("bytes", F.lit(step))).alias("bytes")
+        drawn = materialize(keys.where(is_drawn).groupBy("key").agg(stood_for))
+        ranked = running_total_by_range(drawn, [], ["key"], "bytes", draws, rows_per_task=0)
+        share = F.col("bytes_before") / overall(drawn, F.sum("bytes"))
+        lowest = ranked.withColumn("range", F.floor(share * count)).groupBy("range")
+        cuts = _filled(dict(lowest.agg(F.to_json(F.min("key"))).collect()), count)
+
+        sizes = dict(_with_interval(keys, "key", cuts, "range").groupBy("range").count().collect())
+        return cls(cuts, list(accumulate((sizes.get(n, 0) for n in range(count)), initial=0)))
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Add the `range` and the `position` from 0 of each of the rows whose keys were counted."""
+        ranged = _with_interval(rows, "key", self.cuts, "range")
+        dealt = ranged.repartitionById(len(self.cuts), "range")
+        in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        in_order = dealt.sortWithinPartitions("key.curve_index", "key")
+        placed = in_order.withColumn("position", in_range)
+        start = F.get(_array_like(placed, "position", self.starts), "range")
+        return placed.withColumn("position", start + F.col("position"))
+
+
+def _bytes_of(row: Column, schema: StructType) -> Column:
+    """About how large a row is: its texts, and eight bytes per column and array element."""
+    size = F.lit(8 * len(schema)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(row[field.name]))
+        elif isinstance(field.dataType, ArrayType):
+            size += 8 * F.zeroifnull(F.array_size(row[field.name])).cast("long")
+    return size
 
 
 def _weighted_starts(placed: DataFrame, shards: int) -> list:
     """Each shard's first position, if a row goes where the middle of its weight falls."""
-    weights = placed.select("range", "position", F.zeroifnull("weight").alias("weight"))
+    weights = placed.select("range", "position", F.zeroifnull("key.weight").alias("weight"))
     running = running_totals(weights, [], ["position"], F.col("range"), ["weight"])
     middle = F.try_divide(F.col("weight_before") + F.col("weight") / 2, "weight_total")
     shard = F.least(F.floor(F.zeroifnull(middle) * shards), F.lit(shards - 1))
@@ -153,6 +207,13 @@ def _with_interval(rows: DataFrame, value: str, cuts: Sequence, name: str) -> Da
 
 
 def _array_like(rows: DataFrame, name: str, values: Sequence) -> Column:
-    """A constant array of the column's type. As one text it keeps the plan small, however long."""
+    """A constant array of the column's type, whose structs are given as JSON.
+
+    As one text it keeps the plan small, however long it is.
+    """
+    element = rows.schema[name].dataType
+    if isinstance(element, StructType):
+        listed = ",".join(value or "null" for value in values)
+        return F.from_json(F.lit(f"[{listed}]"), ArrayType(element))
     texts = F.from_json(F.lit(json.dumps(values)), "array<string>")
-    return texts.cast(ArrayType(rows.schema[name].dataType))
+    return texts.cast(ArrayType(element))

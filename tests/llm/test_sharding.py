@@ -8,7 +8,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.llm import queries
+from priceloom.llm import queries, sharding
 from priceloom.llm.hilbert import with_hilbert_index
 from priceloom.llm.sharding import hilbert_shards, read_shards, write_shards
 from tests.builders import rows_of, table_of
@@ -41,8 +41,7 @@ def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bit
     assert max(max(cell) for cell, _ in first_octant) == 2 ** (bits - 1) - 1
 
 
-def test_odd_rows_and_a_hot_cell_are_dealt_evenly(spark, set_option):
-    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_odd_rows_and_a_hot_cell_are_dealt_evenly(spark):
     rows = [(n, "the same") for n in range(300)] + [(None, "twice", None, "é")] * 2
     rows += [(1, text, "de", None) for text in ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, rows))
@@ -52,7 +51,34 @@ def test_odd_rows_and_a_hot_cell_are_dealt_evenly(spark, set_option):
     assert_runs_of_the_curve(found)
     assert sorted(Counter(row.shard for row in found).values()) == [44] * 5 + [45] * 2
     assert rows_of(sharded.drop("curve_index", "shard", "slot")) == rows_of(docs)
-    assert len(sharded.inputFiles()) >= 7
+
+
+def per_task(sharded, measure):
+    tasks = sharded.withColumn("task", F.spark_partition_id()).groupBy("task").agg(measure)
+    return [total for _, total in tasks.collect()]
+
+
+def test_one_hot_cell_is_sorted_by_all_tasks(spark):
+    docs = documents(spark, [(n, "the same") for n in range(800)])
+    rows = per_task(hilbert_shards(docs, DIMENSIONS, 2, ["doc_id"]), F.count("slot"))
+    assert len(rows) == 8 and max(rows) < 130
+
+
+def test_long_texts_that_lie_together_are_spread_over_the_tasks(spark):
+    docs = documents(spark, [(n, "x" * (20_000 if n % 10 == 0 else 50)) for n in range(2000)])
+    sizes = per_task(hilbert_shards(docs, DIMENSIONS, 4, ["doc_id"]), F.sum("n_chars"))
+    assert max(sizes) < 1.2 * sum(sizes) / 8
+
+
+def test_places_do_not_depend_on_the_ranges(spark, monkeypatch):
+    # Moments this close share their text in JSON, which blurs the cuts between the ranges.
+    moment = F.timestamp_micros(F.when(F.col("id") > 0, F.col("id") * 7)).alias("at")
+    rows = spark.range(900).select("id", moment, F.lit("en").alias("lang"))
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 1000)
+    sharded = hilbert_shards(rows, ["lang"], 3, ["at"])
+    assert sharded.rdd.getNumPartitions() == 24
+    assert rows_of(sharded, "id", "shard", "slot") == [(n, *divmod(n, 300)) for n in range(900)]
+    assert rows_of(sharded.where("id = 450"), "shard", "slot") == [(1, 150)]
 
 
 def test_weighted_shards_are_within_one_row_of_the_mean(spark):

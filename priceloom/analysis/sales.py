@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.quantiles import interpolated_quantile, price_levels
 from priceloom.operators.relational import join_groups, last_per_key
+from priceloom.operators.salting import join_lookup
 from priceloom.schemas import DOUBLE, LONG
 from priceloom.sources.scratch import materialize
 
@@ -19,7 +20,8 @@ def ended_items(endings: DataFrame, listings: DataFrame) -> DataFrame:
     The report with the highest id holds. Items that were not on offer by then are left out.
     """
     reports = last_per_key(endings, ["item_id"], ["ending_id"]).drop("ending_id")
-    seen = listings.join(reports, "item_id").where(F.col("snapshot_date") <= F.col("ended_date"))
+    reported = join_lookup(listings, reports.dropna(subset="item_id"), ["item_id"], "listing_id")
+    seen = reported.where(F.col("snapshot_date") <= F.col("ended_date"))
     nearest = F.struct(F.datediff("ended_date", "snapshot_date"), "listing_id")
     offers = seen.groupBy(*reports.columns).agg(
         F.min("snapshot_date").alias("first_seen"),

@@ -81,8 +81,15 @@ def import_history(listings: DataFrame, warehouse: Warehouse) -> int:
             return 0
         raise FileExistsError(f"{warehouse.clean.folder.path} already holds a clean table")
 
-    reserve_through(listings.agg(F.zeroifnull(F.max("listing_id"))).first()[0], warehouse)
-    history = first_per_key(listings.select(*NUMBERED_LISTINGS.names), LISTING_KEY, ["listing_id"])
+    # Distinct hashes prove the keys unique, which spares the whole rows a shuffle and two sorts.
+    keys = listings.groupBy(F.xxhash64(*LISTING_KEY)).agg(
+        F.max("listing_id").alias("last_id"), F.count("*").alias("rows")
+    )
+    last_id, has_repeats = keys.agg(F.zeroifnull(F.max("last_id")), F.max("rows") > 1).first()
+    reserve_through(last_id, warehouse)
+    history = listings.select(*NUMBERED_LISTINGS.names)
+    if has_repeats:
+        history = first_per_key(history, LISTING_KEY, ["listing_id"])
     no_lineage = {"raw_id": F.lit(None), "load_date": F.lit(None)}
     return warehouse.clean.append(history.withColumns(no_lineage)).count()
 

@@ -17,7 +17,7 @@ from priceloom.schemas import TEXT, struct_of
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-# A word that no input can know. It is never stored.
+# A word that no input can know. It never reaches a result.
 _MARK = f"m{secrets.token_hex(8)}"
 
 _STRICT = {

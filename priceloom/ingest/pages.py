@@ -16,9 +16,10 @@ from priceloom.functions.documents import (
     marked_literal,
     restore_literals,
 )
-from priceloom.operators.relational import with_column_once
+from priceloom.operators.relational import overall, with_column_once
 from priceloom.operators.running import running_totals
 from priceloom.schemas import PAGE_KEY, PULL_KEY, RECORD, SEARCH_ITEM, TEXT, struct_of
+from priceloom.sources.scratch import materialize
 
 # The search service's items per page and requests per day, and the records kept per pull.
 PAGE_SIZE = 200
@@ -58,17 +59,22 @@ def with_items(pages: DataFrame, item_schema: DataType) -> DataFrame:
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Each distinct page with its `item_count` and `outcome`: failed, unreadable, empty or ok."""
-    outcome = (
-        F.when(~F.col("http_status").eqNullSafe(200), "failed")
-        .when(F.col("items").isNull(), "unreadable")
-        .when(F.size("items") == 0, "empty")
-        .otherwise("ok")
-    )
-    return (
-        with_items(pages, ANY_OBJECT)
-        .select(*PAGE_KEY, "fetched_at", outcome.alias("outcome"), item_count())
-        .distinct()
-    )
+    return _judged(pages, ANY_OBJECT).drop("items").distinct()
+
+
+def parse_pages(pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """The pages of tracked categories with the columns of `page_outcomes` and their `items`.
+
+    The result is stored, so that each body is parsed once, where it is read, and never shuffled.
+    """
+    tracked = overall(categories, F.collect_set("category_id"))
+    wanted = pages.where(F.array_contains(tracked, F.col("category_id")))
+    return materialize(_judged(wanted, SEARCH_ITEM))
+
+
+def with_marked_literals(pages: DataFrame) -> DataFrame:
+    """The pages as they must be parsed for `record_texts` to tell numbers from text."""
+    return pages.withColumn("response_body", mark_literals(F.col("response_body")))
 
 
 def item_count() -> Column:
@@ -83,16 +89,18 @@ def along_pulls(pages: DataFrame, *sums: str) -> DataFrame:
 
 
 def select_pages(
-    pages: DataFrame, categories: DataFrame, records_per_category: int = RECORDS_PER_CATEGORY
+    parsed: DataFrame, categories: DataFrame, records_per_category: int = RECORDS_PER_CATEGORY
 ) -> DataFrame:
     """Decide for each page of a tracked category how many of its items are `kept`.
 
-    A pull ends before its first page that is not ok, or when it has `records_per_category`
-    records. `ends_pull` marks a page that cut a pull short of that number.
+    `parsed` comes from `parse_pages` or `page_outcomes`. A pull ends before its first page that is
+    not ok, or when it has `records_per_category` records. `ends_pull` marks a page that cut a pull
+    short of that number.
     """
     if records_per_category < 1:
         raise ValueError("records per category must be at least 1")
-    outcomes = page_outcomes(pages).withColumn("faults", (F.col("outcome") != "ok").cast("long"))
+    faults = (F.col("outcome") != "ok").cast("long")
+    outcomes = parsed.drop("items").distinct().withColumn("faults", faults)
     room = F.lit(records_per_category) - F.col("item_count_before")
     is_reached = (F.col("faults_before") == 0) & (room > 0)
     return (
@@ -121,29 +129,41 @@ def summarize_pulls(selected: DataFrame) -> DataFrame:
     )
 
 
-def flatten_pages(pages: DataFrame, selected: DataFrame) -> DataFrame:
-    """One uncleaned flat record per item that `select_pages` kept.
+def flatten_pages(parsed: DataFrame, selected: DataFrame) -> DataFrame:
+    """One uncleaned flat record per item of `parse_pages` that `select_pages` kept.
 
     `record_no` counts from 1 within the pull, and `run_record_no` within the run, whose pulls
     follow each other in pull order. All members are text, and numbers keep their own digits.
     """
-    return _flattened(pages, selected, no_options=F.lit("0"))
+    return _flattened(parsed, selected, no_options=F.lit("0"))
 
 
-def record_texts(pages: DataFrame, selected: DataFrame) -> DataFrame:
-    """The records of `flatten_pages` as `raw_json`, in which numbers are numbers again."""
-    marked = pages.withColumn("response_body", mark_literals(F.col("response_body")))
+def record_texts(marked: DataFrame, selected: DataFrame) -> DataFrame:
+    """`flatten_pages` for pages `with_marked_literals`, as `raw_json` with numbers as numbers."""
     text = restore_literals(json_object(*RECORD.names)).alias("raw_json")
     records = _flattened(marked, selected, no_options=marked_literal("0"))
     return records.select("run_id", "run_record_no", text)
 
 
-def _flattened(pages: DataFrame, selected: DataFrame, no_options: Column) -> DataFrame:
+def _judged(pages: DataFrame, item_schema: DataType) -> DataFrame:
+    outcome = (
+        F.when(~F.col("http_status").eqNullSafe(200), "failed")
+        .when(F.col("items").isNull(), "unreadable")
+        .when(F.size("items") == 0, "empty")
+        .otherwise("ok")
+    )
+    return with_items(pages, item_schema).select(
+        *PAGE_KEY, "fetched_at", outcome.alias("outcome"), item_count(), "items"
+    )
+
+
+def _flattened(parsed: DataFrame, selected: DataFrame, no_options: Column) -> DataFrame:
     kept = selected.where(F.col("kept") > 0)
-    # The bodies are shuffled once, to drop their copies, and are joined where they land.
+    # The items are shuffled once, to drop the copies of pages, and are joined where they land.
     placed = kept.join(_pull_starts(kept), list(PULL_KEY)).hint("shuffle_hash")
-    bodies = pages.where(F.col("http_status") == 200).dropDuplicates(list(PAGE_KEY))
-    items = with_items(bodies.join(placed, list(PAGE_KEY)), SEARCH_ITEM).select(
+    answers = parsed.where(F.col("outcome") == "ok").select(*PAGE_KEY, "fetched_at", "items")
+    used = answers.dropDuplicates(list(PAGE_KEY)).join(placed, list(PAGE_KEY))
+    items = used.select(
         "*", F.posexplode(F.slice("items", 1, F.col("kept").cast("int"))).alias("place", "item")
     )
     item, options = F.col("item"), F.col("item.shippingOptions")

@@ -9,7 +9,8 @@ from priceloom.sources.datasets import read_categories, read_pages, read_raw
 
 def pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each pull yields, and where and why it stopped early."""
-    selected = pages.select_pages(read_pages(spark, data_dir), read_categories(spark, data_dir))
+    outcomes = pages.page_outcomes(read_pages(spark, data_dir))
+    selected = pages.select_pages(outcomes, read_categories(spark, data_dir))
     return pages.summarize_pulls(selected)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from priceloom.ingest.pages import (
     RECORDS_PER_CATEGORY,
     flatten_pages,
+    parse_pages,
     select_pages,
     summarize_pulls,
 )
@@ -49,8 +50,9 @@ def extract(
     A pull that fails costs only its own remaining pages; the pull report says where and why.
     """
     number = F.lit(warehouse.extracts.next_version())
-    selected = materialize(select_pages(pages, categories, records_per_category))
-    records = flatten_pages(pages, selected).withColumn("extraction", number)
+    parsed = parse_pages(pages, categories)
+    selected = materialize(select_pages(parsed, categories, records_per_category))
+    records = flatten_pages(parsed, selected).withColumn("extraction", number)
     written = warehouse.extracts.append(records)
 
     pulls = summarize_pulls(selected).withColumn("extraction", number)

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.ingest.pages import RECORDS_PER_CATEGORY, record_texts, select_pages
+from priceloom.ingest.pages import (
+    RECORDS_PER_CATEGORY,
+    parse_pages,
+    record_texts,
+    select_pages,
+    with_marked_literals,
+)
 from priceloom.sources.fixed_files import staging_beside
 from priceloom.sources.folders import Folder
 from priceloom.sources.scratch import job_scratch, materialize
@@ -33,9 +39,10 @@ def write_run_files(
 
     A run without records gets an empty array. A file is written line by line, never held whole.
     """
-    selected = materialize(select_pages(pages, categories, records_per_category))
+    parsed = parse_pages(with_marked_literals(pages), categories)
+    selected = materialize(select_pages(parsed, categories, records_per_category))
     comma = F.when(F.col("run_record_no") > 1, ",")
-    records = record_texts(pages, selected).select(
+    records = record_texts(parsed, selected).select(
         "run_id", F.col("run_record_no").alias("line_no"), F.concat_ws("", comma, "raw_json")
     )
     runs = pages.select("run_id").distinct()

@@ -32,13 +32,16 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _VALUE_ENDS = r"(?=\s*+[,\]}])"
 _NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER}){_VALUE_ENDS}'
 _NEXT_LITERAL = rf'\G((?:{_STRING}|[^"\dtf-]++)*+)({_NUMBER}|true|false){_VALUE_ENDS}'
+# Every fraction ends like this. Most texts hold none, and searching costs less than rewriting.
+_FRACTION_ENDS = rf"[.eE][+-]?\d++{_VALUE_ENDS}"
 
 
 def parsed_envelope(text: Column, schema: StructType | ArrayType) -> Column:
     """The costly half of strict parsing, for an object or an array of objects."""
     sealed, seal = _with_seal(schema)
     if TEXT.simpleString() in schema.simpleString():
-        text = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+        quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+        text = F.when(text.rlike(_FRACTION_ENDS), quoted).otherwise(text)
     return F.from_json(
         F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{seal}]}}")),
         struct_of(**{_MARK: ArrayType(sealed)}, error=TEXT),

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 from priceloom.llm.learning import sigmoid
-from priceloom.llm.texts import NON_ALPHANUMERIC, Texts
+from priceloom.llm.texts import NON_ALPHANUMERIC, Texts, offsets, portions
 
 STEM_BYTES = (4, 6, 8)
 
 _WORDS_AT_ONCE = 32_768
-_TEXTS_AT_ONCE = 64
+_BYTES_AT_ONCE = 128 * 1024
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,10 +89,11 @@ def hashed_words(texts: Texts, table_rows: int) -> list[np.ndarray]:
     head = eight_bytes[words.starts] & own_bytes
     tail = eight_bytes[np.maximum(words.starts, words.ends - 8)] & own_bytes
     whole = _mixed(_mixed(head) + words.lengths.astype(np.uint64)) + tail
-    keys = np.stack([whole, whole, *(head & _LOW_BYTES[size] for size in STEM_BYTES)])
-    salts = np.arange(len(keys), dtype=np.uint64)[:, None]
-    rows = _mixed(_mixed(keys) + salts) & np.uint64(table_rows - 1)
-    return np.split(rows.view(np.int64), words.bounds[1:-1], axis=1)
+    stems = (head & _LOW_BYTES[size] for size in STEM_BYTES)
+    rows = np.empty((2 + len(STEM_BYTES), len(whole)), np.int32)
+    for salt, keys in enumerate(chain([whole, whole], stems)):
+        rows[salt] = _mixed(_mixed(keys) + np.uint64(salt)) & np.uint64(table_rows - 1)
+    return np.split(rows, words.bounds[1:-1], axis=1)
 
 
 def train(texts: Sequence[bytes], labels: np.ndarray, settings: Settings = Settings()) -> ConvNet:
@@ -164,8 +166,8 @@ def _evidence(texts: Sequence[bytes], labels: np.ndarray, table_rows: int) -> np
 def _encoded(
     texts: Sequence[bytes], order: np.ndarray, table_rows: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for start in range(0, len(order), _TEXTS_AT_ONCE):
-        numbers = order[start : start + _TEXTS_AT_ONCE]
+    for portion in portions(offsets([len(texts[n]) + 1 for n in order]), _BYTES_AT_ONCE):
+        numbers = order[portion]
         yield from zip(numbers, hashed_words(Texts.of([texts[n] for n in numbers]), table_rows))
 
 

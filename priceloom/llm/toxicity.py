@@ -7,6 +7,7 @@ text alone. A null text is scored as an empty one, and every input row gives one
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,22 +38,7 @@ def fit_toxicity(
     The sample holds at most `max_rows` distinct whole texts and `max_bytes`, of which one text
     may take an eighth. Without any label, the network scores every text one half.
     """
-    text = F.concat_ws("", "text").cast("binary").alias("text")
-    with job_scratch():
-        sample = F.broadcast(labelled_sample(docs, labels, max_rows))
-        examples = materialize(
-            docs.select("doc_id", text)
-            .join(sample, "doc_id")
-            .where(F.length("text") <= max_bytes // 8)
-            .groupBy("text")
-            .agg(F.max("label").alias("label"))
-            .withColumns({"digest": F.md5("text"), "size": F.length("text")})
-        )
-        sizes = examples.select("digest", "size").orderBy("digest").limit(max_rows).toArrow()
-        fitting = sizes["digest"].filter(np.cumsum(sizes["size"], dtype=np.int64) <= max_bytes)
-        last = max(fitting.to_pylist(), default="")
-        chosen = examples.where(F.col("digest") <= last).toArrow().sort_by("digest")
-    return train(chosen["text"].to_pylist(), chosen["label"].to_numpy(), settings)
+    return train(*_training_sample(docs, labels, max_rows, max_bytes), settings)
 
 
 def toxicity_score(text: Column | str, net: ConvNet) -> Column:
@@ -100,3 +86,27 @@ def drop_toxic(docs: DataFrame, net: ConvNet, labels: DataFrame) -> DataFrame:
     score = toxicity_score("text", net).alias("score")
     scored = docs.select("doc_id", "lang", score, F.struct("*").alias("doc"))
     return with_verdicts(scored, labels).where(~F.col("rejected")).select("doc.*")
+
+
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[list[bytes], np.ndarray]:
+    """The sampled texts and their labels, in an order that the texts alone decide."""
+    text = F.concat_ws("", "text").cast("binary").alias("text")
+    with job_scratch():
+        sample = F.broadcast(labelled_sample(docs, labels, max_rows))
+        examples = materialize(
+            docs.select("doc_id", text)
+            .join(sample, "doc_id")
+            .where(F.length("text") <= max_bytes // 8)
+            .groupBy("text")
+            .agg(F.max("label").alias("label"))
+            .withColumns({"digest": F.md5("text"), "size": F.length("text")})
+        )
+        sizes = examples.select("digest", "size").orderBy("digest").limit(max_rows).toArrow()
+        fitting = sizes["digest"].filter(np.cumsum(sizes["size"], dtype=np.int64) <= max_bytes)
+        last = max(fitting.to_pylist(), default="")
+        chosen = examples.where(F.col("digest") <= last).toArrow()
+    # Sorting the table itself would hold a third copy of every text.
+    order, texts = pc.sort_indices(chosen["digest"]).to_numpy(), chosen["text"].to_pylist()
+    return [texts[number] for number in order], chosen["label"].to_numpy()[order]

@@ -108,14 +108,32 @@ class SimilarityJoin:
         return reduce(DataFrame.union, settled, strays).drop("scope", "words")
 
     def _across_families(self, visits: DataFrame) -> DataFrame:
-        """Pair each visit with the members of its cell that are not of its own family."""
+        """Pair each visit with the members of those other families that can hold a similar set."""
         group = [*_CELL, "other_family"]
         members = visits.where("is_member").select(*_CELL, "family", "set_id")
         members = members.toDF(*group, "other_set_id")
         groups = Lookup(members.groupBy(*group).agg(tiles_needed(self._tile_rows)))
         is_kin = (F.col("family") == F.col("other_family")).eqNullSafe(True)
-        calls = groups.join(visits, _CELL, "set_id").where(~is_kin)
-        return _tiled(calls, groups.join(members, group, "other_set_id"), group)
+        calls = materialize(groups.join(visits, _CELL, "set_id").where(~is_kin))
+        promising = self._promising(calls, members, group)
+        return _tiled(promising, groups.join(members, group, "other_set_id"), group)
+
+    def _promising(self, calls: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+        """The calls whose set finds enough of its words among all the words of the group.
+
+        No single member shares more with it, so one lookup per word rules out a whole family.
+        """
+
+        def by_token(rows: DataFrame, set_id: str) -> DataFrame:
+            tokens = self._sets.select(F.col("set_id").alias(set_id), "tokens")
+            return rows.join(tokens, set_id).withColumn("token", F.explode("tokens")).drop("tokens")
+
+        key = [*group, "token"]
+        held = by_token(members, "other_set_id").select(*key).distinct()
+        found = join_lookup(by_token(calls, "set_id"), held, key, "set_id", "left_semi")
+        at_best = F.least("count", "other_size")
+        can_match = self._suffices(at_best, F.col("size"), F.col("other_size"))
+        return found.groupBy(*calls.columns).count().where(can_match).drop("count")
 
     def _signatures(self) -> DataFrame:
         """Each choice of words that can be a set's first ones in common with a similar set."""

@@ -136,7 +136,7 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, t
     assert connected_groups(links) == connected_groups(expected)
 
 
-def test_two_families_in_one_cell_are_not_paired_within_themselves(spark, set_option):
+def test_two_unlike_families_in_one_cell_are_paired_neither_within_nor_across(spark, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     # Other sets make the words that part the two families the commoner ones.
     sets = [(*"abcd", *marks, f"{marks}{n}") for marks in ("stuv", "wxyz") for n in range(30)]
@@ -145,12 +145,24 @@ def test_two_families_in_one_cell_are_not_paired_within_themselves(spark, set_op
     rows = table_of(spark, "set_id long, scope string, words array<string>", rows)
     join = SimilarityJoin(rows, Fraction(3, 4), tile_rows=8)
 
-    compared = rows_of(join._across_families(join._families()))
-    assert compared and all(one // 30 != other // 30 for one, other in compared)
+    visits = join._families()
+    members = visits.where("is_member AND family IS NOT NULL").groupBy("signature").count()
+    assert 60 in {count for _, count in members.collect()}
+    assert not rows_of(join._across_families(visits))
     families = {frozenset(range(first, first + 30)) for first in (0, 30)}
     assert connected_groups(join.links().collect()) == families
 
 
+def test_one_similar_pair_joins_two_families_in_one_cell(spark):
+    marks = ["stu"] * 29 + ["stx", "sxy"] + ["xyz"] * 29
+    sets = [(*"abcdefghij", *own, f"unit{n}") for n, own in enumerate(marks)]
+    sets += [(*"stuxyz", *(f"other{n} {part}" for part in range(6))) for n in range(70)]
+    rows = [(number, "", words) for number, words in enumerate(sets)]
+    rows = table_of(spark, "set_id long, scope string, words array<string>", rows)
+    links = SimilarityJoin(rows, Fraction(3, 4), tile_rows=8).links().collect()
+    assert connected_groups(links) == {frozenset(range(60))}
+
+
 def test_a_large_lookup_spreads_a_hot_key_evenly(spark, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_option("spark.sql.adaptive.enabled", "false")

@@ -9,13 +9,14 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analysis.items import days_before_latest, earliest_rows
 from priceloom.functions import measures
 from priceloom.functions.text import title_words
+from priceloom.models.ridge import fit_sharded
 from priceloom.models.traits import named_traits
 from priceloom.schemas import DOUBLE
 from priceloom.sources.scratch import materialize
@@ -23,9 +24,11 @@ from priceloom.sources.scratch import materialize
 TRAIT_COLUMNS = ("listing_title", "category", "item_condition", "seller_location", "shipping_cost")
 NEW_WITHIN_DAYS = 14
 
-# With eight features per word, few words share one. The solver holds some twenty vectors of this
-# length, so beyond a million words more of them share a feature; none is left out.
+# With eight features per word, few words share one. The model is one vector of this length, so
+# beyond a million words more of them share a feature; none is left out.
 _FEATURES_PER_WORD, _MOST_FEATURES = 8, 2**23
+# Up to a megabyte, collecting the gradient at each step costs less than shuffling it.
+_MOST_COLLECTED_FEATURES = 2**17
 _ITERATIONS = 40
 _RIDGE = 0.5
 _IMPLAUSIBLE_FACTOR = 5
@@ -49,12 +52,17 @@ def train(offers: DataFrame) -> PipelineModel | None:
     regression = LinearRegression(
         regParam=_RIDGE / count, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
     )
+
+    def fit(rows: DataFrame) -> LinearRegressionModel:
+        is_short = size <= _MOST_COLLECTED_FEATURES
+        return regression.fit(rows) if is_short else fit_sharded(regression, rows, size)
+
     vectors = vocabulary.transform(examples)
     miss = F.abs(F.col("label") - F.col("prediction"))
     weight = F.when(miss <= math.log(_IMPLAUSIBLE_FACTOR), 1.0).otherwise(0.01)
-    weighted = regression.fit(vectors).transform(vectors).withColumn("weight", weight)
-    refitted = regression.setWeightCol("weight").fit(weighted.drop("prediction"))
-    return PipelineModel([vocabulary, refitted])
+    weighted = fit(vectors).transform(vectors).withColumn("weight", weight)
+    regression.setWeightCol("weight")
+    return PipelineModel([vocabulary, fit(weighted.drop("prediction"))])
 
 
 def with_fair_price(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 
-from priceloom.models import asking_price
+from priceloom.models import asking_price, demand
 from priceloom.models.ridge import fit_sharded
 from tests.builders import listing, listings_of, rows_of, table_of
 
@@ -62,3 +62,9 @@ def test_the_sharded_fit_copes_with_equal_labels_and_empty_parts(spark, labels):
 def test_advice_over_a_large_vocabulary_collects_no_gradients(wordy_market):
     advice = rows_of(asking_price.recommend_asking_price(wordy_market), "recommended_price")
     assert advice == [(10,), (40,)]
+
+
+def test_demand_curves_over_a_large_vocabulary_collect_no_gradients(wordy_market):
+    _, outcomes = asking_price.fit_market(wordy_market)
+    curve = demand.demand_curves(outcomes).where("is_market")
+    assert rows_of(curve, "markup", "days", "ended_items") == [(1.0, 4, 4)]

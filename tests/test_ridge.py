@@ -3,10 +3,11 @@
 from random import Random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 
-from priceloom.models import asking_price, demand
+from priceloom.models import asking_price, demand, fair_price
 from priceloom.models.ridge import fit_sharded
 from tests.builders import listing, listings_of, rows_of, table_of
 
@@ -68,3 +69,13 @@ def test_demand_curves_over_a_large_vocabulary_collect_no_gradients(wordy_market
     _, outcomes = asking_price.fit_market(wordy_market)
     curve = demand.demand_curves(outcomes).where("is_market")
     assert rows_of(curve, "markup", "days", "ended_items") == [(1.0, 4, 4)]
+
+
+def test_a_model_fitted_in_shards_is_stored_for_later_runs(wordy_market, tmp_path):
+    scored = fair_price.price_new_items(wordy_market, str(tmp_path / "model"))
+    estimates = rows_of(scored, "item_id", "fair_price")
+    assert dict(estimates) == pytest.approx({"desk 40": 40, "lamp 40": 10}, rel=1e-3)
+
+    stored = PipelineModel.load(str(tmp_path / "model"))
+    rescored = fair_price.with_fair_price(wordy_market.where("item_id LIKE '% 40'"), stored)
+    assert rows_of(rescored, "item_id", "fair_price") == estimates

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,15 +109,17 @@ def price_drops(
 
 def _price_falls(listings: DataFrame) -> DataFrame:
     """The stream's rows that are priced below the item's previous row, each with that row."""
-    columns = ["item_id", "day", "cents", "previous_day", "previous_cents"]
+    columns = pd.Index(["item_id", "day", "cents", "previous_day", "previous_cents"])
+    # A worker hands back new states only with a full batch of rows. An item without a fall
+    # therefore gives a blank row, or the states of all such items would pile up in the worker.
+    blank = pd.DataFrame(np.full((1, len(columns)), None), columns=columns, dtype=object)
 
     def follow(key: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator:
         prices = [pair for part in parts for pair in zip(part["day"], part["cents"])]
         prices = sorted([*prices, last.get] if last.exists else prices)
         last.update(prices[-1])
         falls = [(*key, *now, *before) for before, now in pairwise(prices) if now[1] < before[1]]
-        if falls:
-            yield pd.DataFrame(falls, columns=columns)
+        yield pd.DataFrame(np.array(falls, object), columns=columns) if falls else blank
 
     day, cents = F.unix_date("snapshot_date"), (F.col("price") * 100).cast(LONG)
     items = listings.select("item_id", day.alias("day"), cents.alias("cents")).dropna()
@@ -127,7 +130,7 @@ def _price_falls(listings: DataFrame) -> DataFrame:
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return falls.select(
+    return falls.where(F.col("cents").isNotNull()).select(
         "item_id",
         F.date_from_unix_date("day").alias("snapshot_date"),
         (F.col("cents").cast("decimal(18,0)") / 100).cast(MONEY).alias("price"),

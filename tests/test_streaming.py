@@ -1,10 +1,13 @@
 """The streams across restarts and replayed batches."""
 
+import gc
 import json
 import os
 from decimal import Decimal
 
+import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from priceloom import schemas
 from priceloom.sources.inbox import watch_parquet
@@ -171,3 +174,27 @@ def test_a_small_batch_touches_only_the_last_prices_of_its_own_items(warehouse,
     assert (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
     alerts = rows_of(warehouse.price_drops.read(), "item_id", "previous_price")
     assert alerts == [("item7", Decimal("9999999999999999.99"))]
+
+
+def test_states_of_steady_prices_do_not_pile_up_in_the_worker(
+    warehouse, feeder, set_option, monkeypatch, tmp_path
+):
+    apply, tally = GroupedData.applyInPandasWithState, tmp_path / "frames held"
+
+    def apply_watched(groups, follow, *rest):
+        def watched(key, parts, state):
+            if key[0].endswith("00"):
+                gc.collect()
+                with tally.open("a") as file:
+                    print(sum(type(held) is pd.DataFrame for held in gc.get_objects()), file=file)
+            yield from follow(key, parts, state)
+
+        return apply(groups, watched, *rest)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", apply_watched)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    feed = feeder(monitors.price_drops, schemas.LISTINGS)
+    feed(*(listing(f"item{number}", 1, 10) for number in range(1200)), listing("item7", 2, 5))
+
+    assert max(map(int, tally.read_text().split())) < 100
+    assert rows_of(warehouse.price_drops.read(), "item_id", "drop_share") == [("item7", 0.5)]

@@ -1,8 +1,14 @@
 """Extract files for a raw loader elsewhere: one JSON array per run, which needs no pull report."""
 
 import logging
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +58,46 @@ def write_run_files(
         .repartition("run_id")
         .sortWithinPartitions("run_id", F.asc_nulls_last("line_no"))
         .drop("line_no")
+        .toDF("run_id", "line")
     )
     with staging_beside(outbox) as staging:
-        lines.toDF("run_id", "line").write.partitionBy("run_id").text((staging / "runs").path)
+        placed = 0
+        if mounted := outbox.mounted_path():
+            placed = _place_from_tasks(lines, staging.mounted_path(), mounted)
+            if (staging / "left").exists():
+                (staging / "left").copy_to(staging / "runs")
+        else:
+            lines.write.partitionBy("run_id").text((staging / "runs").path)
         files = (staging / "runs").entries("run_id=*/part-*")
         for run, file in files:
             (staging / "runs" / run / file).move_onto(outbox / f"run-{run.partition('=')[2]}.json")
-    written = HandOver(len(files), selected.agg(F.zeroifnull(F.sum("kept"))).first()[0])
+    written = HandOver(placed + len(files), selected.agg(F.zeroifnull(F.sum("kept"))).first()[0])
     log.info("%s", written)
     return written
+
+
+def _place_from_tasks(lines: DataFrame, staging: Path, outbox: Path) -> int:
+    """Let each task write its runs and rename the finished files into the outbox; count these.
+
+    That spares a folder, a commit and a rename per run, of which the last two happen one run
+    after another. A file whose namesake has a Hadoop checksum stays in `staging/left`: it must be
+    copied and renamed through Hadoop, or the old checksum would make it unreadable.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        placed = 0
+        for run_id, run in groupby(rows, itemgetter(0)):
+            draft, target = staging / uuid.uuid4().hex, outbox / f"run-{run_id}.json"
+            with draft.open("wb") as file:
+                file.writelines(line + b"\n" for _, line in run)
+            if target.with_name(f".{target.name}.crc").exists():
+                target = staging / "left" / f"run_id={run_id}" / "part-0"
+                target.parent.mkdir(parents=True, exist_ok=True)
+            else:
+                placed += 1
+            draft.replace(target)
+        yield pa.record_batch({"placed": [placed]})
+
+    encoded = lines.withColumn("line", F.col("line").cast("binary"))
+    return encoded.mapInArrow(place, "placed long").agg(F.zeroifnull(F.sum("placed"))).first()[0]

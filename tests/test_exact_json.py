@@ -17,6 +17,7 @@ from priceloom.plans.hand_over import HandOver, write_run_files
 from priceloom.plans.raw_load import RawLoad, load_files
 from priceloom.reports import REPORTS
 from priceloom.schemas import RECORD
+from priceloom.sources.folders import Folder
 from priceloom.sources.inbox import read_inbox
 from tests.builders import (
     extract_file,
@@ -108,3 +109,30 @@ def test_handed_over_records_are_the_extracted_ones(spark, data_dir):
     found = rows_of(REPORTS["hand_over_extracts"](spark, data_dir))
     assert [row[:-1] for row in found] == expected
     assert all(list(exactly(row[-1])) == RECORD.names for row in found)
+
+
+def test_run_files_are_not_renamed_one_after_another(spark, warehouse, monkeypatch, set_option):
+    monkeypatch.setattr(Folder, "move_onto", lambda *_: pytest.fail("renamed outside the tasks"))
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    outbox = warehouse.folder("100% é #1")
+    pages = pages_of(spark, *(page(run, 0, item(f"a{run}"), item(f"b{run}")) for run in range(40)))
+    assert write_run_files(pages, tracked_categories(spark), outbox) == HandOver(40, 80)
+
+    files = {path.name: exactly(path.read_bytes()) for path in Path(outbox.path).iterdir()}
+    found = {name: [record["item_id"] for record in records] for name, records in files.items()}
+    assert found == {f"run-{run}.json": [f"a{run}", f"b{run}"] for run in range(40)}
+
+
+def test_run_files_are_the_same_through_hadoop_and_can_replace_those(spark, warehouse, monkeypatch):
+    outbox, categories = warehouse.folder("outbox"), tracked_categories(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "mounted_path", lambda _: None)
+        first = pages_of(spark, page(1, 0, item("old")), priced_page(2))
+        assert write_run_files(first, categories, outbox).files == 2
+    through_hadoop = Path(outbox.path, "run-2.json").read_bytes()
+
+    again = pages_of(spark, page(1, 0, item("new")), priced_page(2), page(3, 0))
+    assert write_run_files(again, categories, outbox).files == 3
+    assert Path(outbox.path, "run-2.json").read_bytes() == through_hadoop
+    assert load_files(read_inbox(spark, outbox.path), warehouse) == RawLoad(3, 0, 7)
+    assert rows_of(warehouse.raw.read().where("file_id = 1"), "item_id") == [("new",)]

@@ -1,12 +1,19 @@
 """Audits of the raw table: what it holds, and what cleaning would change or hide."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions import cleaning, measures
 from priceloom.ingest.records import clean_records, first_sightings, valid_records, with_record
+from priceloom.operators.salting import tiles_if_hot
 from priceloom.rules import CURRENT_RULES, CleaningRules
 from priceloom.schemas import LISTING_KEY, RECORD
+from priceloom.sources.scratch import materialize
+
+SIGHTINGS_PER_TASK = 250_000
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -60,18 +67,35 @@ def rule_change_impact(
     return combinations.withColumn("changed", moves_bucket | moves_condition)
 
 
-def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """For each item and day seen more than once, the row kept and what the others said."""
-    keys = valid_records(clean_records(raw)).groupBy(*LISTING_KEY)
-    return keys.agg(
-        F.count("*").alias("raw_rows"),
-        F.min("raw_id").alias("kept_raw_id"),
-        F.min_by("price", "raw_id").alias("kept_price"),
-        *measures.price_range(),
-        F.count_distinct("price").alias("distinct_prices"),
-        F.count_distinct(F.struct("category")).alias("distinct_categories"),
-        F.count_distinct("scraped_at").alias("loads"),
-    ).where(F.col("raw_rows") > 1)
+def duplicate_conflicts(raw: DataFrame, rows_per_task: int = SIGHTINGS_PER_TASK) -> DataFrame:
+    """For each item and day seen more than once, the row kept and what the others said.
+
+    Counting three kinds of distinct values at once makes Spark hold four entries per row. Only hot
+    keys are counted so, as it spreads their values over tasks. The others are shuffled once, to as
+    many tasks as their rows need, and are counted key by key.
+    """
+    values = ("raw_id", "price", "category", "scraped_at")
+    sightings = materialize(valid_records(clean_records(raw)).select(*LISTING_KEY, *values))
+    is_hot = tiles_if_hot(sightings, LISTING_KEY).isNotNull()
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sightings.count() / rows_per_task))
+
+    def per_key(rows: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        lacks_category = (F.count("category") < F.count("*")).cast("long")
+        return rows.groupBy(*LISTING_KEY).agg(
+            F.count("*").alias("raw_rows"),
+            F.min("raw_id").alias("kept_raw_id"),
+            F.min_by("price", "raw_id").alias("kept_price"),
+            *measures.price_range(),
+            distinct("price").alias("distinct_prices"),
+            (distinct("category") + lacks_category).alias("distinct_categories"),
+            distinct("scraped_at").alias("loads"),
+        )
+
+    dealt = sightings.where(~is_hot).repartition(tasks, *LISTING_KEY)
+    ordinary = per_key(dealt, lambda name: F.size(F.collect_set(name)).cast("long"))
+    hot = per_key(sightings.where(is_hot), F.count_distinct)
+    return ordinary.unionByName(hot).where(F.col("raw_rows") > 1)
 
 
 def late_loads(raw: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from priceloom.analysis import slices
 from priceloom.ingest import queries as parsing
 from priceloom.plans.clean_load import import_history
 from priceloom.quality import queries as audits
+from priceloom.quality.raw import duplicate_conflicts
 from priceloom.reports import REPORTS, reports_in
 from priceloom.sources.datasets import read_listings
-from tests.builders import day
+from tests.builders import day, raw_of, raw_row, record, rows_of
 
 
 @pytest.fixture
@@ -58,6 +59,20 @@ def test_records_are_parsed_once_and_repeats_dropped_before_the_shuffle(spark, t
     assert "partial_min_by" in plan
 
 
+def test_conflicts_are_counted_in_as_many_tasks_as_the_rows_need(spark, plan_of):
+    twice = [record(f"item{n // 2:03d}", price=f"{n % 2}", category=None) for n in range(600)]
+    flood = [record("promoted", price=f"{n % 7}", category=[None, ""][n % 2]) for n in range(400)]
+    raw = raw_of(spark, *(raw_row(n, 1 + n % 5, sent) for n, sent in enumerate(twice + flood)))
+    conflicts = duplicate_conflicts(raw, rows_per_task=10)
+
+    tasks = max(100, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"partitioning\(item_id\S+ snapshot_date\S+ {tasks}\)", plan_of(conflicts))
+    assert rows_of(conflicts) == [
+        *((f"item{n:03d}", day(1), 2, 2 * n, 0, 0, 1, 2, 1, 2) for n in range(300)),
+        ("promoted", day(1), 400, 600, 0, 0, 6, 7, 2, 5),
+    ]
+
+
 def test_a_selection_reads_only_its_dates_and_categories(spark, tiny_dir, warehouse, plan_of):
     import_history(read_listings(spark, tiny_dir), warehouse)
     plan = plan_of(slices.selection_figures(warehouse.clean.read(), ["Gadgets"], day(1), day(5)))
